@@ -1,0 +1,96 @@
+"""The few file operations that DataFrame readers and writers don't offer, on any file system Spark can reach."""
+
+import uuid
+from contextlib import closing
+from functools import cached_property
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder, which need not exist yet. File names are relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+
+    def __truediv__(self, name: str) -> "Folder":
+        child = Folder(self.spark, f"{self.path}/{name}")
+        child._hadoop = self._hadoop
+        return child
+
+    @cached_property
+    def _hadoop(self):
+        path_class = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
+        configuration = self.spark._jsparkSession.sessionState().newHadoopConf()
+        return path_class, path_class(self.path).getFileSystem(configuration), configuration
+
+    @property
+    def _system(self):
+        return self._hadoop[1]
+
+    def _at(self, name: str = ""):
+        return self._hadoop[0](f"{self.path}/{name}")
+
+    def _class(self, name: str):
+        return getattr(self.spark._jvm, name)
+
+    def exists(self, name: str = "") -> bool:
+        return self._system.exists(self._at(name))
+
+    def _entries(self) -> dict:
+        statuses = self._system.listStatus(self._at()) if self.exists() else []
+        return {status.getPath().getName(): status for status in statuses}
+
+    def names(self) -> list[str]:
+        return sorted(self._entries())
+
+    def data_files(self) -> list[str]:
+        """The names that Spark's readers don't skip as hidden."""
+        return [name for name in self.names() if not name.startswith(("_", "."))]
+
+    def modification_times(self) -> dict[str, float]:
+        """When each entry last changed, in seconds by the file system's clock."""
+        return {name: status.getModificationTime() / 1000 for name, status in self._entries().items()}
+
+    def size_bytes(self) -> int:
+        return self._system.getContentSummary(self._at()).getLength()
+
+    def touch(self, name: str) -> None:
+        self._system.create(self._at(name), True).close()
+
+    def write_text(self, name: str, text: str) -> None:
+        with closing(self._system.create(self._at(name), True)) as stream:
+            stream.write(text.encode())
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Write a new file that no reader can see in part."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        self.write_text(draft, text)
+        (self / draft).move_to(self / name)
+
+    def first_line(self, name: str) -> str:
+        """The first line of a UTF-8 text file, without a byte order mark; empty if the file is."""
+        characters = self._class("java.io.InputStreamReader")(self._system.open(self._at(name)), "UTF-8")
+        with closing(self._class("java.io.BufferedReader")(characters)) as reader:
+            return (reader.readLine() or "").removeprefix("﻿")
+
+    def parquet_layout(self, name: str) -> str:
+        """The schema in a Parquet file's footer, as text. Spark would run a job for each file asked about."""
+        footer = self._class("org.apache.parquet.hadoop.ParquetFileReader").readFooter(self._hadoop[2], self._at(name))
+        return footer.getFileMetaData().getSchema().toString()
+
+    def copy_in(self, local_file: str, name: str) -> None:
+        self._system.copyFromLocalFile(False, False, self._hadoop[0](local_file), self._at(name))
+
+    def move_to(self, target: "Folder") -> None:
+        """Give this folder a new, unused path."""
+        if target.exists():
+            raise FileExistsError(target.path)
+        self._system.mkdirs(target._at().getParent())
+        if not self._system.rename(self._at(), target._at()):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
+    def remove(self, name: str) -> None:
+        """Remove an entry that the caller has just made."""
+        self._system.delete(self._at(name), True)
