@@ -62,5 +62,4 @@ def upload_time(batch_id: ColumnOrName) -> Column:
     """The time that a batch id names, or null if it names none."""
     batch_id = as_column(batch_id)
     with_colons = F.concat_ws(":", batch_id.substr(1, 13), batch_id.substr(15, 2), batch_id.substr(18, 2))
-    dashed = (F.length(batch_id) == 19) & (batch_id.substr(14, 1) == "-") & (batch_id.substr(17, 1) == "-")
-    return F.when(dashed, parse_time(with_colons))
+    return F.when(batch_id.like("____-__-__ __-__-__"), parse_time(with_colons))

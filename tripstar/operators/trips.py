@@ -2,25 +2,25 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField, TimestampNTZType, TimestampType
+from pyspark.sql.types import NumericType, StructField, StructType, TimestampNTZType, TimestampType
 
 from tripstar.functions.columns import exactly_named
 from tripstar.functions.parsing import parse_number, parse_time
-from tripstar.schemas import NUMBER, TIME, TRIP
+from tripstar.schemas import BATCHED_TRIP, NUMBER, TIME
 
 
-def conform(raw: DataFrame, *keep: Column) -> DataFrame:
-    """``batch_id``, the standard trip columns and ``keep``.
+def conform(raw: DataFrame, *keep: Column, schema: StructType = BATCHED_TRIP) -> DataFrame:
+    """The columns of ``schema``, followed by ``keep``.
 
     Columns are found by name, in any case. One that is absent is null, and so is a value that can't be read.
     """
     found = {field.name.lower(): field for field in raw.schema}
-    return raw.select("batch_id", *(_convert(found.get(field.name), field).alias(field.name) for field in TRIP), *keep)
+    return raw.select(*(_convert(found.get(field.name.lower()), field).alias(field.name) for field in schema), *keep)
 
 
 def further_value_count(raw: DataFrame) -> Column:
     """How many values a row holds in columns beyond the standard ones."""
-    further = [exactly_named(name) for name in raw.columns if name.lower() not in ("batch_id", *TRIP.names)]
+    further = [exactly_named(name) for name in raw.columns if name.lower() not in BATCHED_TRIP.names]
     return sum((column.isNotNull().cast("int") for column in further), F.lit(0))
 
 
@@ -32,4 +32,4 @@ def _convert(found: StructField | None, wanted: StructField) -> Column:
         return parse_time(value.cast("string"))
     if wanted.dataType == NUMBER and not isinstance(found.dataType, NumericType):
         return parse_number(value.cast("string"))
-    return value.cast(wanted.dataType)
+    return value.try_cast(wanted.dataType)

@@ -28,15 +28,19 @@ def store_report(lake: Lake) -> None:
 
 
 def refresh_report(lake: Lake, batch_ids: Sequence[str]) -> None:
-    """Bring the report up to date with batches that have been loaded, however old the weeks their trips fall in."""
+    """Update the report for batches that have been loaded or retracted, however old the weeks their trips fall in."""
     if not report_table(lake).exists():
         store_report(lake)
         return
-    week = week_start("datetime").alias("week_start_date")
-    touched = lake.raw.open(batch_ids).trips.select(fold("region").alias("region"), week).distinct()
-    touched = touched.select(surrogate_key("region").alias("cdregion"), "week_start_date")
-    with lake.fact.writing(), report_table(lake).writing() as report, cached(touched):
+
+    def recompute(stored: DataFrame, touched: DataFrame) -> DataFrame:
         first_and_last_days = F.array("week_start_date", F.date_add("week_start_date", 6))
         months = lake.fact.partitions_of(touched.select(F.explode(first_and_last_days).alias("datetime")))
-        weeks = weekly_cell_totals(merge_cells(lake.fact.read(months)))
-        report.upsert(join_null_safe(weeks, touched, REPORT_KEY, "left_semi"), REPORT_KEY)
+        current = weekly_cell_totals(merge_cells(lake.fact.read(months)))
+        kept = join_null_safe(stored, touched, REPORT_KEY, "left_anti")
+        return kept.unionByName(join_null_safe(current, touched, REPORT_KEY, "left_semi"))
+
+    week = week_start("datetime").alias("week_start_date")
+    weeks = lake.raw.open(batch_ids).trips.select(fold("region").alias("region"), week).distinct()
+    with lake.fact.writing(), report_table(lake).writing() as report:
+        report.merge(weeks.select(surrogate_key("region").alias("cdregion"), "week_start_date"), recompute)

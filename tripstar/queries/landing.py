@@ -24,7 +24,7 @@ def land_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     batch_ids = landing.land(trips)
     with suppress(BatchAlreadyLanded):
         landing.land(trips.where(F.col("batch_id").isin(batch_ids[:1])))
-    return as_trips(spark, landing.read_text(landing.layouts(landing.batch_ids())))
+    return landing.read_back(landing.batch_ids())
 
 
 LAND_BATCHES_SQL = "SELECT * REPLACE (nullif(region, '') AS region, nullif(datasource, '') AS datasource) FROM trips"

@@ -1,5 +1,6 @@
 """The warehouse's tables. Every column is nullable, and every time is a wall-clock value without a zone."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql.types import (
@@ -20,6 +21,10 @@ def schema_of(**columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])
 
 
+def text_schema(names: Iterable[str]) -> StructType:
+    return schema_of(**dict.fromkeys(names, TEXT))
+
+
 @dataclass(frozen=True)
 class Dimension:
     """The names of a dimension's table, key column and label column."""

@@ -2,7 +2,7 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Callable, Hashable, Iterable, Mapping
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Spa
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tripstar.functions.columns import exactly_named
 from tripstar.operators.relational import union_all
 from tripstar.operators.trips import conform
 from tripstar.runtime import small_frame
@@ -61,14 +62,14 @@ class BatchFolders:
     def batch_folder(self, batch_id: str) -> Folder:
         return self.folder / (_PREFIX + (_ENCODED.sub(lambda found: f"%{ord(found[0]):02X}", batch_id) or _EMPTY))
 
-    def _load(self, reader: DataFrameReader, schema: StructType, batch_ids: Iterable[str]) -> DataFrame:
+    def _load(self, reader: DataFrameReader, schema: StructType, batch_ids: Sequence[str]) -> DataFrame:
         """Read only these batches' folders. Declaring ``batch_id`` keeps Spark from taking ``007`` for a number."""
-        rows = (
-            reader.schema(StructType([*schema, StructField("batch_id", TEXT)]))
-            .option("basePath", self.folder.path)
-            .load([self.batch_folder(batch_id).path for batch_id in batch_ids])
-        )
-        return rows.withColumn("batch_id", F.coalesce("batch_id", F.lit("")))
+        with_id = StructType([StructField("batch_id", TEXT), *schema])
+        if not batch_ids:
+            return small_frame(self.spark, [], with_id)
+        folders = [self.batch_folder(batch_id).path for batch_id in batch_ids]
+        rows = reader.schema(with_id).option("basePath", self.folder.path).load(folders)
+        return rows.select(F.coalesce("batch_id", F.lit("")).alias("batch_id"), *map(exactly_named, schema.names))
 
     @staticmethod
     def _replacing(rows: DataFrame) -> DataFrameWriter:

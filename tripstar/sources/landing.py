@@ -8,13 +8,14 @@ from fnmatch import fnmatch
 from pathlib import Path
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripstar.functions.csv_lines import split_header
-from tripstar.operators.relational import union_all
+from tripstar.operators.relational import union_all, with_running_total
 from tripstar.runtime import in_parallel, shuffle_partitions, small_frame
-from tripstar.schemas import COUNT, TEXT, TRIP, schema_of
+from tripstar.schemas import COUNT, TEXT, TRIP, schema_of, text_schema
 from tripstar.sources.batches import BatchFolders, BatchGroup, as_trips, batch_ids_of, grouped
 from tripstar.sources.lock import exclusive
 
@@ -29,8 +30,9 @@ _EXACT_CSV = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "lineSep": "\n",
-    "maxRecordsPerFile": 2_000_000,
+    "maxRecordsPerFile": 1_000_000,
 }
+_MULTILINE = {"multiLine": True, "lineSep": "\n"}
 
 
 class BatchAlreadyLanded(FileExistsError):
@@ -68,15 +70,17 @@ class Landing(BatchFolders):
             draft.move_to(self.batch_folder(batch_id))
 
     def land(self, trips: DataFrame) -> list[str]:
-        """Land rows as CSV, in the batches that their ``batch_id`` names, and return those.
-
-        Every value reads back exactly, except that empty text becomes null.
-        """
+        """Land rows as CSV, in the batches that their ``batch_id`` names, and return those."""
         batch_ids = batch_ids_of(trips)
         with self._admitting(batch_ids):
             self._replacing(trips.hint("rebalance", "batch_id")).options(**_EXACT_CSV).csv(self.folder.path)
         return batch_ids
 
+    def read_back(self, batch_ids: Sequence[str], schema: StructType = TRIP) -> DataFrame:
+        """The rows that ``land`` was given. Every value is exactly as it was, except that empty text is null."""
+        reader = self.spark.read.format("csv").options(header=True, enforceSchema=False, mode="FAILFAST", **_MULTILINE)
+        return self._load(reader, schema, batch_ids)
+
     def land_lines(self, lines: DataFrame, lines_per_stripe: int = LINES_PER_STRIPE) -> list[str]:
         """Land files that are given as numbered lines, and return their batch ids.
 
@@ -111,6 +115,19 @@ class Landing(BatchFolders):
         """Every record with every header column, as text. Missing fields are null, and surplus ones are ignored."""
         return [BatchGroup(batch_ids, self._read(layout, batch_ids)) for layout, batch_ids in grouped(layouts).items()]
 
+    def read_lines(self, batch_ids: Sequence[str]) -> DataFrame:
+        """The batches as numbered lines, for checks that point at a line. A batch of several files keeps one header."""
+        block = F.struct("_metadata.file_name", "_metadata.file_block_start")
+        lines = self._load(self.spark.read.format("text"), schema_of(line_text=TEXT), batch_ids)
+        lines = lines.withColumns({"block": block, "place": F.monotonically_increasing_id(), "lines": F.lit(1)})
+        first_in_block = F.row_number().over(Window.partitionBy("batch_id", "block").orderBy("place")) == 1
+        return (
+            with_running_total(lines, "lines", ["batch_id"], "block", ["place"])
+            .withColumn("is_header", first_in_block & (F.col("block.file_block_start") == 0))
+            .where(~F.col("is_header") | (F.col("running_total") == 1))
+            .select("batch_id", F.col("running_total").alias("line_no"), "line_text")
+        )
+
     def read_declared(
         self, batch_ids: Sequence[str], columns: Sequence[str] = tuple(TRIP.names)
     ) -> tuple[DataFrame, dict[str, str]]:
@@ -151,5 +168,5 @@ class Landing(BatchFolders):
             enforceSchema=names != list(layout.header),
         )
         if layout.multiline:
-            reader = reader.options(multiLine=True, lineSep="\n")
-        return self._load(reader, schema_of(**dict.fromkeys(names, TEXT)), batch_ids)
+            reader = reader.options(**_MULTILINE)
+        return self._load(reader, text_schema(names), batch_ids)

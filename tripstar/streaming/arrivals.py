@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tripstar.operators.trips import conform
+from tripstar.schemas import text_schema
+
 # State that is never expired belongs on disk rather than on the heap. A session's own choices take precedence.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -21,12 +24,14 @@ def read_arrivals(
 ) -> DataFrame:
     """The files that appear anywhere under ``path``. A backlog is worked off ``bytes_per_batch`` at a time.
 
-    A CSV file must start with a header that names the columns of ``schema`` in order.
+    A CSV file must start with a header that names the columns of ``schema`` in order. Its values are read as strictly
+    as in a batch load.
     """
-    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": bytes_per_batch, "maxFileAge": "36500d"}
-    if file_format == "csv":
-        options |= {"header": True, "enforceSchema": False}
-    return spark.readStream.schema(schema).format(file_format).options(**options).load(path)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
+    if file_format != "csv":
+        return reader.load(path, file_format, schema)
+    text = reader.csv(path, text_schema(schema.names), header=True, enforceSchema=False)
+    return conform(text, schema=schema)
 
 
 def start(
