@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import odd_tables
+from tripstar.files import Folder
 from tripstar.runtime import session_builder
-from tripstar.sources.files import Folder
 from tripstar.sources.lake import Lake
 
 pytest.register_assert_rewrite("tests.comparing")

@@ -5,12 +5,11 @@ import random
 from datetime import datetime, timedelta
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from tripstar.functions.messages import STAGES
 from tripstar.queries.inputs import EXPORTED_TABLES
+from tripstar.runtime import arrow_table
 
 REGIONS = [None, "", " ", "Alder", "ALDER", "alder", " Alder", "Évry", "Évry", "évry", "007", "7", "#1"]
 REGIONS += ['Birch, "Old"', "back\\slash\\", "two\nlines", "Жарвен", "😀", "～", "x" * 700]
@@ -87,8 +86,7 @@ def build(seed: int = 0) -> dict[str, list[tuple]]:
 def export(folder: Path, tables: dict[str, list[tuple]]) -> str:
     """Write all tables, empty where ``tables`` has no rows for one."""
     for name, schema in EXPORTED_TABLES.items():
-        records = [dict(zip(schema.names, row)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
     return str(folder)
 
 

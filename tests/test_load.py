@@ -170,7 +170,8 @@ def test_a_rebuild_discards_adopted_history_and_still_knows_its_batches(spark, l
 
 
 def test_a_repair_that_stops_after_wiping_the_fact_loses_no_counts(spark, lake, data_dirs, monkeypatch):
-    maintenance.adopt(lake, {name: table(spark, data_dirs["odd"], name) for name in STAR}, as_is=True)
+    for name, stored in lake.star_tables.items():
+        stored.create_if_absent(table(spark, data_dirs["odd"], name))
     total = sum(row.count_trips for row in lake.fact.read().collect())
     install = Table._install
 

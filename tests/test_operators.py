@@ -118,4 +118,5 @@ def test_running_totals_carry_over_buckets_and_treat_null_as_a_group(spark):
 def test_rows_repeat_across_chunks(spark):
     counts = {"none": 0, "one": 1, "full": 4, None: 9}
     rows = small_frame(spark, counts.items(), schema_of(name=TEXT, times=COUNT))
-    assert bag(relational.repeat_rows(rows, "times", chunk=4)) == {("one",): 1, ("full",): 4, (None,): 9}
+    expected = [(name, copy) for name, count in counts.items() for copy in range(1, count + 1)]
+    assert bag(relational.repeat_rows(rows, "times", chunk=4)) == bag(expected)

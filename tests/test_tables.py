@@ -9,10 +9,10 @@ import pytest
 
 from tests.building import at
 from tests.comparing import bag
+from tripstar.files import Folder
 from tripstar.operators.facts import add_counts, subtract_counts
 from tripstar.runtime import in_parallel, small_frame
 from tripstar.schemas import CELL, FACT
-from tripstar.sources.files import Folder
 from tripstar.sources.lock import exclusive
 from tripstar.sources.tables import Journal, Table, by_month
 
@@ -89,7 +89,7 @@ def test_a_change_that_was_not_fully_staged_never_happens(table, counts, monkeyp
         raise Crash
 
     with monkeypatch.context() as patch, pytest.raises(Crash):
-        patch.setattr(Folder, "publish_text", crash)
+        patch.setattr(Folder, "publish", crash)
         table.merge(counts({JANUARY: 10}), add_counts, {"second": True})
     with table.writing():
         assert (bag(table.read()), table.notes()) == (bag(counts({JANUARY: 1, FEBRUARY: 2})), {"first": True})

@@ -2,47 +2,42 @@
 
 import uuid
 from contextlib import closing
-from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_BYTE_ORDER_MARK = "﻿"
+
+
+class _Hadoop:
+    """The JVM objects behind a folder. Looking them up is slow, so a folder shares them with its subfolders."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        jvm = spark._jvm
+        self.path = getattr(jvm, "org.apache.hadoop.fs.Path")
+        self.line_iterator = getattr(jvm, "org.apache.commons.io.IOUtils").lineIterator
+        self.read_footer = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").readFooter
+        self.configuration = spark._jsparkSession.sessionState().newHadoopConf()
+        self.file_system = self.path(path).getFileSystem(self.configuration)
+
 
 class Folder:
     """A folder, which need not exist yet. File names are relative to it."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, hadoop: _Hadoop | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._hadoop = hadoop or _Hadoop(spark, self.path)
+        self._system = self._hadoop.file_system
 
     def __truediv__(self, name: str) -> "Folder":
-        child = Folder(self.spark, f"{self.path}/{name}")
-        child._hadoop = self._hadoop
-        return child
-
-    @cached_property
-    def _hadoop(self):
-        path_class = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
-        configuration = self.spark._jsparkSession.sessionState().newHadoopConf()
-        return path_class, path_class(self.path).getFileSystem(configuration), configuration
-
-    @property
-    def _system(self):
-        return self._hadoop[1]
-
-    def _at(self, name: str = ""):
-        return self._hadoop[0](f"{self.path}/{name}")
-
-    def _class(self, name: str):
-        return getattr(self.spark._jvm, name)
+        return Folder(self.spark, f"{self.path}/{name}", self._hadoop)
 
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._at(name))
 
-    def _entries(self) -> dict:
-        statuses = self._system.listStatus(self._at()) if self.exists() else []
-        return {status.getPath().getName(): status for status in statuses}
-
     def names(self) -> list[str]:
+        """The names of the files and subfolders, in order; none if the folder is absent."""
         return sorted(self._entries())
 
     def data_files(self) -> list[str]:
@@ -56,32 +51,30 @@ class Folder:
     def size_bytes(self) -> int:
         return self._system.getContentSummary(self._at()).getLength()
 
+    def first_line(self, name: str) -> str:
+        """The first line of a UTF-8 text file, without a byte order mark; empty if the file is."""
+        with closing(self._hadoop.line_iterator(self._system.open(self._at(name)), "UTF-8")) as lines:
+            return lines.nextLine().removeprefix(_BYTE_ORDER_MARK) if lines.hasNext() else ""
+
+    def parquet_layout(self, name: str) -> str:
+        """The schema in a Parquet file's footer, as text. Spark would run a job for each file asked about."""
+        footer = self._hadoop.read_footer(self._hadoop.configuration, self._at(name))
+        return footer.getFileMetaData().getSchema().toString()
+
     def touch(self, name: str) -> None:
         self._system.create(self._at(name), True).close()
 
     def write_text(self, name: str, text: str) -> None:
-        with closing(self._system.create(self._at(name), True)) as stream:
-            stream.write(text.encode())
+        self._write(name, text.encode())
 
-    def publish_text(self, name: str, text: str) -> None:
+    def publish(self, name: str, content: bytes) -> None:
         """Write a new file that no reader can see in part."""
         draft = f"_draft-{uuid.uuid4().hex}"
-        self.write_text(draft, text)
+        self._write(draft, content)
         (self / draft).move_to(self / name)
 
-    def first_line(self, name: str) -> str:
-        """The first line of a UTF-8 text file, without a byte order mark; empty if the file is."""
-        characters = self._class("java.io.InputStreamReader")(self._system.open(self._at(name)), "UTF-8")
-        with closing(self._class("java.io.BufferedReader")(characters)) as reader:
-            return (reader.readLine() or "").removeprefix("﻿")
-
-    def parquet_layout(self, name: str) -> str:
-        """The schema in a Parquet file's footer, as text. Spark would run a job for each file asked about."""
-        footer = self._class("org.apache.parquet.hadoop.ParquetFileReader").readFooter(self._hadoop[2], self._at(name))
-        return footer.getFileMetaData().getSchema().toString()
-
     def copy_in(self, local_file: str, name: str) -> None:
-        self._system.copyFromLocalFile(False, False, self._hadoop[0](local_file), self._at(name))
+        self._system.copyFromLocalFile(False, False, self._hadoop.path(local_file), self._at(name))
 
     def move_to(self, target: "Folder") -> None:
         """Give this folder a new, unused path."""
@@ -94,3 +87,15 @@ class Folder:
     def remove(self, name: str) -> None:
         """Remove an entry that the caller has just made."""
         self._system.delete(self._at(name), True)
+
+    def _at(self, name: str = "") -> JavaObject:
+        return self._hadoop.path(f"{self.path}/{name}")
+
+    def _entries(self) -> dict[str, JavaObject]:
+        path = self._at()
+        statuses = self._system.listStatus(path) if self._system.exists(path) else []
+        return {status.getPath().getName(): status for status in statuses}
+
+    def _write(self, name: str, content: bytes) -> None:
+        with closing(self._system.create(self._at(name), True)) as stream:
+            stream.write(content)

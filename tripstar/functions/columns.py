@@ -10,6 +10,10 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def quoted_name(name: str) -> str:
+    """``name`` as an SQL identifier, even if it holds dots or backticks, as names from a CSV header may."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def exactly_named(name: str) -> Column:
-    """The column called ``name``, even if that holds dots or backticks, as names from a CSV header may."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted_name(name))

@@ -15,19 +15,30 @@ from tripstar.functions.columns import ColumnOrName, as_column
 _FIELD = r',(?:"((?:[^"\\]++|\\[\s\S])*+)"(?![^,])|([^,]*+))'
 _ESCAPED = r'\\(["\\])'
 
+# Stands in for the separating commas of a line that doesn't hold this character itself.
+_SEPARATOR = "\x1f"
+
 
 def is_blank(line: ColumnOrName) -> Column:
     """Whether the CSV reader would skip the line."""
-    return ~as_column(line).rlike(r"[^\x00-\x20]")
+    return (F.ascii(line) <= ord(" ")) & ~as_column(line).rlike(r"[^\x00-\x20]")
 
 
 def split_fields(line: ColumnOrName) -> Column:
-    """A line's fields as an array, without their quotes. An empty field is empty text."""
+    """A line's fields as an array, without their quotes. An empty field is empty text.
+
+    Only the rare lines with escapes are taken apart field by field; the others need one pattern or none.
+    """
     line = as_column(line)
     marked = F.concat(F.lit(","), line)
+    separated = F.substr(F.regexp_replace(marked, _FIELD, f"{_SEPARATOR}$1$2"), F.lit(2))
     enclosed, bare = (F.regexp_extract_all(marked, F.lit(_FIELD), group) for group in (1, 2))
-    unquoted = F.zip_with(enclosed, bare, lambda inner, plain: F.concat(F.regexp_replace(inner, _ESCAPED, "$1"), plain))
-    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
+    by_field = F.zip_with(enclosed, bare, lambda inner, plain: F.concat(F.regexp_replace(inner, _ESCAPED, "$1"), plain))
+    return (
+        F.when(~line.contains('"'), F.split(line, ","))
+        .when(~line.contains("\\") & ~line.contains(_SEPARATOR), F.split(separated, _SEPARATOR))
+        .otherwise(by_field)
+    )
 
 
 def split_header(line: str) -> list[str]:

@@ -42,6 +42,11 @@ def square_columns(square: Column, prefix: str) -> list[Column]:
     return [y.cast("int").alias(f"{prefix}_y"), x.cast("int").alias(f"{prefix}_x")]
 
 
+def tile_id(square: Column, side: int) -> Column:
+    """The block of ``side`` by ``side`` squares that holds a square, as one number."""
+    return F.floor(square / (_GRID_WIDTH * side)) * _GRID_WIDTH + F.floor(square % _GRID_WIDTH / side)
+
+
 def route_id() -> Column:
     """A trip's origin and destination squares as one number. No two routes share it."""
     return square_id("origin") * _GRID_SQUARES + square_id("destination")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _DATE = rf"\A{_DAY}\z"
 _TIME = rf"\A{_DAY}[ T]\d\d:\d\d:\d\d(?:\.\d{{1,6}})?\z"
+_BOOLEAN = r"(?i)\A(?:true|false)\z"
 _INTEGER = r"\A[+-]?\d{1,18}\z"
 _NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
@@ -47,18 +48,27 @@ def parse_number(text: Column) -> Column:
 
 
 def value_kind(text: Column) -> Column:
-    """The narrowest ``Kind`` that fits one value, or 0 for null."""
+    """The narrowest ``Kind`` that fits one value, or 0 for null.
+
+    Cheap tests come before the patterns, so that most values are matched against one pattern at most.
+    """
+    is_word = F.ascii(text) > ord("9")
+    is_boolean = F.octet_length(text).isin(4, 5) & text.rlike(_BOOLEAN)
     return (
         F.when(text.isNull(), 0)
+        .when(is_word, _kind_if(is_boolean, Kind.BOOLEAN))
+        .when(text.contains(":"), _kind_if(parse_time(text).isNotNull(), Kind.TIMESTAMP))
+        .when(text.contains("."), _kind_if(text.rlike(_NUMBER), Kind.NUMBER))
         .when(text.rlike(_INTEGER), Kind.INTEGER.value)
-        .when(text.rlike(_NUMBER), Kind.NUMBER.value)
-        .when(parse_time(text).isNotNull(), Kind.TIMESTAMP.value)
-        .when(text.rlike(_DATE) & text.try_cast("date").isNotNull(), Kind.DATE.value)
-        .when(text.rlike(r"(?i)\A(?:true|false)\z"), Kind.BOOLEAN.value)
-        .otherwise(Kind.STRING.value)
+        .when(text.rlike(_DATE), _kind_if(text.try_cast("date").isNotNull(), Kind.DATE))
+        .otherwise(_kind_if(text.rlike(_NUMBER), Kind.NUMBER))
     )
 
 
+def _kind_if(fits: Column, kind: Kind) -> Column:
+    return F.when(fits, kind.value).otherwise(Kind.STRING.value)
+
+
 def common_kind(text: Column) -> Column:
     """Aggregate: the narrowest ``Kind`` that fits every value of a group, and ``STRING`` if it has none."""
     found = F.bit_or(value_kind(text))

@@ -22,7 +22,7 @@ def day_of(time: ColumnOrName) -> Column:
 
 def hour_bucket(time: ColumnOrName) -> Column:
     """The start of the hour."""
-    return day_of(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
+    return F.make_timestamp_ntz(F.year(time), F.month(time), F.day(time), F.hour(time), F.lit(0), F.lit(0))
 
 
 def week_start(time: ColumnOrName) -> Column:

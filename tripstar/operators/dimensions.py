@@ -16,7 +16,8 @@ from tripstar.schemas import REGIONS, SOURCES, Dimension
 def members_of(trips: DataFrame, dimension: Dimension) -> DataFrame:
     """One row per key among the trips, with its ``first_batch``, smallest spelling in that batch and ``trips``.
 
-    Trips are counted per batch and spelling first, so only distinct spellings are folded and hashed.
+    Trips are counted per batch and spelling first, so only distinct spellings are folded, hashed and sorted. The count
+    is part of the minimum because Spark would otherwise drop that first step whenever ``trips`` isn't asked for.
     """
     key, label = dimension.key, dimension.label
     return (
@@ -24,7 +25,7 @@ def members_of(trips: DataFrame, dimension: Dimension) -> DataFrame:
         .groupBy("batch_id", label)
         .count()
         .groupBy(surrogate_key(label).alias(key))
-        .agg(F.min(F.struct("batch_id", label)).alias("first"), F.sum("count").alias("trips"))
+        .agg(F.min(F.struct("batch_id", label, "count")).alias("first"), F.sum("count").alias("trips"))
         .select(key, f"first.{label}", F.col("first.batch_id").alias("first_batch"), "trips")
     )
 

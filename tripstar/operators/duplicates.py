@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstar.operators.relational import join_null_safe
-from tripstar.runtime import small_frame
+from tripstar.runtime import materialized, small_frame
 from tripstar.schemas import TEXT, TRIP, schema_of
 
 # The time leads because it tells most trips apart, which makes sorting by these columns cheap.
@@ -39,11 +39,12 @@ def unseen_trips(trips: DataFrame, earlier: DataFrame) -> DataFrame:
 def repeated_batches(trips: DataFrame, trip_hash: Column | None = None) -> dict[str, str]:
     """Map each batch that holds exactly the trips of an earlier one, each equally often, to the first such batch.
 
-    One scan sums ``trip_hash`` per batch. Only batches that agree in size and sum are then compared trip by trip,
+    One scan makes a checksum of each batch's ``trip_hash``. Only batches that agree in it are compared trip by trip,
     each with the first of its group, so the result is exact whatever the hash and no pairs of batches are formed.
     """
     trip_hash = F.xxhash64(*IDENTITY) if trip_hash is None else trip_hash
-    checksums = trips.groupBy("batch_id").agg(F.count("*"), F.sum(trip_hash.cast("decimal(28,0)")))
+    summable = F.shiftright(trip_hash, 44)  # Small enough for any number of trips not to overflow.
+    checksums = trips.groupBy("batch_id").agg(F.count("*"), F.sum(summable), F.bit_xor(trip_hash))
     alike = defaultdict(list)
     for batch_id, *checksum in sorted(checksums.collect()):
         alike[tuple(checksum)].append(batch_id)
@@ -72,10 +73,26 @@ def _refute(trips: DataFrame, claims: dict[str, str]) -> set[str]:
 def resubmitted_batches(trips: DataFrame) -> DataFrame:
     """Per batch: its trips, how many of them an earlier batch has, and the batch that it repeats in whole, if any."""
     batches_of_trip = Window.partitionBy(*IDENTITY).orderBy("batch_id")
-    overlap = (
-        count_copies(trips)
-        .withColumn("seen", F.when(F.row_number().over(batches_of_trip) > 1, F.col("copies")).otherwise(0))
+    seen = (
+        count_copies(_maybe_in_several_batches(trips))
+        .withColumn("delivery", F.row_number().over(batches_of_trip))
+        .where(F.col("delivery") > 1)
         .groupBy("batch_id")
-        .agg(F.sum("copies").alias("trips"), F.sum("seen").alias("seen_before"))
+        .agg(F.sum("copies").alias("seen_before"))
     )
-    return overlap.join(small_frame(trips.sparkSession, repeated_batches(trips).items(), _REPEATS), "batch_id", "left")
+    repeats = small_frame(trips.sparkSession, repeated_batches(trips).items(), _REPEATS)
+    sizes = trips.groupBy("batch_id").agg(F.count("*").alias("trips"))
+    return sizes.join(seen, "batch_id", "left").join(repeats, "batch_id", "left").fillna(0, "seen_before")
+
+
+def _maybe_in_several_batches(trips: DataFrame) -> DataFrame:
+    """The trips whose hash occurs in more than one batch. Ruling out all others takes a shuffle of hashes only."""
+    hashed = trips.withColumn("trip_hash", F.xxhash64(*IDENTITY))
+    batches = materialized(trips.select("batch_id").distinct().withColumn("batch_no", F.monotonically_increasing_id()))
+    shared = (
+        hashed.join(batches, "batch_id")
+        .groupBy("trip_hash")
+        .agg((F.min("batch_no") < F.max("batch_no")).alias("is_shared"))
+        .where("is_shared")
+    )
+    return hashed.join(materialized(shared.select("trip_hash")), "trip_hash", "left_semi").drop("trip_hash")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tripstar.functions.geo import has_route, route_columns, route_id
 from tripstar.functions.labels import fold
 from tripstar.functions.times import seconds_between, upload_time, week_start
+from tripstar.runtime import materialized
 
 LATENESS_PERCENTILES = (50, 90, 99)
 
@@ -14,9 +15,11 @@ def lateness_percentiles(trips: DataFrame, rank_error: float = 0.001) -> DataFra
     """Per data source, percentiles of the seconds from a trip to its upload, each within ``rank_error`` of its rank."""
     fractions = [percent / 100 for percent in LATENESS_PERCENTILES]
     percentiles = F.percentile_approx("delay", fractions, round(1 / rank_error))
-    delay = seconds_between("datetime", upload_time("batch_id"))
+    # Reading an id as a time costs far more than a lookup, so it is done once per batch.
+    uploads = materialized(trips.select("batch_id").distinct().withColumn("uploaded", upload_time("batch_id")))
     return (
-        trips.select(fold("datasource").alias("datasource"), delay.alias("delay"))
+        trips.join(uploads, "batch_id")
+        .select(fold("datasource").alias("datasource"), seconds_between("datetime", "uploaded").alias("delay"))
         .groupBy("datasource")
         .agg(F.count("delay").alias("trips"), percentiles.alias("at"))
         .where(F.col("trips") > 0)

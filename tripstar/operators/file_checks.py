@@ -10,32 +10,35 @@ from pyspark.sql import functions as F
 
 from tripstar.functions.csv_lines import is_blank, split_fields
 from tripstar.functions.parsing import common_kind, kind_name, parse_time
-from tripstar.operators.relational import lookup_table
+from tripstar.runtime import materialized
 from tripstar.schemas import REQUIRED_COLUMNS
 
 
+def first_lines(lines: DataFrame) -> DataFrame:
+    """The first line of each file, with its ``last_line_no``. The search reads line numbers only, not text."""
+    ends = lines.groupBy("batch_id").agg(F.min("line_no").alias("line_no"), F.max("line_no").alias("last_line_no"))
+    near_the_top = lines.where(F.col("line_no") <= ends.agg(F.max("line_no")).scalar())
+    return near_the_top.join(ends, ["batch_id", "line_no"])
+
+
 def headers(lines: DataFrame) -> DataFrame:
     """One row per file: its header line, the ``names`` in it and where each required column stands, or 0."""
-    first = lookup_table(lines, ["batch_id"], F.min(F.struct("line_no", "line_text")).alias("first"))
-    named = first.select(
+    named = first_lines(lines).select(
         "batch_id",
-        F.col("first.line_no").alias("header_no"),
-        F.col("first.line_text").alias("header"),
-        split_fields("first.line_text").alias("names"),
+        F.col("line_no").alias("header_no"),
+        F.col("line_text").alias("header"),
+        split_fields("line_text").alias("names"),
     )
     folded = F.transform("names", F.lower)
-    return named.withColumns({f"{name}_at": F.array_position(folded, name).cast("int") for name in REQUIRED_COLUMNS})
+    places = {f"{name}_at": F.array_position(folded, name).cast("int") for name in REQUIRED_COLUMNS}
+    return materialized(named.withColumns({"width": F.size("names"), **places}))
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    """Every line with the columns of its header and its ``fields``, which are null unless it is a record."""
+def _with_fields(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Every line with the columns of its header in ``files``, and its ``fields`` if it is a record."""
     is_record = (F.col("line_no") > F.col("header_no")) & ~is_blank("line_text")
-    files = headers(lines).withColumn("width", F.size("names"))
-    return (
-        lines.join(files, "batch_id")
-        .withColumn("is_record", is_record)
-        .withColumn("fields", F.when(F.col("is_record"), split_fields("line_text")))
-    )
+    fields = F.when(is_record, split_fields("line_text"))
+    return lines.join(files, "batch_id").withColumns({"is_record": is_record, "fields": fields})
 
 
 def _value(name: str) -> Column:
@@ -50,7 +53,7 @@ def _missing_columns() -> Column:
 def _defects() -> dict[str, Column]:
     """What can be wrong with a record, gravest first."""
     return {
-        "missing_column": _missing_columns() != "",
+        "missing_column": F.least(*(f"{name}_at" for name in REQUIRED_COLUMNS)) == 0,
         "field_count": F.size("fields") != F.col("width"),
         "no_region": _value("region") == "",
         "no_datasource": _value("datasource") == "",
@@ -58,10 +61,13 @@ def _defects() -> dict[str, Column]:
     }
 
 
-def judge_records(lines: DataFrame) -> DataFrame:
-    """Every record with its ``fields`` and the first ``reason`` why it can't fill a cell, or null if it can."""
+def judge_records(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Every record with its ``fields`` and the first ``reason`` why it can't fill a cell, or null if it can.
+
+    ``files`` are the ``headers`` of the lines.
+    """
     reason = F.coalesce(*(F.when(found, name) for name, found in _defects().items())).alias("reason")
-    return _with_fields(lines).where("is_record").select("batch_id", "line_no", "line_text", "fields", reason)
+    return _with_fields(lines, files).where("is_record").select("batch_id", "line_no", "line_text", "fields", reason)
 
 
 def validate_files(lines: DataFrame) -> DataFrame:
@@ -74,7 +80,7 @@ def validate_files(lines: DataFrame) -> DataFrame:
         "bad_times": "bad_time",
     }
     return (
-        _with_fields(lines)
+        _with_fields(lines, headers(lines))
         .groupBy("batch_id", *(f"{name}_at" for name in REQUIRED_COLUMNS))
         .agg(
             F.count_if("is_record").alias("records"),
@@ -95,11 +101,13 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
 
     Repeats of the header line, left by joining files together, aren't taken for values.
     """
-    columns = headers(lines).select("batch_id", F.posexplode("names").alias("position", "column_name"))
+    files = headers(lines)
+    columns = files.select("batch_id", F.posexplode("names").alias("position", "column_name"))
     found = (
-        _with_fields(lines)
+        _with_fields(lines, files)
         .where(F.col("line_text") != F.col("header"))
-        .select("batch_id", F.posexplode("fields").alias("position", "value"))
+        # For an inner explode, Spark would split each line twice more to test whether it has fields.
+        .select("batch_id", F.posexplode_outer("fields").alias("position", "value"))
         .where(F.col("value") != "")
         .groupBy("batch_id", "position")
         .agg(F.count("*").alias("filled_values"), common_kind(F.col("value")).alias("kind"))

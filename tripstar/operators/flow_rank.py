@@ -1,36 +1,104 @@
-"""Ranks squares by where the flow of trips leads: PageRank (Brin and Page, 1998) with trips as links."""
+"""Ranks squares by where the flow of trips leads: PageRank (Brin and Page, 1998) with trips as links.
 
-from pyspark.sql import DataFrame
+An iteration sends the scores along the routes and then spreads evenly whatever is missing from 1. Both steps are
+linear, so the final scores are a weighted sum of where one unit per square has got to after 0, 1, 2, ... hops. Only the
+hops touch the data, and none of them has to wait for a total over all squares.
+
+Routes are shuffled once, by the tile they start in, and stay in their tasks for all hops. Most trips are short, so a
+task's routes lead to few squares, and a hop shuffles little more than one number per square.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstar.functions.geo import has_route, square_columns, square_id
-from tripstar.operators.relational import lookup_table, union_all
-from tripstar.runtime import checkpointed
+from tripstar.functions.geo import has_route, square_columns, square_id, tile_id
+from tripstar.operators.relational import union_all
+from tripstar.runtime import cached, materialized, scratch_folder, shuffle_partitions
+
+TILE_SIDE = 32
+ROUTES_PER_SHARD = 50_000
 
 
-def location_rank(trips: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def location_rank(
+    trips: DataFrame, iterations: int = 20, damping: float = 0.85, routes_per_shard: int = ROUTES_PER_SHARD
+) -> DataFrame:
     """The score of every square in which a trip starts or ends. Scores sum to 1.
 
     In each iteration a square divides its score among the trips that start there, or among all squares if none does.
     """
-    routes = checkpointed(
+    spark = trips.sparkSession
+    tasks, folder = shuffle_partitions(spark), scratch_folder(spark, "hops")
+    routes = materialized(
         trips.where(has_route())
-        .groupBy(square_id("origin").alias("origin"), square_id("destination").alias("destination"))
+        .groupBy(square_id("origin").cast("int").alias("square"), square_id("destination").cast("int").alias("target"))
         .agg(F.count("*").alias("trips"))
     )
-    ends = union_all([routes.select(F.col("origin").alias("square"), "trips"), routes.select(F.col("destination").alias("square"))])
-    squares = checkpointed(ends.groupBy("square").agg(F.sum("trips").alias("departures")))
-    size = max(squares.count(), 1)
-    scores = squares.withColumn("score", F.lit(1 / size))
-    for _ in range(iterations):
-        stranded = scores.where(F.col("departures").isNull()).agg(F.sum("score")).first()[0] or 0.0
-        carried = routes.join(scores, F.col("origin") == F.col("square")).select(
-            F.col("destination").alias("square"), (F.col("score") * F.col("trips") / F.col("departures")).alias("received")
-        )
-        base = (1 - damping + damping * stranded) / size
-        scores = checkpointed(
-            union_all([carried, squares])
-            .groupBy("square")
-            .agg(F.max("departures").alias("departures"), (base + damping * F.coalesce(F.sum("received"), F.lit(0.0))).alias("score"))
-        )
+    squares = materialized(_squares(routes, tasks, routes_per_shard))
+
+    start = squares.select("square", "shards", F.lit(1.0).alias("flow"))
+    start.write.parquet(f"{folder}/hop=0")
+    reader = spark.read.schema(start.schema)
+    with cached(_links(routes, squares, tasks)) as links:
+        links.count()  # Spark relies on a cache's partitioning only once it is filled.
+        for hop in range(iterations):
+            _hop(reader.parquet(f"{folder}/hop={hop}"), links, tasks).write.parquet(f"{folder}/hop={hop + 1}")
+
+    flows = reader.parquet(folder)
+    weights = _hop_weights(dict(flows.groupBy("hop").agg(F.sum("flow")).collect()), iterations, damping)
+    scores = flows.groupBy("square").agg(F.sum(F.lit(weights)[F.col("hop")] * F.col("flow")).alias("score"))
     return scores.select(*square_columns(F.col("square"), "square"), "score")
+
+
+def _squares(routes: DataFrame, tasks: int, routes_per_shard: int) -> DataFrame:
+    """Every square with its ``departures``, and the number of ``shards`` among which its tile's routes are split."""
+    routes_of_tile = F.sum("routes").over(Window.partitionBy(tile_id(F.col("square"), TILE_SIDE)))
+    shards = F.least(F.floor(routes_of_tile / routes_per_shard) + 1, F.lit(tasks)).cast("int")
+    return (
+        union_all([routes, routes.select(F.col("target").alias("square"))])
+        .groupBy("square")
+        .agg(F.sum("trips").alias("departures"), F.count("trips").alias("routes"))
+        .select("square", "departures", shards.alias("shards"))
+    )
+
+
+def _task(shard: Column, tasks: int) -> Column:
+    """The task that holds a shard of the tile of ``square``. No two shards of a tile share one."""
+    return F.pmod(F.hash(tile_id(F.col("square"), TILE_SIDE)) + shard.cast("long"), F.lit(tasks)).cast("int")
+
+
+def _links(routes: DataFrame, squares: DataFrame, tasks: int) -> DataFrame:
+    """Each route's ``share`` of its origin's trips, in the ``task`` that follows it."""
+    targets = squares.select(F.col("square").alias("target"), F.col("shards").alias("target_shards"))
+    task = _task(F.pmod(F.xxhash64("target"), "shards"), tasks).alias("task")
+    return (
+        routes.join(squares, "square")
+        .join(targets, "target")
+        .select(task, "square", "target", "target_shards", (F.col("trips") / F.col("departures")).alias("share"))
+        .repartitionById(tasks, "task")
+        .sortWithinPartitions("target")
+    )
+
+
+def _hop(flows: DataFrame, links: DataFrame, tasks: int) -> DataFrame:
+    """Where the ``flow`` of each square has got to one trip later."""
+    leaving = (
+        flows.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+        .select(_task(F.col("shard"), tasks).alias("task"), "square", "flow")
+        .repartitionById(tasks, "task")
+    )
+    return (
+        links.join(leaving.hint("shuffle_hash"), ["task", "square"])
+        .groupBy(F.col("target").alias("square"))
+        .agg(F.max("target_shards").alias("shards"), F.sum(F.col("flow") * F.col("share")).alias("flow"))
+    )
+
+
+def _hop_weights(totals: dict[int, float], iterations: int, damping: float) -> list[float]:
+    """The weight of each hop's flow in the scores, given its total over all squares. That of hop 0 is their number."""
+    squares = totals.get(0, 1.0)
+    weights = [1 / squares]
+    for _ in range(iterations):
+        carried = [damping * weight for weight in weights]
+        missing = 1 - sum(weight * totals.get(hop, 0.0) for hop, weight in enumerate(carried, 1))
+        weights = [missing / squares, *carried]
+    return weights

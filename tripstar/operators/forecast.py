@@ -3,6 +3,10 @@
 Four simple forecasts are mixed. Each divides last week's trips, over all regions, among regions and weekdays: some by
 last week's pattern, which follows change, and some by that of several weeks, which smooths noise. The mix is the one
 that would have done best in the weeks before the forecast.
+
+Two guards keep bad loads and sudden change from spoiling it. Days far above a region's other days are capped before
+anything is learned from them, and a forecast moves away from the same day of last week by no more than counting noise
+can explain (limited translation; Efron and Morris, 1972).
 """
 
 from itertools import combinations_with_replacement
@@ -11,40 +15,60 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripstar.functions.times import day_of
 from tripstar.operators.trends import daily_trips
-from tripstar.runtime import checkpointed
+from tripstar.runtime import materialized
 
 FORECASTS = ("last_week", "usual_day", "last_level", "usual_level")
 
+# A day is capped at this multiple of the region's 90th percentile, plus a margin for regions with few trips.
+_CAP_FACTOR, _CAP_MARGIN = 2, 10
+_MAX_SHIFT_IN_DEVIATIONS = 2
 _WEIGHT_STEPS = 10
 
 
 def forecast_daily_trips(fact: DataFrame, history_weeks: int = 8, backtest_weeks: int = 8) -> DataFrame:
     """Hold out the fact's last seven days, and forecast them for each region key that has earlier rows."""
-    daily = checkpointed(daily_trips(fact.where(F.col("cdregion").isNotNull())))
-    last_day = F.lit(daily.agg(F.max("trip_date")).first()[0]).cast("date")
-    days = _recent_days(daily, last_day, 1 + backtest_weeks + history_weeks)
-    forecasts = checkpointed(_with_forecasts(days, history_weeks).where(F.col("weeks_ago") <= backtest_weeks))
-    weights = _best_mix(forecasts.where(F.col("weeks_ago") > 0))
-    mixed = sum(F.col(name) * weight for name, weight in zip(FORECASTS, weights))
+    keyed = fact.where(F.col("cdregion").isNotNull())
+    last_day = F.lit(keyed.agg(day_of(F.max("datetime"))).first()[0]).cast("date")
+    days = materialized(_recent_days(daily_trips(keyed), last_day, 1 + backtest_weeks + history_weeks))
+    forecasts = _with_forecasts(days, history_weeks)
+    weights = _best_mix(forecasts.where(F.col("weeks_ago").between(1, backtest_weeks)))
+
+    mixed, week_before = sum(F.col(name) * weight for name, weight in zip(FORECASTS, weights)), F.col("week_before")
+    shift = _MAX_SHIFT_IN_DEVIATIONS * F.sqrt(week_before + 1)
     return forecasts.where(F.col("weeks_ago") == 0).select(
         "cdregion",
         F.date_sub(last_day, "days_ago").alias("trip_date"),
-        F.col("trips").alias("actual_trips"),
-        F.greatest(mixed, F.lit(0.0)).alias("predicted_trips"),
+        "actual_trips",
+        F.greatest(F.least(mixed, week_before + shift), week_before - shift, F.lit(0.0)).alias("predicted_trips"),
     )
 
 
 def _recent_days(daily: DataFrame, last_day: Column, weeks: int) -> DataFrame:
-    """``trips`` on every day of the last ``weeks``, for the regions that were there before the last of them."""
+    """Every day of the last ``weeks``, for the regions that were there before the last of them.
+
+    A day has its ``actual_trips``, those of the ``week_before``, and its capped ``trips``.
+    """
     days_ago = F.datediff(last_day, "trip_date")
     recent = F.map_from_entries(F.collect_list(F.when(days_ago < 7 * weeks, F.struct(days_ago, "trips"))))
+    every_day = F.sequence(F.lit(0), F.lit(7 * weeks - 1))
+    known_days = 7 * (weeks - 1)
+    ninetieth_percentile = F.sort_array(F.slice("series", 8, known_days))[int(0.9 * known_days)]
     return (
         daily.groupBy("cdregion")
         .agg(recent.alias("recent"), F.max(days_ago).alias("age"))
         .where(F.col("age") >= 7)
-        .withColumn("days_ago", F.explode(F.sequence(F.lit(0), F.lit(7 * weeks - 1))))
-        .select("cdregion", "days_ago", F.coalesce(F.try_element_at("recent", "days_ago"), F.lit(0)).alias("trips"))
+        .withColumn("series", F.transform(every_day, lambda day: F.coalesce(F.try_element_at("recent", day), F.lit(0))))
+        .withColumn("cap", _CAP_FACTOR * ninetieth_percentile + _CAP_MARGIN)
+        .select("cdregion", "series", "cap", F.posexplode("series").alias("days_ago", "actual_trips"))
+        .select(
+            "cdregion",
+            "days_ago",
+            "actual_trips",
+            F.get("series", F.col("days_ago") + 7).alias("week_before"),
+            F.least("actual_trips", "cap").alias("trips"),
+        )
     )
 
 

@@ -1,89 +1,74 @@
 """Joins touching busy squares into areas: connected components on the grid.
 
-Passing labels between neighbours takes more rounds the longer an area is. The grid allows a fixed number instead:
+Passing labels between neighbours takes more steps the longer an area is. The grid allows a fixed number instead:
 areas are first found within small tiles, then joined across the borders of those within large tiles, and last across
-the borders of the large tiles. After the first level a task sees only links that cross a border, so geometry limits it
-to about a million links, whatever the data.
+the borders of the large tiles. After the first level only the squares on a border take part, so geometry limits a task
+to fewer than a million squares, whatever the data.
 """
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstar.functions.geo import is_usable, square_columns, square_id
-from tripstar.operators.relational import lookup_table
-from tripstar.runtime import checkpointed
+from tripstar.runtime import materialized
 
 # Tile sides in squares. Each is a multiple of the one before, and the last covers the globe.
 TILE_SIDES = (256, 4096, 65536)
 
-# Half of the eight neighbours, as (dy, dx); the other half link to a square from their side.
+# Half of the eight neighbours, as (dy, dx); the other half find a square from their side.
 _NEIGHBOURS = ((0, 1), (1, -1), (1, 0), (1, 1))
+_WORLD = TILE_SIDES[-1]
+_AXES = ("square_y", "square_x")
 
 
 def hotspot_areas(trips: DataFrame, min_trips: int = 3) -> DataFrame:
     """Each square in which ``min_trips`` or more end, with its area's smallest square and totals."""
-    busy = checkpointed(
+    squares = materialized(
         trips.where(is_usable("destination"))
-        .groupBy(square_id("destination").alias("square"))
+        .groupBy(square_id("destination").alias("area"))
         .agg(F.count("*").alias("trips"))
         .where(F.col("trips") >= min_trips)
-        .select("square", *square_columns(F.col("square"), "square"), "trips")
+        .select(*square_columns(F.col("area"), "square"), "trips", "area")
     )
-    squares = checkpointed(_with_areas(busy))
-    totals = lookup_table(squares, ["area"], F.count("*").alias("area_squares"), F.sum("trips").alias("area_trips"))
-    return squares.join(totals, "area").select(
-        "square_y", "square_x", "trips", *square_columns(F.col("area"), "area"), "area_squares", "area_trips"
-    )
-
-
-def _with_areas(busy: DataFrame) -> DataFrame:
-    """Add ``area``: the smallest square that each square is linked to."""
-    squares, links = busy.withColumn("area", F.col("square")), checkpointed(_links(busy))
-    for side in TILE_SIDES:
-        tile = _tile("square_y", "square_x", side)
-        inside = tile == _tile("next_y", "next_x", side)
-        merges = checkpointed(_merge_within_tiles(links.where(inside).select(tile.alias("tile"), "one", "other")))
-        squares = _renamed(squares, "area", merges)
-        links = _renamed(_renamed(links.where(~inside), "one", merges), "other", merges)
-    return squares
-
+    for inner_side, side in zip((1, *TILE_SIDES), TILE_SIDES):
+        merges = materialized(_merge_within_tiles(squares.where(_is_on_border(inner_side)), side))
+        squares = squares.join(merges, "area", "left").withColumn("area", F.coalesce("joins", "area")).drop("joins")
 
-def _links(busy: DataFrame) -> DataFrame:
-    """Each pair of touching squares once: their ids as ``one`` and ``other``, and the position of both."""
-    y, x = F.col("square_y"), F.col("square_x")
-    around = F.array(*(F.struct((y + dy).alias("next_y"), (x + dx).alias("next_x")) for dy, dx in _NEIGHBOURS))
-    others = busy.select(F.col("square").alias("other"), y.alias("next_y"), x.alias("next_x"))
-    return busy.select(F.col("square").alias("one"), y, x, F.inline(around)).join(others, ["next_y", "next_x"])
-
-
-def _tile(y: str, x: str, side: int) -> Column:
-    world = TILE_SIDES[-1]
-    row, column = (F.floor((F.col(position) + world // 2) / side) for position in (y, x))
-    return row * world + column
+    totals = squares.groupBy("area").agg(F.count("*").alias("area_squares"), F.sum("trips").alias("area_trips"))
+    return squares.join(materialized(totals), "area").select(
+        *_AXES, "trips", *square_columns(F.col("area"), "area"), "area_squares", "area_trips"
+    )
 
 
-def _merge_within_tiles(links: DataFrame) -> DataFrame:
-    """Each area that is ``merged`` by the links of its tile, and the smallest linked area, which it goes ``into``."""
+def _is_on_border(side: int) -> Column:
+    on_row, on_column = (F.pmod(axis, F.lit(side)).isin(0, side - 1) for axis in _AXES)
+    return on_row | on_column
 
-    def union_find(tile: pd.DataFrame) -> pd.DataFrame:
-        parents = {}
 
-        def root(area: int) -> int:
-            while area in parents:
-                parents[area] = parents.get(parents[area], parents[area])
-                area = parents[area]
-            return area
+def _merge_within_tiles(squares: DataFrame, side: int) -> DataFrame:
+    """Each ``area`` that touching squares within a tile link to smaller ones, and the smallest, which it ``joins``."""
 
-        for one, other in zip(tile["one"].tolist(), tile["other"].tolist()):
-            one, other = root(one), root(other)
-            if one != other:
-                parents[max(one, other)] = min(one, other)
-        return pd.DataFrame([(area, root(area)) for area in parents], columns=["merged", "into"], dtype="int64")
+    def merge(tile: pa.Table) -> pa.Table:
+        y, x, area = (column.to_numpy() for column in tile.sort_by([(axis, "ascending") for axis in _AXES]).columns)
+        places = y.astype(np.int64) * _WORLD + x
+        areas, area_at = np.unique(area, return_inverse=True)
 
-    return links.groupBy("tile").applyInPandas(union_find, "merged bigint, `into` bigint")
+        wanted = places[:, None] + [dy * _WORLD + dx for dy, dx in _NEIGHBOURS]
+        found = np.searchsorted(places, wanted).clip(max=len(places) - 1)
+        touching = places[found] == wanted
+        one, other = area_at[touching.nonzero()[0]], area_at[found[touching]]
 
+        # Union-find on all links at once: hook larger roots under smaller ones, then point every area at its root.
+        root = np.arange(len(areas))
+        while (apart := root[one] != root[other]).any():
+            one, other = root[one[apart]], root[other[apart]]
+            np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+            while (root != root[root]).any():
+                root = root[root]
+        merged = areas[root] != areas
+        return pa.table({"area": areas[merged], "joins": areas[root][merged]})
 
-def _renamed(rows: DataFrame, area: str, merges: DataFrame) -> DataFrame:
-    joined = rows.join(merges, F.col(area) == F.col("merged"), "left")
-    return joined.withColumn(area, F.coalesce("into", area)).drop("merged", "into")
+    tile = [F.floor((F.col(axis) + _WORLD // 2) / side) for axis in _AXES]
+    return squares.select(*_AXES, "area").groupBy(*tile).applyInArrow(merge, "area bigint, joins bigint")

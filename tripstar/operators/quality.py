@@ -7,6 +7,7 @@ from tripstar.functions.labels import fold, spelling_family
 from tripstar.functions.times import upload_time
 from tripstar.operators.duplicates import count_copies
 from tripstar.operators.relational import union_all
+from tripstar.runtime import materialized
 from tripstar.schemas import CELL, DIMENSIONS, REGIONS, SOURCES, Dimension
 
 
@@ -21,7 +22,7 @@ def batch_profile(trips: DataFrame) -> DataFrame:
     """
     previous = F.lag("batch_id").over(Window.orderBy("batch_id"))  # One row per batch.
     deadlines = trips.select("batch_id").distinct().withColumn("previous", previous)
-    deadlines = deadlines.select("batch_id", upload_time("previous").alias("deadline"))
+    deadlines = materialized(deadlines.select("batch_id", upload_time("previous").alias("deadline")))
     time = F.col("datetime")
     per_label_pair = (
         count_copies(trips)
@@ -66,7 +67,7 @@ def label_spellings(trips: DataFrame) -> DataFrame:
 
     ``family_keys`` above 1 means that the spellings don't share a key, so the member's counts are split.
     """
-    spellings = (
+    spellings = materialized(
         trips.unpivot([], [dimension.label for dimension in DIMENSIONS], "dimension", "spelling")
         .where(F.col("spelling").isNotNull())
         .groupBy("dimension", "spelling")

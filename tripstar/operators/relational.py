@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripstar.runtime import shuffle_partitions
+
 _COPIES_PER_CHUNK = 100_000
 
 
@@ -60,8 +62,10 @@ def with_running_total(
 
 
 def repeat_rows(rows: DataFrame, times: str, chunk: int = _COPIES_PER_CHUNK) -> DataFrame:
-    """Each row as often as its column ``times`` says, without that column. Many tasks share a large count."""
+    """Each row as often as its column ``times`` says, numbered from 1 in ``copy``. Many tasks share a large count."""
     count = F.col(times)
     chunks = rows.where(count > 0).withColumn("first_copy", F.explode(F.sequence(F.lit(1), count, F.lit(chunk))))
     copies = F.sequence("first_copy", F.least(F.col("first_copy") + (chunk - 1), count))
-    return chunks.repartition(*chunks.columns).withColumn("copy", F.explode(copies)).drop(times, "first_copy", "copy")
+    # Left to itself, Spark would judge the chunks by their bytes and give them all to one task.
+    spread = chunks.repartition(shuffle_partitions(rows.sparkSession), *chunks.columns)
+    return spread.withColumn("copy", F.explode(copies)).drop(times, "first_copy")

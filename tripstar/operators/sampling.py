@@ -4,32 +4,48 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstar.functions.labels import fold
-from tripstar.operators.relational import repeat_rows, with_running_total
-from tripstar.runtime import shuffle_partitions
+from tripstar.operators.relational import join_null_safe, repeat_rows, with_running_total
+from tripstar.runtime import materialized
+
+# The cutoff leaves fewer candidates than a region needs with a chance below exp(-_SAFETY).
+_SAFETY = 40
+_CANDIDATES_PER_RANGE = 10_000
 
 
 def sample_by_region(trips: DataFrame, one_in: int = 100, seed: int = 0) -> DataFrame:
-    """From each region's n rows, n / ``one_in`` rounded up, each row as likely as any other.
+    """From each region's n rows, n / ``one_in`` rounded up, drawn at random without replacement.
 
-    This is systematic sampling. A region's rows are lined up in the order of a hash of their values, with copies side
-    by side, and evenly spaced places are drawn from a hashed start. The sample depends only on the values and the seed,
-    not on partitioning, and the line is cut into ranges of the hash so that no task sorts a whole region.
+    Every row draws a lot between 0 and 1, and the smallest lots win. A lot is a hash of the row's values and of which
+    copy of them it is, so the sample depends on the rows and the seed but not on their order or partitioning. Only lots
+    under a cutoff just above the sampling rate are ranked (Meng, 2013), in ranges, so no task sorts a whole region.
     """
-    range_bits = shuffle_partitions(trips.sparkSession).bit_length()
-    lined_up = (
-        trips.groupBy(*trips.columns)
-        .agg(F.count("*").alias("copies"))
-        .withColumns({"stratum": fold("region"), "hash": F.xxhash64(F.lit(seed), *trips.columns)})
-        .withColumn("hash_range", F.shiftright("hash", 64 - range_bits))
+    columns = trips.columns
+
+    def lot(copy: Column) -> Column:
+        return F.xxhash64(F.lit(seed), *columns, copy.cast("long")) / 2.0**64 + 0.5
+
+    different = trips.groupBy(*columns).agg(F.count("*").alias("copies")).withColumn("stratum", fold("region"))
+    in_the_running = materialized(
+        join_null_safe(different, materialized(_strata(trips, one_in)), ["stratum"]).where(
+            (F.col("copies") > 1) | (lot(F.lit(1)) < F.col("cutoff"))
+        )
     )
-    size = F.col("group_total")
-    quota = F.call_function("div", size + (one_in - 1), F.lit(one_in))
-    start = F.pmod(F.xxhash64(F.lit(seed), "stratum", size), size)
+    candidates = (
+        repeat_rows(in_the_running, "copies")
+        .withColumn("lot", lot(F.col("copy")))
+        .where(F.col("lot") < F.col("cutoff"))
+        .withColumns({"range": F.floor(F.col("lot") * F.col("size") / _CANDIDATES_PER_RANGE), "rows": F.lit(1)})
+    )
+    ranked = with_running_total(candidates, "rows", ["stratum"], "range", ["lot", *columns])
+    too_few = F.raise_error("the cutoff left too few candidates; draw with another seed")
+    quota = F.when(F.col("group_total") >= F.col("quota"), F.col("quota")).otherwise(too_few)
+    return ranked.where(F.col("running_total") <= quota).select(*columns)
 
-    def drawn_among_first(places: Column) -> Column:
-        return F.call_function("div", places.cast("decimal(18,0)") * quota.cast("decimal(18,0)") + start, size)
 
-    end = F.col("running_total")
-    drawn = (drawn_among_first(end) - drawn_among_first(end - F.col("copies"))).alias("drawn")
-    places = with_running_total(lined_up, "copies", ["stratum"], "hash_range", ["hash", *trips.columns])
-    return repeat_rows(places.select(*trips.columns, drawn), "drawn")
+def _strata(trips: DataFrame, one_in: int) -> DataFrame:
+    """Each region's ``size``, the ``quota`` to draw from it and the ``cutoff`` under which its winning lots lie."""
+    size = F.count("*")
+    quota = F.call_function("div", size + (one_in - 1), F.lit(one_in))
+    cutoff = (quota + _SAFETY + F.sqrt(_SAFETY**2 + 2 * _SAFETY * quota)) / size
+    regions = trips.groupBy(fold("region").alias("stratum"))
+    return regions.agg(size.alias("size"), quota.alias("quota"), cutoff.alias("cutoff"))

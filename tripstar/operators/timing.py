@@ -1,8 +1,6 @@
 """How long the stages of loads take and how far they overlap, read from the status log.
 
-Where the order of events matters, they are folded per second, the seconds per day, and then the days. A window thus
-holds at most the distinct microseconds of one second, the seconds of one day or the days of the log, even if one run
-or stage wrote most of it.
+One run or one stage may have written most of the log, so no window here spans the messages of a run or a stage.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +9,7 @@ from pyspark.sql import functions as F
 from tripstar.functions.messages import STAGES, is_start, is_success, stage_name
 from tripstar.functions.times import day_of, second_of_day, seconds_between, week_start
 from tripstar.operators.relational import with_running_total
+from tripstar.runtime import materialized
 
 # How many runs of one stage the job runner is meant to allow at once.
 CONCURRENT_RUN_LIMIT = 2
@@ -44,25 +43,22 @@ def stage_durations(log: DataFrame) -> DataFrame:
 def successful_attempts(log: DataFrame) -> DataFrame:
     """Per started run and stage: its ``first_start``, and the ``seconds`` of the attempt that first succeeded, if any.
 
-    That attempt began at the latest start not after the earliest success. Of any period, only its own earliest success
-    and the latest start not after it can matter.
+    That attempt began at the latest start not after the earliest success. This is simply the latest start, except in
+    the few stages that were run again after succeeding, so only their starts are looked at a second time.
     """
-    time = F.coalesce("start", "success")
-    events = stage_events(log).distinct()
-    events = events.withColumns({"first_start": F.col("start"), "day": day_of(time), "second": second_of_day(time)})
-    in_time = F.col("cutoff").isNull() | (F.col("start") <= F.col("cutoff"))
-    for period in (["day", "second"], ["day"], []):
-        events = (
-            events.withColumn("cutoff", F.min("success").over(Window.partitionBy(*STAGE_RUN, *period)))
-            .groupBy(*STAGE_RUN, *period)
-            .agg(
-                F.min("first_start").alias("first_start"),
-                F.max(F.when(in_time, F.col("start"))).alias("start"),
-                F.min("success").alias("success"),
-            )
+    events, start, success = stage_events(log), F.col("start"), F.col("success")
+
+    def summary(rows: DataFrame, eligible_start: Column) -> DataFrame:
+        return rows.groupBy(*STAGE_RUN).agg(
+            F.min(start).alias("first_start"), F.max(eligible_start).alias("start"), F.min(success).alias("success")
         )
-    seconds = seconds_between("start", "success").alias("seconds")
-    return events.where(F.col("first_start").isNotNull()).select(*STAGE_RUN, "first_start", seconds)
+
+    stages = materialized(summary(events, start).where(start.isNotNull()))
+    was_rerun = F.coalesce(start > success, F.lit(False))
+    cutoffs = materialized(stages.where(was_rerun).select(*STAGE_RUN, "success"))
+    rerun_starts = events.where(start.isNotNull()).drop("success").join(cutoffs, list(STAGE_RUN))
+    attempts = stages.where(~was_rerun).unionByName(summary(rerun_starts, F.when(start <= success, start)))
+    return attempts.select(*STAGE_RUN, "first_start", seconds_between(start, success).alias("seconds"))
 
 
 def weekly_stage_performance(log: DataFrame) -> DataFrame:
@@ -103,6 +99,8 @@ def peak_concurrent_runs(log: DataFrame, limit: int = CONCURRENT_RUN_LIMIT) -> D
 
     A run is open from its earliest start until its earliest success. Runs aren't compared with each other: each adds
     +1 and -1 to a timeline, of which every period keeps its net change and its peak above the level it began with.
+    The timeline is folded per second and then per day, so a window holds at most the microseconds of one second, the
+    seconds of one day or the days of the log.
     """
     changes = F.array(
         F.struct(F.col("start").alias("time"), F.lit(1).alias("change")),

@@ -6,18 +6,21 @@ gathered by region: each step joins the centres to them and shuffles only sums p
 """
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstar.functions.geo import is_usable
 from tripstar.functions.labels import fold
-from tripstar.operators.relational import lookup_table, union_all
-from tripstar.runtime import checkpointed
+from tripstar.operators.relational import union_all
+from tripstar.runtime import materialized, shuffle_partitions
 
 _BINS_PER_DEVIATION = 4
 _MAX_BIN = 16
 
+# Once the unsettled regions have less than this share of the origins, further steps scan a copy of only theirs.
+_WORTH_SETTING_ASIDE = 0.1
+
 
 def origin_zones(trips: DataFrame, zones: int = 4, tolerance: float = 0.009, max_steps: int = 500) -> DataFrame:
     """Per region, ``zones`` centres, or one per distinct origin if those are fewer, and the trips nearest to each.
@@ -28,13 +31,16 @@ def origin_zones(trips: DataFrame, zones: int = 4, tolerance: float = 0.009, max
     origins = trips.where(F.col("region").isNotNull() & is_usable("origin")).select(
         fold("region").alias("region"), F.col("origin_lat").alias("lat"), F.col("origin_lon").alias("lon")
     )
-    centres, settled = _starting_centres(_histogram(origins), zones), []
+    centres, settled = materialized(_starting_centres(_histogram(origins), zones)), []
     for _ in range(max_steps):
-        step = checkpointed(_lloyd_step(origins, centres, zones, tolerance))
+        step = materialized(_lloyd_step(origins, centres, zones, tolerance))
         settled.append(step.where("settled"))
         centres = step.where(~F.col("settled")).select("region", "centres")
-        if centres.isEmpty():
+        scanned, unsettled = step.agg(F.sum("trips"), F.sum(F.when(~F.col("settled"), F.col("trips")))).first()
+        if not unsettled:
             break
+        if unsettled < _WORTH_SETTING_ASIDE * scanned:
+            origins = materialized(origins.join(centres, "region", "left_semi"))
     else:
         raise RuntimeError(f"the zones of some regions had not settled after {max_steps} steps")
     return (
@@ -46,9 +52,7 @@ def origin_zones(trips: DataFrame, zones: int = 4, tolerance: float = 0.009, max
 
 def _histogram(origins: DataFrame) -> DataFrame:
     """The mean and number of a region's origins in each bin of a grid that is scaled to their spread."""
-    spread = lookup_table(
-        origins,
-        ["region"],
+    spread = origins.groupBy("region").agg(
         F.avg("lat").alias("mean_lat"),
         F.avg("lon").alias("mean_lon"),
         F.sqrt(F.var_pop("lat") + F.var_pop("lon")).alias("deviation"),
@@ -59,17 +63,19 @@ def _histogram(origins: DataFrame) -> DataFrame:
         return F.floor(F.greatest(F.least(steps, F.lit(_MAX_BIN)), F.lit(-_MAX_BIN))).alias(f"{axis}_bin")
 
     return (
-        origins.join(spread, "region")
+        origins.join(materialized(spread), "region")
         .groupBy("region", bin_of("lat"), bin_of("lon"))
         .agg(F.avg("lat").alias("lat"), F.avg("lon").alias("lon"), F.count("*").alias("trips"))
     )
 
 
 def _starting_centres(histogram: DataFrame, zones: int) -> DataFrame:
-    def weighted_k_means(bins: pd.DataFrame) -> pd.DataFrame:
+    """Per region, the sorted ``centres`` that k-means finds on its bins. Points are handled as complex numbers."""
+
+    def weighted_k_means(bins: pa.Table) -> pa.Table:
         order = np.lexsort((bins["lon_bin"].to_numpy(), bins["lat_bin"].to_numpy()))
         points = (bins["lat"].to_numpy() + 1j * bins["lon"].to_numpy())[order]
-        weights = bins["trips"].to_numpy(dtype=float)[order]
+        weights = bins["trips"].to_numpy().astype(float)[order]
         centres = points[[weights.argmax()]]
         while len(centres) < min(zones, len(points)):
             costs = weights * np.abs(points[:, None] - centres).min(axis=1) ** 2
@@ -81,10 +87,11 @@ def _starting_centres(histogram: DataFrame, zones: int) -> DataFrame:
             if np.array_equal(centres, previous):
                 break
         found = [{"lat": centre.real, "lon": centre.imag} for centre in np.sort(centres)]
-        return pd.DataFrame({"region": [bins["region"].iat[0]], "centres": [found]})
+        return pa.table({"region": bins["region"][:1], "centres": [found]})
 
     schema = "region string, centres array<struct<lat: double, lon: double>>"
-    return histogram.groupBy("region").applyInPandas(weighted_k_means, schema)
+    regions = histogram.repartition(shuffle_partitions(histogram.sparkSession), "region").groupBy("region")
+    return regions.applyInArrow(weighted_k_means, schema)
 
 
 def _lloyd_step(origins: DataFrame, centres: DataFrame, zones: int, tolerance: float) -> DataFrame:
@@ -125,10 +132,13 @@ def _lloyd_step(origins: DataFrame, centres: DataFrame, zones: int, tolerance: f
         F.sort_array(F.collect_list(F.struct("center_lat", "center_lon", "trips"))).alias("zones"),
         F.collect_list(mean).alias("means"),
         F.max_by(point(F.col("far_lat"), F.col("far_lon")), "far_cost").alias("farthest"),
+        F.sum("trips").alias("trips"),
         F.sum("cost").alias("cost"),
         F.sum(F.col("trips") * (F.col("lat_shift") ** 2 + F.col("lon_shift") ** 2)).alias("gain"),
     )
     lacks_centre = (F.size("zones") < zones) & (F.col("cost") > 0)
     next_centres = F.when(lacks_centre, F.array_append("means", F.col("farthest"))).otherwise(F.col("means"))
     settled = ~lacks_centre & (F.col("gain") <= tolerance * F.col("cost") + 1e-12)
-    return per_region.select("region", "zones", settled.alias("settled"), F.sort_array(next_centres).alias("centres"))
+    return per_region.select(
+        "region", "trips", "zones", settled.alias("settled"), F.sort_array(next_centres).alias("centres")
+    )

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripstar.functions.columns import quoted_name
 from tripstar.operators.file_checks import headers, judge_records
 from tripstar.operators.relational import union_all
-from tripstar.runtime import in_parallel, scratch_folder, small_frame
+from tripstar.runtime import materialized, small_frame
 from tripstar.schemas import COUNT, TEXT, schema_of
-from tripstar.sources.batches import BatchGroup, grouped
+from tripstar.sources.batches import BatchGroup, arranged_by_batch, grouped
 from tripstar.sources.lake import Lake
 from tripstar.sources.landing import column_names
 from tripstar.sources.raw import infer_types
@@ -20,23 +21,19 @@ def quarantine_bad_records(lake: Lake, lines: DataFrame) -> None:
 
     Lines are judged once, into a scratch table that the writes of all layouts then read.
     """
-    spark, is_bad = lake.spark, F.col("reason").isNotNull()
-    names = {file.batch_id: tuple(file.names) for file in headers(lines).select("batch_id", "names").collect()}
-    verdicts = judge_records(lines).withColumns(
-        {"line_text": F.when(is_bad, F.col("line_text")), "fields": F.when(~is_bad, F.col("fields"))}
-    )
-    scratch = scratch_folder(spark, "verdicts")
-    verdicts.hint("rebalance", "batch_id").write.parquet(scratch)
-    verdicts = spark.read.schema(verdicts.schema).parquet(scratch)
-
-    def good_records(header: tuple[str, ...], batch_ids: list[str]) -> BatchGroup:
-        values = [F.nullif(F.get("fields", at), F.lit("")).alias(name) for at, name in enumerate(column_names(header))]
-        rows = verdicts.where(~is_bad & F.col("batch_id").isin(batch_ids))
-        return BatchGroup(batch_ids, rows.select("batch_id", *values))
-
-    lake.quarantine.write(BatchGroup(sorted(names), verdicts.where(is_bad).select(*QUARANTINED.names)))
-    typed = in_parallel(spark, infer_types, [good_records(*layout) for layout in grouped(names).items()])
-    lake.raw.write(*(group for groups in typed for group in groups))
+    files, is_bad = headers(lines), F.col("reason").isNotNull()
+    names = {file.batch_id: tuple(file.names) for file in files.select("batch_id", "names").collect()}
+    kept = {"line_text": F.when(is_bad, F.col("line_text")), "fields": F.when(~is_bad, F.col("fields"))}
+    verdicts = materialized(judge_records(arranged_by_batch(lines).rows, files).withColumns(kept))
+    good = BatchGroup(sorted(names), verdicts.where(~is_bad))
+
+    def by_name(header: tuple[str, ...], batch_ids: list[str]) -> BatchGroup:
+        columns = map(quoted_name, column_names(header))
+        values = (f"nullif(get(fields, {at}), '') AS {column}" for at, column in enumerate(columns))
+        return BatchGroup(batch_ids, good.only(batch_ids).rows.selectExpr("batch_id", *values))
+
+    lake.quarantine.write(BatchGroup(good.batch_ids, verdicts.where(is_bad).select(*QUARANTINED.names)))
+    lake.raw.write(*infer_types([by_name(header, batch_ids) for header, batch_ids in grouped(names).items()]))
 
 
 def quarantined_records(lake: Lake) -> DataFrame:

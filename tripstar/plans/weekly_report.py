@@ -22,7 +22,7 @@ def report_table(lake: Lake) -> Table:
 
 
 def store_report(lake: Lake) -> None:
-    """Compute the whole report from the fact."""
+    """Compute the whole report from the fact, which may still be an inherited one with several rows per cell."""
     with lake.fact.writing(), report_table(lake).writing() as report:
         report.replace(weekly_cell_totals(merge_cells(lake.fact.read())))
 
@@ -36,7 +36,7 @@ def refresh_report(lake: Lake, batch_ids: Sequence[str]) -> None:
     def recompute(stored: DataFrame, touched: DataFrame) -> DataFrame:
         first_and_last_days = F.array("week_start_date", F.date_add("week_start_date", 6))
         months = lake.fact.partitions_of(touched.select(F.explode(first_and_last_days).alias("datetime")))
-        current = weekly_cell_totals(merge_cells(lake.fact.read(months)))
+        current = weekly_cell_totals(lake.fact.read(months))
         kept = join_null_safe(stored, touched, REPORT_KEY, "left_anti")
         return kept.unionByName(join_null_safe(current, touched, REPORT_KEY, "left_semi"))
 

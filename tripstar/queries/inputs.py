@@ -33,6 +33,8 @@ def empty_lake(spark: SparkSession) -> Lake:
     return Lake(spark, scratch_folder(spark, "lake"))
 
 
-def lake_over_trips(spark: SparkSession, data_dir: str) -> Lake:
-    """A new lake whose raw layer is the exported ``trips``, read in place."""
-    return Lake(spark, scratch_folder(spark, "lake"), raw=TripTable(table(spark, data_dir, "trips")))
+def lake_over_export(spark: SparkSession, data_dir: str, *inherited: str) -> Lake:
+    """A new lake whose raw layer is the exported ``trips``, and whose star starts with the ``inherited`` tables."""
+    raw = TripTable(table(spark, data_dir, "trips"))
+    stored = {name: table(spark, data_dir, name) for name in inherited}
+    return Lake(spark, scratch_folder(spark, "lake"), raw=raw, inherited=stored)

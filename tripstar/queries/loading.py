@@ -13,8 +13,7 @@ from tripstar.operators.monitoring import stage_history
 from tripstar.operators.relational import join_null_safe
 from tripstar.operators.reports import standard_reports
 from tripstar.plans.load import DIMENSION_STAGES, STAR_STAGES, BatchesRejected, LoadStopped, load_batches, stop_before
-from tripstar.plans.maintenance import adopt
-from tripstar.queries.inputs import STAR, empty_lake, lake_over_trips, table
+from tripstar.queries.inputs import STAR, empty_lake, lake_over_export, table
 from tripstar.queries.sql_parts import CSV_RECORDS, KEYED_TRIPS, STAGE_EVENTS, TRIP_COLUMNS, members
 from tripstar.runtime import in_parallel
 from tripstar.schemas import CELL, DIMENSIONS, FACT_TABLE
@@ -26,11 +25,10 @@ def _lowercased(rows: DataFrame) -> DataFrame:
 
 
 def _load_dimension(spark: SparkSession, data_dir: str, stage: Stage) -> DataFrame:
-    lake = lake_over_trips(spark, data_dir)
-    stored = lake.dimensions[DIMENSION_STAGES[stage]]
-    adopt(lake, {stored.name: table(spark, data_dir, stored.name)})
+    dimension = DIMENSION_STAGES[stage]
+    lake = lake_over_export(spark, data_dir, dimension.table)
     load_batches(lake, lake.raw.batch_ids(), [stage])
-    return stored.read()
+    return lake.dimensions[dimension].read()
 
 
 def _load_uploads(spark: SparkSession, data_dir: str) -> Lake:
@@ -62,8 +60,7 @@ UNION ALL SELECT cddatasource, datasource FROM datasource_members ANTI JOIN dimd
 
 def load_fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update both stored dimensions, add the raw batches' hourly counts to the stored fact, and publish all three."""
-    lake = lake_over_trips(spark, data_dir)
-    adopt(lake, {name: table(spark, data_dir, name) for name in STAR})
+    lake = lake_over_export(spark, data_dir, *STAR)
     load_batches(lake, lake.raw.batch_ids(), STAR_STAGES)
     return lake.fact.read()
 
@@ -124,7 +121,7 @@ RESUME_STOPPED_LOAD_SQL = f"WITH {KEYED_TRIPS} SELECT * FROM trip_cells"
 
 def concurrent_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal the batches out to two loads that start together on one star. Return the fact with lowercased labels."""
-    lake = lake_over_trips(spark, data_dir)
+    lake = lake_over_export(spark, data_dir)
     batch_ids = lake.raw.batch_ids()
     in_parallel(spark, lambda share: load_batches(lake, share, STAR_STAGES), [batch_ids[0::2], batch_ids[1::2]])
     return _lowercased(with_labels(*lake.star())).drop("cdregion", "cddatasource")
@@ -138,7 +135,7 @@ FROM trips GROUP BY 1, 2, 3"""
 
 def load_without_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the batches so that each different trip counts once. Return the fact with each cell's dropped copies."""
-    lake = lake_over_trips(spark, data_dir)
+    lake = lake_over_export(spark, data_dir)
     batch_ids = lake.raw.batch_ids()
     load_batches(lake, batch_ids, STAR_STAGES, drop_copies=True)
     delivered = hourly_counts(lake.raw.open(batch_ids).trips).withColumnRenamed("count_trips", "delivered")
@@ -154,7 +151,7 @@ FROM keyed GROUP BY 1, 2, 3"""
 
 def load_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the batches into an empty star, and answer the three standard reports from it with lowercased labels."""
-    lake = lake_over_trips(spark, data_dir)
+    lake = lake_over_export(spark, data_dir)
     load_batches(lake, lake.raw.batch_ids(), STAR_STAGES)
     return _lowercased(standard_reports(*lake.star()))
 

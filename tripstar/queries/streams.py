@@ -3,26 +3,29 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripstar.files import Folder
 from tripstar.queries.inputs import empty_lake, table
 from tripstar.queries.monitoring import LOAD_STATUS_SQL, STAGE_DURATIONS_SQL
 from tripstar.queries.sql_parts import KEYED_TRIPS, STAGE_EVENTS, TRIP_COLUMNS
 from tripstar.runtime import scratch_folder
-from tripstar.sources.files import Folder
 from tripstar.streaming.arrivals import read_arrivals
 from tripstar.streaming.status import LoadStatus, StageDurations, StalledRuns
 from tripstar.streaming.trips import FirstDeliveries, WeeklyAverage, load_star
 
 
 def _replay(rows: DataFrame, start: Callable[[DataFrame], StreamingQuery]) -> None:
-    """Deliver all rows in two portions that ignore their times, and let the job stop and restart in between."""
-    spark, in_first_portion = rows.sparkSession, F.xxhash64(*rows.columns) < 0
-    inbox = scratch_folder(spark, "inbox")
-    for portion in (rows.where(in_first_portion), rows.where(~in_first_portion)):
-        portion.write.mode("append").parquet(inbox)
-        start(read_arrivals(spark, inbox, rows.schema)).awaitTermination()
+    """Let all rows arrive as files, the later half first, with the job stopping and restarting in between."""
+    spark = rows.sparkSession
+    outbox, inbox = (Folder(spark, scratch_folder(spark, name)) for name in ("outbox", "inbox"))
+    rows.write.option("maxRecordsPerFile", (rows.count() + 1) // 2).parquet(outbox.path)
+    files = outbox.data_files()
+    middle = len(files) // 2
+    for portion in (files[middle:], files[:middle]):
+        for name in portion:
+            (outbox / name).move_to(inbox / name)
+        start(read_arrivals(spark, inbox.path, rows.schema)).awaitTermination()
 
 
 def _job_folder(spark: SparkSession) -> Folder:

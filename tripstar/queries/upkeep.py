@@ -8,19 +8,13 @@ from tripstar.operators.facts import hourly_counts
 from tripstar.operators.relational import join_null_safe
 from tripstar.plans import maintenance, weekly_report
 from tripstar.plans.counts import add_batches
-from tripstar.queries.inputs import STAR, empty_lake, lake_over_trips, table
+from tripstar.queries.inputs import STAR, lake_over_export
 from tripstar.queries.sql_parts import BATCH_CONTENTS, KEYED_TRIPS, LABELLED_FACT, members
-from tripstar.runtime import checkpointed
-from tripstar.schemas import CELL
+from tripstar.runtime import materialized
+from tripstar.schemas import CELL, FACT_TABLE
 from tripstar.sources.lake import Lake
 
 
-def _lake_with_history(spark: SparkSession, data_dir: str) -> Lake:
-    lake = lake_over_trips(spark, data_dir)
-    maintenance.adopt(lake, {"facttrips": table(spark, data_dir, "facttrips")})
-    return lake
-
-
 def _count_all_batches(lake: Lake) -> None:
     batch_ids = lake.raw.batch_ids()
     with lake.fact.writing():
@@ -29,7 +23,7 @@ def _count_all_batches(lake: Lake) -> None:
 
 def rebuild_star_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute both dimensions and the fact from the raw layer alone. Return the fact with its labels."""
-    lake = lake_over_trips(spark, data_dir)
+    lake = lake_over_export(spark, data_dir)
     maintenance.rebuild_star(lake)
     return with_labels(*lake.star())
 
@@ -41,8 +35,7 @@ FROM trip_cells LEFT JOIN region_members USING (cdregion) LEFT JOIN datasource_m
 
 def repair_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the stored star to one row per key and per cell. Return the cells with how many rows each merged."""
-    lake = empty_lake(spark)
-    maintenance.adopt(lake, {name: table(spark, data_dir, name) for name in STAR}, as_is=True)
+    lake = lake_over_export(spark, data_dir, *STAR)
     cells = maintenance.repair_star(lake)
     _, regions, sources = lake.star()
     return with_labels(cells, regions, sources)
@@ -56,12 +49,18 @@ FROM labelled GROUP BY ALL"""
 
 def retract_resubmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add all batches to the stored fact, then retract those that repeat an earlier one. Return the changed cells."""
-    lake = _lake_with_history(spark, data_dir)
+    lake = lake_over_export(spark, data_dir, FACT_TABLE)
     _count_all_batches(lake)
-    before = checkpointed(lake.fact.read().withColumnRenamed("count_trips", "count_before"))
-    maintenance.retract_resubmissions(lake)
-    after = lake.fact.read().withColumnRenamed("count_trips", "count_after")
-    return join_null_safe(before, after, CELL).where(F.col("count_after") != F.col("count_before"))
+    repeats = maintenance.resubmissions(lake)
+    touched = materialized(hourly_counts(lake.raw.open(repeats).trips).select(*CELL))
+
+    def with_stored_count(cells: DataFrame, name: str) -> DataFrame:
+        stored = lake.fact.read().withColumnRenamed("count_trips", name)
+        return join_null_safe(stored, cells, CELL).select(*cells.columns, name)
+
+    before = materialized(with_stored_count(touched, "count_before"))
+    maintenance.retract(lake, repeats)
+    return with_stored_count(before, "count_after")
 
 
 RETRACT_RESUBMISSIONS_SQL = f"""WITH {KEYED_TRIPS}, {BATCH_CONTENTS},
@@ -75,11 +74,11 @@ FROM entries GROUP BY 1, 2, 3 HAVING bool_or(retracted)"""
 
 def refresh_weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the weekly report, add all batches to the fact and refresh the report. Return the rows that changed."""
-    lake = _lake_with_history(spark, data_dir)
+    lake = lake_over_export(spark, data_dir, FACT_TABLE)
     report, key = weekly_report.report_table(lake), weekly_report.REPORT_KEY
     weekly_report.store_report(lake)
     earlier = {"trips": "trips_before", "weekly_avg_trips": "avg_before"}
-    before = checkpointed(report.read().drop("cells").withColumnsRenamed(earlier))
+    before = materialized(report.read().drop("cells").withColumnsRenamed(earlier))
     _count_all_batches(lake)
     weekly_report.refresh_report(lake, lake.raw.batch_ids())
     return (

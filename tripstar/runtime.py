@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tripstar.files import Folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -28,7 +30,6 @@ def session_builder(name: str = "tripstar") -> SparkSession.Builder:
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 
@@ -60,28 +61,44 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and keep them on shared storage, where they outlive executors and their own inputs."""
-    _checkpoint_root(rows.sparkSession)
-    return rows.checkpoint()
+def materialized(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute ``rows`` now into a scratch table, where they outlive executors and their own inputs.
+
+    This also tells Spark their true size. A join broadcasts a table under ``spark.sql.autoBroadcastJoinThreshold``
+    without shuffling the other side first. With a larger one it shuffles both, and splits the partitions of hot keys.
+    """
+    spark = rows.sparkSession
+    path = path or scratch_folder(spark, "table")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialized`` rows that last only as long as the block, so that a long-running job leaves nothing behind."""
+    scratch, name = Folder(rows.sparkSession, _checkpoint_root(rows.sparkSession)), f"block-{uuid.uuid4().hex}"
+    try:
+        yield materialized(rows, (scratch / name).path)
+    finally:
+        scratch.remove(name)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of the block. Their lineage stays, so lost partitions are computed again."""
-    if rows.is_cached:
-        yield rows
-        return
     try:
         yield rows.persist()
     finally:
         rows.unpersist()
 
 
+def arrow_table(rows: Iterable[tuple], schema: StructType) -> pa.Table:
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
     """Bookkeeping rows as a DataFrame. Passing them through Arrow spares the start of Python workers."""
-    records = [dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -3,19 +3,22 @@
 import re
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
-from typing import NamedTuple
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple, TypeVar
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tripstar.functions.columns import exactly_named
+from tripstar.files import Folder
+from tripstar.functions.columns import quoted_name
 from tripstar.operators.relational import union_all
 from tripstar.operators.trips import conform
-from tripstar.runtime import small_frame
+from tripstar.runtime import MAX_THREADS, small_frame
 from tripstar.schemas import BATCHED_TRIP, TEXT
-from tripstar.sources.files import Folder
+
+Layout = TypeVar("Layout", bound=Hashable)
 
 # How Spark names a partition's folder: the characters it percent-encodes, and its name for an empty value.
 _ENCODED = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
@@ -29,8 +32,19 @@ class BatchGroup(NamedTuple):
     batch_ids: list[str]
     rows: DataFrame
 
+    @property
+    def fields(self) -> list[StructField]:
+        """The columns that the batches' files hold."""
+        return [field for field in self.rows.schema if field.name != "batch_id"]
+
+    def only(self, batch_ids: Iterable[str]) -> "BatchGroup":
+        """The group without the batches that aren't named."""
+        wanted = set(batch_ids)
+        kept = [batch_id for batch_id in self.batch_ids if batch_id in wanted]
+        return self if kept == self.batch_ids else BatchGroup(kept, self.rows.where(F.col("batch_id").isin(kept)))
 
-def grouped(layouts: Mapping[str, Hashable]) -> dict[Hashable, list[str]]:
+
+def grouped(layouts: Mapping[str, Layout]) -> dict[Layout, list[str]]:
     """The batch ids of each layout. Batches with one layout share Spark jobs, however many they are."""
     groups = defaultdict(list)
     for batch_id, layout in layouts.items():
@@ -38,8 +52,22 @@ def grouped(layouts: Mapping[str, Hashable]) -> dict[Hashable, list[str]]:
     return dict(groups)
 
 
-def batch_ids_of(rows: DataFrame) -> list[str]:
-    return sorted(row.batch_id for row in rows.select("batch_id").distinct().collect())
+def arranged_by_batch(rows: DataFrame) -> BatchGroup:
+    """Rows in any order, made ready to be written by batch.
+
+    A task writes a file for each batch that it has rows of. The rows are shuffled only if batches are so scattered that
+    this would give many small files; a large batch is then still split among tasks.
+    """
+    spread = (
+        rows.select("batch_id", F.spark_partition_id().alias("task"))
+        .groupBy("batch_id")
+        .agg(F.approx_count_distinct("task").alias("files"), F.max("task").alias("last_task"))
+        .collect()
+    )
+    files_if_sorted = len(spread) + max((batch.last_task for batch in spread), default=0)
+    if sum(batch.files for batch in spread) > 2 * files_if_sorted:
+        rows = rows.hint("rebalance", "batch_id")
+    return BatchGroup(sorted(batch.batch_id for batch in spread), rows)
 
 
 def as_trips(spark: SparkSession, groups: Iterable[BatchGroup], **derived: Callable[[DataFrame], Column]) -> DataFrame:
@@ -56,20 +84,34 @@ class BatchFolders:
         self.folder = folder
 
     def batch_ids(self) -> list[str]:
+        """All batches, in order."""
         names = (name.removeprefix(_PREFIX) for name in self.folder.names() if name.startswith(_PREFIX))
         return sorted("" if name == _EMPTY else unquote(name) for name in names)
 
     def batch_folder(self, batch_id: str) -> Folder:
         return self.folder / (_PREFIX + (_ENCODED.sub(lambda found: f"%{ord(found[0]):02X}", batch_id) or _EMPTY))
 
-    def _load(self, reader: DataFrameReader, schema: StructType, batch_ids: Sequence[str]) -> DataFrame:
+    def _peek(self, batch_ids: Sequence[str], layout_of: Callable[[Folder, str], Layout]) -> dict[str, Layout]:
+        """``layout_of(folder, first file)`` for each of the batches that has a file."""
+
+        def peek(batch_id: str) -> Layout | None:
+            folder = self.batch_folder(batch_id)
+            files = folder.data_files()
+            return layout_of(folder, files[0]) if files else None
+
+        with ThreadPoolExecutor(MAX_THREADS) as pool:
+            layouts = zip(batch_ids, pool.map(peek, batch_ids))
+            return {batch_id: layout for batch_id, layout in layouts if layout is not None}
+
+    def _load(self, reader: DataFrameReader, fields: Sequence[StructField], batch_ids: Sequence[str]) -> BatchGroup:
         """Read only these batches' folders. Declaring ``batch_id`` keeps Spark from taking ``007`` for a number."""
-        with_id = StructType([StructField("batch_id", TEXT), *schema])
+        schema = StructType([StructField("batch_id", TEXT), *fields])
         if not batch_ids:
-            return small_frame(self.spark, [], with_id)
+            return BatchGroup([], small_frame(self.spark, [], schema))
         folders = [self.batch_folder(batch_id).path for batch_id in batch_ids]
-        rows = reader.schema(with_id).option("basePath", self.folder.path).load(folders)
-        return rows.select(F.coalesce("batch_id", F.lit("")).alias("batch_id"), *map(exactly_named, schema.names))
+        rows = reader.schema(schema).option("basePath", self.folder.path).load(folders)
+        columns = ["coalesce(batch_id, '') AS batch_id", *(quoted_name(field.name) for field in fields)]
+        return BatchGroup(list(batch_ids), rows.selectExpr(*columns))
 
     @staticmethod
     def _replacing(rows: DataFrame) -> DataFrameWriter:

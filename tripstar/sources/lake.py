@@ -1,13 +1,13 @@
 """All layers of one warehouse, under one root."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripstar.files import Folder
 from tripstar.runtime import small_frame
 from tripstar.schemas import DIMENSIONS, FACT, FACT_TABLE, REGIONS, SOURCES, STATUS, STATUS_TABLE, UPLOAD
-from tripstar.sources.files import Folder
 from tripstar.sources.landing import Landing
 from tripstar.sources.raw import ParquetBatches, RawLayer
 from tripstar.sources.serving import Database, ParquetCopies, Serving
@@ -22,19 +22,31 @@ def now() -> datetime:
 class Lake:
     """The tables under ``root``. Nothing is created until it is first written.
 
-    With a ``database``, the serving copies are kept there and status messages are appended there too. With ``raw``,
-    the star is loaded from that layer instead of the lake's own.
+    With a ``database``, the serving copies are kept there and status messages are appended there too.
+
+    A lake can carry on from an existing warehouse. With ``raw``, the star is loaded from that layer instead of the
+    lake's own, and ``inherited`` has the rows, by table name, that the dimensions and the fact start with.
     """
 
-    def __init__(self, spark: SparkSession, root: str, database: Database | None = None, raw: RawLayer | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        database: Database | None = None,
+        raw: RawLayer | None = None,
+        inherited: Mapping[str, DataFrame] | None = None,
+    ):
         self.spark = spark
         self.root = Folder(spark, root)
         self.landing = Landing(self.root / "landing/trips")
         self.raw = raw or ParquetBatches(self.root / "raw/trips")
         self.quarantine = ParquetBatches(self.root / "quarantine/trips")
-        business = self.root / "business"
-        self.dimensions = {dimension: Table(business, dimension.table, dimension.schema) for dimension in DIMENSIONS}
-        self.fact = Table(business, FACT_TABLE, FACT, by_month("datetime"))
+        business, inherited = self.root / "business", inherited or {}
+        self.dimensions = {
+            dimension: Table(business, dimension.table, dimension.schema, inherited=inherited.get(dimension.table))
+            for dimension in DIMENSIONS
+        }
+        self.fact = Table(business, FACT_TABLE, FACT, by_month("datetime"), inherited.get(FACT_TABLE))
         self.star_tables = {table.name: table for table in (*self.dimensions.values(), self.fact)}
         self.reports = self.root / "reports"
         self.serving: Serving = database or ParquetCopies(self.root / "serving")
@@ -53,7 +65,7 @@ class Lake:
     def log_status(self, messages: Iterable[tuple[str, str]]) -> None:
         """Append pairs of run id and message to the status log, with the current time."""
         time = now()
-        rows = small_frame(self.spark, [(run_id, time, text) for run_id, text in messages], STATUS).coalesce(1)
-        self.log.append(rows)
+        rows = [(run_id, time, text) for run_id, text in messages]
+        self.log.record(rows)
         if self._database:
-            self._database.append(STATUS_TABLE, rows)
+            self._database.append(STATUS_TABLE, small_frame(self.spark, rows, STATUS).coalesce(1))

@@ -12,16 +12,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripstar.files import Folder
 from tripstar.functions.csv_lines import split_header
+from tripstar.operators.file_checks import first_lines
 from tripstar.operators.relational import union_all, with_running_total
-from tripstar.runtime import in_parallel, shuffle_partitions, small_frame
-from tripstar.schemas import COUNT, TEXT, TRIP, schema_of, text_schema
-from tripstar.sources.batches import BatchFolders, BatchGroup, as_trips, batch_ids_of, grouped
+from tripstar.runtime import materialized, shuffle_partitions
+from tripstar.schemas import TEXT, TRIP, schema_of, text_schema
+from tripstar.sources.batches import BatchFolders, BatchGroup, arranged_by_batch, as_trips, grouped
 from tripstar.sources.lock import exclusive
 
 logger = logging.getLogger(__name__)
 
-LINES_PER_STRIPE = 100_000
+LINES_PER_STRIPE = 25_000
 
 # By default Spark's CSV writer trims text and cuts times to milliseconds.
 _EXACT_CSV = {
@@ -45,6 +47,15 @@ class CsvLayout(NamedTuple):
     header: tuple[str, ...]
     multiline: bool
 
+    @classmethod
+    def of(cls, folder: Folder, file: str) -> "CsvLayout":
+        """Only the files that ``Landing.land`` writes have records that span lines.
+
+        A task must read such a file whole, which is why they are limited in size. Any other file is split at line
+        breaks, where a stray quote can't swallow the records after it either.
+        """
+        return cls(tuple(split_header(folder.first_line(file))), multiline=fnmatch(file, "part-*.csv"))
+
 
 def column_names(header: Sequence[str]) -> list[str]:
     """Header names made fit for a table. One that is empty, repeated or ``batch_id`` gets its position appended."""
@@ -71,15 +82,15 @@ class Landing(BatchFolders):
 
     def land(self, trips: DataFrame) -> list[str]:
         """Land rows as CSV, in the batches that their ``batch_id`` names, and return those."""
-        batch_ids = batch_ids_of(trips)
+        batch_ids, rows = arranged_by_batch(trips)
         with self._admitting(batch_ids):
-            self._replacing(trips.hint("rebalance", "batch_id")).options(**_EXACT_CSV).csv(self.folder.path)
+            self._replacing(rows).options(**_EXACT_CSV).csv(self.folder.path)
         return batch_ids
 
     def read_back(self, batch_ids: Sequence[str], schema: StructType = TRIP) -> DataFrame:
         """The rows that ``land`` was given. Every value is exactly as it was, except that empty text is null."""
         reader = self.spark.read.format("csv").options(header=True, enforceSchema=False, mode="FAILFAST", **_MULTILINE)
-        return self._load(reader, schema, batch_ids)
+        return self._load(reader, schema.fields, batch_ids).rows
 
     def land_lines(self, lines: DataFrame, lines_per_stripe: int = LINES_PER_STRIPE) -> list[str]:
         """Land files that are given as numbered lines, and return their batch ids.
@@ -87,11 +98,8 @@ class Landing(BatchFolders):
         A long file is dealt out to several tasks in stripes of lines, and each task's part gets a copy of the header.
         """
         tasks = shuffle_partitions(self.spark)
-        first = F.min(F.struct("line_no", "line_text"))
-        files = lines.groupBy("batch_id").agg(first["line_no"], first["line_text"], F.max("line_no")).collect()
-        headers = small_frame(self.spark, files, schema_of(batch_id=TEXT, line_no=COUNT, line_text=TEXT, last=COUNT))
-
-        stripe, last_stripe = (F.floor(F.col(name) / lines_per_stripe) for name in ("line_no", "last"))
+        headers = materialized(first_lines(lines))
+        stripe, last_stripe = (F.floor(F.col(name) / lines_per_stripe) for name in ("line_no", "last_line_no"))
         further_stripes = F.sequence(stripe, F.least(last_stripe, stripe + (tasks - 1)))
         header_copies = headers.withColumn("stripe", F.explode(further_stripes)).where(F.col("stripe") > stripe)
         task = F.pmod(F.hash("batch_id") + F.col("stripe"), F.lit(tasks)).cast("int")
@@ -101,24 +109,23 @@ class Landing(BatchFolders):
             .sortWithinPartitions("batch_id", "line_no")
             .select("batch_id", "line_text")
         )
-        batch_ids = sorted(file.batch_id for file in files)
+        batch_ids = sorted(file.batch_id for file in headers.select("batch_id").collect())
         with self._admitting(batch_ids):
             self._replacing(parts).text(self.folder.path)
         return batch_ids
 
     def layouts(self, batch_ids: Sequence[str]) -> dict[str, CsvLayout]:
         """The layout of each of these batches that has landed. One line is read per batch."""
-        found = zip(batch_ids, in_parallel(self.spark, self._layout, batch_ids))
-        return {batch_id: layout for batch_id, layout in found if layout}
+        return self._peek(batch_ids, CsvLayout.of)
 
     def read_text(self, layouts: Mapping[str, CsvLayout]) -> list[BatchGroup]:
         """Every record with every header column, as text. Missing fields are null, and surplus ones are ignored."""
-        return [BatchGroup(batch_ids, self._read(layout, batch_ids)) for layout, batch_ids in grouped(layouts).items()]
+        return [self._read(layout, batch_ids) for layout, batch_ids in grouped(layouts).items()]
 
     def read_lines(self, batch_ids: Sequence[str]) -> DataFrame:
         """The batches as numbered lines, for checks that point at a line. A batch of several files keeps one header."""
         block = F.struct("_metadata.file_name", "_metadata.file_block_start")
-        lines = self._load(self.spark.read.format("text"), schema_of(line_text=TEXT), batch_ids)
+        lines = self._load(self.spark.read.format("text"), schema_of(line_text=TEXT).fields, batch_ids).rows
         lines = lines.withColumns({"block": block, "place": F.monotonically_increasing_id(), "lines": F.lit(1)})
         first_in_block = F.row_number().over(Window.partitionBy("batch_id", "block").orderBy("place")) == 1
         return (
@@ -150,18 +157,7 @@ class Landing(BatchFolders):
                 raise BatchAlreadyLanded(f"already landed: {', '.join(landed)}")
             yield
 
-    def _layout(self, batch_id: str) -> CsvLayout | None:
-        """Only the files that ``land`` writes have records that span lines.
-
-        A task must read such a file whole, which is why they are limited in size. Any other file is split at line
-        breaks, where a stray quote can't swallow the records after it either.
-        """
-        folder = self.batch_folder(batch_id)
-        if not (files := folder.data_files()):
-            return None
-        return CsvLayout(tuple(split_header(folder.first_line(files[0]))), multiline=fnmatch(files[0], "part-*.csv"))
-
-    def _read(self, layout: CsvLayout, batch_ids: Sequence[str]) -> DataFrame:
+    def _read(self, layout: CsvLayout, batch_ids: Sequence[str]) -> BatchGroup:
         names = column_names(layout.header)
         reader = self.spark.read.format("csv").options(
             header=bool(",".join(layout.header).strip()),
@@ -169,4 +165,4 @@ class Landing(BatchFolders):
         )
         if layout.multiline:
             reader = reader.options(**_MULTILINE)
-        return self._load(reader, text_schema(names), batch_ids)
+        return self._load(reader, text_schema(names).fields, batch_ids)

@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from tripstar.sources.files import Folder
+from tripstar.files import Folder
 
 LEASE_SECONDS = 300.0
 

@@ -1,128 +1,159 @@
 """The raw layer: every record and column of every upload, typed and columnar, kept so that it can be loaded again."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import cached_property
-from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
-from tripstar.functions.columns import exactly_named
+from tripstar.files import Folder
+from tripstar.functions.columns import quoted_name
 from tripstar.functions.parsing import SQL_TYPES, Kind, common_kind
-from tripstar.operators.trips import conform
+from tripstar.operators.relational import union_all
 from tripstar.runtime import in_parallel
 from tripstar.schemas import DIMENSIONS, REQUIRED_COLUMNS
-from tripstar.sources.batches import BatchFolders, BatchGroup, as_trips, batch_ids_of, grouped
+from tripstar.sources.batches import BatchFolders, BatchGroup, arranged_by_batch, as_trips, grouped
 
 
-class RawBatches(NamedTuple):
-    """Raw batches as standard trips with ``batch_id``, and the lowercased column names that each batch really has."""
+class RawBatches:
+    """Raw batches of any layouts, seen as standard ``trips`` with ``batch_id``.
 
-    trips: DataFrame
-    columns: dict[str, set[str]]
+    ``columns`` has the lowercased names of the columns that each batch really has.
+    """
+
+    def __init__(self, spark: SparkSession, groups: Sequence[BatchGroup]):
+        self.trips = as_trips(spark, groups)
+        self.columns: dict[str, set[str]] = {}
+        for group in groups:
+            self.columns |= dict.fromkeys(group.batch_ids, {field.name.lower() for field in group.fields})
 
     def only(self, batch_ids: Sequence[str]) -> DataFrame:
         """The trips of some of the batches."""
-        if self.columns.keys() <= set(batch_ids):
-            return self.trips
-        return self.trips.where(F.col("batch_id").isin(list(batch_ids)))
+        return BatchGroup(list(self.columns), self.trips).only(batch_ids).rows
 
     def complete(self) -> list[str]:
         """The batches that have all required columns."""
         return [batch_id for batch_id, names in self.columns.items() if names.issuperset(REQUIRED_COLUMNS)]
 
 
-class RawLayer(Protocol):
-    """What loading the star needs of a raw layer."""
+class RawLayer(ABC):
+    """Where the star is loaded from."""
 
+    spark: SparkSession
+
+    @abstractmethod
     def batch_ids(self) -> list[str]:
         """All batches, in order."""
 
-    def open(self, batch_ids: Sequence[str]) -> RawBatches:
-        """Those of the batches that exist."""
-
+    @abstractmethod
+    def read(self, batch_ids: Sequence[str]) -> list[BatchGroup]:
+        """Those of the batches that exist, as they are stored."""
 
-class ParquetBatches(BatchFolders):
-    """One Parquet folder per batch, each with its own columns and types."""
+    @abstractmethod
+    def write(self, *groups: BatchGroup) -> list[BatchGroup]:
+        """Replace these batches and no others, and return them as they are then stored."""
 
-    def write(self, *groups: BatchGroup) -> None:
-        """Replace these batches and no others. A batch without rows is stored as an empty file with its columns."""
-        in_parallel(self.spark, self._write, groups)
+    def open(self, batch_ids: Sequence[str]) -> RawBatches:
+        """Those of the batches that exist, as standard trips."""
+        return RawBatches(self.spark, self.read(batch_ids))
 
     def store(self, trips: DataFrame) -> list[str]:
         """Write rows that come in any order to the batches that their ``batch_id`` names, and return those."""
-        batch_ids = batch_ids_of(trips)
-        self.write(BatchGroup(batch_ids, trips.hint("rebalance", "batch_id")))
-        return batch_ids
+        (stored,) = self.write(arranged_by_batch(trips))
+        return stored.batch_ids
+
+
+class ParquetBatches(BatchFolders, RawLayer):
+    """One Parquet folder per batch, each with its own columns and types. A batch without rows is an empty file."""
 
     def read(self, batch_ids: Sequence[str]) -> list[BatchGroup]:
-        """Those of the batches that exist, as they are stored."""
-        layouts = zip(batch_ids, in_parallel(self.spark, self._layout, batch_ids))
-        groups = grouped({batch_id: layout for batch_id, layout in layouts if layout})
-        return in_parallel(self.spark, self._read, groups.values())
+        def read_alike(alike: list[str]) -> BatchGroup:
+            return self._scan(self.spark.read.parquet(self.batch_folder(alike[0]).path).schema.fields, alike)
 
-    def open(self, batch_ids: Sequence[str]) -> RawBatches:
-        groups = self.read(batch_ids)
-        columns = {batch_id: _names(group.rows) for group in groups for batch_id in group.batch_ids}
-        return RawBatches(as_trips(self.spark, groups), columns)
-
-    def _layout(self, batch_id: str) -> str | None:
-        folder = self.batch_folder(batch_id)
-        files = folder.data_files()
-        return folder.parquet_layout(files[0]) if files else None
-
-    def _read(self, batch_ids: list[str]) -> BatchGroup:
-        schema = self.spark.read.parquet(self.batch_folder(batch_ids[0]).path).schema
-        return BatchGroup(batch_ids, self._load(self.spark.read.format("parquet"), schema, batch_ids))
-
-    def _write(self, group: BatchGroup) -> None:
-        folders = [self.batch_folder(batch_id) for batch_id in group.batch_ids]
-        files_before = [folder.data_files() for folder in folders]
-        self._replacing(group.rows).parquet(self.folder.path)
-        # A partitioned write passes over the batches that have no rows.
-        for folder, before in zip(folders, files_before):
-            if folder.data_files() == before:
-                group.rows.drop("batch_id").limit(0).write.mode("overwrite").parquet(folder.path)
-
-
-class TripTable:
+        return in_parallel(self.spark, read_alike, grouped(self._peek(batch_ids, Folder.parquet_layout)).values())
+
+    def write(self, *groups: BatchGroup) -> list[BatchGroup]:
+        batch_ids = {batch_id for group in groups for batch_id in group.batch_ids}
+        old_files = {batch_id: self._files(batch_id) for batch_id in batch_ids.intersection(self.batch_ids())}
+        in_parallel(self.spark, lambda group: self._replacing(group.rows).parquet(self.folder.path), groups)
+
+        # A partitioned write passes over a batch without rows: its folder is still missing, or still has the old files.
+        passed_over = batch_ids.difference(self.batch_ids())
+        passed_over.update(batch_id for batch_id, files in old_files.items() if self._files(batch_id) == files)
+
+        def finish(group: BatchGroup) -> BatchGroup:
+            for batch_id in passed_over.intersection(group.batch_ids):
+                group.rows.drop("batch_id").limit(0).write.mode("overwrite").parquet(self.batch_folder(batch_id).path)
+            return self._scan(group.fields, group.batch_ids)
+
+        return in_parallel(self.spark, finish, groups)
+
+    def _files(self, batch_id: str) -> list[str]:
+        return self.batch_folder(batch_id).data_files()
+
+    def _scan(self, fields: Sequence[StructField], batch_ids: Sequence[str]) -> BatchGroup:
+        return self._load(self.spark.read.format("parquet"), fields, batch_ids)
+
+
+class TripTable(RawLayer):
     """An existing table of trips with a ``batch_id`` column, used in place as a read-only raw layer."""
 
     def __init__(self, trips: DataFrame):
+        self.spark = trips.sparkSession
         self._trips = trips
 
-    @cached_property
-    def _all(self) -> RawBatches:
-        return RawBatches(conform(self._trips), dict.fromkeys(batch_ids_of(self._trips), _names(self._trips)))
-
     def batch_ids(self) -> list[str]:
-        return list(self._all.columns)
+        return self._all.batch_ids
 
-    def open(self, batch_ids: Sequence[str]) -> RawBatches:
-        columns = self._all.columns
-        found = [batch_id for batch_id in batch_ids if batch_id in columns]
-        return RawBatches(self._all.only(found), {batch_id: columns[batch_id] for batch_id in found})
+    def read(self, batch_ids: Sequence[str]) -> list[BatchGroup]:
+        return [self._all.only(batch_ids)]
 
+    def write(self, *groups: BatchGroup) -> list[BatchGroup]:
+        raise PermissionError("a table of trips that stands in for the raw layer is read-only")
 
-def infer_types(text: BatchGroup) -> list[BatchGroup]:
+    @cached_property
+    def _all(self) -> BatchGroup:
+        batches = self._trips.select("batch_id").distinct().collect()
+        return BatchGroup(sorted(batch.batch_id for batch in batches), self._trips)
+
+
+def infer_types(groups: Sequence[BatchGroup]) -> list[BatchGroup]:
     """Give each text column of each batch the narrowest type that fits all its values in that batch.
 
     No value is lost, since one that fits no type keeps its column text. Labels always stay text, so that ``007`` and
-    ``7`` remain two regions. One scan decides for all batches of the group.
+    ``7`` remain two regions. One Spark job decides for all batches, whatever their headers.
     """
+    kinds = _kinds_by_position(groups)
+    typed = []
+    for group in groups:
+        names = _typable(group)
+        layouts = {batch_id: tuple(zip(names, kinds.get(batch_id, []))) for batch_id in group.batch_ids}
+        typed += [_cast(group.only(batch_ids), dict(layout)) for layout, batch_ids in grouped(layouts).items()]
+    return typed
+
+
+def _typable(group: BatchGroup) -> list[str]:
     labels = {dimension.label for dimension in DIMENSIONS}
-    names = [name for name in text.rows.columns if name != "batch_id"]
-    kinds = [F.lit(Kind.STRING.value) if name.lower() in labels else common_kind(exactly_named(name)) for name in names]
-    found = dict(text.rows.groupBy("batch_id").agg(F.array(*kinds)).collect())
-    layouts = {batch_id: tuple(found.get(batch_id, [Kind.STRING] * len(names))) for batch_id in text.batch_ids}
+    return [field.name for field in group.fields if field.name.lower() not in labels]
+
+
+def _kinds_by_position(groups: Sequence[BatchGroup]) -> dict[str, list[Kind]]:
+    """For each batch that has rows, the kinds of its typable columns from left to right."""
 
-    def typed(layout: tuple[int, ...], batch_ids: list[str]) -> BatchGroup:
-        rows = text.rows if batch_ids == text.batch_ids else text.rows.where(F.col("batch_id").isin(batch_ids))
-        columns = [exactly_named(name).cast(SQL_TYPES[kind]).alias(name) for name, kind in zip(names, layout)]
-        return BatchGroup(batch_ids, rows.select("batch_id", *columns))
+    def by_position(group: BatchGroup) -> DataFrame:
+        columns = (f"{quoted_name(name)} AS column_{at}" for at, name in enumerate(_typable(group)))
+        return group.rows.selectExpr("batch_id", *columns)
 
-    return [typed(layout, batch_ids) for layout, batch_ids in grouped(layouts).items()]
+    if not groups:
+        return {}
+    values = union_all(map(by_position, groups))
+    kinds = F.array(*(common_kind(F.col(name)) for name in values.columns[1:]))
+    return dict(values.groupBy("batch_id").agg(kinds).collect())
 
 
-def _names(rows: DataFrame) -> set[str]:
-    return {name.lower() for name in rows.columns}
+def _cast(group: BatchGroup, kinds: dict[str, Kind]) -> BatchGroup:
+    types = {quoted_name(name): SQL_TYPES[kinds.get(name, Kind.STRING)] for name in group.rows.columns}
+    columns = (f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in types.items())
+    return BatchGroup(group.batch_ids, group.rows.selectExpr(*columns))

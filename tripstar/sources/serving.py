@@ -12,8 +12,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from tripstar.files import Folder
 from tripstar.runtime import runs_on_one_machine, scratch_folder
-from tripstar.sources.files import Folder
 
 JDBC_SETTINGS = "spark.tripstar.jdbc."
 STAGING_ATTEMPTS = 3

@@ -4,20 +4,22 @@ Overwriting a folder with rows computed from that folder loses them if the job s
 written beside the table, and only then copied over it. A copy that was interrupted is repeated by the next writer.
 """
 
+import io
 import json
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from tripstar.files import Folder
 from tripstar.functions.times import month_number
 from tripstar.operators.relational import join_null_safe
-from tripstar.runtime import cached, small_frame
-from tripstar.sources.files import Folder
+from tripstar.runtime import arrow_table, computed_once, small_frame
 from tripstar.sources.lock import exclusive
 
 _NOTES, _STAGED, _INSTALLED = "_notes.json", "_staged.json", "_installed"
@@ -42,13 +44,24 @@ class Table:
     """The table ``name`` in the folder ``parent``. Change it only within ``writing()``.
 
     ``notes`` are a small JSON object that changes together with the rows, such as the ids of the batches they count.
+
+    ``inherited`` are rows that the table starts with and that lie elsewhere. They are read in place until the first
+    change, which stores them along with it, so taking a large table over costs no write of its own.
     """
 
-    def __init__(self, parent: Folder, name: str, schema: StructType, partitioning: Partitioning | None = None):
+    def __init__(
+        self,
+        parent: Folder,
+        name: str,
+        schema: StructType,
+        partitioning: Partitioning | None = None,
+        inherited: DataFrame | None = None,
+    ):
         self.spark = parent.spark
         self.name = name
         self.schema = schema
         self.folder = parent / name
+        self._inherited = inherited
         self._partitioning = partitioning
         self._partition_columns = [partitioning.name] if partitioning else []
         self._staging = parent / f"_staging/{name}"
@@ -58,13 +71,15 @@ class Table:
         return self.folder.exists()
 
     def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
-        """The current rows, of all partitions or of some. An absent table reads as empty."""
-        if not self.exists():
+        """The current rows, of all partitions or of some. The files of other partitions aren't even listed."""
+        if self.exists():
+            names = [""] if partitions is None else filter(self.folder.exists, map(self._partition_folder, partitions))
+            paths = [(self.folder / name).path for name in names]
+            return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.names)
+        if self._inherited is None:
             return small_frame(self.spark, [], self.schema)
-        rows = self._scan(self.folder)
-        if partitions is not None:
-            rows = rows.where(F.col(self._partitioning.name).isin(list(partitions)))
-        return rows.select(*self.schema.names)
+        rows = self._inherited.select(*self.schema.names)
+        return rows if partitions is None else rows.where(self._partitioning.value.isin(list(partitions)))
 
     def notes(self) -> dict:
         return json.loads(self.folder.first_line(_NOTES)) if self.folder.exists(_NOTES) else {}
@@ -95,11 +110,12 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching the stored files. Adding none leaves no empty file behind."""
-        if self.create_if_absent(rows):
+        if not self.exists():
+            self.create_if_absent(self.read().unionByName(rows))
             return
-        with cached(rows):
-            if rows.count():
-                self._write(self._arranged(rows), self.folder, "append")
+        with computed_once(self._arranged(rows)) as additions:
+            if not additions.isEmpty():
+                self._write(additions, self.folder, "append")
 
     def replace(self, rows: DataFrame, notes: dict | None = None) -> None:
         """Replace all rows, and the notes if given. ``rows`` may be computed from the table."""
@@ -109,11 +125,14 @@ class Table:
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], notes: dict | None = None
     ) -> None:
-        """Replace the partitions that ``changes`` touch with ``combine(their rows, changes)``. The rest isn't read."""
+        """Replace the partitions that ``changes`` touch with ``combine(their rows, changes)``. The rest isn't read.
+
+        ``changes`` are computed only once, as the micro-batch of a stateful stream must be.
+        """
         if not self.exists():
             self.create_if_absent(combine(self.read(), changes), notes)
             return
-        with cached(changes):
+        with computed_once(changes) as changes:
             partitions = self.partitions_of(changes)
             self._rewrite(combine(self.read(partitions), changes), partitions, notes)
 
@@ -133,7 +152,7 @@ class Table:
         change = {"partitions": partitions, "notes": self.notes() if notes is None else notes}
         name = self._stage(rows)
         staged = self._staging / name
-        staged.publish_text(_STAGED, json.dumps(change))
+        staged.publish(_STAGED, json.dumps(change).encode())
         self._install(staged)
         self._staging.remove(name)
 
@@ -147,14 +166,16 @@ class Table:
         change = json.loads(staged.first_line(_STAGED))
         scope = "static" if change["partitions"] is None else "dynamic"
         self._write(self._scan(staged), self.folder, "overwrite", partitionOverwriteMode=scope)
-        for partition in change["partitions"] or []:
-            name = f"{self._partitioning.name}={partition}"
+        for name in map(self._partition_folder, change["partitions"] or []):
             if not staged.exists(name) and self.folder.exists(name):
                 small_frame(self.spark, [], self.schema).write.mode("overwrite").parquet((self.folder / name).path)
         if change["notes"] or self.folder.exists(_NOTES):
             self.folder.write_text(_NOTES, json.dumps(change["notes"]))
         staged.touch(_INSTALLED)
 
+    def _partition_folder(self, partition: int) -> str:
+        return f"{self._partitioning.name}={partition}"
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """The rows laid out for few files per partition. Rebalancing splits a large partition among tasks."""
         rows = rows.select(*self.schema.names)
@@ -173,7 +194,7 @@ class Table:
 class Journal:
     """An append-only table for any number of writers at once.
 
-    Each append has a subfolder of its own, because Spark jobs that append to one folder share its ``_temporary``.
+    Each append has a file or subfolder of its own, as Spark jobs that append to one folder share its ``_temporary``.
     """
 
     def __init__(self, folder: Folder, schema: StructType):
@@ -185,6 +206,12 @@ class Journal:
         folder = self.folder / (delivery or uuid.uuid4().hex)
         rows.select(*self.schema.names).write.mode("overwrite").parquet(folder.path)
 
+    def record(self, rows: Iterable[tuple]) -> None:
+        """Add a few bookkeeping rows. This takes no Spark job, so it works even while executors are failing."""
+        content = io.BytesIO()
+        pq.write_table(arrow_table(rows, self.schema), content)
+        self.folder.publish(f"{uuid.uuid4().hex}.parquet", content.getvalue())
+
     def read(self) -> DataFrame:
         spark = self.folder.spark
         if not self.folder.exists():

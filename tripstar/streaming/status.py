@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, StructType
 
+from tripstar.files import Folder
 from tripstar.operators.monitoring import JOB_TIMEOUT_MINUTES, run_progress, stalled_runs
 from tripstar.operators.timing import STAGE_RUN, stage_spans
-from tripstar.runtime import cached, shuffle_partitions
+from tripstar.runtime import computed_once
 from tripstar.schemas import NUMBER, TEXT, TIME, schema_of
-from tripstar.sources.files import Folder
 from tripstar.sources.tables import Table, by_hash
 from tripstar.streaming.arrivals import start
 
@@ -47,10 +47,8 @@ class RunTable(ABC):
         self._table.upsert(changes, self.keys)
 
     def _on_batch(self, changes: DataFrame, _: int) -> None:
-        # Spark can't cache a micro-batch that claims a sort order, as that of a sort-based aggregate does.
-        unordered = changes.coalesce(shuffle_partitions(changes.sparkSession))
         with self._table.writing():
-            self._store(unordered)
+            self._store(changes)
 
 
 class LoadStatus(RunTable):
@@ -95,6 +93,6 @@ class StalledRuns(RunTable):
         def still_open(stored: DataFrame, changed: DataFrame) -> DataFrame:
             return stored.join(changed, "hashid", "left_anti").unionByName(changed.where(~F.col("finished")))
 
-        with cached(changes):
+        with computed_once(changes) as changes:
             clock = changes.agg(F.greatest(F.max("datetime"), self._clock()).cast("string")).first()[0]
             self._table.merge(changes, still_open, {"clock": clock})

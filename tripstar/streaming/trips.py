@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripstar.files import Folder
 from tripstar.functions.labels import fold
 from tripstar.functions.messages import RAW_STAGE
 from tripstar.functions.times import day_of, week_start
 from tripstar.operators.duplicates import IDENTITY
 from tripstar.plans.load import STAR_STAGES, StageRun, load_batch
-from tripstar.runtime import cached
+from tripstar.runtime import computed_once
 from tripstar.schemas import COUNT, DATE, NUMBER, TEXT, TRIP, schema_of
 from tripstar.sources.batches import BatchGroup
-from tripstar.sources.files import Folder
 from tripstar.sources.lake import Lake
 from tripstar.sources.tables import Journal, Table, by_month
 from tripstar.streaming.arrivals import start
@@ -69,7 +69,7 @@ class WeeklyAverage:
         return self._report.read()
 
     def _update(self, changes: DataFrame, _: int) -> None:
-        with self._feeds.writing(), self._report.writing(), cached(changes):
+        with self._feeds.writing(), self._report.writing(), computed_once(changes) as changes:
             months = self._feeds.partitions_of(changes)
             self._feeds.upsert(changes, _FEED_WEEK)
             weeks = (
