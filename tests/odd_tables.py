@@ -5,11 +5,9 @@ import random
 from datetime import datetime, timedelta
 from pathlib import Path
 
-import pyarrow.parquet as pq
-
 from tripstar.functions.messages import STAGES
 from tripstar.queries.inputs import EXPORTED_TABLES
-from tripstar.runtime import arrow_table
+from tripstar.runtime import small_file
 
 REGIONS = [None, "", " ", "Alder", "ALDER", "alder", " Alder", "Évry", "Évry", "évry", "007", "7", "#1"]
 REGIONS += ['Birch, "Old"', "back\\slash\\", "two\nlines", "Жарвен", "😀", "～", "x" * 700]
@@ -86,7 +84,7 @@ def build(seed: int = 0) -> dict[str, list[tuple]]:
 def export(folder: Path, tables: dict[str, list[tuple]]) -> str:
     """Write all tables, empty where ``tables`` has no rows for one."""
     for name, schema in EXPORTED_TABLES.items():
-        pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
+        (folder / f"{name}.parquet").write_bytes(small_file(tables.get(name, []), schema))
     return str(folder)
 
 

@@ -49,6 +49,21 @@ def test_upload_load_by_stage_retract_and_report(spark, lake, run, tmp_path):
     assert report_table(lake).read().count() == 5
 
 
+def test_a_load_without_ids_takes_what_is_pending_and_sql_users_see_the_result(spark, lake, run):
+    land(lake, b1=FIRST_UPLOAD)
+    run("load")
+    land(lake, b2=SECOND_UPLOAD)
+    for _ in range(2):
+        run("load")
+    assert cells(lake) == CELLS_OF_BOTH_UPLOADS
+    assert len(messages(lake, "b1")) == len(messages(lake, "b2")) == 8
+
+    assert "Dogwood" in run("sql", "SELECT region FROM facttrips_labelled WHERE datasource = 'web'")
+    run("catalog", "--buckets", 2)
+    assert bag(spark.table("trips.facttrips")) == bag(spark.table("trips.facttrips_clustered")) == bag(lake.fact.read())
+    assert bag(spark.table("control.trips_load")) == bag(lake.log.read())
+
+
 def test_refused_input_is_explained_and_fails_the_command(lake, run, tmp_path):
     assert "absent.csv" in run("upload", tmp_path / "absent.csv", exit_code=1)
     assert "no file in" in run("load", "--batch-id", "absent", exit_code=1)
@@ -90,5 +105,5 @@ def loaded_lake(spark, tmp_path_factory):
 @pytest.mark.parametrize("name", REPORTS)
 def test_every_report_runs_on_a_live_lake(loaded_lake, name):
     nothing_to_find = {"regions_for_source", "feed_gaps", "unusual_region_days", "preview_new_members"}
-    nothing_to_find |= {"failure_summary", "double_count_suspects"}
+    nothing_to_find |= {"failure_summary", "double_count_suspects", "batch_overlaps"}
     assert (run_report(loaded_lake, name).collect() == []) == (name in nothing_to_find)

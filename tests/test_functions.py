@@ -84,7 +84,7 @@ def test_a_column_takes_the_narrowest_kind_that_fits_all_values(spark, values, k
 
 
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.lists(st.tuples(st.text('a ,"\\é😀\u2028$'), st.booleans()), min_size=1), min_size=10))
+@given(st.lists(st.lists(st.tuples(st.text('a ,"\\é😀\u2028\x1f$'), st.booleans()), min_size=1), min_size=10))
 def test_fields_survive_being_joined_into_a_line(spark, records):
     def written(field, always_quoted):
         escaped = field.replace("\\", "\\\\").replace('"', '\\"')

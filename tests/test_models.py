@@ -67,8 +67,9 @@ def test_areas_span_tiles_of_every_size_but_not_the_date_line(spark):
     assert bag(hotspots.hotspot_areas(trips)) == bag(flood_fill(trips))
 
 
+@pytest.mark.parametrize("routes_per_shard", [flow_rank.ROUTES_PER_SHARD, 3])
 @pytest.mark.parametrize("iterations", [3, 20])
-def test_location_rank_matches_plain_iteration(trips, iterations):
+def test_location_rank_matches_plain_iteration(trips, iterations, routes_per_shard):
     routes = list(filter(None, map(route, trips.collect())))
     squares = {end for ends in routes for end in ends}
     departures = Counter(origin for origin, _ in routes)
@@ -79,7 +80,8 @@ def test_location_rank_matches_plain_iteration(trips, iterations):
             received[destination] += scores[origin] / departures[origin]
         scores = {end: 0.15 / len(squares) + 0.85 * received[end] for end in squares}
 
-    found = {(y, x): score for y, x, score in flow_rank.location_rank(trips, iterations).collect()}
+    ranked = flow_rank.location_rank(trips, iterations, routes_per_shard=routes_per_shard)
+    found = {(y, x): score for y, x, score in ranked.collect()}
     assert found == pytest.approx(scores, rel=1e-9)
     assert sum(found.values()) == pytest.approx(1)
 
@@ -103,6 +105,17 @@ def test_lateness_percentiles_are_within_half_a_percent_of_their_rank(trips):
             assert ordered[low - 1] <= value <= ordered[high - 1]
 
 
+def test_lateness_percentiles_stay_accurate_beyond_the_exact_range_of_the_sketch(spark):
+    size = 300_000
+    trips = spark.range(size).select(
+        F.lit("2025-01-01 00-00-00").alias("batch_id"),
+        F.lit("kiosk").alias("datasource"),
+        F.expr("timestamp_ntz'2025-01-01' - make_dt_interval(0, 0, 0, id)").alias("datetime"),
+    )
+    expected = [fraction * size for fraction in (0.5, 0.9, 0.99)]
+    assert list(estimates.lateness_percentiles(trips).first()[2:]) == pytest.approx(expected, abs=0.005 * size)
+
+
 def test_distinct_routes_are_within_five_percent(trips):
     routes = defaultdict(list)
     for row in trips.collect():
@@ -232,6 +245,14 @@ def test_forecast_learns_to_follow_regions_that_keep_changing(spark):
     assert found["falling", date(2024, 5, 13)] == 0
 
 
+def test_a_bad_load_weeks_ago_hardly_moves_the_forecast(spark):
+    days = [datetime(2024, 1, 1) + timedelta(day) for day in range(140)]
+    rows = [(region, "s", day, 400) for region in ("steady", "spoiled") for day in days]
+    rows.append(("spoiled", "s", days[-20], 5_000_000))
+    found = forecast.forecast_daily_trips(small_frame(spark, rows, FACT)).collect()
+    assert [row.predicted_trips for row in found] == pytest.approx([400] * 14, rel=0.11)
+
+
 def test_inferred_regions_are_as_good_as_the_commonest_of_the_whole_degree(trips):
     rows = [row for row in trips.collect() if point(row, "origin")]
     newest = trips.agg(F.max("batch_id")).first()[0]

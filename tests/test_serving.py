@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.building import FIRST_UPLOAD, at, land
 from tests.comparing import bag
+from tests.plans import planned
 from tripstar.plans.load import load_batches
 from tripstar.queries.inputs import STAR, table, tables
 from tripstar.runtime import small_frame
@@ -31,7 +32,9 @@ def user_tables(database):
     return [row.tablename for row in names.collect()]
 
 
-def test_declared_types_stay_and_a_failed_publication_leaves_the_old_rows(spark, database):
+@pytest.mark.parametrize("truncate", ["true", "false"])
+def test_declared_types_stay_and_a_failed_publication_leaves_the_old_rows(spark, database, truncate):
+    database = Database(spark, database.url, {"truncate": truncate})
     database.execute("CREATE TABLE dimregions (region VARCHAR(5), cdregion VARCHAR(64))")
     database.replace("dimregions", regions(spark, ("k0", "Ash")))
     database.replace("dimregions", regions(spark, ("k1", "Alder"), (None, None)))
@@ -87,7 +90,7 @@ def test_the_clustered_copy_is_replaced_sorted_and_grouped_without_a_shuffle(spa
         catalog.write_clustered(fact, "clustered", str(tmp_path / "copy"), buckets=4)
     assert bag(spark.table("clustered")) == bag(fact)
     grouped = spark.table("clustered").groupBy("cdregion", "cddatasource").count()
-    assert "Exchange" not in grouped._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in planned(grouped)
     for file in Path(tmp_path, "copy").glob("*.parquet"):
         keys = [(row["cdregion"] or "", row["cddatasource"] or "") for row in pq.read_table(file).to_pylist()]
         assert keys == sorted(keys)

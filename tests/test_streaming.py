@@ -86,6 +86,17 @@ def test_a_backlog_is_worked_off_in_several_micro_batches(spark, folder):
     assert all(spark.conf.get(name, None) is None for name in arrivals.STATE_SETTINGS)
 
 
+@pytest.mark.parametrize("job_class", [status.LoadStatus, status.StageDurations, status.StalledRuns])
+def test_a_micro_batch_passes_through_the_state_once(spark, folder, job_class):
+    job, inbox = job_class(folder / "job"), (folder / "inbox").path
+    for run in "ab":
+        rows = [(run, at("2024-01-01"), START), (run, at("2024-01-02"), SUCCESS)]
+        small_frame(spark, rows, STATUS).write.mode("append").parquet(inbox)
+        query = job.start(arrivals.read_arrivals(spark, inbox, STATUS))
+        query.awaitTermination()
+        assert query.lastProgress.stateOperators[0].numRowsUpdated == 1
+
+
 def test_an_older_message_never_replaces_a_newer_status(folder, deliver):
     job, early, late = status.LoadStatus(folder / "job"), at("2024-01-01"), at("2024-06-01")
     deliver(job, STATUS, ("a", late, SUCCESS), ("b", early, START))

@@ -60,6 +60,19 @@ def test_a_merge_rewrites_only_the_months_it_touches_and_leaves_nothing_staged(s
     assert not list((tmp_path / "_staging/fact").iterdir())
 
 
+def test_inherited_rows_are_read_in_place_and_stored_with_the_first_change(folder, counts):
+    heir = Table(folder, "heir", FACT, by_month("datetime"), inherited=counts({JANUARY: 1, FEBRUARY: 2}))
+    assert bag(heir.read([202402])) == bag(counts({FEBRUARY: 2})) and not heir.exists()
+    for _ in range(2):
+        heir.merge(counts({FEBRUARY: 5}), add_counts)
+    assert bag(Table(folder, "heir", FACT, by_month("datetime")).read()) == bag(counts({JANUARY: 1, FEBRUARY: 12}))
+
+
+def test_reading_some_months_lists_no_others(table):
+    assert all("month=202402" in path for path in table.read([202402, 202403]).inputFiles())
+    assert table.read([202403]).count() == 0
+
+
 def test_a_merge_can_empty_a_month(table, counts):
     table.merge(counts({FEBRUARY: 2}), subtract_counts)
     assert bag(table.read()) == bag(counts({JANUARY: 1}))

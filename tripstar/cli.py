@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripstar.functions.messages import STAGES
 from tripstar.plans import maintenance, quarantine, weekly_report
+from tripstar.plans.counts import pending_batches
 from tripstar.plans.load import BatchesRejected, load_batch, load_batches, upload
 from tripstar.plans.reporting import REPORTS, run_report
 from tripstar.queries import all_queries
 from tripstar.queries.inputs import STAR, table
 from tripstar.runtime import session_builder
-from tripstar.schemas import STATUS, TRIP, text_schema
+from tripstar.schemas import STATUS, STATUS_TABLE, TRIP, text_schema
+from tripstar.sources import catalog
 from tripstar.sources.lake import Lake
 from tripstar.sources.landing import BatchAlreadyLanded
 from tripstar.sources.serving import Database
@@ -60,8 +62,10 @@ def _upload(spark: SparkSession, args: Arguments) -> None:
 
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Run all stages of the load, or some, for landed batches. Running it again resumes a stopped load."""
+    lake = _lake(spark, args)
+    batch_ids = args.batch_id or pending_batches(lake, lake.landing.batch_ids())
     stages = [stage for stage in STAGES if not args.stage or stage.name in args.stage]
-    load_batches(_lake(spark, args), args.batch_id, stages, run_ids=args.run_id, drop_copies=args.drop_copies)
+    load_batches(lake, batch_ids, stages, run_ids=args.run_id, drop_copies=args.drop_copies)
 
 
 def _quarantine(spark: SparkSession, args: Arguments) -> None:
@@ -81,6 +85,16 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
     maintenance.publish_star(_lake(spark, args))
 
 
+def _catalog(spark: SparkSession, args: Arguments) -> None:
+    """Copy the star and the status log to declared tables of the catalog, and the fact to a bucketed one as well."""
+    lake = _lake(spark, args)
+    location = (lake.root / "catalog").path
+    contents = {name: stored.read() for name, stored in lake.star_tables.items()}
+    catalog.declare_tables(spark, location)
+    catalog.fill_tables(spark, {**contents, STATUS_TABLE: lake.log.read()})
+    catalog.write_clustered(lake.fact.read(), "trips.facttrips_clustered", f"{location}/clustered", args.buckets)
+
+
 def _rebuild(spark: SparkSession, args: Arguments) -> None:
     """Recompute the star from the raw layer alone, and publish it."""
     maintenance.rebuild_star(_lake(spark, args))
@@ -111,6 +125,14 @@ def _report(spark: SparkSession, args: Arguments) -> None:
     _deliver(run_report(_lake(spark, args), args.name, **args.options), args)
 
 
+def _sql(spark: SparkSession, args: Arguments) -> None:
+    """Run an SQL query on the views facttrips, dimregions, dimdatasources, facttrips_labelled and trips_load."""
+    lake = _lake(spark, args)
+    catalog.register_views(*lake.star())
+    lake.log.read().createOrReplaceTempView(STATUS_TABLE)
+    _deliver(spark.sql(args.statement), args)
+
+
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Process trip files as they arrive in a folder."""
     lake = _lake(spark, args)
@@ -156,7 +178,8 @@ def _parser() -> argparse.ArgumentParser:
     uploading.add_argument("--batch-id", help="by default the current time")
     uploading.add_argument("--land-only", action="store_true", help="leave the load to a later command")
 
-    loading = command("load", _load, lake, batches)
+    loading = command("load", _load, lake)
+    loading.add_argument("--batch-id", nargs="+", help="by default all landed batches that the fact hasn't counted")
     loading.add_argument("--run-id", nargs="+", help="what to log each batch under; by default its own id")
     loading.add_argument("--stage", nargs="+", choices=[stage.name for stage in STAGES])
     loading.add_argument("--drop-copies", action="store_true", help="count a trip once however often it is delivered")
@@ -164,6 +187,7 @@ def _parser() -> argparse.ArgumentParser:
     command("quarantine", _quarantine, lake, batches, result)
     command("adopt", _adopt, lake).add_argument("data_dir")
     command("publish", _publish, lake)
+    command("catalog", _catalog, lake).add_argument("--buckets", type=int, default=catalog.BUCKETS)
     command("rebuild", _rebuild, lake)
     command("repair", _repair, lake)
     command("retract", _retract, lake).add_argument("--batch-id", nargs="+")
@@ -173,6 +197,8 @@ def _parser() -> argparse.ArgumentParser:
     reporting.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
     reporting.add_argument("--options", type=json.loads, default={}, help='as JSON, such as \'{"name": "kiosk"}\'')
 
+    command("sql", _sql, lake, result).add_argument("statement")
+
     streaming = command("stream", _stream, lake, trigger)
     streaming.add_argument("job", choices=["load", *TRIP_STREAMS])
     streaming.add_argument("inbox")

@@ -70,16 +70,21 @@ def _refute(trips: DataFrame, claims: dict[str, str]) -> set[str]:
     return {row.batch_id for row in unmatched.select("batch_id").distinct().collect()}
 
 
-def resubmitted_batches(trips: DataFrame) -> DataFrame:
-    """Per batch: its trips, how many of them an earlier batch has, and the batch that it repeats in whole, if any."""
-    batches_of_trip = Window.partitionBy(*IDENTITY).orderBy("batch_id")
-    seen = (
+def batch_overlaps(trips: DataFrame) -> DataFrame:
+    """How many of each batch's ``trips`` had been delivered before, by the ``first_batch`` that brought them."""
+    batches_of_trip = Window.partitionBy(*IDENTITY)  # One row per batch at most.
+    return (
         count_copies(_maybe_in_several_batches(trips))
-        .withColumn("delivery", F.row_number().over(batches_of_trip))
-        .where(F.col("delivery") > 1)
-        .groupBy("batch_id")
-        .agg(F.sum("copies").alias("seen_before"))
+        .withColumn("first_batch", F.min("batch_id").over(batches_of_trip))
+        .where(F.col("batch_id") != F.col("first_batch"))
+        .groupBy("batch_id", "first_batch")
+        .agg(F.sum("copies").alias("trips"))
     )
+
+
+def resubmitted_batches(trips: DataFrame) -> DataFrame:
+    """Per batch: its trips, how many of them an earlier batch has, and the batch that it repeats in whole, if any."""
+    seen = batch_overlaps(trips).groupBy("batch_id").agg(F.sum("trips").alias("seen_before"))
     repeats = small_frame(trips.sparkSession, repeated_batches(trips).items(), _REPEATS)
     sizes = trips.groupBy("batch_id").agg(F.count("*").alias("trips"))
     return sizes.join(seen, "batch_id", "left").join(repeats, "batch_id", "left").fillna(0, "seen_before")

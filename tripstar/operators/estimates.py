@@ -5,24 +5,25 @@ from pyspark.sql import functions as F
 
 from tripstar.functions.geo import has_route, route_columns, route_id
 from tripstar.functions.labels import fold
-from tripstar.functions.times import seconds_between, upload_time, week_start
-from tripstar.runtime import materialized
+from tripstar.functions.times import seconds_between, week_start
+from tripstar.operators.trips import with_upload_time
 
 LATENESS_PERCENTILES = (50, 90, 99)
 
 
-def lateness_percentiles(trips: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """Per data source, percentiles of the seconds from a trip to its upload, each within ``rank_error`` of its rank."""
-    fractions = [percent / 100 for percent in LATENESS_PERCENTILES]
-    percentiles = F.percentile_approx("delay", fractions, round(1 / rank_error))
-    # Reading an id as a time costs far more than a lookup, so it is done once per batch.
-    uploads = materialized(trips.select("batch_id").distinct().withColumn("uploaded", upload_time("batch_id")))
+def lateness_percentiles(trips: DataFrame, sketch_size: int = 2000) -> DataFrame:
+    """Per data source, percentiles of the seconds from a trip to its upload.
+
+    They are read from a KLL sketch (Karnin, Lang and Liberty, 2016). That is exact up to ``sketch_size`` trips, and at
+    the default size within about 0.15% of the true rank beyond.
+    """
+    fractions = F.lit([percent / 100 for percent in LATENESS_PERCENTILES])
+    delay = seconds_between("datetime", "uploaded")
     return (
-        trips.join(uploads, "batch_id")
-        .select(fold("datasource").alias("datasource"), seconds_between("datetime", "uploaded").alias("delay"))
-        .groupBy("datasource")
-        .agg(F.count("delay").alias("trips"), percentiles.alias("at"))
-        .where(F.col("trips") > 0)
+        with_upload_time(trips.where(F.col("datetime").isNotNull()))
+        .groupBy(fold("datasource").alias("datasource"))
+        .agg(F.count("*").alias("trips"), F.kll_sketch_agg_double(delay, sketch_size).alias("sketch"))
+        .withColumn("at", F.kll_sketch_get_quantile_double("sketch", fractions))
         .select(
             "datasource",
             "trips",

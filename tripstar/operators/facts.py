@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripstar.functions.labels import fold, surrogate_key
 from tripstar.functions.times import hour_bucket, week_start
-from tripstar.operators.relational import union_all
+from tripstar.operators.relational import side_by_side, union_all
 from tripstar.schemas import CELL, DIMENSIONS
 
 
@@ -45,6 +45,17 @@ def subtract_counts(fact: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_counts(trips: DataFrame, fact: DataFrame) -> DataFrame:
+    """Each cell of the stored fact or of the raw trips, with its stored count and its ``uncounted_trips``.
+
+    Those are dropped copies and trips of pending or retracted batches. They are negative for counts that no raw trip
+    explains, such as inherited ones.
+    """
+    delivered = hourly_counts(trips).withColumnRenamed("count_trips", "delivered")
+    cells = side_by_side(CELL, fact, delivered).fillna(0, ["count_trips", "delivered"])
+    return cells.select(*CELL, "count_trips", (F.col("delivered") - F.col("count_trips")).alias("uncounted_trips"))
+
+
 def weekly_cell_totals(cells: DataFrame) -> DataFrame:
     """Trips, cells and trips per cell for each region key and week, from a fact with one row per cell."""
     return (

@@ -8,15 +8,18 @@ Routes are shuffled once, by the tile they start in, and stay in their tasks for
 task's routes lead to few squares, and a hop shuffles little more than one number per square.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstar.functions.geo import has_route, square_columns, square_id, tile_id
 from tripstar.operators.relational import union_all
-from tripstar.runtime import cached, materialized, scratch_folder, shuffle_partitions
+from tripstar.runtime import cached, materialized, scratch_folder
 
 TILE_SIDE = 32
 ROUTES_PER_SHARD = 50_000
+ROUTES_PER_TASK = 5_000_000
 
 
 def location_rank(
@@ -27,14 +30,15 @@ def location_rank(
     In each iteration a square divides its score among the trips that start there, or among all squares if none does.
     """
     spark = trips.sparkSession
-    tasks, folder = shuffle_partitions(spark), scratch_folder(spark, "hops")
     routes = materialized(
         trips.where(has_route())
         .groupBy(square_id("origin").cast("int").alias("square"), square_id("destination").cast("int").alias("target"))
         .agg(F.count("*").alias("trips"))
     )
+    tasks = _task_count(routes, routes_per_shard)
     squares = materialized(_squares(routes, tasks, routes_per_shard))
 
+    folder = scratch_folder(spark, "hops")
     start = squares.select("square", "shards", F.lit(1.0).alias("flow"))
     start.write.parquet(f"{folder}/hop=0")
     reader = spark.read.schema(start.schema)
@@ -49,6 +53,12 @@ def location_rank(
     return scores.select(*square_columns(F.col("square"), "square"), "score")
 
 
+def _task_count(routes: DataFrame, routes_per_shard: int) -> int:
+    """A task for every core that can be given a shard's worth of routes, and more if they would get too many each."""
+    count, cores = routes.count(), routes.sparkSession.sparkContext.defaultParallelism
+    return max(min(count // routes_per_shard + 1, cores), math.ceil(count / ROUTES_PER_TASK))
+
+
 def _squares(routes: DataFrame, tasks: int, routes_per_shard: int) -> DataFrame:
     """Every square with its ``departures``, and the number of ``shards`` among which its tile's routes are split."""
     routes_of_tile = F.sum("routes").over(Window.partitionBy(tile_id(F.col("square"), TILE_SIDE)))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tripstar.functions.geo import is_usable
 from tripstar.functions.labels import fold
 from tripstar.operators.relational import lookup_table
+from tripstar.runtime import materialized
 
 _STEPS_PER_DEGREE = 32
 
@@ -49,13 +50,13 @@ def predict(trips: DataFrame, model: DataFrame) -> DataFrame:
     """The trips with a usable origin, with ``predicted_region``. The model is consulted once per place."""
     located = _located(trips)
     answers = _in_every_grid(located.select("y", "x").distinct()).join(model, ["level", "cell_y", "cell_x"])
-    finest = lookup_table(answers, ["y", "x"], F.min_by("predicted_region", "level").alias("predicted_region"))
-    return located.join(finest, ["y", "x"], "left").drop("y", "x")
+    finest = answers.groupBy("y", "x").agg(F.min_by("predicted_region", "level").alias("predicted_region"))
+    return located.join(materialized(finest), ["y", "x"], "left").drop("y", "x")
 
 
 def infer_missing_region(trips: DataFrame) -> DataFrame:
     """Predictions for the trips without a region, and for the newest batch, which is held out to show the accuracy."""
-    newest = trips.select("batch_id").distinct().agg(F.max("batch_id")).first()[0]
+    newest = trips.agg(F.max("batch_id")).first()[0]
     held_out = F.col("batch_id") == F.lit(newest)
     predictions = predict(trips.where(held_out | F.col("region").isNull()), fit(trips.where(~held_out)))
     region = fold("region").alias("region")

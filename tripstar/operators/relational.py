@@ -23,6 +23,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def side_by_side(keys: Sequence[str], *frames: DataFrame) -> DataFrame:
+    """A full outer join, in which null matches null, of frames that have one row per key and no other common column.
+
+    It is an aggregation, so Spark never broadcasts a side. It might in a join, as a fact's files are very compact.
+    """
+    stacked = union_all(frames)
+    return stacked.groupBy(*keys).agg(*(F.max(name).alias(name) for name in stacked.columns if name not in keys))
+
+
 def lookup_table(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """``groupBy(keys).agg(...)`` for a result that is then joined, on those keys, to rows among which one key is hot.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tripstar.functions.labels import fold
 from tripstar.functions.times import DAY, HOUR, day_of, seconds_between, week_start, whole_units_between
 from tripstar.operators.dimensions import with_label
+from tripstar.operators.trips import with_upload_time
 from tripstar.schemas import REGIONS, SOURCES
 
 
@@ -93,6 +94,22 @@ def hour_of_day_profile(trips: DataFrame) -> DataFrame:
     )
 
 
+def weekly_completeness(trips: DataFrame) -> DataFrame:
+    """How each week's trips came in: those uploaded on each day, and the share of all that was known by its end.
+
+    ``days_after`` counts from the week's Sunday. A weekly report is only as final as ``known_share`` says.
+    """
+    week, uploaded = Window.partitionBy("week_start_date"), day_of("uploaded").alias("upload_date")
+    known = F.sum("trips").over(week.orderBy("upload_date"))
+    return (
+        with_upload_time(_dated(trips))
+        .groupBy(week_start("datetime").alias("week_start_date"), uploaded)
+        .agg(F.count("*").alias("trips"))
+        .withColumn("days_after", F.datediff("upload_date", "week_start_date") - 6)
+        .withColumn("known_share", known / F.sum("trips").over(week))
+    )
+
+
 def unusual_region_days(trips: DataFrame, weeks: int = 4, threshold: float = 4.0) -> DataFrame:
     """The days on which a region's trips are far from its mean on the same weekday of the previous ``weeks``.
 

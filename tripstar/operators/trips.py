@@ -6,6 +6,8 @@ from pyspark.sql.types import NumericType, StructField, StructType, TimestampNTZ
 
 from tripstar.functions.columns import exactly_named
 from tripstar.functions.parsing import parse_number, parse_time
+from tripstar.functions.times import upload_time
+from tripstar.runtime import materialized
 from tripstar.schemas import BATCHED_TRIP, NUMBER, TIME
 
 
@@ -24,6 +26,15 @@ def further_value_count(raw: DataFrame) -> Column:
     return sum((column.isNotNull().cast("int") for column in further), F.lit(0))
 
 
+def with_upload_time(trips: DataFrame) -> DataFrame:
+    """The trips whose batch id names a time, with that time as ``uploaded``.
+
+    Reading an id as a time costs far more than a lookup, so it is done once per batch.
+    """
+    batches = trips.select("batch_id").distinct().withColumn("uploaded", upload_time("batch_id"))
+    return trips.join(materialized(batches).where(F.col("uploaded").isNotNull()), "batch_id")
+
+
 def _convert(found: StructField | None, wanted: StructField) -> Column:
     if found is None:
         return F.lit(None).cast(wanted.dataType)

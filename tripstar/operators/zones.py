@@ -17,6 +17,7 @@ from tripstar.runtime import materialized, shuffle_partitions
 
 _BINS_PER_DEVIATION = 4
 _MAX_BIN = 16
+_BINS = (2 * _MAX_BIN + 1) ** 2
 
 # Once the unsettled regions have less than this share of the origins, further steps scan a copy of only theirs.
 _WORTH_SETTING_ASIDE = 0.1
@@ -51,8 +52,12 @@ def origin_zones(trips: DataFrame, zones: int = 4, tolerance: float = 0.009, max
 
 
 def _histogram(origins: DataFrame) -> DataFrame:
-    """The mean and number of a region's origins in each bin of a grid that is scaled to their spread."""
+    """The mean and number of a region's origins in each bin of a grid that is scaled to their spread.
+
+    A region with no more trips than the grid has bins gets a bin for each of its different origins instead.
+    """
     spread = origins.groupBy("region").agg(
+        (F.count("*") <= _BINS).alias("is_small"),
         F.avg("lat").alias("mean_lat"),
         F.avg("lon").alias("mean_lon"),
         F.sqrt(F.var_pop("lat") + F.var_pop("lon")).alias("deviation"),
@@ -60,7 +65,8 @@ def _histogram(origins: DataFrame) -> DataFrame:
 
     def bin_of(axis: str) -> Column:
         steps = F.try_divide(F.col(axis) - F.col(f"mean_{axis}"), "deviation") * _BINS_PER_DEVIATION
-        return F.floor(F.greatest(F.least(steps, F.lit(_MAX_BIN)), F.lit(-_MAX_BIN))).alias(f"{axis}_bin")
+        on_grid = F.floor(F.greatest(F.least(steps, F.lit(_MAX_BIN)), F.lit(-_MAX_BIN)))
+        return F.when(F.col("is_small"), F.col(axis)).otherwise(on_grid).alias(f"{axis}_bin")
 
     return (
         origins.join(materialized(spread), "region")
@@ -105,7 +111,7 @@ def _lloyd_step(origins: DataFrame, centres: DataFrame, zones: int, tolerance: f
         return (lat - centre["lat"]) * (lat - centre["lat"]) + (lon - centre["lon"]) * (lon - centre["lon"])
 
     distances = {f"distance_{index}": squared_distance(F.get("centres", index)) for index in range(zones)}
-    least = F.array_min(F.array(*distances))
+    least = F.least(*distances, F.lit(None))
     nearest = F.coalesce(*(F.when(F.col(name) == F.col("cost"), index) for index, name in enumerate(distances)))
     per_zone = (
         origins.join(centres, "region")

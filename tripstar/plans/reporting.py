@@ -8,6 +8,7 @@ from tripstar.operators import (
     dimensions,
     duplicates,
     estimates,
+    facts,
     file_checks,
     flow_rank,
     forecast,
@@ -40,11 +41,14 @@ REPORTS = {
         trends.daily_region_series,
         trends.feed_gaps,
         trends.hour_of_day_profile,
+        trends.weekly_completeness,
         trends.unusual_region_days,
         file_checks.validate_files,
         file_checks.infer_schemas,
         dimensions.preview_new_members,
         duplicates.resubmitted_batches,
+        duplicates.batch_overlaps,
+        facts.reconcile_counts,
         quality.batch_profile,
         quality.label_spellings,
         quality.star_integrity_audit,

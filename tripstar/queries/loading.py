@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 from tripstar.functions.labels import fold
 from tripstar.functions.messages import FAILURE_PREFIX, REGIONS_STAGE, SOURCES_STAGE, Stage, is_failure
 from tripstar.operators.dimensions import with_labels
-from tripstar.operators.facts import hourly_counts
+from tripstar.operators.facts import reconcile_counts
 from tripstar.operators.monitoring import stage_history
-from tripstar.operators.relational import join_null_safe
 from tripstar.operators.reports import standard_reports
 from tripstar.plans.load import DIMENSION_STAGES, STAR_STAGES, BatchesRejected, LoadStopped, load_batches, stop_before
 from tripstar.queries.inputs import STAR, empty_lake, lake_over_export, table
 from tripstar.queries.sql_parts import CSV_RECORDS, KEYED_TRIPS, STAGE_EVENTS, TRIP_COLUMNS, members
 from tripstar.runtime import in_parallel
-from tripstar.schemas import CELL, DIMENSIONS, FACT_TABLE
+from tripstar.schemas import DIMENSIONS, FACT_TABLE
 from tripstar.sources.lake import Lake
 
 
@@ -138,9 +137,8 @@ def load_without_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = lake_over_export(spark, data_dir)
     batch_ids = lake.raw.batch_ids()
     load_batches(lake, batch_ids, STAR_STAGES, drop_copies=True)
-    delivered = hourly_counts(lake.raw.open(batch_ids).trips).withColumnRenamed("count_trips", "delivered")
-    dropped = (F.col("delivered") - F.col("count_trips")).alias("dropped_trips")
-    return join_null_safe(lake.fact.read(), delivered, CELL).select(*CELL, "count_trips", dropped)
+    cells = reconcile_counts(lake.raw.open(batch_ids).trips, lake.fact.read())
+    return cells.withColumnRenamed("uncounted_trips", "dropped_trips")
 
 
 LOAD_WITHOUT_DUPLICATES_SQL = f"""WITH {KEYED_TRIPS}

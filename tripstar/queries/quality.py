@@ -34,6 +34,16 @@ SELECT batch_id, count(*) AS trips, count(*) FILTER (seen) AS seen_before, same_
 FROM marked JOIN repeats USING (batch_id) GROUP BY ALL"""
 
 
+def batch_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which earlier uploads each batch repeats trips of, to trace a feed that sends overlapping files."""
+    return duplicates.batch_overlaps(table(spark, data_dir, "trips"))
+
+
+BATCH_OVERLAPS_SQL = f"""
+WITH traced AS (SELECT batch_id, min(batch_id) OVER (PARTITION BY {TRIP_COLUMNS}) AS first_batch FROM trips)
+SELECT batch_id, first_batch, count(*) AS trips FROM traced WHERE batch_id > first_batch GROUP BY 1, 2"""
+
+
 def label_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels that are spelled in several ways, which split or inflate a member's counts."""
     return quality.label_spellings(table(spark, data_dir, "trips"))

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from tripstar.functions import labels, times
 from tripstar.operators import dimensions, facts, reports
+from tripstar.plans.maintenance import adopt
 from tripstar.queries.inputs import empty_lake, table, tables
 from tripstar.queries.loading import LOAD_DIM_DATASOURCES_SQL, LOAD_DIM_REGIONS_SQL, LOAD_FACT_TRIPS_SQL
-from tripstar.queries.sql_parts import CSV_RECORDS, KEYED_TRIPS, LABELLED_FACT, TOP_REGIONS, members
-from tripstar.schemas import REGIONS, REQUIRED_COLUMNS, SOURCES, Dimension
-from tripstar.sources.batches import as_trips
+from tripstar.queries.sql_parts import CSV_RECORDS, KEYED_TRIPS, LABELLED_FACT, TOP_REGIONS, TRIP_COLUMNS, members
+from tripstar.schemas import FACT_TABLE, REGIONS, REQUIRED_COLUMNS, SOURCES, Dimension
+from tripstar.sources.batches import BatchGroup, as_trips
+from tripstar.sources.raw import infer_types
 
 
 def _trips_per(spark: SparkSession, data_dir: str, **groups: Column) -> DataFrame:
@@ -25,16 +27,48 @@ def _merged(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFra
     return dimensions.merge_dimension(stored, _members(spark, data_dir, dimension), dimension)
 
 
+def _landed_records(spark: SparkSession, data_dir: str) -> list[BatchGroup]:
+    landing = empty_lake(spark).landing
+    return landing.read_text(landing.layouts(landing.land_lines(table(spark, data_dir, "landing_lines"))))
+
+
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips in the landed files, read by each file's header and with the types inferred for it."""
+    return as_trips(spark, infer_types(_landed_records(spark, data_dir)))
+
+
+CSV_SCAN_SQL = f"WITH {CSV_RECORDS} SELECT batch_id, {TRIP_COLUMNS} FROM records"
+
+
 def project_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three columns that the star is built from, as they are found in each uploaded record."""
-    landing = empty_lake(spark).landing
-    layouts = landing.layouts(landing.land_lines(table(spark, data_dir, "landing_lines")))
-    return as_trips(spark, landing.read_text(layouts)).select(*REQUIRED_COLUMNS)
+    return as_trips(spark, _landed_records(spark, data_dir)).select(*REQUIRED_COLUMNS)
 
 
 PROJECT_TRIPS_SQL = f"WITH {CSV_RECORDS} SELECT region, datasource, datetime FROM records"
 
 
+def raw_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips as the raw layer gives them back after storing them in a Parquet folder per batch."""
+    raw = empty_lake(spark).raw
+    return raw.open(raw.store(table(spark, data_dir, "trips"))).trips
+
+
+RAW_ROUND_TRIP_SQL = "SELECT * FROM trips"
+
+
+def adopt_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored fact after creating it from the exported one. A second offer finds it there and changes nothing."""
+    lake = empty_lake(spark)
+    for offered in (table(spark, data_dir, FACT_TABLE), fact_hourly(spark, data_dir)):
+        adopt(lake, {FACT_TABLE: offered})
+    return lake.fact.read()
+
+
+ADOPT_FACT_SQL = """
+SELECT cdregion, cddatasource, datetime, sum(count_trips)::BIGINT AS count_trips FROM facttrips GROUP BY ALL"""
+
+
 def fold_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spelling of a region, the form in which it is compared, and its trips."""
     return _trips_per(spark, data_dir, region=F.col("region"), folded=labels.fold("region"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripstar.operators import trends
 from tripstar.queries.inputs import table, tables
-from tripstar.queries.sql_parts import LABELLED_FACT
+from tripstar.queries.sql_parts import LABELLED_FACT, UPLOAD_TIME
 
 
 def avg_trips_per_week(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +64,22 @@ WITH slots AS (
 SELECT *, trips / sum(trips) OVER (PARTITION BY region) AS region_share FROM slots"""
 
 
+def weekly_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each week's trips was known on each upload day, to tell how final a weekly report was."""
+    return trends.weekly_completeness(table(spark, data_dir, "trips"))
+
+
+WEEKLY_COMPLETENESS_SQL = f"""
+WITH arrivals AS (
+    SELECT date_trunc('week', datetime)::DATE AS week_start_date, ({UPLOAD_TIME})::DATE AS upload_date,
+           count(*) AS trips
+    FROM trips WHERE datetime IS NOT NULL AND upload_date IS NOT NULL GROUP BY 1, 2)
+SELECT *, (upload_date - week_start_date - 6)::INT AS days_after,
+       (SELECT sum(b.trips) FILTER (b.upload_date <= a.upload_date) / sum(b.trips)
+        FROM arrivals b WHERE b.week_start_date = a.week_start_date) AS known_share
+FROM arrivals a"""
+
+
 def unusual_region_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a region has far more or fewer trips than usual, as doubled or missing uploads cause."""
     return trends.unusual_region_days(table(spark, data_dir, "trips"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripstar.operators.dimensions import with_labels
 from tripstar.operators.facts import hourly_counts
-from tripstar.operators.relational import join_null_safe
+from tripstar.operators.relational import join_null_safe, side_by_side
 from tripstar.plans import maintenance, weekly_report
 from tripstar.plans.counts import add_batches
 from tripstar.queries.inputs import STAR, lake_over_export
@@ -82,7 +82,7 @@ def refresh_weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     _count_all_batches(lake)
     weekly_report.refresh_report(lake, lake.raw.batch_ids())
     return (
-        join_null_safe(report.read(), before, key, "left")
+        side_by_side(key, report.read(), before)
         .withColumn("new_trips", F.col("trips") - F.coalesce("trips_before", F.lit(0)))
         .where(F.col("new_trips") > 0)
         .select(*key, "new_trips", "avg_before", F.col("weekly_avg_trips").alias("avg_after"))

@@ -1,6 +1,7 @@
 """Session set-up, scratch space and other things that jobs need from the running application."""
 
 import atexit
+import io
 import shutil
 import tempfile
 import uuid
@@ -10,6 +11,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -38,17 +40,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def runs_on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def _checkpoint_root(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if not root:
-            if not runs_on_one_machine(spark):
+            if not context.master.startswith("local"):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             root = tempfile.mkdtemp(prefix="tripstar-")
             atexit.register(shutil.rmtree, root, ignore_errors=True)
@@ -92,13 +90,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def arrow_table(rows: Iterable[tuple], schema: StructType) -> pa.Table:
+def _arrow_table(rows: Iterable[tuple], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
 
 
 def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
     """Bookkeeping rows as a DataFrame. Passing them through Arrow spares the start of Python workers."""
-    return spark.createDataFrame(arrow_table(rows, schema), schema)
+    return spark.createDataFrame(_arrow_table(rows, schema), schema)
+
+
+def small_file(rows: Iterable[tuple], schema: StructType) -> bytes:
+    """Bookkeeping rows as the content of a Parquet file, made without a Spark job."""
+    content = io.BytesIO()
+    pq.write_table(_arrow_table(rows, schema), content)
+    return content.getvalue()
 
 
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -17,6 +17,7 @@ DECLARED_TABLES = {
     "control.trips_load": STATUS,
 }
 LABELLED_VIEW = "facttrips_labelled"
+BUCKETS = 16
 
 
 def register_views(fact: DataFrame, regions: DataFrame, sources: DataFrame) -> None:
@@ -37,12 +38,13 @@ def declare_tables(spark: SparkSession, location: str) -> None:
 
 
 def fill_tables(spark: SparkSession, contents: Mapping[str, DataFrame]) -> None:
-    """Replace the rows of declared tables, given by their full names."""
+    """Replace the rows of all declared tables. ``contents`` names them without their namespaces."""
 
     def fill(table: str) -> None:
-        contents[table].select(*DECLARED_TABLES[table].names).write.insertInto(table, overwrite=True)
+        rows = contents[table.partition(".")[2]]
+        rows.select(*DECLARED_TABLES[table].names).write.insertInto(table, overwrite=True)
 
-    in_parallel(spark, fill, contents)
+    in_parallel(spark, fill, DECLARED_TABLES)
 
 
 def describe_tables(spark: SparkSession) -> DataFrame:
@@ -66,15 +68,16 @@ def describe_tables(spark: SparkSession) -> DataFrame:
     return union_all(describe(table) for table in DECLARED_TABLES)
 
 
-def write_clustered(fact: DataFrame, table: str, path: str, buckets: int = 16) -> None:
+def write_clustered(fact: DataFrame, table: str, path: str, buckets: int = BUCKETS) -> None:
     """Replace ``table`` with a copy of the fact that is bucketed by region key and sorted by both keys.
 
-    Rebalancing by bucket gives each bucket few files, yet lets several tasks write that of a large region.
+    Each task writes one range of the sorted buckets, so there are few files and a large region is shared by many tasks.
+    The range ends in the partition that a row came from, which splits even the rows of a single pair of keys.
     """
     (
-        fact.withColumn("bucket", F.pmod(F.hash("cdregion"), F.lit(buckets)))
-        .hint("rebalance", "bucket")
-        .drop("bucket")
+        fact.withColumns({"bucket": F.pmod(F.hash("cdregion"), F.lit(buckets)), "came_from": F.spark_partition_id()})
+        .repartitionByRange("bucket", "cdregion", "cddatasource", "came_from")
+        .drop("bucket", "came_from")
         .write.bucketBy(buckets, "cdregion")
         .sortBy("cdregion", "cddatasource")
         .saveAsTable(table, format="parquet", mode="overwrite", path=path)

@@ -6,13 +6,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
 from tripstar.files import Folder
 from tripstar.functions.columns import quoted_name
 from tripstar.functions.parsing import SQL_TYPES, Kind, common_kind
 from tripstar.operators.relational import union_all
-from tripstar.runtime import in_parallel
+from tripstar.runtime import in_parallel, small_file, small_frame
 from tripstar.schemas import DIMENSIONS, REQUIRED_COLUMNS
 from tripstar.sources.batches import BatchFolders, BatchGroup, arranged_by_batch, as_trips, grouped
 
@@ -52,17 +52,22 @@ class RawLayer(ABC):
         """Those of the batches that exist, as they are stored."""
 
     @abstractmethod
-    def write(self, *groups: BatchGroup) -> list[BatchGroup]:
-        """Replace these batches and no others, and return them as they are then stored."""
+    def write(self, *groups: BatchGroup) -> None:
+        """Replace these batches and no others."""
 
     def open(self, batch_ids: Sequence[str]) -> RawBatches:
         """Those of the batches that exist, as standard trips."""
         return RawBatches(self.spark, self.read(batch_ids))
 
+    def open_written(self, groups: Sequence[BatchGroup]) -> RawBatches:
+        """``open`` for batches that have just been written from ``groups``, whose layouts need not be looked up."""
+        return self.open([batch_id for group in groups for batch_id in group.batch_ids])
+
     def store(self, trips: DataFrame) -> list[str]:
         """Write rows that come in any order to the batches that their ``batch_id`` names, and return those."""
-        (stored,) = self.write(arranged_by_batch(trips))
-        return stored.batch_ids
+        group = arranged_by_batch(trips)
+        self.write(group)
+        return group.batch_ids
 
 
 class ParquetBatches(BatchFolders, RawLayer):
@@ -74,21 +79,24 @@ class ParquetBatches(BatchFolders, RawLayer):
 
         return in_parallel(self.spark, read_alike, grouped(self._peek(batch_ids, Folder.parquet_layout)).values())
 
-    def write(self, *groups: BatchGroup) -> list[BatchGroup]:
+    def write(self, *groups: BatchGroup) -> None:
         batch_ids = {batch_id for group in groups for batch_id in group.batch_ids}
         old_files = {batch_id: self._files(batch_id) for batch_id in batch_ids.intersection(self.batch_ids())}
         in_parallel(self.spark, lambda group: self._replacing(group.rows).parquet(self.folder.path), groups)
 
         # A partitioned write passes over a batch without rows: its folder is still missing, or still has the old files.
-        passed_over = batch_ids.difference(self.batch_ids())
-        passed_over.update(batch_id for batch_id, files in old_files.items() if self._files(batch_id) == files)
-
-        def finish(group: BatchGroup) -> BatchGroup:
-            for batch_id in passed_over.intersection(group.batch_ids):
-                group.rows.drop("batch_id").limit(0).write.mode("overwrite").parquet(self.batch_folder(batch_id).path)
-            return self._scan(group.fields, group.batch_ids)
+        present = set(self.batch_ids())
+        for group in groups:
+            schema = StructType(group.fields)
+            for batch_id in group.batch_ids:
+                if batch_id not in present:
+                    self.batch_folder(batch_id).publish("empty.parquet", small_file([], schema))
+                elif batch_id in old_files and self._files(batch_id) == old_files[batch_id]:
+                    small_frame(self.spark, [], schema).write.parquet(self.batch_folder(batch_id).path, "overwrite")
 
-        return in_parallel(self.spark, finish, groups)
+    def open_written(self, groups: Sequence[BatchGroup]) -> RawBatches:
+        scans = in_parallel(self.spark, lambda group: self._scan(group.fields, group.batch_ids), groups)
+        return RawBatches(self.spark, scans)
 
     def _files(self, batch_id: str) -> list[str]:
         return self.batch_folder(batch_id).data_files()
@@ -110,7 +118,7 @@ class TripTable(RawLayer):
     def read(self, batch_ids: Sequence[str]) -> list[BatchGroup]:
         return [self._all.only(batch_ids)]
 
-    def write(self, *groups: BatchGroup) -> list[BatchGroup]:
+    def write(self, *groups: BatchGroup) -> None:
         raise PermissionError("a table of trips that stands in for the raw layer is read-only")
 
     @cached_property

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tripstar.files import Folder
-from tripstar.runtime import runs_on_one_machine, scratch_folder
+from tripstar.runtime import scratch_folder
 
 JDBC_SETTINGS = "spark.tripstar.jdbc."
 STAGING_ATTEMPTS = 3
@@ -49,7 +49,8 @@ class Database:
 
     Spark's tasks commit one by one, so a failed job leaves part of its rows and a repeated task leaves its rows twice.
     Rows therefore go to a staging table first, are counted there, and reach their table in one transaction. That table
-    is created if absent but never dropped, so its declared types, keys and grants stay.
+    is created if absent but never dropped, so its declared types, keys and grants stay. With the property ``truncate``
+    it is emptied by ``TRUNCATE``, which is faster than ``DELETE`` but which some databases commit at once.
     """
 
     spark: SparkSession
@@ -74,21 +75,23 @@ class Database:
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
         """A new Derby database inside this JVM, for trying publication out. Executors elsewhere can't reach it."""
-        if not runs_on_one_machine(spark):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {JDBC_SETTINGS}url to a database that all executors can reach")
         home = Folder(spark, scratch_folder(spark, "derby"))
         home.touch("derby.log")
         path = urlparse(home.path).path
         spark._jvm.System.setProperty("derby.stream.error.file", f"{path}/derby.log")
-        return cls(spark, f"jdbc:derby:{path}/warehouse;create=true")
+        return cls(spark, f"jdbc:derby:{path}/warehouse;create=true", {"truncate": "true"})
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Replace all rows of a table."""
-        self._deliver(self._name(table), rows, clear=True)
+        name = self._name(table)
+        clear = "TRUNCATE TABLE" if self.properties.get("truncate") == "true" else "DELETE FROM"
+        self._deliver(name, rows, f"{clear} {name}")
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table, all of them or none."""
-        self._deliver(self._name(table), rows, clear=False)
+        self._deliver(self._name(table), rows)
 
     def read(self, table: str) -> DataFrame:
         """A table's rows. One with a ``datetime`` column is fetched by several tasks, a range of times each."""
@@ -111,7 +114,8 @@ class Database:
                 connection.rollback()
                 raise
 
-    def _deliver(self, table: str, rows: DataFrame, clear: bool) -> None:
+    def _deliver(self, table: str, rows: DataFrame, *before: str) -> None:
+        """Insert ``rows`` in one transaction with the statements ``before``."""
         staging = f"{table}_{uuid.uuid4().hex[:12]}"
         self._write(rows.limit(0), table, "ignore")
         declared = {name.lower(): name for name in self._reader().jdbc(self.url, table).columns}
@@ -119,7 +123,7 @@ class Database:
         insert = f"INSERT INTO {table} ({targets}) SELECT {self._quoted(*rows.columns)} FROM {staging}"
         try:
             self._stage(rows, staging)
-            self.execute(*([f"DELETE FROM {table}"] if clear else []), insert)
+            self.execute(*before, insert)
         finally:
             with suppress(Py4JJavaError):
                 self.execute(f"DROP TABLE {staging}")

@@ -4,14 +4,12 @@ Overwriting a folder with rows computed from that folder loses them if the job s
 written beside the table, and only then copied over it. A copy that was interrupted is repeated by the next writer.
 """
 
-import io
 import json
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
-import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -19,7 +17,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from tripstar.files import Folder
 from tripstar.functions.times import month_number
 from tripstar.operators.relational import join_null_safe
-from tripstar.runtime import arrow_table, computed_once, small_frame
+from tripstar.runtime import computed_once, small_file, small_frame
 from tripstar.sources.lock import exclusive
 
 _NOTES, _STAGED, _INSTALLED = "_notes.json", "_staged.json", "_installed"
@@ -208,9 +206,7 @@ class Journal:
 
     def record(self, rows: Iterable[tuple]) -> None:
         """Add a few bookkeeping rows. This takes no Spark job, so it works even while executors are failing."""
-        content = io.BytesIO()
-        pq.write_table(arrow_table(rows, self.schema), content)
-        self.folder.publish(f"{uuid.uuid4().hex}.parquet", content.getvalue())
+        self.folder.publish(f"{uuid.uuid4().hex}.parquet", small_file(rows, self.schema))
 
     def read(self) -> DataFrame:
         spark = self.folder.spark
