@@ -19,7 +19,9 @@ from tests.comparing import bag
 from tripstar.functions.messages import FACT_STAGE, RAW_STAGE, STAGES
 from tripstar.operators.quality import star_integrity_audit
 from tripstar.plans import maintenance, weekly_report
+from tripstar.plans.counts import BatchIsCounted
 from tripstar.plans.load import STAR_STAGES, BatchesRejected, LoadStopped, load_batch, load_batches
+from tripstar.plans.quarantine import quarantine_bad_records
 from tripstar.plans.reporting import run_report
 from tripstar.queries.inputs import STAR, table
 from tripstar.runtime import in_parallel
@@ -161,6 +163,22 @@ def test_a_file_sent_twice_counts_twice_until_it_is_retracted_once(lake):
     assert cells(lake) == {}
 
 
+def test_the_raw_rows_of_a_counted_batch_are_not_changed(lake):
+    load_batches(lake, land(lake, b1=FIRST_UPLOAD + "Elm,web,soon,x\n"))
+    with pytest.raises(BatchIsCounted, match="b1"):
+        maintenance.drop_repeated_rows(lake, "b1")
+    with pytest.raises(BatchIsCounted, match="b1"):
+        quarantine_bad_records(lake, lake.landing.read_lines(["b1"]))
+    assert {row.uncounted_trips for row in run_report(lake, "reconcile_counts").collect()} == {0}
+
+
+def test_publishing_can_be_left_for_later(lake):
+    load_batches(lake, land(lake, b1=FIRST_UPLOAD), publish=False)
+    assert not lake.root.exists("serving")
+    maintenance.publish_star(lake)
+    assert_published(lake)
+
+
 def test_a_rebuild_discards_adopted_history_and_still_knows_its_batches(spark, lake, data_dirs):
     maintenance.adopt(lake, {name: table(spark, data_dirs["odd"], name) for name in STAR})
     load_batches(lake, land(lake, b1=FIRST_UPLOAD, b2=SECOND_UPLOAD), [RAW_STAGE])

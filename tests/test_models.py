@@ -141,6 +141,16 @@ def test_busiest_routes_match_a_full_count(trips, one_in):
     assert bag(estimates.busiest_routes(trips, one_in)) == bag(expected)
 
 
+def test_busiest_routes_are_found_among_more_routes_than_the_sketch_tracks(spark):
+    size, busy_routes, trips_each = 500_000, 50, 100
+    number = F.when(F.col("id") % 100 == 0, F.col("id") % (100 * busy_routes)).otherwise(F.col("id"))
+    ends = {"origin_lat": F.floor(number / 1000), "origin_lon": F.lit(0), "destination_lat": number % 1000}
+    trips = spark.range(size).withColumns({name: place / 100 + 0.005 for name, place in ends.items()})
+    found = estimates.busiest_routes(trips.withColumn("destination_lon", F.lit(1.0))).collect()
+    assert sorted(row.origin_y * 1000 + row.destination_y for row in found) == list(range(0, 100 * busy_routes, 100))
+    assert all(0 <= row.trips - trips_each <= size / 10_000 and row.total_trips == size for row in found)
+
+
 def test_sample_has_the_exact_size_in_each_region_and_no_bias(trips):
     rows, sample = trips.collect(), sampling.sample_by_region(trips).collect()
     sizes = Counter(lower(row.region) for row in rows)

@@ -31,6 +31,10 @@ HOT_COLUMNS = {
 }
 
 
+def is_even(partition_sizes):
+    return max(partition_sizes) <= 2 * sum(partition_sizes) / len(partition_sizes) + NEGLIGIBLE_BYTES
+
+
 @pytest.fixture(scope="module")
 def skewed(spark, data_root, tmp_path_factory):
     """The largest export, with hot rows and hot keys."""
@@ -70,8 +74,14 @@ def test_hot_keys_overload_no_task_and_no_rows_are_paired_or_passed_to_python_si
         plan = executed(step)
         for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
             assert operator not in plan.toString()
-        for sizes in shuffles(plan):
-            assert max(sizes) <= 2 * sum(sizes) / len(sizes) + NEGLIGIBLE_BYTES, plan.toString()
+        assert all(map(is_even, shuffles(plan))), plan.toString()
+
+
+@pytest.mark.parametrize("name", ["trips", "facttrips", "trips_load"])
+def test_the_hot_keys_would_overload_a_task_if_rows_were_gathered_by_them(spark, skewed, name):
+    key = next(column for column in HOT_COLUMNS[name][0] if column != "batch_id")
+    (sizes,) = shuffles(executed(table(spark, skewed, name).repartition(key)))
+    assert not is_even(sizes)
 
 
 @pytest.mark.parametrize("name", ["lookup_trip_keys", "labelled_fact_views", "approx_lateness_percentiles"])

@@ -13,7 +13,7 @@ from tripstar.files import Folder
 from tripstar.operators.facts import add_counts, subtract_counts
 from tripstar.runtime import in_parallel, small_frame
 from tripstar.schemas import CELL, FACT
-from tripstar.sources.lock import exclusive
+from tripstar.sources.lock import Lease, LeaseLost, exclusive
 from tripstar.sources.tables import Journal, Table, by_month
 
 JANUARY, FEBRUARY, UNDATED = ("r", "s", at("2024-01-01")), ("r", "s", at("2024-02-01")), (None, None, None)
@@ -160,6 +160,15 @@ def test_a_lock_outlasts_its_lease_while_its_holder_lives(folder):
     assert entered.is_set()
 
 
+def test_a_writer_whose_lease_has_run_out_changes_nothing(table, counts, monkeypatch):
+    monkeypatch.setattr("tripstar.sources.tables.exclusive", lambda folder: exclusive(folder, lease_seconds=0.001))
+    monkeypatch.setattr(Lease, "renew_until", lambda *_: None)
+    with pytest.raises(LeaseLost), table.writing():
+        table.merge(counts({JANUARY: 10}), add_counts)
+    with table.writing():
+        assert bag(table.read()) == bag(counts({JANUARY: 1, FEBRUARY: 2}))
+
+
 def test_the_claim_of_a_dead_writer_expires(folder, tmp_path):
     (tmp_path / "dead").touch()
     os.utime(tmp_path / "dead", (0, time.time() - 3600))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripstar.functions.messages import STAGES
 from tripstar.plans import maintenance, quarantine, weekly_report
-from tripstar.plans.counts import pending_batches
+from tripstar.plans.counts import BatchIsCounted, pending_batches
 from tripstar.plans.load import BatchesRejected, load_batch, load_batches, upload
 from tripstar.plans.reporting import REPORTS, run_report
 from tripstar.queries import all_queries
@@ -34,7 +34,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         args.run(session_builder(f"tripstar {args.command}").getOrCreate(), args)
-    except (BatchesRejected, BatchAlreadyLanded, FileNotFoundError) as error:
+    except (BatchesRejected, BatchAlreadyLanded, BatchIsCounted, FileNotFoundError) as error:
         print(f"tripstar: {error}", file=sys.stderr)
         return 1
     return 0
@@ -65,7 +65,7 @@ def _load(spark: SparkSession, args: Arguments) -> None:
     lake = _lake(spark, args)
     batch_ids = args.batch_id or pending_batches(lake, lake.landing.batch_ids())
     stages = [stage for stage in STAGES if not args.stage or stage.name in args.stage]
-    load_batches(lake, batch_ids, stages, run_ids=args.run_id, drop_copies=args.drop_copies)
+    load_batches(lake, batch_ids, stages, run_ids=args.run_id, drop_copies=args.drop_copies, publish=args.publish)
 
 
 def _quarantine(spark: SparkSession, args: Arguments) -> None:
@@ -139,7 +139,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     keeps_text = args.job == "load" and args.format == "csv"  # The raw layer keeps unreadable values.
     arrivals = read_arrivals(spark, args.inbox, text_schema(TRIP.names) if keeps_text else TRIP, args.format)
     if args.job == "load":
-        trips.load_star(arrivals, lake, every=args.every).awaitTermination()
+        trips.load_star(arrivals, lake, every=args.every, publish=args.publish).awaitTermination()
     else:
         TRIP_STREAMS[args.job](lake.reports / args.job).start(arrivals, args.every).awaitTermination()
 
@@ -183,6 +183,7 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--run-id", nargs="+", help="what to log each batch under; by default its own id")
     loading.add_argument("--stage", nargs="+", choices=[stage.name for stage in STAGES])
     loading.add_argument("--drop-copies", action="store_true", help="count a trip once however often it is delivered")
+    loading.add_argument("--no-publish", dest="publish", action="store_false", help="leave the serving copies alone")
 
     command("quarantine", _quarantine, lake, batches, result)
     command("adopt", _adopt, lake).add_argument("data_dir")
@@ -203,6 +204,7 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("job", choices=["load", *TRIP_STREAMS])
     streaming.add_argument("inbox")
     streaming.add_argument("--format", choices=["csv", "parquet"], default="csv")
+    streaming.add_argument("--publish", action="store_true", help="replace the serving copies after every load")
 
     command("watch", _watch, lake, trigger, result).add_argument("job", choices=LOG_STREAMS)
 

@@ -10,6 +10,8 @@ from tripstar.operators.trips import with_upload_time
 
 LATENESS_PERCENTILES = (50, 90, 99)
 
+_SKETCHES_PER_MERGE = 1000
+
 
 def lateness_percentiles(trips: DataFrame, sketch_size: int = 2000) -> DataFrame:
     """Per data source, percentiles of the seconds from a trip to its upload.
@@ -45,14 +47,24 @@ def distinct_routes(trips: DataFrame, log2_registers: int = 13) -> DataFrame:
     )
 
 
-def busiest_routes(trips: DataFrame, one_in: int = 5000) -> DataFrame:
-    """The routes that carry at least one in ``one_in`` trips, so at most that many rows.
+def busiest_routes(trips: DataFrame, one_in: int = 5000, tracked: int = 49_000) -> DataFrame:
+    """The routes whose estimated ``trips`` are at least one in ``one_in`` of the exact ``total_trips``.
 
-    The counts are exact: a route is one number, and counting those in parallel costs less than merging every task's
-    frequent-items sketch in one place would.
+    Each task keeps a frequent-items sketch (Misra and Gries, 1982) of ``tracked`` routes, so no route is shuffled. An
+    estimate is never too low, and is too high by at most ``2.7 / tracked`` of all trips: one in 18,000 by default.
+    Sketches are merged in two steps, so that no task receives them all.
     """
-    routes = trips.where(has_route()).groupBy(route_id().alias("route")).agg(F.count("*").alias("trips"))
-    total = routes.agg(F.sum("trips")).scalar()
-    return routes.where(F.col("trips") * one_in >= total).select(
-        *route_columns(F.col("route")), "trips", total.alias("total_trips")
+    merged = (
+        trips.where(has_route())
+        .select(route_id().alias("route"), F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE).alias("merge"))
+        .groupBy("merge")
+        .agg(F.expr(f"approx_top_k_accumulate(route, {tracked})").alias("sketch"), F.count("*").alias("trips"))
+        .groupBy(F.lit("all"))  # Without a group, Spark fails on a partition that has no sketch.
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("trips").alias("total_trips"))
+    )
+    estimates = F.expr(f"approx_top_k_estimate(sketch, {tracked})")
+    return (
+        merged.select(F.inline(estimates).alias("route", "trips"), "total_trips")
+        .where(F.col("trips") * one_in >= F.col("total_trips"))
+        .select(*route_columns(F.col("route")), "trips", "total_trips")
     )

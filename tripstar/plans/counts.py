@@ -16,7 +16,13 @@ from tripstar.operators.relational import join_null_safe
 from tripstar.sources.lake import Lake
 
 
+class BatchIsCounted(ValueError):
+    """The way a batch stands in the ledger forbids what was asked."""
+
+
 class Standing(StrEnum):
+    """How a batch stands in the ledger. One that isn't in it is pending."""
+
     COUNTED = "counted"
     COUNTED_WITHOUT_COPIES = "counted without copies"
     RETRACTED = "retracted"
@@ -32,9 +38,20 @@ def batches_standing(lake: Lake, *standings: Standing) -> list[str]:
     return sorted(batch_id for batch_id, standing in lake.fact.notes().items() if standing in standings)
 
 
+def counted_batches(lake: Lake) -> list[str]:
+    """The batches that the fact counts, with or without copies."""
+    return batches_standing(lake, Standing.COUNTED, Standing.COUNTED_WITHOUT_COPIES)
+
+
+def require_uncounted(lake: Lake, batch_ids: Sequence[str]) -> None:
+    """Fail if the fact counts one of the batches. Were its raw rows changed, it could no longer be retracted."""
+    if counted := sorted(set(batch_ids) & set(counted_batches(lake))):
+        raise BatchIsCounted(f"the fact already counts: {', '.join(counted)}")
+
+
 def not_yet_counted(lake: Lake, trips: DataFrame) -> DataFrame:
     """Each different trip once, unless a counted batch has it. Only earlier trips of the same days are shuffled."""
-    earlier = lake.raw.open(batches_standing(lake, Standing.COUNTED, Standing.COUNTED_WITHOUT_COPIES)).trips
+    earlier = lake.raw.open(counted_batches(lake)).trips
     days = trips.select(day_of("datetime").alias("day")).distinct()
     same_days = join_null_safe(earlier.withColumn("day", day_of("datetime")), days, ["day"], "left_semi")
     return unseen_trips(trips, same_days)
@@ -50,7 +67,7 @@ def retract_batches(lake: Lake, batch_ids: Sequence[str]) -> list[str]:
     """Subtract those of the batches that are counted, and return them. Later loads skip a retracted batch."""
     ledger = lake.fact.notes()
     if partly := [batch_id for batch_id in batch_ids if ledger.get(batch_id) == Standing.COUNTED_WITHOUT_COPIES]:
-        raise ValueError(f"loaded without copies, so their share of the counts is unknown: {', '.join(partly)}")
+        raise BatchIsCounted(f"loaded without copies, so their share of the counts is unknown: {', '.join(partly)}")
     counted = [batch_id for batch_id in batch_ids if ledger.get(batch_id) == Standing.COUNTED]
     if counted:
         batches = lake.raw.open(counted)

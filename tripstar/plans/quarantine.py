@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tripstar.functions.columns import quoted_name
 from tripstar.operators.file_checks import headers, judge_records
 from tripstar.operators.relational import union_all
+from tripstar.plans.counts import require_uncounted
 from tripstar.runtime import materialized, small_frame
 from tripstar.schemas import COUNT, TEXT, schema_of
 from tripstar.sources.batches import BatchGroup, arranged_by_batch, grouped
@@ -19,10 +20,11 @@ QUARANTINED = schema_of(batch_id=TEXT, line_no=COUNT, line_text=TEXT, reason=TEX
 def quarantine_bad_records(lake: Lake, lines: DataFrame) -> None:
     """Write each file's bad records to the quarantine and its good ones to the raw layer, replacing earlier results.
 
-    Lines are judged once, into a scratch table that the writes of all layouts then read.
+    The files must not be counted yet. Lines are judged once, into a scratch table that all the writes then read.
     """
     files, is_bad = headers(lines), F.col("reason").isNotNull()
     names = {file.batch_id: tuple(file.names) for file in files.select("batch_id", "names").collect()}
+    require_uncounted(lake, list(names))
     kept = {"line_text": F.when(is_bad, F.col("line_text")), "fields": F.when(~is_bad, F.col("fields"))}
     verdicts = materialized(judge_records(arranged_by_batch(lines).rows, files).withColumns(kept))
     good = BatchGroup(sorted(names), verdicts.where(~is_bad))

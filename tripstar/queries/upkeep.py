@@ -54,13 +54,12 @@ def retract_resubmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     repeats = maintenance.resubmissions(lake)
     touched = materialized(hourly_counts(lake.raw.open(repeats).trips).select(*CELL))
 
-    def with_stored_count(cells: DataFrame, name: str) -> DataFrame:
-        stored = lake.fact.read().withColumnRenamed("count_trips", name)
-        return join_null_safe(stored, cells, CELL).select(*cells.columns, name)
+    def stored_counts(name: str) -> DataFrame:
+        return join_null_safe(lake.fact.read(), touched, CELL, "left_semi").withColumnRenamed("count_trips", name)
 
-    before = materialized(with_stored_count(touched, "count_before"))
+    before = materialized(stored_counts("count_before"))
     maintenance.retract(lake, repeats)
-    return with_stored_count(before, "count_after")
+    return side_by_side(CELL, before, stored_counts("count_after")).fillna(0, "count_after")
 
 
 RETRACT_RESUBMISSIONS_SQL = f"""WITH {KEYED_TRIPS}, {BATCH_CONTENTS},

@@ -24,16 +24,25 @@ Result = TypeVar("Result")
 
 MAX_THREADS = 8
 
+# These make the jobs faster. No result depends on them, so any other session will do as well.
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Split a hot join key even where that costs a further shuffle.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keep a sketch for each of many groups in memory, instead of sorting all rows from the 129th group on.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
+    # Batch folders are many and small, so let one task list several.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
+    # Every load runs the same few hundred generated classes. Keep them compiled from one load to the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def session_builder(name: str = "tripstar") -> SparkSession.Builder:
-    """A session builder with the settings the jobs count on. Master and sizes are left to the deployment."""
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    )
+    """A session builder with ``SESSION_SETTINGS``. Master and sizes are left to the deployment."""
+    return SparkSession.builder.appName(name).config(map=SESSION_SETTINGS)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple, TypeVar
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -112,8 +112,3 @@ class BatchFolders:
         rows = reader.schema(schema).option("basePath", self.folder.path).load(folders)
         columns = ["coalesce(batch_id, '') AS batch_id", *(quoted_name(field.name) for field in fields)]
         return BatchGroup(list(batch_ids), rows.selectExpr(*columns))
-
-    @staticmethod
-    def _replacing(rows: DataFrame) -> DataFrameWriter:
-        """A writer that swaps in the folders of the batches in ``rows`` once all its tasks have succeeded."""
-        return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")

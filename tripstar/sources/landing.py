@@ -38,7 +38,7 @@ _MULTILINE = {"multiLine": True, "lineSep": "\n"}
 
 
 class BatchAlreadyLanded(FileExistsError):
-    """A batch id was offered again. Nothing of that delivery has been written."""
+    """A batch id was offered again. Nothing of that delivery has landed."""
 
 
 class CsvLayout(NamedTuple):
@@ -75,16 +75,14 @@ class Landing(BatchFolders):
     def upload(self, local_file: str, batch_id: str) -> None:
         """Land a CSV file of this machine, byte for byte. Its records must not span lines."""
         source = Path(local_file).resolve(strict=True)
-        with self._admitting([batch_id]):
-            draft = self.folder / f"_upload-{uuid.uuid4().hex}"
-            draft.copy_in(str(source), "upload.csv")
-            draft.move_to(self.batch_folder(batch_id))
+        with self._delivery([batch_id]) as draft:
+            draft.batch_folder(batch_id).copy_in(str(source), "upload.csv")
 
     def land(self, trips: DataFrame) -> list[str]:
         """Land rows as CSV, in the batches that their ``batch_id`` names, and return those."""
         batch_ids, rows = arranged_by_batch(trips)
-        with self._admitting(batch_ids):
-            self._replacing(rows).options(**_EXACT_CSV).csv(self.folder.path)
+        with self._delivery(batch_ids) as draft:
+            rows.write.partitionBy("batch_id").options(**_EXACT_CSV).csv(draft.folder.path)
         return batch_ids
 
     def read_back(self, batch_ids: Sequence[str], schema: StructType = TRIP) -> DataFrame:
@@ -110,8 +108,8 @@ class Landing(BatchFolders):
             .select("batch_id", "line_text")
         )
         batch_ids = sorted(file.batch_id for file in headers.select("batch_id").collect())
-        with self._admitting(batch_ids):
-            self._replacing(parts).text(self.folder.path)
+        with self._delivery(batch_ids) as draft:
+            parts.write.partitionBy("batch_id").text(draft.folder.path)
         return batch_ids
 
     def layouts(self, batch_ids: Sequence[str]) -> dict[str, CsvLayout]:
@@ -151,11 +149,23 @@ class Landing(BatchFolders):
         return as_trips(self.spark, groups), rejected
 
     @contextmanager
-    def _admitting(self, batch_ids: Sequence[str]) -> Iterator[None]:
-        with exclusive(self.folder / "_lock"):
-            if landed := sorted(set(batch_ids) & set(self.batch_ids())):
-                raise BatchAlreadyLanded(f"already landed: {', '.join(landed)}")
-            yield
+    def _delivery(self, batch_ids: Sequence[str]) -> Iterator[BatchFolders]:
+        """A hidden place to write new batches to. They are moved in once the block has written them all."""
+        self._refuse_landed(batch_ids)
+        name = f"_delivery-{uuid.uuid4().hex}"
+        draft = BatchFolders(self.folder / name)
+        try:
+            yield draft
+            with exclusive(self.folder / "_lock"):
+                self._refuse_landed(batch_ids)
+                for batch_id in batch_ids:
+                    draft.batch_folder(batch_id).move_to(self.batch_folder(batch_id))
+        finally:
+            self.folder.remove(name)
+
+    def _refuse_landed(self, batch_ids: Sequence[str]) -> None:
+        if landed := sorted(set(batch_ids) & set(self.batch_ids())):
+            raise BatchAlreadyLanded(f"already landed: {', '.join(landed)}")
 
     def _read(self, layout: CsvLayout, batch_ids: Sequence[str]) -> BatchGroup:
         names = column_names(layout.header)

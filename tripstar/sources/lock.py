@@ -1,5 +1,6 @@
 """Lets writers in different threads or applications take turns."""
 
+import logging
 import random
 import threading
 import time
@@ -7,46 +8,72 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
+
 from tripstar.files import Folder
 
+logger = logging.getLogger(__name__)
+
 LEASE_SECONDS = 300.0
 
 
-@contextmanager
-def exclusive(folder: Folder, lease_seconds: float = LEASE_SECONDS) -> Iterator[None]:
-    """Wait until nobody else holds ``folder``, and hold it for the length of the block.
-
-    A writer puts a claim file in the folder and goes ahead if a listing then shows no other; else it withdraws and
-    tries again. That needs consistent listings but no atomic create, which object stores often lack. The holder renews
-    its claim in the background, and a claim that has gone unrenewed for ``lease_seconds`` is taken for a dead writer's.
-    """
-    claim = uuid.uuid4().hex
-    released = threading.Event()
+class LeaseLost(RuntimeError):
+    """A holder failed to renew its claim in time, so another writer may have taken over."""
+
+
+class Lease:
+    """A claim file in a folder. A claim that has gone unrenewed for ``seconds`` is taken for a dead writer's."""
+
+    def __init__(self, folder: Folder, seconds: float):
+        self._folder, self._seconds = folder, seconds
+        self._claim = uuid.uuid4().hex
+        self._expires = 0.0
+
+    def try_to_acquire(self) -> bool:
+        """Put the claim down, and keep it if a listing then shows no other.
 
-    def renew() -> None:
-        while not released.wait(lease_seconds / 5):
-            folder.touch(claim)
+        This needs consistent listings but no atomic create, which object stores often lack.
+        """
+        self._expires = time.monotonic() + self._seconds
+        self._folder.touch(self._claim)
+        others = self._folder.modification_times()
+        now = others.pop(self._claim)
+        alone = all(now - renewed > self._seconds for renewed in others.values())
+        if not alone:
+            self.release()
+        return alone
 
-    pause = 0.05
-    while not _try_claim(folder, claim, lease_seconds):
+    def renew_until(self, released: threading.Event) -> None:
+        while not released.wait(self._seconds / 5) and (now := time.monotonic()) < self._expires:
+            try:
+                self._folder.touch(self._claim)
+                self._expires = now + self._seconds
+            except Py4JJavaError as error:
+                logger.warning("Could not renew the lease on %s: %s", self._folder.path, error)
+
+    def confirm(self) -> None:
+        """Fail unless the claim still stands. Call this before making a change final."""
+        if time.monotonic() >= self._expires:
+            raise LeaseLost(f"the lease on {self._folder.path} has expired")
+
+    def release(self) -> None:
+        self._folder.remove(self._claim)
+
+
+@contextmanager
+def exclusive(folder: Folder, lease_seconds: float = LEASE_SECONDS) -> Iterator[Lease]:
+    """Wait until nobody else holds ``folder``, and hold it for the length of the block."""
+    lease, pause = Lease(folder, lease_seconds), 0.05
+    while not lease.try_to_acquire():
         time.sleep(random.uniform(0, pause))
-        pause = min(pause * 1.25, 10.0)
+        pause = min(pause * 1.1, 10.0)
 
-    renewal = threading.Thread(target=renew, daemon=True)
+    released = threading.Event()
+    renewal = threading.Thread(target=lease.renew_until, args=[released], daemon=True)
     renewal.start()
     try:
-        yield
+        yield lease
     finally:
         released.set()
         renewal.join()
-        folder.remove(claim)
-
-
-def _try_claim(folder: Folder, claim: str, lease_seconds: float) -> bool:
-    folder.touch(claim)
-    others = folder.modification_times()
-    now = others.pop(claim)
-    alone = all(now - renewed > lease_seconds for renewed in others.values())
-    if not alone:
-        folder.remove(claim)
-    return alone
+        lease.release()

@@ -82,7 +82,7 @@ class ParquetBatches(BatchFolders, RawLayer):
     def write(self, *groups: BatchGroup) -> None:
         batch_ids = {batch_id for group in groups for batch_id in group.batch_ids}
         old_files = {batch_id: self._files(batch_id) for batch_id in batch_ids.intersection(self.batch_ids())}
-        in_parallel(self.spark, lambda group: self._replacing(group.rows).parquet(self.folder.path), groups)
+        in_parallel(self.spark, self._swap_in, groups)
 
         # A partitioned write passes over a batch without rows: its folder is still missing, or still has the old files.
         present = set(self.batch_ids())
@@ -98,6 +98,11 @@ class ParquetBatches(BatchFolders, RawLayer):
         scans = in_parallel(self.spark, lambda group: self._scan(group.fields, group.batch_ids), groups)
         return RawBatches(self.spark, scans)
 
+    def _swap_in(self, group: BatchGroup) -> None:
+        """Replace the folders of the batches that have rows, once all tasks have succeeded."""
+        writer = group.rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("batch_id").parquet(self.folder.path)
+
     def _files(self, batch_id: str) -> list[str]:
         return self.batch_folder(batch_id).data_files()
 

@@ -44,7 +44,7 @@ class ParquetCopies:
 class Database:
     """An SQL database reached over JDBC, with at most ``connections`` tasks at a time.
 
-    ``properties`` are Spark's JDBC options, such as user, password and driver. ``table_names`` maps the name of a
+    ``properties`` are Spark's JDBC options, such as the user and password. ``table_names`` maps the name of a
     warehouse table to the one it has in the database, where that differs.
 
     Spark's tasks commit one by one, so a failed job leaves part of its rows and a repeated task leaves its rows twice.

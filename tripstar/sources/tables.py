@@ -18,8 +18,9 @@ from tripstar.files import Folder
 from tripstar.functions.times import month_number
 from tripstar.operators.relational import join_null_safe
 from tripstar.runtime import computed_once, small_file, small_frame
-from tripstar.sources.lock import exclusive
+from tripstar.sources.lock import Lease, exclusive
 
+# In a table's folder: its notes. In a staging folder: that the change is complete, and that it has been copied.
 _NOTES, _STAGED, _INSTALLED = "_notes.json", "_staged.json", "_installed"
 
 
@@ -39,7 +40,7 @@ def by_hash(key: str, buckets: int) -> Partitioning:
 
 
 class Table:
-    """The table ``name`` in the folder ``parent``. Change it only within ``writing()``.
+    """The table ``name`` in the folder ``parent``. Where there may be other writers, change it within ``writing()``.
 
     ``notes`` are a small JSON object that changes together with the rows, such as the ids of the batches they count.
 
@@ -64,8 +65,10 @@ class Table:
         self._partition_columns = [partitioning.name] if partitioning else []
         self._staging = parent / f"_staging/{name}"
         self._lock = parent / f"_locks/{name}"
+        self._lease: Lease | None = None
 
     def exists(self) -> bool:
+        """Whether the table has been written yet."""
         return self.folder.exists()
 
     def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
@@ -89,12 +92,16 @@ class Table:
     @contextmanager
     def writing(self) -> Iterator["Table"]:
         """Become the table's only writer, and finish any change that an earlier one staged but didn't install."""
-        with exclusive(self._lock):
-            for name in self._staging.names():
-                staged = self._staging / name
-                if staged.exists(_STAGED) and not staged.exists(_INSTALLED):
-                    self._install(staged)
-            yield self
+        with exclusive(self._lock) as lease:
+            self._lease = lease
+            try:
+                for name in self._staging.names():
+                    staged = self._staging / name
+                    if staged.exists(_STAGED) and not staged.exists(_INSTALLED):
+                        self._install(staged)
+                yield self
+            finally:
+                self._lease = None
 
     def create_if_absent(self, rows: DataFrame, notes: dict | None = None) -> bool:
         """Create the table from ``rows`` unless it exists, and tell whether it was created."""
@@ -113,6 +120,7 @@ class Table:
             return
         with computed_once(self._arranged(rows)) as additions:
             if not additions.isEmpty():
+                self._confirm_lease()
                 self._write(additions, self.folder, "append")
 
     def replace(self, rows: DataFrame, notes: dict | None = None) -> None:
@@ -122,25 +130,29 @@ class Table:
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], notes: dict | None = None
-    ) -> None:
+    ) -> list[int] | None:
         """Replace the partitions that ``changes`` touch with ``combine(their rows, changes)``. The rest isn't read.
 
-        ``changes`` are computed only once, as the micro-batch of a stateful stream must be.
+        Return those partitions, or None if the whole table was written because it didn't exist yet.
         """
         if not self.exists():
             self.create_if_absent(combine(self.read(), changes), notes)
-            return
-        with computed_once(changes) as changes:
-            partitions = self.partitions_of(changes)
-            self._rewrite(combine(self.read(partitions), changes), partitions, notes)
+            return None
+        with computed_once(changes) as computed:
+            partitions = self.partitions_of(computed)
+            self._rewrite(combine(self.read(partitions), computed), partitions, notes)
+        return partitions
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> list[int] | None:
+        """``merge`` rows in place of the stored ones with the same keys, which must determine the partition.
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Put ``rows`` in place of the stored rows with the same keys. The keys must determine the partition."""
+        The rows are computed only once, as the micro-batch of a stateful stream must be.
+        """
 
         def replace_matches(stored: DataFrame, new: DataFrame) -> DataFrame:
             return join_null_safe(stored, new.select(*keys), keys, "left_anti").unionByName(new)
 
-        self.merge(rows, replace_matches)
+        return self.merge(rows, replace_matches)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` cover without staging, for rows that a retry can compute again."""
@@ -155,15 +167,25 @@ class Table:
         self._staging.remove(name)
 
     def _stage(self, rows: DataFrame) -> str:
+        """Write rows to a new staging folder, and return its name. Nothing is left there if that fails."""
         name = uuid.uuid4().hex
-        self._write(self._arranged(rows), self._staging / name, "errorifexists")
+        try:
+            self._write(self._arranged(rows), self._staging / name, "errorifexists")
+            self._confirm_lease()
+        except BaseException:
+            self._staging.remove(name)
+            raise
         return name
 
     def _install(self, staged: Folder) -> None:
         """Copy a staged change over the table. Doing so twice has the same effect as once."""
         change = json.loads(staged.first_line(_STAGED))
+        schema = StructType([*self.schema, *(StructField(name, IntegerType()) for name in self._partition_columns)])
+        rows = self.spark.read.schema(schema).parquet(staged.path)
         scope = "static" if change["partitions"] is None else "dynamic"
-        self._write(self._scan(staged), self.folder, "overwrite", partitionOverwriteMode=scope)
+        self._write(rows, self.folder, "overwrite", partitionOverwriteMode=scope)
+
+        # A dynamic overwrite passes over the partitions that the change leaves without rows.
         for name in map(self._partition_folder, change["partitions"] or []):
             if not staged.exists(name) and self.folder.exists(name):
                 small_frame(self.spark, [], self.schema).write.mode("overwrite").parquet((self.folder / name).path)
@@ -171,6 +193,10 @@ class Table:
             self.folder.write_text(_NOTES, json.dumps(change["notes"]))
         staged.touch(_INSTALLED)
 
+    def _confirm_lease(self) -> None:
+        if self._lease:
+            self._lease.confirm()
+
     def _partition_folder(self, partition: int) -> str:
         return f"{self._partitioning.name}={partition}"
 
@@ -181,10 +207,6 @@ class Table:
             rows = rows.withColumn(*self._partitioning)
         return rows.hint("rebalance", *self._partition_columns)
 
-    def _scan(self, folder: Folder) -> DataFrame:
-        schema = StructType([*self.schema, *(StructField(name, IntegerType()) for name in self._partition_columns)])
-        return self.spark.read.schema(schema).parquet(folder.path)
-
     def _write(self, rows: DataFrame, folder: Folder, mode: str, **options: str) -> None:
         rows.write.mode(mode).options(**options).partitionBy(*self._partition_columns).parquet(folder.path)
 

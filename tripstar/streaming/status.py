@@ -93,6 +93,6 @@ class StalledRuns(RunTable):
         def still_open(stored: DataFrame, changed: DataFrame) -> DataFrame:
             return stored.join(changed, "hashid", "left_anti").unionByName(changed.where(~F.col("finished")))
 
-        with computed_once(changes) as changes:
-            clock = changes.agg(F.greatest(F.max("datetime"), self._clock()).cast("string")).first()[0]
-            self._table.merge(changes, still_open, {"clock": clock})
+        with computed_once(changes) as computed:
+            clock = computed.agg(F.greatest(F.max("datetime"), self._clock()).cast("string")).first()[0]
+            self._table.merge(computed, still_open, {"clock": clock})

@@ -9,8 +9,7 @@ from tripstar.functions.labels import fold
 from tripstar.functions.messages import RAW_STAGE
 from tripstar.functions.times import day_of, week_start
 from tripstar.operators.duplicates import IDENTITY
-from tripstar.plans.load import STAR_STAGES, StageRun, load_batch
-from tripstar.runtime import computed_once
+from tripstar.plans.load import STAR_STAGES, StageRun, load_batches
 from tripstar.schemas import COUNT, DATE, NUMBER, TEXT, TRIP, schema_of
 from tripstar.sources.batches import BatchGroup
 from tripstar.sources.lake import Lake
@@ -22,11 +21,15 @@ _FEED_WEEKS = schema_of(region=TEXT, week_start_date=DATE, datasource=TEXT, trip
 _WEEKLY_REPORT = schema_of(region=TEXT, week_start_date=DATE, trips=COUNT, cells=COUNT, weekly_avg_trips=NUMBER)
 
 
-def load_star(trips: DataFrame, lake: Lake, name: str = "stream", every: str | None = None) -> StreamingQuery:
+def load_star(
+    trips: DataFrame, lake: Lake, name: str = "stream", every: str | None = None, publish: bool = False
+) -> StreamingQuery:
     """Load each micro-batch into the lake as the batch ``<name>-<number>``, with the stages and log of any load.
 
     The stream keeps no state of its own. A micro-batch that is replayed has the same id, so the fact's ledger keeps it
     from counting twice. A ``batch_id`` that the rows bring along stays in the raw layer as ``upload_id``.
+
+    Publishing copies whole tables, so it is left to a job of its own unless ``publish`` asks for it every time.
     """
 
     def load(rows: DataFrame, number: int) -> None:
@@ -36,7 +39,7 @@ def load_star(trips: DataFrame, lake: Lake, name: str = "stream", every: str | N
             run.begin("write the raw batch")
             batch = rows.withColumnRenamed("batch_id", "upload_id").withColumn("batch_id", F.lit(batch_id))
             lake.raw.write(BatchGroup([batch_id], batch))
-        load_batch(lake, batch_id, batch_id, STAR_STAGES)
+        load_batches(lake, [batch_id], STAR_STAGES, publish=publish)
 
     return start(trips, (lake.root / f"control/streams/{name}").path, load, every)
 
@@ -69,9 +72,8 @@ class WeeklyAverage:
         return self._report.read()
 
     def _update(self, changes: DataFrame, _: int) -> None:
-        with self._feeds.writing(), self._report.writing(), computed_once(changes) as changes:
-            months = self._feeds.partitions_of(changes)
-            self._feeds.upsert(changes, _FEED_WEEK)
+        with self._feeds.writing(), self._report.writing():
+            months = self._feeds.upsert(changes, _FEED_WEEK)
             weeks = (
                 self._feeds.read(months)
                 .groupBy("region", "week_start_date")
