@@ -44,6 +44,16 @@ def test_declared_types_stay_and_a_failed_publication_leaves_the_old_rows(spark,
     assert user_tables(database) == ["DIMREGIONS"]
 
 
+def test_a_failed_publication_leaves_the_old_parquet_copy_and_an_empty_one_clears_it(spark, lake):
+    lake.serving.replace("dimregions", regions(spark, ("k1", "Alder")))
+    failing = spark.range(1).select(F.raise_error("lost an executor").cast("string").alias("region"))
+    with pytest.raises(Exception, match="lost an executor"):
+        lake.serving.replace("dimregions", failing)
+    assert bag(lake.serving.read("dimregions")) == bag([("k1", "Alder")])
+    lake.serving.replace("dimregions", regions(spark))
+    assert lake.serving.read("dimregions").count() == 0
+
+
 def test_rows_of_a_task_that_committed_twice_arrive_once(spark, database, monkeypatch):
     write, repeats = Database._write, iter([True])
 

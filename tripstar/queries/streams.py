@@ -9,23 +9,32 @@ from tripstar.files import Folder
 from tripstar.queries.inputs import empty_lake, table
 from tripstar.queries.monitoring import LOAD_STATUS_SQL, STAGE_DURATIONS_SQL
 from tripstar.queries.sql_parts import KEYED_TRIPS, STAGE_EVENTS, TRIP_COLUMNS
-from tripstar.runtime import scratch_folder
+from tripstar.runtime import scratch_folder, settings, shuffle_partitions
 from tripstar.streaming.arrivals import read_arrivals
 from tripstar.streaming.status import LoadStatus, StageDurations, StalledRuns
 from tripstar.streaming.trips import FirstDeliveries, WeeklyAverage, load_star
 
+_ROWS_PER_STATE_PARTITION = 5_000_000
+
 
 def _replay(rows: DataFrame, start: Callable[[DataFrame], StreamingQuery]) -> None:
-    """Let all rows arrive as files, the later half first, with the job stopping and restarting in between."""
-    spark = rows.sparkSession
+    """Let all rows arrive as files, the later half first, with the job stopping and restarting in between.
+
+    Spark can't merge small partitions of a stream's state, so the stream gets no more than the rows and cores call for.
+    """
+    spark, size = rows.sparkSession, rows.count()
     outbox, inbox = (Folder(spark, scratch_folder(spark, name)) for name in ("outbox", "inbox"))
-    rows.write.option("maxRecordsPerFile", (rows.count() + 1) // 2).parquet(outbox.path)
+    rows.write.option("maxRecordsPerFile", (size + 1) // 2).parquet(outbox.path)
     files = outbox.data_files()
     middle = len(files) // 2
+
+    needed = max(spark.sparkContext.defaultParallelism, size // _ROWS_PER_STATE_PARTITION)
     for portion in (files[middle:], files[:middle]):
         for name in portion:
             (outbox / name).move_to(inbox / name)
-        start(read_arrivals(spark, inbox.path, rows.schema)).awaitTermination()
+        with settings(spark, {"spark.sql.shuffle.partitions": min(shuffle_partitions(spark), needed)}):
+            query = start(read_arrivals(spark, inbox.path, rows.schema))
+        query.awaitTermination()
 
 
 def _job_folder(spark: SparkSession) -> Folder:

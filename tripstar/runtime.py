@@ -5,7 +5,7 @@ import io
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -24,7 +24,7 @@ Result = TypeVar("Result")
 
 MAX_THREADS = 8
 
-# These make the jobs faster. No result depends on them, so any other session will do as well.
+# No result depends on these, so any other session will do as well.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # Split a hot join key even where that costs a further shuffle.
@@ -45,6 +45,22 @@ def session_builder(name: str = "tripstar") -> SparkSession.Builder:
     return SparkSession.builder.appName(name).config(map=SESSION_SETTINGS)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str | int]) -> Iterator[None]:
+    """Change session settings for the length of the block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

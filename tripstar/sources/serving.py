@@ -29,15 +29,26 @@ class Serving(Protocol):
 
 @dataclass(frozen=True)
 class ParquetCopies:
-    """Serving copies as Parquet folders, for a lake without a database."""
+    """Serving copies as Parquet folders ``table=<name>``, for a lake without a database.
+
+    Each is written as a partition, so that Spark leaves the old copy in place until the new one is complete.
+    """
 
     folder: Folder
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet((self.folder / table).path)
+        copy = self._copy_of(table)
+        old_files = copy.data_files()
+        writer = rows.withColumn("table", F.lit(table)).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.folder.path, "overwrite", partitionBy="table")
+        if copy.data_files() == old_files:  # A partitioned write passes over a table without rows.
+            rows.limit(0).write.parquet(copy.path, "overwrite")
 
     def read(self, table: str) -> DataFrame:
-        return self.folder.spark.read.parquet((self.folder / table).path)
+        return self.folder.spark.read.parquet(self._copy_of(table).path)
+
+    def _copy_of(self, table: str) -> Folder:
+        return self.folder / f"table={table}"
 
 
 @dataclass(frozen=True)

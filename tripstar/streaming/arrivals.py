@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tripstar.operators.trips import conform
+from tripstar.runtime import settings
 from tripstar.schemas import text_schema
 
 # State that is never expired belongs on disk rather than on the heap. A session's own choices take precedence.
@@ -42,14 +43,8 @@ def start(
     The query looks for input at the interval ``every``, such as ``"1 minute"``. Without one it ends once the input
     that is there now has been processed, and carries on from there when started again with the same ``checkpoint``.
     """
-    conf = stream.sparkSession.conf
+    spark = stream.sparkSession
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).trigger(**trigger)
-    unset = [name for name in STATE_SETTINGS if conf.get(name, None) is None]
-    try:
-        for name in unset:
-            conf.set(name, STATE_SETTINGS[name])
+    with settings(spark, {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}):
         return writer.foreachBatch(on_batch).start()
-    finally:
-        for name in unset:
-            conf.unset(name)
