@@ -50,8 +50,8 @@ def test_upload_load_by_stage_retract_and_report(spark, lake, run, tmp_path):
 
 
 def test_a_load_without_ids_takes_what_is_pending_and_sql_users_see_the_result(spark, lake, run):
-    land(lake, b1=FIRST_UPLOAD)
-    run("load")
+    land(lake, b1=FIRST_UPLOAD, undated="region,datasource\nAlder,kiosk")
+    assert "no column datetime" in run("load", exit_code=1)
     land(lake, b2=SECOND_UPLOAD)
     for _ in range(2):
         run("load")

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripstar.functions.messages import STAGES
 from tripstar.plans import maintenance, quarantine, weekly_report
-from tripstar.plans.counts import BatchIsCounted, pending_batches
-from tripstar.plans.load import BatchesRejected, load_batch, load_batches, upload
+from tripstar.plans.counts import BatchIsCounted
+from tripstar.plans.load import BatchesRejected, backlog, load_batch, load_batches, upload
 from tripstar.plans.reporting import REPORTS, run_report
 from tripstar.queries import all_queries
 from tripstar.queries.inputs import STAR, table
@@ -32,8 +32,9 @@ LOG_STREAMS = {"status": status.LoadStatus, "durations": status.StageDurations,
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit code is 1 if its input was refused."""
     args = _parser().parse_args(argv)
+    spark = session_builder(f"tripstar {args.command}").getOrCreate()
     try:
-        args.run(session_builder(f"tripstar {args.command}").getOrCreate(), args)
+        args.run(spark, args)
     except (BatchesRejected, BatchAlreadyLanded, BatchIsCounted, FileNotFoundError) as error:
         print(f"tripstar: {error}", file=sys.stderr)
         return 1
@@ -63,7 +64,7 @@ def _upload(spark: SparkSession, args: Arguments) -> None:
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Run all stages of the load, or some, for landed batches. Running it again resumes a stopped load."""
     lake = _lake(spark, args)
-    batch_ids = args.batch_id or pending_batches(lake, lake.landing.batch_ids())
+    batch_ids = args.batch_id or backlog(lake)
     stages = [stage for stage in STAGES if not args.stage or stage.name in args.stage]
     load_batches(lake, batch_ids, stages, run_ids=args.run_id, drop_copies=args.drop_copies, publish=args.publish)
 

@@ -84,8 +84,8 @@ class Folder:
         if not self._system.rename(self._at(), target._at()):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def remove(self, name: str) -> None:
-        """Remove an entry that the caller has just made."""
+    def remove(self, name: str = "") -> None:
+        """Remove an entry, or the whole folder. Use this only on what the running job has made itself."""
         self._system.delete(self._at(name), True)
 
     def _at(self, name: str = "") -> JavaObject:

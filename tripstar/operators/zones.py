@@ -88,9 +88,11 @@ def _starting_centres(histogram: DataFrame, zones: int) -> DataFrame:
             centres = np.append(centres, points[costs.argmax()])
         for _ in range(100):
             nearest = np.abs(points[:, None] - centres).argmin(axis=1)
-            members = (np.unique(nearest)[:, None] == nearest) * weights
-            centres, previous = members @ points / members.sum(axis=1), centres
-            if np.array_equal(centres, previous):
+            used = np.unique(nearest)
+            members = (used[:, None] == nearest) * weights
+            shifts = members @ (points - centres[nearest]) / members.sum(axis=1)
+            centres = centres[used] + shifts
+            if np.abs(shifts).max() < 1e-12:
                 break
         found = [{"lat": centre.real, "lon": centre.imag} for centre in np.sort(centres)]
         return pa.table({"region": bins["region"][:1], "centres": [found]})

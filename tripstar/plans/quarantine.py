@@ -10,9 +10,9 @@ from tripstar.plans.counts import require_uncounted
 from tripstar.runtime import materialized, small_frame
 from tripstar.schemas import COUNT, TEXT, schema_of
 from tripstar.sources.batches import BatchGroup, arranged_by_batch, grouped
+from tripstar.sources.inference import infer_types
 from tripstar.sources.lake import Lake
 from tripstar.sources.landing import column_names
-from tripstar.sources.raw import infer_types
 
 QUARANTINED = schema_of(batch_id=TEXT, line_no=COUNT, line_text=TEXT, reason=TEXT)
 

@@ -11,7 +11,7 @@ from tripstar.queries.loading import LOAD_DIM_DATASOURCES_SQL, LOAD_DIM_REGIONS_
 from tripstar.queries.sql_parts import CSV_RECORDS, KEYED_TRIPS, LABELLED_FACT, TOP_REGIONS, TRIP_COLUMNS, members
 from tripstar.schemas import FACT_TABLE, REGIONS, REQUIRED_COLUMNS, SOURCES, Dimension
 from tripstar.sources.batches import BatchGroup, as_trips
-from tripstar.sources.raw import infer_types
+from tripstar.sources.inference import infer_types
 
 
 def _trips_per(spark: SparkSession, data_dir: str, **groups: Column) -> DataFrame:

@@ -2,16 +2,16 @@
 
 import atexit
 import io
-import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import TypeVar
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -39,6 +39,9 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# This process's own subfolder in each shared folder that it has used.
+_scratch_roots: dict[str, str] = {}
+
 
 def session_builder(name: str = "tripstar") -> SparkSession.Builder:
     """A session builder with ``SESSION_SETTINGS``. Master and sizes are left to the deployment."""
@@ -65,23 +68,34 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _checkpoint_root(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
+def _shared_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names. Only a session on one machine may leave that unset."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if not root:
-            if not context.master.startswith("local"):
-                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            root = tempfile.mkdtemp(prefix="tripstar-")
-            atexit.register(shutil.rmtree, root, ignore_errors=True)
-        context.setCheckpointDir(root)
-    return context.getCheckpointDir()
+    if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return shared.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return tempfile.gettempdir()
+
+
+def _new_scratch_root(spark: SparkSession, shared: str) -> str:
+    """A new subfolder of ``shared``, which is removed when the process ends."""
+    root = Folder(spark, f"{shared}/tripstar-{uuid.uuid4().hex}")
+
+    @atexit.register
+    def remove() -> None:
+        with suppress(Py4JError, ConnectionError):  # Spark's JVM may have ended first.
+            root.remove()
+
+    return root.path
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path on storage that all executors share."""
-    return f"{_checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path on storage that all executors share. What is written there lasts until the process ends."""
+    shared = _shared_folder(spark)
+    if shared not in _scratch_roots:
+        _scratch_roots[shared] = _new_scratch_root(spark, shared)
+    return f"{_scratch_roots[shared]}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialized(rows: DataFrame, path: str | None = None) -> DataFrame:
@@ -99,11 +113,11 @@ def materialized(rows: DataFrame, path: str | None = None) -> DataFrame:
 @contextmanager
 def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
     """``materialized`` rows that last only as long as the block, so that a long-running job leaves nothing behind."""
-    scratch, name = Folder(rows.sparkSession, _checkpoint_root(rows.sparkSession)), f"block-{uuid.uuid4().hex}"
+    scratch = Folder(rows.sparkSession, scratch_folder(rows.sparkSession, "block"))
     try:
-        yield materialized(rows, (scratch / name).path)
+        yield materialized(rows, scratch.path)
     finally:
-        scratch.remove(name)
+        scratch.remove()
 
 
 @contextmanager

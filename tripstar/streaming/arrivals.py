@@ -25,8 +25,8 @@ def read_arrivals(
 ) -> DataFrame:
     """The files that appear anywhere under ``path``. A backlog is worked off ``bytes_per_batch`` at a time.
 
-    A CSV file must start with a header that names the columns of ``schema`` in order. Its values are read as strictly
-    as in a batch load.
+    A CSV file must start with a header that names the columns of ``schema`` in order, or it stops the stream. Its
+    values are read as strictly as in a batch load.
     """
     reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
     if file_format != "csv":
