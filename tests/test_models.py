@@ -141,14 +141,25 @@ def test_busiest_routes_match_a_full_count(trips, one_in):
     assert bag(estimates.busiest_routes(trips, one_in)) == bag(expected)
 
 
-def test_busiest_routes_are_found_among_more_routes_than_the_sketch_tracks(spark):
+def test_busiest_routes_are_found_among_many_rare_ones(spark):
     size, busy_routes, trips_each = 500_000, 50, 100
     number = F.when(F.col("id") % 100 == 0, F.col("id") % (100 * busy_routes)).otherwise(F.col("id"))
     ends = {"origin_lat": F.floor(number / 1000), "origin_lon": F.lit(0), "destination_lat": number % 1000}
     trips = spark.range(size).withColumns({name: place / 100 + 0.005 for name, place in ends.items()})
     found = estimates.busiest_routes(trips.withColumn("destination_lon", F.lit(1.0))).collect()
     assert sorted(row.origin_y * 1000 + row.destination_y for row in found) == list(range(0, 100 * busy_routes, 100))
-    assert all(0 <= row.trips - trips_each <= size / 10_000 and row.total_trips == size for row in found)
+    assert {(row.trips, row.total_trips) for row in found} == {(trips_each, size)}
+
+
+def test_a_route_that_is_only_just_busy_is_found_although_most_chunks_leave_it_out(spark):
+    size, place = 500_000, F.col("id")
+    is_busy = (place < 96) | (place % 100_000 == 0)
+    ends = {"origin_lat": F.floor(place / 1000), "destination_lat": place % 1000}
+    trips = spark.range(size, numPartitions=5).withColumns({"origin_lon": F.lit(1.0), "destination_lon": F.lit(1.0)})
+    trips = trips.withColumns({name: F.when(is_busy, 0).otherwise(y) / 100 + 0.005 for name, y in ends.items()})
+    (found,) = estimates.busiest_routes(trips).collect()
+    assert (found.origin_y, found.destination_y, found.total_trips) == (0, 0, size)
+    assert 100 - size / 20_000 <= found.trips < 100
 
 
 def test_sample_has_the_exact_size_in_each_region_and_no_bias(trips):

@@ -1,5 +1,10 @@
 """Summaries of the raw layer whose state per group stays small however many trips there are."""
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,10 +12,14 @@ from tripstar.functions.geo import has_route, route_columns, route_id
 from tripstar.functions.labels import fold
 from tripstar.functions.times import seconds_between, week_start
 from tripstar.operators.trips import with_upload_time
+from tripstar.runtime import materialized
 
 LATENESS_PERCENTILES = (50, 90, 99)
 
-_SKETCHES_PER_MERGE = 1000
+# A million trips, at Spark's default size for Arrow batches.
+_BATCHES_PER_CHUNK = 100
+# No real route has this id, under which all trips are counted together.
+_ALL_ROUTES = -1
 
 
 def lateness_percentiles(trips: DataFrame, sketch_size: int = 2000) -> DataFrame:
@@ -47,24 +56,30 @@ def distinct_routes(trips: DataFrame, log2_registers: int = 13) -> DataFrame:
     )
 
 
-def busiest_routes(trips: DataFrame, one_in: int = 5000, tracked: int = 49_000) -> DataFrame:
-    """The routes whose estimated ``trips`` are at least one in ``one_in`` of the exact ``total_trips``.
+def busiest_routes(trips: DataFrame, one_in: int = 5000) -> DataFrame:
+    """Every route that has at least one in ``one_in`` of the exact ``total_trips``, and perhaps some that come close.
 
-    Each task keeps a frequent-items sketch (Misra and Gries, 1982) of ``tracked`` routes, so no route is shuffled. An
-    estimate is never too low, and is too high by at most ``2.7 / tracked`` of all trips: one in 18,000 by default.
-    Sketches are merged in two steps, so that no task receives them all.
+    This is lossy counting (Manku and Motwani, 2002): routes are counted in chunks, and those that are rare in a chunk
+    never reach the shuffle. So ``trips`` can be too low, by at most a quarter of the trips that make a route busy.
     """
-    merged = (
+
+    def count_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := [batch["route"].to_numpy() for batch in islice(batches, _BATCHES_PER_CHUNK)]:
+            routes, counts = np.unique(np.concatenate(chunk), return_counts=True)
+            routes, counts = np.append(routes, _ALL_ROUTES), np.append(counts, counts.sum())
+            floors = np.full_like(counts, counts[-1] // (4 * one_in))
+            yield pa.record_batch({"route": routes, "trips": counts, "floor": floors}).filter(counts > floors)
+
+    counted = materialized(
         trips.where(has_route())
-        .select(route_id().alias("route"), F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE).alias("merge"))
-        .groupBy("merge")
-        .agg(F.expr(f"approx_top_k_accumulate(route, {tracked})").alias("sketch"), F.count("*").alias("trips"))
-        .groupBy(F.lit("all"))  # Without a group, Spark fails on a partition that has no sketch.
-        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("trips").alias("total_trips"))
+        .select(route_id().alias("route"))
+        .mapInArrow(count_frequent, "route bigint, trips bigint, floor bigint")
+        .groupBy("route")
+        .agg(F.sum("trips").alias("trips"), F.sum("floor").alias("floors"))
     )
-    estimates = F.expr(f"approx_top_k_estimate(sketch, {tracked})")
-    return (
-        merged.select(F.inline(estimates).alias("route", "trips"), "total_trips")
-        .where(F.col("trips") * one_in >= F.col("total_trips"))
-        .select(*route_columns(F.col("route")), "trips", "total_trips")
+    is_total = F.col("route") == _ALL_ROUTES
+    total, all_floors = counted.where(is_total).select("trips", "floors").first() or (0, 0)
+    at_most = F.col("trips") + all_floors - F.col("floors")  # A chunk that left a route out had at most its floor.
+    return counted.where(~is_total & (at_most * one_in >= total)).select(
+        *route_columns(F.col("route")), "trips", F.lit(total).cast("long").alias("total_trips")
     )
