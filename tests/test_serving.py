@@ -68,6 +68,13 @@ def test_rows_of_a_task_that_committed_twice_arrive_once(spark, database, monkey
     assert bag(database.read("dimregions")) == bag(rows)
 
 
+def test_more_files_than_connections_all_arrive_and_leave_no_staging_table(spark, database):
+    rows = [(f"k{number}", "Alder") for number in range(50)]
+    Database(spark, database.url, connections=3).replace("dimregions", regions(spark, *rows).repartition(7))
+    assert bag(database.read("dimregions")) == bag(rows)
+    assert user_tables(database) == ["DIMREGIONS"]
+
+
 @pytest.mark.parametrize(
     "times", [[None], ["2024-03-10 02:30:00.000001"] * 2, [None, "1969-01-01", "2024-11-03 01:30"]]
 )

@@ -145,8 +145,10 @@ def small_file(rows: Iterable[tuple], schema: StructType) -> bytes:
     return content.getvalue()
 
 
-def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def in_parallel(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], threads: int = MAX_THREADS
+) -> list[Result]:
     """Run independent actions side by side in the caller's job group. All end before the first error is raised."""
-    with ThreadPoolExecutor(MAX_THREADS) as pool:
+    with ThreadPoolExecutor(threads) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]

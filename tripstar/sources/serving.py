@@ -6,14 +6,14 @@ from contextlib import closing, suppress
 from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import Protocol
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tripstar.files import Folder
-from tripstar.runtime import scratch_folder
+from tripstar.runtime import computed_once, in_parallel, scratch_folder
 
 JDBC_SETTINGS = "spark.tripstar.jdbc."
 STAGING_ATTEMPTS = 3
@@ -59,9 +59,11 @@ class Database:
     warehouse table to the one it has in the database, where that differs.
 
     Spark's tasks commit one by one, so a failed job leaves part of its rows and a repeated task leaves its rows twice.
-    Rows therefore go to a staging table first, are counted there, and reach their table in one transaction. That table
-    is created if absent but never dropped, so its declared types, keys and grants stay. With the property ``truncate``
-    it is emptied by ``TRUNCATE``, which is faster than ``DELETE`` but which some databases commit at once.
+    So each connection fills a staging table of its own, which is counted and if need be filled again, and all rows then
+    reach their table in one transaction.
+
+    That table is created if absent but never dropped, so its declared types, keys and grants stay. With the property
+    ``truncate`` it is emptied by ``TRUNCATE``, which is faster than ``DELETE`` but which some databases commit at once.
     """
 
     spark: SparkSession
@@ -127,17 +129,26 @@ class Database:
 
     def _deliver(self, table: str, rows: DataFrame, *before: str) -> None:
         """Insert ``rows`` in one transaction with the statements ``before``."""
-        staging = f"{table}_{uuid.uuid4().hex[:12]}"
         self._write(rows.limit(0), table, "ignore")
         declared = {name.lower(): name for name in self._reader().jdbc(self.url, table).columns}
         targets = self._quoted(*(declared[name.lower()] for name in rows.columns))
-        insert = f"INSERT INTO {table} ({targets}) SELECT {self._quoted(*rows.columns)} FROM {staging}"
-        try:
-            self._stage(rows, staging)
-            self.execute(*before, insert)
-        finally:
-            with suppress(Py4JJavaError):
-                self.execute(f"DROP TABLE {staging}")
+        insert = f"INSERT INTO {table} ({targets}) SELECT {self._quoted(*rows.columns)}"
+
+        with computed_once(rows) as computed:
+            shares = {f"{table}_{uuid.uuid4().hex[:12]}": share for share in self._shares(computed)}
+            try:
+                in_parallel(self.spark, lambda staging: self._stage(shares[staging], staging), shares, self.connections)
+                self.execute(*before, *(f"{insert} FROM {staging}" for staging in shares))
+            finally:
+                for staging in shares:
+                    with suppress(Py4JJavaError):
+                        self.execute(f"DROP TABLE {staging}")
+
+    def _shares(self, stored: DataFrame) -> list[DataFrame]:
+        """The files of a Parquet table, dealt out to the connections."""
+        files = [unquote(uri) for uri in stored.inputFiles()]
+        hands = (files[first :: self.connections] for first in range(self.connections))
+        return [self.spark.read.schema(stored.schema).parquet(*hand) for hand in hands if hand]
 
     def _stage(self, rows: DataFrame, staging: str) -> None:
         expected = rows.count()
@@ -173,7 +184,8 @@ class Database:
         return self._reader().format("jdbc").load(url=self.url, query=query)
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
-        defaults = {"numPartitions": self.connections, "batchsize": 10_000}
+        """Write over one connection."""
+        defaults = {"numPartitions": 1, "batchsize": 10_000}
         rows.write.options(**{**defaults, **self.properties}).jdbc(self.url, table, mode)
 
     def _quoted(self, *names: str) -> str:
