@@ -33,6 +33,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}", self._hadoop)
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, for readers and writers that don't know Spark's default file system."""
+        return self._system.makeQualified(self._at()).toUri().toASCIIString()
+
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._at(name))
 
