@@ -77,9 +77,13 @@ def test_a_vocabulary_must_cover_all_bytes():
         ByteBpe({b"a": 0})
 
 
-def test_a_full_cache_starts_afresh():
-    cache = WordCache(lambda words: (list(word.encode()) for word in words), capacity=1)
-    for text in ("a b a", "b c"):
+@pytest.mark.parametrize("capacity", [1, 1000])
+def test_the_cache_stays_right_when_it_is_full_or_hashes_collide(capacity):
+    def as_bytes(words):
+        return pa.array([list(word.encode()) for word in words.to_pylist()], pa.list_(pa.int32()))
+
+    cache, same_hash = WordCache(as_bytes, capacity), [f" {'a' * 8}{middle}{'z' * 8}" for middle in "xy"]
+    for text in ("a b a", "b c", *same_hash, "".join(same_hash)):
         assert cache.encode(pa.array([text, None])).to_pylist() == [list(text.encode()), []]
 
 

@@ -54,6 +54,13 @@ def mixed(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
     return (hashes ^ (hashes >> 32)) * HASH_MULTIPLIER
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each non-empty range of bytes, from its length and its first and last eight bytes."""
+    sizes, eights = (ends - starts).astype(np.uint64), eight_bytes_at(data)
+    beyond = 64 - 8 * np.minimum(sizes, 8)
+    return mixed(mixed(sizes, eights[starts] << beyond), eights[np.maximum(ends - 8, starts)] << beyond)
+
+
 def starts_run(*columns: np.ndarray) -> np.ndarray:
     """True for each row that differs from the row before it."""
     first = np.ones(len(columns[0]), bool)

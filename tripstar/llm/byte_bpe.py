@@ -6,7 +6,7 @@ each token becomes the piece that spells it, and a piece's score is its negative
 
 import base64
 import struct
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -87,7 +87,7 @@ class ByteBpe:
         if len({rank for rank in ranks.values() if 0 <= rank <= _MAX_RANK}) < len(ranks):
             raise ValueError(f"ranks must be distinct numbers from 0 to {_MAX_RANK}")
         self._model = serialise_model(ranks)
-        self._ranks = list(ranks.values())
+        self._ranks = np.fromiter(ranks.values(), np.int32)
 
     @classmethod
     def from_file(cls, path: str | Path) -> "ByteBpe":
@@ -117,10 +117,15 @@ class ByteBpe:
     def _cache(self) -> WordCache:
         return WordCache(self._encode_words)
 
+    @cached_property
+    def _whole_pieces(self) -> dict[bytes, tuple[int]]:
+        """The bytes of each of the model's pieces, by the inverse mapping, with the piece's index."""
+        return {_token(self._processor.id_to_piece(index)): (index,) for index in range(len(self._ranks))}
+
     @cached_property
     def _tokens(self) -> pa.Array:
-        """The bytes of each rank, from the model's pieces by the inverse mapping; null for a rank that is unused."""
-        tokens = {rank: _token(self._processor.id_to_piece(index)) for index, rank in enumerate(self._ranks)}
+        """The bytes of each rank; null for a rank that is unused."""
+        tokens = dict(zip(self._ranks.tolist(), self._whole_pieces))
         return pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.large_binary())
 
     def _tokens_of(self, ids: pa.Array) -> pa.Array:
@@ -132,17 +137,14 @@ class ByteBpe:
             raise ValueError("an id is not in the vocabulary")
         return tokens
 
-    def _encode_words(self, words: list[str]) -> Iterator[Iterator[int]]:
-        pre_tokens = [_PRE_TOKENS.findall(word) for word in words]
-        distinct = list(set(chain.from_iterable(pre_tokens)))
-        pieces = [_piece(pre_token.encode()) for pre_token in distinct]
-        processor, unknown = self._processor, len(self._ranks)
-        ranks = {}
-        for pre_token, piece, merged in zip(distinct, pieces, processor.encode(pieces, num_threads=1)):
-            # A pre-token that is in the vocabulary is one token, even if no chain of merges leads to it.
-            whole = processor.piece_to_id(piece)
-            ranks[pre_token] = [self._ranks[index] for index in (merged if whole == unknown else [whole])]
-        return (chain.from_iterable(map(ranks.__getitem__, parts)) for parts in pre_tokens)
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        by_word = [_PRE_TOKENS.findall(word) for word in words.to_numpy(zero_copy_only=False)]
+        pre_tokens = [pre_token.encode() for some in by_word for pre_token in some]
+        merged = self._processor.encode(list(map(_piece, pre_tokens)), num_threads=1)
+        # A pre-token that is in the vocabulary is one token, even if no chain of merges leads to it.
+        pieces = pa.array(list(map(self._whole_pieces.get, pre_tokens, merged)), pa.list_(pa.int32()))
+        starts = pieces.offsets.take(np.cumsum([0, *map(len, by_word)]))
+        return pa.ListArray.from_arrays(starts, self._ranks[pieces.values.to_numpy()])
 
 
 def encode(documents: DataFrame, vocabulary: ByteBpe, text_col: str = "text") -> DataFrame:

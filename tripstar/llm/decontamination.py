@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstar.llm.arrays import eight_bytes_at, flat_bytes, mixed, spread_ranges, starts_run, text_ranges
+from tripstar.llm.arrays import flat_bytes, mixed, spread_ranges, starts_run, text_ranges, word_hashes
 from tripstar.llm.jobs import ship_package, spare_name, stored, text_or_empty
 from tripstar.operators.relational import union_all, with_running_total
 
@@ -76,24 +76,21 @@ def _shingles(text: bytes, shingle_words: int) -> Iterator[tuple[bytes, ...]]:
     return zip(*(words[shift:] for shift in range(min(shingle_words, len(words)))))
 
 
-def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of the length and both ends of every word, and the number of words in each text."""
+def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word, and the number of words in each text."""
     data, offsets = flat_bytes(texts)
     in_word = np.concatenate([[False], _IN_WORD[data], [False]])
     edge = in_word[1:] != in_word[:-1]
     edge[offsets] = True
     starts, ends = np.flatnonzero(edge & in_word[1:]), np.flatnonzero(edge & in_word[:-1])
-    sizes, eights = (ends - starts).astype(np.uint64), eight_bytes_at(data)
-    beyond = 64 - 8 * np.minimum(sizes, 8)
-    hashes = mixed(mixed(sizes, eights[starts] << beyond), eights[np.maximum(ends - 8, starts)] << beyond)
-    return hashes, np.diff(np.searchsorted(starts, offsets))
+    return word_hashes(data, starts, ends), np.diff(np.searchsorted(starts, offsets))
 
 
 class _Sketches:
     """The distinct shingle hashes of a slice of texts, from which a signature of any length can be read off."""
 
     def __init__(self, texts: pa.Array, shingle_words: int):
-        words, counts = _word_hashes(texts)
+        words, counts = _hashed_words(texts)
         # Zeros after each text complete the single shingle of a short one.
         firsts = np.cumsum(counts + shingle_words) - counts - shingle_words
         padded = np.zeros(len(words) + shingle_words * (len(counts) + 1), np.uint64)

@@ -21,17 +21,17 @@ import pyarrow.parquet as pq
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tripstar.files import Folder
 from tripstar.llm import task_files
-from tripstar.llm.arrays import SLICE_BYTES, bounded_ranges, cut_bytes, text_ranges
+from tripstar.llm.arrays import SLICE_BYTES, bounded_ranges, cut_bytes, flat_bytes, text_ranges
 from tripstar.llm.jobs import ship_package, text_or_empty
 from tripstar.llm.word_cache import WordCache
 from tripstar.runtime import shuffle_partitions
 
 _OFFSET_TYPE = np.dtype("<u8")
-_TEXTS_PER_CALL = 4096
+_WORDS_AT_ONCE = 256
 
 
 class _Encoder:
@@ -53,26 +53,40 @@ class _Encoder:
 
     @cached_property
     def _cache(self) -> WordCache | None:
-        """None unless the tokenizer is known to encode each word without regard to its neighbours."""
-        splitter = self.tokenizer.pre_tokenizer
+        """None unless the tokenizer is plain byte-level BPE, which encodes a word without regard to its neighbours."""
+        splitter, model = self.tokenizer.pre_tokenizer, self.tokenizer.model
         by_word = (
             isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
             and self.tokenizer.normalizer is None
+            and isinstance(model, models.BPE)
+            and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+            and None not in map(model.token_to_id, splitter.alphabet())
             and all(token.special for token in self.tokenizer.get_added_tokens_decoder().values())
         )
-        return WordCache(self._ids) if by_word else None
+        return WordCache(self._encode_words) if by_word else None
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """The length of each id's token. A byte-level vocabulary spells a byte with one character."""
+        vocabulary = self.tokenizer.get_vocab()
+        return np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if self._cache:
             return self._cache.encode(texts)
-        return pa.array(self._ids(texts.to_pylist()), pa.list_(pa.int32()))
-
-    def _ids(self, texts: list[str]) -> Iterator[list[int]]:
-        for first in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts[first : first + _TEXTS_PER_CALL]
-            yield from (encoding.ids for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False))
+        encodings = self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Encode many words as one sequence, which is faster, and tell their ids apart by the tokens' lengths."""
+        strings = words.to_numpy(zero_copy_only=False).tolist()
+        sequences = [strings[first : first + _WORDS_AT_ONCE] for first in range(0, len(strings), _WORDS_AT_ONCE)]
+        encode = partial(self.tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encode([sequence])[0].ids for sequence in sequences), np.int32)
+        starts = np.searchsorted(np.cumsum(self._token_bytes[ids]), flat_bytes(words)[1], "right")
+        return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), ids)
 
 
 def _write_part(

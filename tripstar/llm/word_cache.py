@@ -1,14 +1,15 @@
 """Encoding each distinct word once, for tokenizers that split texts by ``SPLIT_PATTERN``."""
 
 import os
-from array import array
-from collections.abc import Callable, Iterable
+import string
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from tripstar.llm.arrays import cut_bytes, flat_bytes
+from tripstar.llm.arrays import cut_bytes, flat_bytes, word_hashes
 
 # The pre-token pattern of the public byte-level BPE vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -16,7 +17,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _SPACE, _NEWLINE = b" \n"
 # False for ASCII up to the space, and for the first bytes of all other white space in UTF-8.
 _BEGINS_WORD = np.array([byte > _SPACE and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
-_ENTRY_BYTES = 160
+_IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
+_IS_PUNCTUATION = np.array([chr(byte) in string.punctuation for byte in range(256)])
+_SLOT_BITS = 22
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -30,7 +33,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 def _word_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Places where the texts can be cut without changing a match of ``SPLIT_PATTERN``.
 
-    The last white space before a word always starts a match. A space joins the word, and a line break stands alone.
+    The last white space before a word always starts a match: a space joins the word, and a line break stands alone.
+    Punctuation after a letter or digit starts a match too.
     """
     last = np.flatnonzero((data[:-1] == _SPACE) | (data[:-1] == _NEWLINE))
     cut = np.zeros(len(data) + 1, bool)
@@ -38,34 +42,70 @@ def _word_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     last = last[_BEGINS_WORD[data[last + 1]] & ~cut[last + 1]]
     cut[last] = True
     cut[last[data[last] == _NEWLINE] + 1] = True
+    before_mark = np.flatnonzero(_IS_PUNCTUATION.take(data[1:]))
+    cut[before_mark[_IS_ALPHANUMERIC[data[before_mark]]] + 1] = True
     return np.flatnonzero(cut)
 
 
+class _GrowingStrings:
+    """Byte strings back to back, which take far less memory than as Python objects. The first is empty."""
+
+    def __init__(self) -> None:
+        self._data, self._offsets = bytearray(), bytearray(16)
+
+    def __len__(self) -> int:
+        return len(self._offsets) // 8 - 1
+
+    @property
+    def n_bytes(self) -> int:
+        return len(self._data) + len(self._offsets)
+
+    def extend(self, data: np.ndarray, offsets: np.ndarray) -> None:
+        self._offsets += (offsets[1:].astype(np.int64) + len(self._data)).tobytes()
+        self._data += data.tobytes()
+
+    def take(self, indexes: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).take(indexes)
+
+
 class WordCache:
-    """Remembers the ids that ``encode_words`` gave, and starts afresh when they take ``capacity`` bytes."""
+    """Remembers the ids that ``encode_words`` gave, and starts afresh when they take ``capacity`` bytes.
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[Iterable[int]]], capacity: int = 64 << 20):
+    A word's hash names a slot, which points at the entry last stored there. The entry counts only if its bytes are
+    the word's, so a collision costs time but never changes an id.
+    """
+
+    def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray], capacity: int = 64 << 20):
         self._encode_words = encode_words
         self._capacity = capacity
-        self._packed_ids: dict[str, bytes] = {}
-        self._size = 0
+        self._clear()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; none for null."""
+        if self._words.n_bytes + self._ids.n_bytes > self._capacity:
+            self._clear()
         data, offsets = flat_bytes(texts)
         word_offsets = _word_offsets(data, offsets)
-        words = cut_bytes(data, word_offsets).dictionary_encode()
-        distinct = words.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        ids, id_offsets = flat_bytes(self._look_up(distinct).take(words.indices))
+        ids, id_offsets = flat_bytes(self._ids.take(self._entries(data, word_offsets)))
         starts = id_offsets[np.searchsorted(word_offsets, offsets)] // 4
         return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), ids.view(np.int32))
 
-    def _look_up(self, words: list[str]) -> pa.Array:
-        if self._size > self._capacity:
-            self._packed_ids, self._size = {}, 0
-        known = self._packed_ids
-        unseen = [word for word in words if word not in known]
-        for word, ids in zip(unseen, self._encode_words(unseen), strict=True):
-            known[word] = packed = array("i", ids).tobytes()
-            self._size += _ENTRY_BYTES + len(word) + len(packed)
-        return pa.array([known[word] for word in words], pa.large_binary())
+    def _clear(self) -> None:
+        self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._words, self._ids = _GrowingStrings(), _GrowingStrings()
+
+    def _entries(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The entry of each word, after encoding and storing those that had none."""
+        words = cut_bytes(data, offsets)
+        slots = (word_hashes(data, offsets[:-1], offsets[1:]) >> 64 - _SLOT_BITS).view(np.int64)
+        entries = self._slots[slots]
+        missed = np.flatnonzero(pc.not_equal(self._words.take(entries), words).to_numpy(zero_copy_only=False))
+        if len(missed):
+            new = words.take(missed).dictionary_encode()
+            ids = self._encode_words(new.dictionary.cast(pa.large_string()))
+            entries[missed] = len(self._words) + new.indices.to_numpy()
+            self._words.extend(*flat_bytes(new.dictionary))
+            self._ids.extend(ids.values.to_numpy(), 4 * ids.offsets.to_numpy().astype(np.int64))
+            self._slots[slots[missed]] = entries[missed]
+        return entries
