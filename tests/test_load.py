@@ -27,7 +27,7 @@ from tripstar.queries.inputs import STAR, table
 from tripstar.runtime import in_parallel
 from tripstar.sources.lake import Lake
 from tripstar.sources.raw import TripTable
-from tripstar.sources.tables import Table
+from tripstar.sources.tables import ChangeInProgress, Table
 
 EIGHT = at("2024-01-01 08:00")
 
@@ -187,22 +187,32 @@ def test_a_rebuild_discards_adopted_history_and_still_knows_its_batches(spark, l
     assert cells(lake) == CELLS_OF_BOTH_UPLOADS
 
 
-def test_a_repair_that_stops_after_wiping_the_fact_loses_no_counts(spark, lake, data_dirs, monkeypatch):
+def test_one_late_trip_rewrites_one_week(lake):
+    load_batches(lake, land(lake, b1=FIRST_UPLOAD))
+    before = set(lake.fact.read().inputFiles())
+    load_batches(lake, land(lake, b2="region,datasource,datetime\nElm,web,2024-01-07 23:00:00\n"))
+    assert {path.split("/")[-2] for path in before ^ set(lake.fact.read().inputFiles())} == {"week=20240101"}
+
+
+def test_a_repair_that_stops_with_the_old_fact_set_aside_loses_no_counts(spark, lake, data_dirs, monkeypatch):
     for name, stored in lake.star_tables.items():
-        stored.create_if_absent(table(spark, data_dirs["odd"], name))
+        stored.create_if_absent(table(spark, data_dirs["odd"], name), {"b1": "counted"})
     total = sum(row.count_trips for row in lake.fact.read().collect())
-    install = Table._install
+    vacate = Table._vacate
 
-    def wipe_the_fact_and_stop(stored, staged):
+    def vacate_and_stop(stored, *arguments):
+        vacate(stored, *arguments)
         if stored is lake.fact:
-            spark.createDataFrame([], stored.schema).write.mode("overwrite").parquet(stored.folder.path)
             raise LoadStopped
-        install(stored, staged)
 
     with monkeypatch.context() as patch, pytest.raises(LoadStopped):
-        patch.setattr(Table, "_install", wipe_the_fact_and_stop)
+        patch.setattr(Table, "_vacate", vacate_and_stop)
         maintenance.repair_star(lake)
-    maintenance.repair_star(lake)
+    with pytest.raises(ChangeInProgress):
+        run_report(lake, "weekly_avg_trips")
+    with pytest.raises(BatchIsCounted):
+        maintenance.drop_repeated_rows(lake, "b1")
+    maintenance.publish_star(lake)
 
     assert sum(row.count_trips for row in lake.fact.read().collect()) == total
     violated = {row.check_name for row in star_integrity_audit(*lake.star()).collect() if row.violations}

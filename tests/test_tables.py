@@ -14,7 +14,7 @@ from tripstar.operators.facts import add_counts, subtract_counts
 from tripstar.runtime import in_parallel, small_frame
 from tripstar.schemas import CELL, FACT
 from tripstar.sources.lock import Lease, LeaseLost, exclusive
-from tripstar.sources.tables import Journal, Table, by_month
+from tripstar.sources.tables import ChangeInProgress, Journal, Table, by_month
 
 JANUARY, FEBRUARY, UNDATED = ("r", "s", at("2024-01-01")), ("r", "s", at("2024-02-01")), (None, None, None)
 
@@ -108,19 +108,38 @@ def test_a_change_that_was_not_fully_staged_never_happens(table, counts, monkeyp
         assert (bag(table.read()), table.notes()) == (bag(counts({JANUARY: 1, FEBRUARY: 2})), {"first": True})
 
 
-def test_the_next_writer_finishes_a_change_that_had_already_wiped_its_month(table, counts, monkeypatch):
-    def wipe_and_crash(*_):
-        counts({}).write.mode("overwrite").parquet(f"{table.folder.path}/month=202401")
-        raise Crash
+@pytest.mark.parametrize(("whole", "renames"), [(False, n) for n in range(1, 6)] + [(True, 1), (True, 2)])
+def test_a_stop_between_renames_is_never_read_and_the_next_writer_finishes(table, counts, monkeypatch, whole, renames):
+    move, allowed = Folder.move_to, iter(range(renames))
+
+    def move_until_the_crash(source, target):
+        if next(allowed, None) is None:
+            raise Crash
+        move(source, target)
 
     with monkeypatch.context() as patch, pytest.raises(Crash):
-        patch.setattr(Table, "_install", wipe_and_crash)
-        table.merge(counts({JANUARY: 10}), add_counts, {"second": True})
+        patch.setattr(Folder, "move_to", move_until_the_crash)
+        if whole:
+            table.replace(counts({JANUARY: 11}), {"second": True})
+        else:
+            table.merge(counts({JANUARY: -10, FEBRUARY: 2}), subtract_counts, {"second": True})
+    assert table.exists() and table.notes() == {"second": True}
+    with pytest.raises(ChangeInProgress):
+        table.read()
     with table.writing():
-        assert (bag(table.read()), table.notes()) == (bag(counts({JANUARY: 11, FEBRUARY: 2})), {"second": True})
+        assert (bag(table.read()), table.notes()) == (bag(counts({JANUARY: 11})), {"second": True})
         table.merge(counts({JANUARY: 100}), add_counts)
-    with table.writing():
-        assert bag(table.read()) == bag(counts({JANUARY: 111, FEBRUARY: 2}))
+    assert bag(table.read()) == bag(counts({JANUARY: 111}))
+
+
+def test_a_merge_writes_once_and_deletes_only_what_the_same_run_wrote(folder, table, counts, monkeypatch, tmp_path):
+    earlier = [file.name for file in files(table, "month=202401")]
+    later_run, write, writes = Table(folder, "fact", FACT, by_month("datetime")), Table._write, []
+    monkeypatch.setattr(Table, "_write", lambda *arguments: writes.append(write(*arguments)))
+    for _ in range(3):
+        later_run.merge(counts({JANUARY: 1}), add_counts)
+    assert len(writes) == 3 and bag(table.read()) == bag(counts({JANUARY: 4, FEBRUARY: 2}))
+    assert [file.name for file in (tmp_path / "_retired").rglob("*.parquet")] == earlier
 
 
 def test_a_journal_takes_appends_from_many_writers_and_each_named_delivery_once(spark, folder, counts):

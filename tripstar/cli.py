@@ -20,6 +20,7 @@ from tripstar.sources import catalog
 from tripstar.sources.lake import Lake
 from tripstar.sources.landing import BatchAlreadyLanded
 from tripstar.sources.serving import Database
+from tripstar.sources.tables import ChangeInProgress
 from tripstar.streaming import status, trips
 from tripstar.streaming.arrivals import read_arrivals
 
@@ -35,7 +36,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = session_builder(f"tripstar {args.command}").getOrCreate()
     try:
         args.run(spark, args)
-    except (BatchesRejected, BatchAlreadyLanded, BatchIsCounted, FileNotFoundError) as error:
+    except (BatchesRejected, BatchAlreadyLanded, BatchIsCounted, ChangeInProgress, FileNotFoundError) as error:
         print(f"tripstar: {error}", file=sys.stderr)
         return 1
     return 0

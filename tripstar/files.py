@@ -1,9 +1,11 @@
 """The few file operations that DataFrame readers and writers don't offer, on any file system Spark can reach."""
 
+import json
 import uuid
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 _BYTE_ORDER_MARK = "﻿"
@@ -61,6 +63,19 @@ class Folder:
         with closing(self._hadoop.line_iterator(self._system.open(self._at(name)), "UTF-8")) as lines:
             return lines.nextLine().removeprefix(_BYTE_ORDER_MARK) if lines.hasNext() else ""
 
+    def read_json(self, name: str) -> object | None:
+        """The value in a file of one line of JSON, or None if the file is absent or goes while it is opened."""
+        try:
+            return json.loads(self.first_line(name)) if self.exists(name) else None
+        except Py4JJavaError:
+            if self.exists(name):
+                raise
+            return None
+
+    def has_rows(self, name: str) -> bool:
+        """Whether a Parquet file holds any row."""
+        return not self._hadoop.read_footer(self._hadoop.configuration, self._at(name)).getBlocks().isEmpty()
+
     def parquet_layout(self, name: str) -> str:
         """The schema in a Parquet file's footer, as text. Spark would run a job for each file asked about."""
         footer = self._hadoop.read_footer(self._hadoop.configuration, self._at(name))

@@ -4,6 +4,8 @@
 in a daylight-saving gap. These functions use only dates and intervals, which don't.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,6 +46,17 @@ def month_number(time: ColumnOrName) -> Column:
     return F.coalesce(F.year(time) * 100 + F.month(time), F.lit(0))
 
 
+def day_number(time: ColumnOrName) -> Column:
+    """The day as the number yyyyMMdd, or 0 for null."""
+    return F.coalesce(month_number(time) * 100 + F.day(time), F.lit(0))
+
+
+def week_numbers(first_day: date, last_day: date) -> list[int]:
+    """The ``day_number`` of the Monday of each week that overlaps a period."""
+    mondays = map(date.fromordinal, range(first_day.toordinal() - first_day.weekday(), last_day.toordinal() + 1, 7))
+    return [monday.year * 10_000 + monday.month * 100 + monday.day for monday in mondays]
+
+
 def second_of_day(time: ColumnOrName) -> Column:
     return F.hour(time) * HOUR + F.minute(time) * MINUTE + F.second(time)
 

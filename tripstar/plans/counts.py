@@ -57,10 +57,12 @@ def not_yet_counted(lake: Lake, trips: DataFrame) -> DataFrame:
     return unseen_trips(trips, same_days)
 
 
-def add_batches(lake: Lake, batch_ids: Sequence[str], counts: DataFrame, standing: Standing = Standing.COUNTED) -> None:
-    """Add the counts of pending batches to the fact, creating it if it is absent."""
+def add_batches(
+    lake: Lake, batch_ids: Sequence[str], trips: DataFrame, counts: DataFrame, standing: Standing = Standing.COUNTED
+) -> None:
+    """Add the counts made from the trips of pending batches to the fact, creating it if it is absent."""
     if batch_ids or not lake.fact.exists():
-        lake.fact.merge(counts, add_counts, lake.fact.notes() | dict.fromkeys(batch_ids, standing))
+        lake.fact.merge(counts, add_counts, lake.fact.notes() | dict.fromkeys(batch_ids, standing), trips)
 
 
 def retract_batches(lake: Lake, batch_ids: Sequence[str]) -> list[str]:
@@ -74,5 +76,5 @@ def retract_batches(lake: Lake, batch_ids: Sequence[str]) -> list[str]:
         if missing := sorted(set(counted) - batches.columns.keys()):
             raise FileNotFoundError(f"not in the raw layer: {', '.join(missing)}")
         retracted = dict.fromkeys(counted, Standing.RETRACTED)
-        lake.fact.merge(hourly_counts(batches.trips), subtract_counts, ledger | retracted)
+        lake.fact.merge(hourly_counts(batches.trips), subtract_counts, ledger | retracted, batches.trips)
     return counted

@@ -34,9 +34,8 @@ def refresh_report(lake: Lake, batch_ids: Sequence[str]) -> None:
         return
 
     def recompute(stored: DataFrame, touched: DataFrame) -> DataFrame:
-        first_and_last_days = F.array("week_start_date", F.date_add("week_start_date", 6))
-        months = lake.fact.partitions_of(touched.select(F.explode(first_and_last_days).alias("datetime")))
-        current = weekly_cell_totals(lake.fact.read(months))
+        partitions = lake.fact.partitions_of(touched.select(F.col("week_start_date").alias("datetime")))
+        current = weekly_cell_totals(lake.fact.read(partitions))
         kept = join_null_safe(stored, touched, REPORT_KEY, "left_anti")
         return kept.unionByName(join_null_safe(current, touched, REPORT_KEY, "left_semi"))
 

@@ -18,7 +18,8 @@ from tripstar.sources.lake import Lake
 def _count_all_batches(lake: Lake) -> None:
     batch_ids = lake.raw.batch_ids()
     with lake.fact.writing():
-        add_batches(lake, batch_ids, hourly_counts(lake.raw.open(batch_ids).trips))
+        trips = lake.raw.open(batch_ids).trips
+        add_batches(lake, batch_ids, trips, hourly_counts(trips))
 
 
 def rebuild_star_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,8 @@ def retract_resubmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = lake_over_export(spark, data_dir, FACT_TABLE)
     _count_all_batches(lake)
     repeats = maintenance.resubmissions(lake)
-    touched = materialized(hourly_counts(lake.raw.open(repeats).trips).select(*CELL))
+    # These keys compress so well that Spark would broadcast far too many of them.
+    touched = materialized(hourly_counts(lake.raw.open(repeats).trips).select(*CELL)).hint("merge")
 
     def stored_counts(name: str) -> DataFrame:
         return join_null_safe(lake.fact.read(), touched, CELL, "left_semi").withColumnRenamed("count_trips", name)

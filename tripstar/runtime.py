@@ -32,7 +32,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keep a sketch for each of many groups in memory, instead of sorting all rows from the 129th group on.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
-    # Batch folders are many and small, so let one task list several.
+    # Batch and week folders are many and small, so list a few hundred without a job, and let one task list several.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
     # Every load runs the same few hundred generated classes. Keep them compiled from one load to the next.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -11,7 +11,7 @@ from tripstar.schemas import DIMENSIONS, FACT, FACT_TABLE, REGIONS, SOURCES, STA
 from tripstar.sources.landing import Landing
 from tripstar.sources.raw import ParquetBatches, RawLayer
 from tripstar.sources.serving import Database, ParquetCopies, Serving
-from tripstar.sources.tables import Journal, Table, by_month
+from tripstar.sources.tables import Journal, Table, by_week
 
 
 def now() -> datetime:
@@ -46,7 +46,7 @@ class Lake:
             dimension: Table(business, dimension.table, dimension.schema, inherited=inherited.get(dimension.table))
             for dimension in DIMENSIONS
         }
-        self.fact = Table(business, FACT_TABLE, FACT, by_month("datetime"), inherited.get(FACT_TABLE))
+        self.fact = Table(business, FACT_TABLE, FACT, by_week("datetime"), inherited.get(FACT_TABLE))
         self.star_tables = {table.name: table for table in (*self.dimensions.values(), self.fact)}
         self.reports = self.root / "reports"
         self.serving: Serving = database or ParquetCopies(self.root / "serving")

@@ -1,7 +1,8 @@
 """Plain Parquet folders that can be changed safely.
 
-Overwriting a folder with rows computed from that folder loses them if the job stops midway. So new rows are first
-written beside the table, and only then copied over it. A copy that was interrupted is repeated by the next writer.
+Overwriting a folder with rows computed from that folder loses them if the job stops midway. So new rows are written
+once, beside the table, and then renamed into place. Renames that were interrupted are finished by the next writer, and
+until then the table refuses to be read. What an earlier run wrote is never deleted, only set aside under ``_retired``.
 """
 
 import json
@@ -11,17 +12,20 @@ from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tripstar.files import Folder
-from tripstar.functions.times import month_number
+from tripstar.functions.times import day_number, month_number, week_start
 from tripstar.operators.relational import join_null_safe
 from tripstar.runtime import computed_once, small_file, small_frame
 from tripstar.sources.lock import Lease, exclusive
 
-# In a table's folder: its notes. In a staging folder: that the change is complete, and that it has been copied.
-_NOTES, _STAGED, _INSTALLED = "_notes.json", "_staged.json", "_installed"
+# In a table's folder: its notes. In its staging folder: the change that is decided but not yet fully in place.
+_NOTES, _PENDING = "_notes.json", "_pending.json"
+
+
+class ChangeInProgress(RuntimeError):
+    """A table was read while a change was being put in place, or after that had been interrupted."""
 
 
 class Partitioning(NamedTuple):
@@ -35,8 +39,20 @@ def by_month(time: str) -> Partitioning:
     return Partitioning("month", month_number(time))
 
 
-def by_hash(key: str, buckets: int) -> Partitioning:
-    return Partitioning("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+def by_week(time: str) -> Partitioning:
+    return Partitioning("week", day_number(week_start(time)))
+
+
+def by_day(time: str) -> Partitioning:
+    return Partitioning("day", day_number(time))
+
+
+class _Change(NamedTuple):
+    """The entries that a ``staged`` folder has for the table, where "" is the whole folder, and those left empty."""
+
+    staged: str
+    replaced: list[str]
+    emptied: list[str]
 
 
 class Table:
@@ -64,16 +80,20 @@ class Table:
         self._partitioning = partitioning
         self._partition_columns = [partitioning.name] if partitioning else []
         self._staging = parent / f"_staging/{name}"
+        self._retired = parent / f"_retired/{name}"
         self._lock = parent / f"_locks/{name}"
         self._lease: Lease | None = None
+        self._own_files: dict[str, dict[str, float]] = {}
 
     def exists(self) -> bool:
         """Whether the table has been written yet."""
-        return self.folder.exists()
+        return self.folder.exists() or self._staging.exists(_PENDING)
 
     def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
         """The current rows, of all partitions or of some. The files of other partitions aren't even listed."""
-        if self.exists():
+        if self._staging.exists(_PENDING):
+            raise ChangeInProgress(f"{self.name} is being changed; if that job has stopped, the next writer finishes it")
+        if self.folder.exists():
             names = [""] if partitions is None else filter(self.folder.exists, map(self._partition_folder, partitions))
             paths = [(self.folder / name).path for name in names]
             return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.names)
@@ -83,7 +103,10 @@ class Table:
         return rows if partitions is None else rows.where(self._partitioning.value.isin(list(partitions)))
 
     def notes(self) -> dict:
-        return json.loads(self.folder.first_line(_NOTES)) if self.folder.exists(_NOTES) else {}
+        """The notes as of the last change that was decided, whether or not it is in place yet."""
+        change = self._pending()
+        folders = [self._staging / change.staged, self.folder] if change else [self.folder]
+        return next((notes for folder in folders if (notes := folder.read_json(_NOTES)) is not None), {})
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions that ``rows`` belong in."""
@@ -91,14 +114,13 @@ class Table:
 
     @contextmanager
     def writing(self) -> Iterator["Table"]:
-        """Become the table's only writer, and finish any change that an earlier one staged but didn't install."""
+        """Become the table's only writer, and finish any change that an earlier one didn't get in place."""
         with exclusive(self._lock) as lease:
             self._lease = lease
             try:
-                for name in self._staging.names():
-                    staged = self._staging / name
-                    if staged.exists(_STAGED) and not staged.exists(_INSTALLED):
-                        self._install(staged)
+                if change := self._pending():
+                    self._install(change)
+                    (self._staging / _PENDING).move_to(self._retired / change.staged / _PENDING)
                 yield self
             finally:
                 self._lease = None
@@ -107,40 +129,52 @@ class Table:
         """Create the table from ``rows`` unless it exists, and tell whether it was created."""
         if self.exists():
             return False
-        staged = self._staging / self._stage(rows)
-        if notes:
-            staged.write_text(_NOTES, json.dumps(notes))
-        staged.move_to(self.folder)
+        (self._staging / self._stage(rows, notes)).move_to(self.folder)
         return True
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows without touching the stored files. Adding none leaves no empty file behind."""
+    def append(self, rows: DataFrame, notes: dict | None = None) -> None:
+        """Add rows without touching the stored files, and then replace the notes if given.
+
+        A stop can leave some of the rows added. Adding none leaves no empty file behind.
+        """
         if not self.exists():
-            self.create_if_absent(self.read().unionByName(rows))
+            self.create_if_absent(self.read().unionByName(rows), notes)
             return
-        with computed_once(self._arranged(rows)) as additions:
-            if not additions.isEmpty():
-                self._confirm_lease()
-                self._write(additions, self.folder, "append")
+        if self._partitioning:
+            self._write(self._arranged(rows), self.folder, "append")
+        else:
+            staged = self._staging / self._stage(rows)
+            for name in filter(staged.has_rows, staged.data_files()):
+                (staged / name).move_to(self.folder / name)
+            staged.remove()
+        if notes is not None:
+            self._rewrite(rows.limit(0), [], notes)
 
     def replace(self, rows: DataFrame, notes: dict | None = None) -> None:
         """Replace all rows, and the notes if given. ``rows`` may be computed from the table."""
         if not self.create_if_absent(rows, notes):
-            self._rewrite(rows, None, notes)
+            self._rewrite(rows, None, self.notes() if notes is None else notes)
 
     def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], notes: dict | None = None
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        notes: dict | None = None,
+        source: DataFrame | None = None,
     ) -> list[int] | None:
         """Replace the partitions that ``changes`` touch with ``combine(their rows, changes)``. The rest isn't read.
 
-        Return those partitions, or None if the whole table was written because it didn't exist yet.
+        Return those partitions, or None if the whole table was written because it didn't exist yet. To find them, the
+        changes are first stored, unless they come from a ``source`` that lies in the same partitions.
         """
         if not self.exists():
             self.create_if_absent(combine(self.read(), changes), notes)
             return None
-        with computed_once(changes) as computed:
-            partitions = self.partitions_of(computed)
-            self._rewrite(combine(self.read(partitions), computed), partitions, notes)
+        if source is None:
+            with computed_once(changes) as computed:
+                return self.merge(computed, combine, notes, computed)
+        partitions = self.partitions_of(source)
+        self._rewrite(combine(self.read(partitions), changes), partitions, notes)
         return partitions
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> list[int] | None:
@@ -159,39 +193,51 @@ class Table:
         self._write(self._arranged(rows), self.folder, "overwrite", partitionOverwriteMode="dynamic")
 
     def _rewrite(self, rows: DataFrame, partitions: list[int] | None, notes: dict | None) -> None:
-        change = {"partitions": partitions, "notes": self.notes() if notes is None else notes}
-        name = self._stage(rows)
-        staged = self._staging / name
-        staged.publish(_STAGED, json.dumps(change).encode())
-        self._install(staged)
+        name = self._stage(rows, notes)
+        change = _Change(name, [""], [])
+        if partitions is not None:
+            filled = (self._staging / name).data_files()
+            emptied = sorted(set(map(self._partition_folder, partitions)).difference(filled))
+            change = _Change(name, filled if notes is None else [*filled, _NOTES], emptied)
+        self._staging.publish(_PENDING, json.dumps(change).encode())
+        self._install(change)
+        self._own_files |= {entry: (self.folder / entry).modification_times() for entry in change.replaced}
+        self._staging.remove(_PENDING)
         self._staging.remove(name)
 
-    def _stage(self, rows: DataFrame) -> str:
+    def _stage(self, rows: DataFrame, notes: dict | None = None) -> str:
         """Write rows to a new staging folder, and return its name. Nothing is left there if that fails."""
         name = uuid.uuid4().hex
         try:
             self._write(self._arranged(rows), self._staging / name, "errorifexists")
+            if notes is not None:
+                (self._staging / name).write_text(_NOTES, json.dumps(notes))
             self._confirm_lease()
         except BaseException:
             self._staging.remove(name)
             raise
         return name
 
-    def _install(self, staged: Folder) -> None:
-        """Copy a staged change over the table. Doing so twice has the same effect as once."""
-        change = json.loads(staged.first_line(_STAGED))
-        schema = StructType([*self.schema, *(StructField(name, IntegerType()) for name in self._partition_columns)])
-        rows = self.spark.read.schema(schema).parquet(staged.path)
-        scope = "static" if change["partitions"] is None else "dynamic"
-        self._write(rows, self.folder, "overwrite", partitionOverwriteMode=scope)
-
-        # A dynamic overwrite passes over the partitions that the change leaves without rows.
-        for name in map(self._partition_folder, change["partitions"] or []):
-            if not staged.exists(name) and self.folder.exists(name):
-                small_frame(self.spark, [], self.schema).write.mode("overwrite").parquet((self.folder / name).path)
-        if change["notes"] or self.folder.exists(_NOTES):
-            self.folder.write_text(_NOTES, json.dumps(change["notes"]))
-        staged.touch(_INSTALLED)
+    def _pending(self) -> _Change | None:
+        fields = self._staging.read_json(_PENDING)
+        return fields and _Change(*fields)
+
+    def _install(self, change: _Change) -> None:
+        """Rename a change's entries into the table. Those that an earlier attempt has moved are skipped."""
+        staged = self._staging / change.staged
+        for entry in change.emptied:
+            self._vacate(entry, change)
+        for entry in filter(staged.exists, change.replaced):
+            self._vacate(entry, change)
+            (staged / entry).move_to(self.folder / entry)
+
+    def _vacate(self, entry: str, change: _Change) -> None:
+        """Remove an entry if this very object wrote it, as in a running stream, and otherwise set it aside."""
+        current = self.folder / entry
+        if entry in self._own_files and self._own_files.pop(entry) == current.modification_times():
+            current.remove()
+        elif current.exists():
+            current.move_to(self._retired / change.staged / entry)
 
     def _confirm_lease(self) -> None:
         if self._lease:
