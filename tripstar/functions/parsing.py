@@ -14,6 +14,8 @@ _TIME = rf"\A{_DAY}[ T]\d\d:\d\d:\d\d(?:\.\d{{1,6}})?\z"
 _BOOLEAN = r"(?i)\A(?:true|false)\z"
 _INTEGER = r"\A[+-]?\d{1,18}\z"
 _NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+# A numeral with more significant digits than the 17 that any double needs.
+_BEYOND_DOUBLE = r"\A[-+0.]*+(?:\d\.?){18}"
 
 
 class Kind(IntFlag):
@@ -75,5 +77,13 @@ def common_kind(text: Column) -> Column:
     return F.when(found.isin([kind.value for kind in SQL_TYPES]), found).otherwise(Kind.STRING.value)
 
 
+def storage_kind(text: Column) -> Column:
+    """Aggregate: ``common_kind``, but ``STRING`` for numbers of which a double would drop digits, such as long ids."""
+    size = F.octet_length(text)
+    too_long = F.when(text.contains("."), (size > 18) & text.rlike(_BEYOND_DOUBLE)).otherwise(size > 15)
+    kind = common_kind(text)
+    return F.when((kind == Kind.NUMBER.value) & F.bool_or(too_long), Kind.STRING.value).otherwise(kind)
+
+
 def kind_name(kind: Column) -> Column:
     return F.coalesce(*(F.when(kind == known.value, known.name.lower()) for known in SQL_TYPES))
