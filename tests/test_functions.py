@@ -92,8 +92,11 @@ def test_fields_survive_being_joined_into_a_line(spark, records):
 
     lines = [",".join(written(*field) for field in record) for record in records]
     fields = [[field for field, _ in record] for record in records]
-    assert apply(spark, csv_lines.split_fields, lines) == fields
-    assert [csv_lines.split_header(line) for line in lines] == fields
+    width = max(map(len, fields))
+    padded = [([field or None for field in some] + [None] * (width - len(some)), len(some) < width) for some in fields]
+    parsed = apply(spark, lambda line: csv_lines.parse_line(line, width), lines)
+    assert all(found == expected for line, found, expected in zip(lines, parsed, padded) if line)
+    assert [csv_lines.split_header(spark, line) for line in lines] == fields
 
 
 def test_route_ids_give_back_their_squares(spark):

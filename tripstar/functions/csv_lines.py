@@ -1,22 +1,13 @@
-"""The fields of single CSV lines, for checks that need what Spark's CSV reader hides, such as their number.
+"""The fields of single CSV lines, by the parser that also loads the files, so that a check predicts the load."""
 
-The dialect is that reader's: commas separate, double quotes enclose, a backslash escapes a quote or itself within
-quotes, and nothing is trimmed.
-"""
-
-import re
-
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tripstar.functions.columns import ColumnOrName, as_column
 
-# A comma and the field after it: group 1 if that is enclosed in quotes, else group 2.
-_FIELD = r',(?:"((?:[^"\\]++|\\[\s\S])*+)"(?![^,])|([^,]*+))'
-_ESCAPED = r'\\(["\\])'
-
-# Stands in for the separating commas of a line that doesn't hold this character itself.
-_SEPARATOR = "\x1f"
+BYTE_ORDER_MARK = "\ufeff"
+# The parser sets room aside for this many fields, surplus ones included. A longer record is a read error.
+READ_OPTIONS = {"maxColumns": str(1 << 20)}
 
 
 def is_blank(line: ColumnOrName) -> Column:
@@ -24,23 +15,25 @@ def is_blank(line: ColumnOrName) -> Column:
     return (F.ascii(line) <= ord(" ")) & ~as_column(line).rlike(r"[^\x00-\x20]")
 
 
-def split_fields(line: ColumnOrName) -> Column:
-    """A line's fields as an array, without their quotes. An empty field is empty text.
+def parse_line(line: ColumnOrName, width: int) -> Column:
+    """A line's first ``width`` ``fields``, null where empty or missing, and whether it is ``ragged``."""
+    names = [f"field_{position}" for position in range(width)]
+    schema = ", ".join(f"{name} string" for name in (*names, "misfit"))
+    parsed = F.from_csv(line, schema, READ_OPTIONS | {"columnNameOfCorruptRecord": "misfit"})
+
+    def unpacked(record: Column) -> Column:
+        fields = F.array(*(record[name] for name in names))
+        return F.struct(fields.alias("fields"), record["misfit"].isNotNull().alias("ragged"))
 
-    Only the rare lines with escapes are taken apart field by field; the others need one pattern or none.
-    """
-    line = as_column(line)
-    marked = F.concat(F.lit(","), line)
-    separated = F.substr(F.regexp_replace(marked, _FIELD, f"{_SEPARATOR}$1$2"), F.lit(2))
-    enclosed, bare = (F.regexp_extract_all(marked, F.lit(_FIELD), group) for group in (1, 2))
-    by_field = F.zip_with(enclosed, bare, lambda inner, plain: F.concat(F.regexp_replace(inner, _ESCAPED, "$1"), plain))
-    return (
-        F.when(~line.contains('"'), F.split(line, ","))
-        .when(~line.contains("\\") & ~line.contains(_SEPARATOR), F.split(separated, _SEPARATOR))
-        .otherwise(by_field)
-    )
+    # As the argument of a function, the line is parsed once rather than once per field.
+    return F.transform(F.array(parsed), unpacked)[0]
 
 
-def split_header(line: str) -> list[str]:
-    """The column names in a header line, by the same rule as ``split_fields``."""
-    return [re.sub(_ESCAPED, r"\1", enclosed) + bare for enclosed, bare in re.findall(_FIELD, "," + line)]
+def split_header(spark: SparkSession, line: str) -> list[str]:
+    """The column names in a header line. Only one with quotes needs the parser."""
+    line = line.removeprefix(BYTE_ORDER_MARK)
+    if '"' not in line:
+        return line.split(",")
+    one_row = spark.range(1, numPartitions=1)
+    width = one_row.select(F.schema_of_csv(F.lit(line), READ_OPTIONS)).first()[0].count(":")
+    return [name or "" for name in one_row.select(parse_line(F.lit(line), width)["fields"]).first()[0]]

@@ -7,11 +7,12 @@ file stay spread over many tasks.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from tripstar.functions.csv_lines import is_blank, split_fields
+from tripstar.functions.csv_lines import BYTE_ORDER_MARK, is_blank, parse_line, split_header
 from tripstar.functions.parsing import common_kind, kind_name, parse_time
-from tripstar.runtime import materialized
-from tripstar.schemas import REQUIRED_COLUMNS
+from tripstar.runtime import materialized, small_frame
+from tripstar.schemas import REQUIRED_COLUMNS, TEXT, schema_of
 
 
 def first_lines(lines: DataFrame) -> DataFrame:
@@ -23,22 +24,23 @@ def first_lines(lines: DataFrame) -> DataFrame:
 
 def headers(lines: DataFrame) -> DataFrame:
     """One row per file: its header line, the ``names`` in it and where each required column stands, or 0."""
-    named = first_lines(lines).select(
-        "batch_id",
-        F.col("line_no").alias("header_no"),
-        F.col("line_text").alias("header"),
-        split_fields("line_text").alias("names"),
-    )
+    spark = lines.sparkSession
+    header = F.regexp_replace("line_text", f"^{BYTE_ORDER_MARK}", "").alias("header")
+    files = materialized(first_lines(lines).select("batch_id", F.col("line_no").alias("header_no"), header))
+    layouts = [(line, split_header(spark, line)) for (line,) in files.select("header").distinct().collect()]
     folded = F.transform("names", F.lower)
     places = {f"{name}_at": F.array_position(folded, name).cast("int") for name in REQUIRED_COLUMNS}
+    named = files.join(small_frame(spark, layouts, schema_of(header=TEXT, names=ArrayType(TEXT))), "header")
     return materialized(named.withColumns({"width": F.size("names"), **places}))
 
 
 def _with_fields(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Every line with the columns of its header in ``files``, and its ``fields`` if it is a record."""
+    """Every line with the columns of its header in ``files``, and if it is a record, ``fields`` and ``ragged``."""
     is_record = (F.col("line_no") > F.col("header_no")) & ~is_blank("line_text")
-    fields = F.when(is_record, split_fields("line_text"))
-    return lines.join(files, "batch_id").withColumns({"is_record": is_record, "fields": fields})
+    parsed = F.when(~is_record, F.lit(None).cast("struct<fields: array<string>, ragged: boolean>"))
+    for (width,) in files.select("width").distinct().collect():
+        parsed = parsed.when(F.col("width") == width, parse_line("line_text", width))
+    return lines.join(files, "batch_id").select("*", is_record.alias("is_record"), F.inline_outer(F.array(parsed)))
 
 
 def _value(name: str) -> Column:
@@ -54,7 +56,7 @@ def _defects() -> dict[str, Column]:
     """What can be wrong with a record, gravest first."""
     return {
         "missing_column": F.least(*(f"{name}_at" for name in REQUIRED_COLUMNS)) == 0,
-        "field_count": F.size("fields") != F.col("width"),
+        "field_count": F.col("ragged"),
         "no_region": _value("region") == "",
         "no_datasource": _value("datasource") == "",
         "bad_time": parse_time(_value("datetime")).isNull(),
@@ -105,7 +107,7 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     columns = files.select("batch_id", F.posexplode("names").alias("position", "column_name"))
     found = (
         _with_fields(lines, files)
-        .where(F.col("line_text") != F.col("header"))
+        .where(~F.col("line_text").isin(F.col("header"), F.concat(F.lit(BYTE_ORDER_MARK), "header")))
         # For an inner explode, Spark would split each line twice more to test whether it has fields.
         .select("batch_id", F.posexplode_outer("fields").alias("position", "value"))
         .where(F.col("value") != "")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripstar.files import Folder
-from tripstar.functions.csv_lines import split_header
+from tripstar.functions.csv_lines import READ_OPTIONS, split_header
 from tripstar.operators.file_checks import first_lines
 from tripstar.operators.relational import union_all, with_running_total
 from tripstar.runtime import materialized, shuffle_partitions
@@ -54,7 +54,8 @@ class CsvLayout(NamedTuple):
         A task must read such a file whole, which is why they are limited in size. Any other file is split at line
         breaks, where a stray quote can't swallow the records after it either.
         """
-        return cls(tuple(split_header(folder.first_line(file))), multiline=fnmatch(file, "part-*.csv"))
+        header = split_header(folder.spark, folder.first_line(file))
+        return cls(tuple(header), multiline=fnmatch(file, "part-*.csv"))
 
 
 def column_names(header: Sequence[str]) -> list[str]:
@@ -172,6 +173,7 @@ class Landing(BatchFolders):
         reader = self.spark.read.format("csv").options(
             header=bool(",".join(layout.header).strip()),
             enforceSchema=names != list(layout.header),
+            **READ_OPTIONS,
         )
         if layout.multiline:
             reader = reader.options(**_MULTILINE)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tripstar.functions.csv_lines import READ_OPTIONS
 from tripstar.operators.trips import conform
 from tripstar.runtime import settings
 from tripstar.schemas import text_schema
@@ -31,7 +32,7 @@ def read_arrivals(
     reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
     if file_format != "csv":
         return reader.load(path, file_format, schema)
-    text = reader.csv(path, text_schema(schema.names), header=True, enforceSchema=False)
+    text = reader.csv(path, text_schema(schema.names), header=True, enforceSchema=False, **READ_OPTIONS)
     return conform(text, schema=schema)
 
 
