@@ -20,7 +20,8 @@ from tripstar.sources.lake import Lake
 
 
 def _lowercased(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({dimension.label: fold(dimension.label) for dimension in DIMENSIONS})
+    labels = [dimension.label for dimension in DIMENSIONS if dimension.label in rows.columns]
+    return rows.withColumns({label: fold(label) for label in labels})
 
 
 def _load_dimension(spark: SparkSession, data_dir: str, stage: Stage) -> DataFrame:
@@ -151,7 +152,7 @@ def load_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the batches into an empty star, and answer the three standard reports from it with lowercased labels."""
     lake = lake_over_export(spark, data_dir)
     load_batches(lake, lake.raw.batch_ids(), STAR_STAGES)
-    return _lowercased(standard_reports(*lake.star()))
+    return standard_reports(*map(_lowercased, lake.star()))
 
 
 LOAD_AND_REPORT_SQL = f"""
