@@ -34,13 +34,18 @@ def add_counts(fact: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def subtract_counts(fact: DataFrame, counts: DataFrame) -> DataFrame:
-    """The fact without counts that were added earlier. A cell that loses its last trip loses its row."""
-    taken = counts.withColumns({"count_trips": -F.col("count_trips"), "reduced": F.lit(True)})
+    """The fact without counts that were added earlier. A cell that loses its last trip loses its row.
+
+    Computing it fails if a cell would lose more trips than it has.
+    """
+    count, untouched = F.col("count_trips"), F.col("reduced").isNull()
+    taken = counts.withColumns({"count_trips": -count, "reduced": F.lit(True)})
+    overdrawn = F.raise_error(F.concat_ws(" ", F.lit("the count would fall below zero in the cell"), *CELL))
     return (
         union_all([fact, taken])
         .groupBy(*CELL)
-        .agg(F.sum("count_trips").alias("count_trips"), F.max("reduced").alias("reduced"))
-        .where(F.col("reduced").isNull() | (F.col("count_trips") != 0))
+        .agg(F.sum(count).alias("count_trips"), F.max("reduced").alias("reduced"))
+        .where(F.when(untouched | (count > 0), True).when(count == 0, False).otherwise(overdrawn))
         .drop("reduced")
     )
 

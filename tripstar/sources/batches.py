@@ -88,6 +88,10 @@ class BatchFolders:
         names = (name.removeprefix(_PREFIX) for name in self.folder.names() if name.startswith(_PREFIX))
         return sorted("" if name == _EMPTY else unquote(name) for name in names)
 
+    def holds(self, batch_id: str) -> bool:
+        """Whether a batch is there, without listing the others."""
+        return self.batch_folder(batch_id).exists()
+
     def batch_folder(self, batch_id: str) -> Folder:
         return self.folder / (_PREFIX + (_ENCODED.sub(lambda found: f"%{ord(found[0]):02X}", batch_id) or _EMPTY))
 

@@ -51,6 +51,9 @@ class RawLayer(ABC):
     def write(self, *groups: BatchGroup) -> None:
         """Replace these batches and no others."""
 
+    def holds(self, batch_id: str) -> bool:
+        return batch_id in self.batch_ids()
+
     def open(self, batch_ids: Sequence[str]) -> RawBatches:
         """Those of the batches that exist, as standard trips."""
         return RawBatches(self.spark, self.read(batch_ids))
@@ -76,16 +79,15 @@ class ParquetBatches(BatchFolders, RawLayer):
         return in_parallel(self.spark, read_alike, grouped(self._peek(batch_ids, Folder.parquet_layout)).values())
 
     def write(self, *groups: BatchGroup) -> None:
-        batch_ids = {batch_id for group in groups for batch_id in group.batch_ids}
-        old_files = {batch_id: self._files(batch_id) for batch_id in batch_ids.intersection(self.batch_ids())}
+        batch_ids = (batch_id for group in groups for batch_id in group.batch_ids)
+        old_files = {batch_id: self._files(batch_id) for batch_id in filter(self.holds, batch_ids)}
         in_parallel(self.spark, self._swap_in, groups)
 
         # A partitioned write passes over a batch without rows: its folder is still missing, or still has the old files.
-        present = set(self.batch_ids())
         for group in groups:
             schema = StructType(group.fields)
             for batch_id in group.batch_ids:
-                if batch_id not in present:
+                if not self.holds(batch_id):
                     self.batch_folder(batch_id).publish("empty.parquet", small_file([], schema))
                 elif batch_id in old_files and self._files(batch_id) == old_files[batch_id]:
                     small_frame(self.spark, [], schema).write.parquet(self.batch_folder(batch_id).path, "overwrite")

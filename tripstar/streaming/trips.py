@@ -9,6 +9,7 @@ from tripstar.functions.labels import fold
 from tripstar.functions.messages import RAW_STAGE
 from tripstar.functions.times import day_of, week_start
 from tripstar.operators.duplicates import IDENTITY
+from tripstar.plans.counts import pending_batches
 from tripstar.plans.load import STAR_STAGES, StageRun, load_batches
 from tripstar.schemas import COUNT, DATE, NUMBER, TEXT, TRIP, schema_of
 from tripstar.sources.batches import BatchGroup
@@ -38,7 +39,8 @@ def load_star(
         with run.logged():
             run.begin("write the raw batch")
             batch = rows.withColumnRenamed("batch_id", "upload_id").withColumn("batch_id", F.lit(batch_id))
-            lake.raw.write(BatchGroup([batch_id], batch))
+            if pending_batches(lake, [batch_id]):
+                lake.raw.write(BatchGroup([batch_id], batch))
         load_batches(lake, [batch_id], STAR_STAGES, publish=publish)
 
     return start(trips, (lake.root / f"control/streams/{name}").path, load, every)
