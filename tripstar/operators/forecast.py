@@ -1,12 +1,11 @@
 """Forecasts a week of daily trips per region.
 
 Four simple forecasts are mixed. Each divides last week's trips, over all regions, among regions and weekdays: some by
-last week's pattern, which follows change, and some by that of several weeks, which smooths noise. The mix is the one
-that would have done best in the weeks before the forecast.
+last week's pattern, which follows change, and some by that of all earlier weeks, weighted by age, which smooths noise.
+The mix is the one that would have done best in the weeks before the forecast.
 
-Two guards keep bad loads and sudden change from spoiling it. Days far above a region's other days are capped before
-anything is learned from them, and a forecast moves away from the same day of last week by no more than counting noise
-can explain (limited translation; Efron and Morris, 1972).
+No count is altered or left out. What keeps a bad load from spoiling the forecast is the estimator: it moves away from
+the same day of last week by no more than counting noise can explain (limited translation; Efron and Morris, 1972).
 """
 
 from itertools import combinations_with_replacement
@@ -21,79 +20,81 @@ from tripstar.runtime import materialized
 
 FORECASTS = ("last_week", "usual_day", "last_level", "usual_level")
 
-# A day is capped at this multiple of the region's 90th percentile, plus a margin for regions with few trips.
-_CAP_FACTOR, _CAP_MARGIN = 2, 10
+# A week that is this much older than last week has a quarter of its weight. Weights fall with the square of the age.
+_QUARTER_WEIGHT_WEEKS = 6
 _MAX_SHIFT_IN_DEVIATIONS = 2
 _WEIGHT_STEPS = 10
 
 
-def forecast_daily_trips(fact: DataFrame, history_weeks: int = 8, backtest_weeks: int = 8) -> DataFrame:
-    """Hold out the fact's last seven days, and forecast them for each region key that has earlier rows."""
+def forecast_daily_trips(fact: DataFrame, backtest_weeks: int = 8) -> DataFrame:
+    """Hold out the fact's last seven days, and forecast them for each region key that has earlier rows.
+
+    The mix is chosen by forecasting each of the ``backtest_weeks`` before them, also from all that came earlier.
+    """
     keyed = fact.where(F.col("cdregion").isNotNull())
     last_day = F.lit(keyed.agg(day_of(F.max("datetime"))).first()[0]).cast("date")
-    days = materialized(_recent_days(daily_trips(keyed), last_day, 1 + backtest_weeks + history_weeks))
-    forecasts = _with_forecasts(days, history_weeks)
-    weights = _best_mix(forecasts.where(F.col("weeks_ago").between(1, backtest_weeks)))
+    forecasts = _with_forecasts(materialized(_target_days(daily_trips(keyed), last_day, backtest_weeks)))
+    weights = _best_mix(forecasts.where(F.col("weeks_ago") > 0))
 
-    mixed, week_before = sum(F.col(name) * weight for name, weight in zip(FORECASTS, weights)), F.col("week_before")
-    shift = _MAX_SHIFT_IN_DEVIATIONS * F.sqrt(week_before + 1)
+    mixed, week_before = sum(F.col(name) * weight for name, weight in zip(FORECASTS, weights)), F.col("last_week")
+    shift = _MAX_SHIFT_IN_DEVIATIONS * F.sqrt(F.abs(week_before) + 1)
     return forecasts.where(F.col("weeks_ago") == 0).select(
         "cdregion",
-        F.date_sub(last_day, "days_ago").alias("trip_date"),
-        "actual_trips",
+        F.date_sub(last_day, "weekday").alias("trip_date"),
+        F.col("trips").alias("actual_trips"),
         F.greatest(F.least(mixed, week_before + shift), week_before - shift, F.lit(0.0)).alias("predicted_trips"),
     )
 
 
-def _recent_days(daily: DataFrame, last_day: Column, weeks: int) -> DataFrame:
-    """Every day of the last ``weeks``, for the regions that were there before the last of them.
+def _target_days(daily: DataFrame, last_day: Column, backtest_weeks: int) -> DataFrame:
+    """Every day to be forecast, by ``weeks_ago`` and ``weekday``, for the regions that were there before its week.
 
-    A day has its ``actual_trips``, those of the ``week_before``, and its capped ``trips``.
+    A day has its ``trips``, those of ``last_week``, and as ``usual`` the weighted sum of its weekday in all earlier
+    weeks.
     """
     days_ago = F.datediff(last_day, "trip_date")
-    recent = F.map_from_entries(F.collect_list(F.when(days_ago < 7 * weeks, F.struct(days_ago, "trips"))))
-    every_day = F.sequence(F.lit(0), F.lit(7 * weeks - 1))
-    known_days = 7 * (weeks - 1)
-    ninetieth_percentile = F.sort_array(F.slice("series", 8, known_days))[int(0.9 * known_days)]
-    return (
-        daily.groupBy("cdregion")
-        .agg(recent.alias("recent"), F.max(days_ago).alias("age"))
-        .where(F.col("age") >= 7)
-        .withColumn("series", F.transform(every_day, lambda day: F.coalesce(F.try_element_at("recent", day), F.lit(0))))
-        .withColumn("cap", _CAP_FACTOR * ninetieth_percentile + _CAP_MARGIN)
-        .select("cdregion", "series", "cap", F.posexplode("series").alias("days_ago", "actual_trips"))
-        .select(
-            "cdregion",
-            "days_ago",
-            "actual_trips",
-            F.get("series", F.col("days_ago") + 7).alias("week_before"),
-            F.least("actual_trips", "cap").alias("trips"),
+    age, trips = F.floor(days_ago / 7) - F.col("weeks_ago"), F.col("trips")
+    weight = F.pow(1 + (age - 1) / _QUARTER_WEIGHT_WEEKS, -2)
+
+    def sums(weekday: int) -> Column:
+        def total(ages: Column, value: Column) -> Column:
+            return F.sum(F.when((days_ago % 7 == weekday) & ages, value).otherwise(0))
+
+        return F.struct(
+            F.lit(weekday).alias("weekday"),
+            total(age == 0, trips).alias("trips"),
+            total(age == 1, trips).cast("double").alias("last_week"),
+            total(age >= 1, trips * weight).alias("usual"),
         )
-    )
-
 
-def _with_forecasts(days: DataFrame, history_weeks: int) -> DataFrame:
-    """Add ``weeks_ago`` and the ``FORECASTS`` of each day, all made from earlier weeks only."""
-    calendar = {"weeks_ago": F.floor(F.col("days_ago") / 7), "weekday": F.col("days_ago") % 7}
+    return (
+        daily.withColumn("weeks_ago", F.explode(F.sequence(F.lit(0), F.lit(backtest_weeks))))
+        .groupBy("cdregion", "weeks_ago")
+        .agg(F.array(*map(sums, range(7))).alias("days"), F.max(age).alias("age"))
+        .where(F.col("age") >= 1)
+        .select("cdregion", "weeks_ago", F.inline("days"))
+    )
 
-    def earlier(weeks: int, *by: str) -> Column:
-        return F.sum("trips").over(Window.partitionBy(*by).orderBy("weeks_ago").rangeBetween(1, weeks))
 
-    # One row per recent day.
-    overall = days.groupBy("days_ago").agg(F.sum("trips").alias("trips")).withColumns(calendar)
-    overall = overall.select(
-        "days_ago",
-        F.try_divide(earlier(1), earlier(history_weeks)).alias("to_last_week"),
-        F.try_divide(earlier(history_weeks, "weekday"), earlier(history_weeks)).alias("weekday_share"),
-    )
-    forecasts = (
-        earlier(1, "cdregion", "weekday").cast("double"),
-        earlier(history_weeks, "cdregion", "weekday") * F.col("to_last_week"),
-        earlier(1, "cdregion") * F.col("weekday_share"),
-        earlier(history_weeks, "cdregion") * F.col("to_last_week") * F.col("weekday_share"),
+def _with_forecasts(days: DataFrame) -> DataFrame:
+    """Add the ``FORECASTS`` of each day, all made from earlier weeks only."""
+    week, week_of_region = Window.partitionBy("weeks_ago"), Window.partitionBy("cdregion", "weeks_ago")
+    overall = (
+        days.groupBy("weeks_ago", "weekday")
+        .agg(F.sum("last_week").alias("last_week"), F.sum("usual").alias("usual"))
+        .select(
+            "weeks_ago",
+            "weekday",
+            F.try_divide(F.sum("last_week").over(week), F.sum("usual").over(week)).alias("to_last_week"),
+            F.try_divide("usual", F.sum("usual").over(week)).alias("weekday_share"),
+        )
     )
-    days = days.join(overall, "days_ago").withColumns(calendar)
-    return days.withColumns(dict(zip(FORECASTS, forecasts))).fillna(0.0, FORECASTS)
+    forecasts = {
+        "usual_day": F.col("usual") * F.col("to_last_week"),
+        "last_level": F.sum("last_week").over(week_of_region) * F.col("weekday_share"),
+        "usual_level": F.sum("usual").over(week_of_region) * F.col("to_last_week") * F.col("weekday_share"),
+    }
+    return days.join(overall, ["weeks_ago", "weekday"]).withColumns(forecasts).fillna(0.0, FORECASTS)
 
 
 def _best_mix(past: DataFrame) -> list[float]:
