@@ -1,6 +1,6 @@
 """Pickup zones: k-means on trip origins, for all regions at once.
 
-Starting centres are fitted to a histogram of each region's origins, which has a fixed number of bins. Lloyd's algorithm
+Starting centres are fitted to a histogram of each region's origins, whose bins widen outwards. Lloyd's algorithm
 then runs on the origins themselves, one scan per step, until no region would gain from another. Origins are never
 gathered by region: each step joins the centres to them and shuffles only sums per zone.
 """
@@ -15,9 +15,7 @@ from tripstar.functions.labels import fold
 from tripstar.operators.relational import union_all
 from tripstar.runtime import materialized, shuffle_partitions
 
-_BINS_PER_DEVIATION = 4
-_MAX_BIN = 16
-_BINS = (2 * _MAX_BIN + 1) ** 2
+_BINS_PER_DEVIATION = 16
 
 # Once the unsettled regions have less than this share of the origins, further steps scan a copy of only theirs.
 _WORTH_SETTING_ASIDE = 0.1
@@ -54,19 +52,17 @@ def origin_zones(trips: DataFrame, zones: int = 4, tolerance: float = 0.009, max
 def _histogram(origins: DataFrame) -> DataFrame:
     """The mean and number of a region's origins in each bin of a grid that is scaled to their spread.
 
-    A region with no more trips than the grid has bins gets a bin for each of its different origins instead.
+    Bins grow in proportion to their distance from the mean, so some hundreds per axis reach the farthest origin.
     """
     spread = origins.groupBy("region").agg(
-        (F.count("*") <= _BINS).alias("is_small"),
         F.avg("lat").alias("mean_lat"),
         F.avg("lon").alias("mean_lon"),
         F.sqrt(F.var_pop("lat") + F.var_pop("lon")).alias("deviation"),
     )
 
     def bin_of(axis: str) -> Column:
-        steps = F.try_divide(F.col(axis) - F.col(f"mean_{axis}"), "deviation") * _BINS_PER_DEVIATION
-        on_grid = F.floor(F.greatest(F.least(steps, F.lit(_MAX_BIN)), F.lit(-_MAX_BIN)))
-        return F.when(F.col("is_small"), F.col(axis)).otherwise(on_grid).alias(f"{axis}_bin")
+        deviations = F.coalesce(F.try_divide(F.col(axis) - F.col(f"mean_{axis}"), "deviation"), F.lit(0.0))
+        return F.rint(F.asinh(deviations) * _BINS_PER_DEVIATION).cast("int").alias(f"{axis}_bin")
 
     return (
         origins.join(materialized(spread), "region")
@@ -86,14 +82,16 @@ def _starting_centres(histogram: DataFrame, zones: int) -> DataFrame:
         while len(centres) < min(zones, len(points)):
             costs = weights * np.abs(points[:, None] - centres).min(axis=1) ** 2
             centres = np.append(centres, points[costs.argmax()])
-        for _ in range(100):
-            nearest = np.abs(points[:, None] - centres).argmin(axis=1)
+        lowest_cost = np.inf
+        while True:
+            distances = np.abs(points[:, None] - centres)
+            nearest, cost = distances.argmin(axis=1), weights @ distances.min(axis=1) ** 2
+            if cost >= lowest_cost:
+                break
             used = np.unique(nearest)
             members = (used[:, None] == nearest) * weights
             shifts = members @ (points - centres[nearest]) / members.sum(axis=1)
-            centres = centres[used] + shifts
-            if np.abs(shifts).max() < 1e-12:
-                break
+            centres, lowest_cost = centres[used] + shifts, cost
         found = [{"lat": centre.real, "lon": centre.imag} for centre in np.sort(centres)]
         return pa.table({"region": bins["region"][:1], "centres": [found]})
 
