@@ -1,10 +1,11 @@
 """Proposes a region for a trip from where it started.
 
-The model is the commonest region in each cell of several nested grids. A trip takes the answer of the finest cell that
-has seen enough trips, so busy places are told apart finely and empty ones still get an answer.
+The model is the commonest region in each cell of several nested grids, and a trip takes the answer of the finest cell
+that has one. A cell finer than a degree has one only if that clearly beats the degree's answer on training trips that
+were held back from choosing it. So busy places are told apart finely, and stray trips overrule nothing.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstar.functions.geo import is_usable
@@ -14,8 +15,13 @@ from tripstar.runtime import materialized
 
 _STEPS_PER_DEGREE = 32
 
-# The grids, finest first: a cell's side in degrees, and the trips its commonest region needs. The last is one cell.
-GRIDS = ((1 / 32, 8), (1 / 8, 2), (1, 1), (8, 1), (512, 1))
+# The side of a cell in degrees, for each grid from the finest on. The last grid is one cell.
+GRIDS = (1 / 32, 1 / 8, 1, 8, 512)
+
+_DEGREE_LEVEL = GRIDS.index(1)
+_CELL = ["level", "cell_y", "cell_x"]
+# By how many standard deviations of chance a finer answer must lead on the held-back trips.
+_CLEAR_LEAD = 2
 
 
 def _located(trips: DataFrame) -> DataFrame:
@@ -31,25 +37,44 @@ def _in_every_grid(cells: DataFrame) -> DataFrame:
             F.floor(F.col("y") / (side * _STEPS_PER_DEGREE)).alias("cell_y"),
             F.floor(F.col("x") / (side * _STEPS_PER_DEGREE)).alias("cell_x"),
         )
-        for level, (side, _) in enumerate(GRIDS)
+        for level, side in enumerate(GRIDS)
     ]
     return cells.select("*", F.inline(F.array(*enclosing)))
 
 
 def fit(trips: DataFrame) -> DataFrame:
     """The model, as a table: ``predicted_region`` per ``level``, ``cell_y`` and ``cell_x``."""
-    cell = ["level", "cell_y", "cell_x"]
-    votes = _located(trips).where(F.col("region").isNotNull()).groupBy("y", "x", fold("region").alias("region")).count()
-    enough = F.lit([needed for _, needed in GRIDS])[F.col("level")]
-    candidates = _in_every_grid(votes).groupBy(*cell, "region").agg(F.sum("count").alias("votes"))
-    winner = F.min_by("region", F.struct(-F.col("votes"), "region")).alias("predicted_region")
-    return lookup_table(candidates.where(F.col("votes") >= enough), cell, winner)
+    held_back = F.xxhash64("origin_lat", "origin_lon") % 2 == 0
+    labelled = _located(trips).where(F.col("region").isNotNull())
+    places = labelled.groupBy("y", "x", fold("region").alias("region")).agg(
+        F.count("*").alias("votes"), F.count_if(held_back).alias("held_back")
+    )
+    degree = [F.floor(F.min(axis) / _STEPS_PER_DEGREE).alias(f"degree_{axis}") for axis in ("y", "x")]
+    by_cell = _in_every_grid(places).groupBy(*_CELL, "region")
+    votes = materialized(by_cell.agg(F.sum("votes").alias("votes"), F.sum("held_back").alias("held_back"), *degree))
+
+    def of_winner(name: str, score: Column) -> Column:
+        return F.min_by(name, F.struct(-score, "region"))
+
+    level, commonest = F.col("level"), of_winner("region", F.col("votes")).alias("predicted_region")
+    coarse = lookup_table(votes.where(level >= _DEGREE_LEVEL), _CELL, commonest)
+    defaults = coarse.where(level == _DEGREE_LEVEL).drop("level").toDF("degree_y", "degree_x", "default")
+    choosing = F.col("votes") - F.col("held_back")
+    wins = of_winner("held_back", choosing)
+    losses = F.sum(F.when(F.col("region") == F.col("default"), F.col("held_back")).otherwise(0))
+    fine = lookup_table(
+        votes.where(level < _DEGREE_LEVEL).join(defaults, ["degree_y", "degree_x"]),
+        _CELL,
+        of_winner("region", choosing).alias("predicted_region"),
+        (wins - losses > _CLEAR_LEAD * F.sqrt(wins + losses)).alias("proven"),
+    )
+    return coarse.unionByName(fine.where("proven").drop("proven"))
 
 
 def predict(trips: DataFrame, model: DataFrame) -> DataFrame:
     """The trips with a usable origin, with ``predicted_region``. The model is consulted once per place."""
     located = _located(trips)
-    answers = _in_every_grid(located.select("y", "x").distinct()).join(model, ["level", "cell_y", "cell_x"])
+    answers = _in_every_grid(located.select("y", "x").distinct()).join(model, _CELL)
     finest = answers.groupBy("y", "x").agg(F.min_by("predicted_region", "level").alias("predicted_region"))
     return located.join(materialized(finest), ["y", "x"], "left").drop("y", "x")
 
