@@ -137,7 +137,7 @@ def peak_concurrent_runs(log: DataFrame, limit: int = CONCURRENT_RUN_LIMIT) -> D
 
 def stage_duration_model(uploads: DataFrame, log: DataFrame) -> DataFrame:
     """Per stage, the least-squares line of duration on upload size and its error; null if all sizes are equal."""
-    observations = (
+    observations = materialized(
         successful_attempts(log)
         .join(uploads, "hashid")
         .select("stage", "seconds", (F.col("size_bytes") / 1_000_000).alias("megabytes"))
@@ -145,10 +145,12 @@ def stage_duration_model(uploads: DataFrame, log: DataFrame) -> DataFrame:
     )
     covariance = F.covar_pop("seconds", "megabytes")
     slope = F.when(F.min("megabytes") < F.max("megabytes"), covariance / F.var_pop("megabytes"))
-    unexplained = F.var_pop("seconds") - slope * covariance
-    return observations.groupBy("stage").agg(
+    lines = observations.groupBy("stage").agg(
         F.count("*").alias("runs"),
         (F.avg("seconds") - slope * F.avg("megabytes")).alias("base_seconds"),
         slope.alias("seconds_per_mb"),
-        F.sqrt(F.when(unexplained < 0, 0).otherwise(unexplained)).alias("rmse"),
     )
+    # Residuals take a second pass, as a difference of variances would cancel their digits. There are four stages.
+    residual = F.col("seconds") - F.col("base_seconds") - F.col("seconds_per_mb") * F.col("megabytes")
+    fitted = observations.join(F.broadcast(lines), "stage")
+    return fitted.groupBy(*lines.columns).agg(F.sqrt(F.avg(residual * residual)).alias("rmse"))
