@@ -35,18 +35,21 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
 def data_dirs(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
-    """Folders of exported tables: two sizes of ordinary data, one full of odd rows and one without rows."""
+    """Folders of exported tables: three sizes of ordinary data, one full of odd rows and one without rows."""
     odd, empty = tmp_path_factory.mktemp("odd"), tmp_path_factory.mktemp("empty")
     odd_tables.export(odd, odd_tables.build())
     odd_tables.export(empty, {})
     return {
         "small": str(data_root / "sf0.001"),
         "medium": str(data_root / "sf0.01"),
+        "large": str(data_root / "sf0.1"),
         "odd": str(odd),
         "empty": str(empty),
     }

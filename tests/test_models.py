@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.building import trip, trips_frame
 from tests.comparing import assert_close_rows, bag
+from tests.plans import executed, nodes
 from tripstar.operators import estimates, flow_rank, forecast, hotspots, region_model, sampling, zones
 from tripstar.queries.inputs import table
 from tripstar.runtime import small_frame
@@ -186,6 +187,21 @@ def test_sample_depends_on_the_seed_and_not_on_partitioning(trips, set_conf):
     assert drawn(trips, seed=1) != first
 
 
+def test_only_the_rows_with_a_chance_are_shuffled_whole(spark, monkeypatch):
+    rows = [trip(origin=(1.0, float(number % 45_000))) for number in range(50_000)]
+    store, wide_shuffles = sampling.materialized, []
+
+    def measure_and_store(some):
+        if "origin_lon" in some.columns:
+            exchanges = (node for node in nodes(executed(some)) if node.nodeName() == "Exchange")
+            wide_shuffles.extend(node.metrics().apply("shuffleRecordsWritten").value() for node in exchanges)
+        return store(some)
+
+    monkeypatch.setattr(sampling, "materialized", measure_and_store)
+    assert sampling.sample_by_region(store(trips_frame(spark, rows))).count() == 500
+    assert 500 <= sum(wide_shuffles) < 1000
+
+
 def test_each_copy_of_a_row_is_a_candidate_of_its_own(spark):
     sources = ["copied"] * 3 + ["single"]
     rows = [trip(region=f"r{region}", datasource=source) for region in range(4000) for source in sources]
@@ -233,7 +249,7 @@ def test_zones_find_separate_clusters(spark):
     assert [(round(row.center_lat), round(row.center_lon), row.trips) for row in found] == [(*c, 100) for c in clusters]
 
 
-@pytest.mark.parametrize("data", ["small", "medium"])
+@pytest.mark.parametrize("data", ["small", "medium", "large", "odd"])
 def test_forecast_beats_repeating_last_week(spark, data_dirs, data):
     fact, daily = table(spark, data_dirs[data], "facttrips"), Counter()
     for row in fact.dropna(subset=["cdregion", "datetime"]).collect():
@@ -245,7 +261,19 @@ def test_forecast_beats_repeating_last_week(spark, data_dirs, data):
     assert bag(row[:3] for row in found) == bag((key, day, daily[key, day]) for key in regions for day in held_out)
     assert all(0 <= row.predicted_trips < math.inf for row in found)
     error = sum((actual - predicted) ** 2 for _, _, actual, predicted in found)
-    assert error < sum((actual - daily[region, day - timedelta(7)]) ** 2 for region, day, actual, _ in found)
+    repeated = sum((actual - daily[region, day - timedelta(7)]) ** 2 for region, day, actual, _ in found)
+    assert error <= 1.1 * repeated if data == "odd" else error < repeated
+
+
+def test_forecast_learns_from_the_oldest_day_at_its_full_count(spark):
+    rng, days = random.Random(1), [datetime(2022, 1, 3) + timedelta(day) for day in range(1050)]
+    rows = [(f"r{region}", "s", day, rng.randint(380, 420)) for region in range(6) for day in days]
+
+    def forecast_with(oldest_count):
+        fact = small_frame(spark, [*rows, ("r0", "t", days[0], oldest_count)], FACT)
+        return sum(row[3] for row in forecast.forecast_daily_trips(fact).collect() if row.cdregion == "r0")
+
+    assert forecast_with(10_000) + 1 < forecast_with(30_000)
 
 
 @pytest.mark.parametrize("data", ["medium", "odd"])
@@ -293,6 +321,14 @@ def test_inferred_regions_are_as_good_as_the_commonest_of_the_whole_degree(trips
     assert sum(row.predicted_region == row.region for row in known) >= simple
 
 
+@pytest.mark.parametrize(("n_strays", "expected"), [(2, "alder"), (40, "birch")])
+def test_a_finer_cell_overrules_its_degree_only_with_clear_evidence(spark, n_strays, expected):
+    rows = [trip("b1", "Alder", origin=(10.9, 20.9 + step / 1e4)) for step in range(100)]
+    rows += [trip("b1", "Birch", origin=(10.01, 20.01 + step / 1e4)) for step in range(n_strays)]
+    found = region_model.infer_missing_region(trips_frame(spark, [*rows, trip("b2", None, origin=(10.01, 20.01))]))
+    assert [row.predicted_region for row in found.collect()] == [expected]
+
+
 def test_held_out_regions_are_never_learned(spark):
     rows = [trip("b1", "Far", origin=(-89.0, -179.0)), *[trip("b2", "Near", origin=(89.0, 179.0))] * 20]
     trained = region_model.infer_missing_region(trips_frame(spark, rows))

@@ -10,6 +10,8 @@ from tripstar.runtime import materialized
 # The cutoff leaves fewer candidates than a region needs with a chance below exp(-_SAFETY).
 _SAFETY = 40
 _CANDIDATES_PER_RANGE = 10_000
+# A row with more copies than this is taken to have a lot under the cutoff, without trying each copy.
+_COPIES_TRIED_BY_HASH = 1000
 
 
 def sample_by_region(trips: DataFrame, one_in: int = 100, seed: int = 0) -> DataFrame:
@@ -18,22 +20,34 @@ def sample_by_region(trips: DataFrame, one_in: int = 100, seed: int = 0) -> Data
     Every row draws a lot between 0 and 1, and the smallest lots win. A lot is a hash of the row's values and of which
     copy of them it is, so the sample depends on the rows and the seed but not on their order or partitioning. Only lots
     under a cutoff just above the sampling rate are ranked (Meng, 2013), in ranges, so no task sorts a whole region.
+    Copies are counted by their hashes, so only rows with such a lot are shuffled whole.
     """
-    columns = trips.columns
+    columns, copies, cutoff = trips.columns, F.col("copies"), F.col("cutoff")
 
     def lot(copy: Column) -> Column:
-        return F.xxhash64(F.lit(seed), *columns, copy.cast("long")) / 2.0**64 + 0.5
+        return F.xxhash64(F.lit(seed), "row_hash", copy.cast("long")) / 2.0**64 + 0.5
 
-    different = trips.groupBy(*columns).agg(F.count("*").alias("copies")).withColumn("stratum", fold("region"))
+    strata = materialized(_strata(trips, one_in))
+    hashed = trips.withColumns({"row_hash": F.xxhash64(*columns), "stratum": fold("region")})
+    hashed = join_null_safe(hashed, strata, ["stratum"])
+    later_copy_draws = F.exists(F.sequence(F.lit(2), copies), lambda copy: lot(copy) < cutoff)
+    drawn_again = materialized(
+        hashed.groupBy("row_hash")
+        .agg(F.count("*").alias("copies"), F.max(cutoff).alias("cutoff"))
+        .where(F.when(copies > _COPIES_TRIED_BY_HASH, True).when(copies > 1, later_copy_draws))
+        .select("row_hash")
+    )
+    first_copy_draws = lot(F.lit(1)) < cutoff
     in_the_running = materialized(
-        join_null_safe(different, materialized(_strata(trips, one_in)), ["stratum"]).where(
-            (F.col("copies") > 1) | (lot(F.lit(1)) < F.col("cutoff"))
-        )
+        hashed.where(first_copy_draws)
+        .unionByName(hashed.where(~first_copy_draws).join(drawn_again, "row_hash", "left_semi"))
+        .groupBy(*hashed.columns)
+        .agg(F.count("*").alias("copies"))
     )
     candidates = (
         repeat_rows(in_the_running, "copies")
         .withColumn("lot", lot(F.col("copy")))
-        .where(F.col("lot") < F.col("cutoff"))
+        .where(F.col("lot") < cutoff)
         .withColumns({"range": F.floor(F.col("lot") * F.col("size") / _CANDIDATES_PER_RANGE), "rows": F.lit(1)})
     )
     ranked = with_running_total(candidates, "rows", ["stratum"], "range", ["lot", *columns])
