@@ -115,3 +115,14 @@ def test_a_run_is_listed_once_overdue_and_withdrawn_by_a_late_success(folder, de
     overdue = [(run, began, START, 2880) for run in "ab"]
     assert deliver(job, STATUS, ("d", at("2024-01-03 00:00:00.000001"), SUCCESS)) == bag(overdue)
     assert deliver(job, STATUS, ("a", at("2023-12-31"), SUCCESS), ("c", began, START)) == bag(overdue[1:])
+
+
+def test_changed_runs_leave_older_files_alone_until_they_are_compacted(folder, deliver, tmp_path):
+    job, expected, files = status.LoadStatus(folder / "job", compact_every=2), {}, []
+    for day in (1, 2, 3):
+        rows = [(f"run {run}", at(f"2024-01-0{day}"), START) for run in range(50 * day, 50 * day + 100)]
+        deliver(job, STATUS, *rows)
+        expected |= {run: time for run, time, _ in rows}
+        assert bag(job.read().select("hashid", "datetime")) == bag(expected.items())
+        files.append(set(tmp_path.glob("job/changes/*/*.parquet")))
+    assert files[0] < files[1] and files[0].isdisjoint(files[2]) and files[1] - files[0] < files[2]

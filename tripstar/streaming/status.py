@@ -5,50 +5,57 @@ The state is a few minima and maxima per run, so messages may come in any order
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tripstar.files import Folder
 from tripstar.operators.monitoring import JOB_TIMEOUT_MINUTES, run_progress, stalled_runs
 from tripstar.operators.timing import STAGE_RUN, stage_spans
-from tripstar.runtime import computed_once
-from tripstar.schemas import NUMBER, TEXT, TIME, schema_of
-from tripstar.sources.tables import Table, by_hash
+from tripstar.schemas import COUNT, NUMBER, TEXT, TIME, schema_of
+from tripstar.sources.tables import Journal, Table
 from tripstar.streaming.arrivals import start
 
 
 class RunTable(ABC):
     """A table in ``folder`` that follows an aggregate of the log.
 
-    Only the runs that a micro-batch changed leave the state, and only the hash buckets that hold them are rewritten.
-    A folder must keep its number of ``buckets`` for life.
+    A micro-batch writes just the runs that it changed, and a reader takes the newest row of each. After every
+    ``compact_every`` micro-batches their changes are folded into a base table, and their folders are used again. A
+    folder must keep that number for life.
     """
 
     schema: StructType
     keys: tuple[str, ...] = ("hashid",)
 
-    def __init__(self, folder: Folder, buckets: int = 16):
+    def __init__(self, folder: Folder, compact_every: int = 100):
+        stored = StructType([*self.schema, StructField("micro_batch", COUNT)])
         self._checkpoint = (folder / "checkpoint").path
-        self._table = Table(folder, "runs", self.schema, by_hash("hashid", buckets))
+        self._base, self._changes = Table(folder, "runs", stored), Journal(folder / "changes", stored)
+        self._compact_every = compact_every
 
     def start(self, log: DataFrame, every: str | None = None) -> StreamingQuery:
         return start(self._aggregate(log).select(*self.schema.names), self._checkpoint, self._on_batch, every)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._newest().select(*self.schema.names)
 
     @abstractmethod
     def _aggregate(self, log: DataFrame) -> DataFrame:
         """One row per key."""
 
-    def _store(self, changes: DataFrame) -> None:
-        self._table.upsert(changes, self.keys)
+    def _newest(self) -> DataFrame:
+        rows = self._base.read().unionByName(self._changes.read())
+        values = (F.max_by(name, "micro_batch").alias(name) for name in rows.columns if name not in self.keys)
+        return rows.groupBy(*self.keys).agg(*values)
 
-    def _on_batch(self, changes: DataFrame, _: int) -> None:
-        with self._table.writing():
-            self._store(changes)
+    def _on_batch(self, changes: DataFrame, number: int) -> None:
+        turn = number % self._compact_every
+        with self._base.writing():
+            self._changes.append(changes.withColumn("micro_batch", F.lit(number).cast(COUNT)), delivery=str(turn))
+            if turn == self._compact_every - 1:
+                self._base.replace(self._newest())
 
 
 class LoadStatus(RunTable):
@@ -73,26 +80,15 @@ class StageDurations(RunTable):
 class StalledRuns(RunTable):
     """The unfinished runs that have been silent for longer than a timeout.
 
-    What is stored are the unfinished runs and the clock, which is the newest time in the log. The list is a filter on
-    those, so a run appears when the clock passes its deadline, without being rewritten, and leaves when a message
-    finishes or revives it.
+    The list is a filter on the stored runs, whose newest time is the clock. So a run appears when the clock passes its
+    deadline, without being rewritten, and leaves when a message finishes or revives it.
     """
 
     schema = schema_of(hashid=TEXT, datetime=TIME, comments=TEXT, finished=BooleanType())
 
     def read(self, timeout_minutes: int = JOB_TIMEOUT_MINUTES) -> DataFrame:
-        return stalled_runs(self._table.read(), self._clock(), timeout_minutes)
+        runs = super().read()
+        return stalled_runs(runs, runs.agg(F.max("datetime")).scalar(), timeout_minutes)
 
     def _aggregate(self, log: DataFrame) -> DataFrame:
         return run_progress(log)
-
-    def _clock(self) -> Column:
-        return F.lit(self._table.notes().get("clock")).cast(TIME)
-
-    def _store(self, changes: DataFrame) -> None:
-        def still_open(stored: DataFrame, changed: DataFrame) -> DataFrame:
-            return stored.join(changed, "hashid", "left_anti").unionByName(changed.where(~F.col("finished")))
-
-        with computed_once(changes) as computed:
-            clock = computed.agg(F.greatest(F.max("datetime"), self._clock()).cast("string")).first()[0]
-            self._table.merge(computed, still_open, {"clock": clock})
