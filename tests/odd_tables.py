@@ -78,6 +78,7 @@ def build(seed: int = 0) -> dict[str, list[tuple]]:
         "facttrips": _fact(rng),
         "uploads": [(str(run), rng.choice(BATCHES), rng.choice([None, 0, 5, 3 << 30])) for run in range(-3, 25)],
         "trips_load": _log(rng),
+        "raw_history": [row[:4] for row in _trips(rng)] + [("lost", "Fir", None, None)] * 2,
     }
 
 

@@ -19,7 +19,7 @@ from tests.comparing import bag
 from tripstar.functions.messages import FACT_STAGE, RAW_STAGE, STAGES
 from tripstar.operators.quality import star_integrity_audit
 from tripstar.plans import maintenance, weekly_report
-from tripstar.plans.counts import BatchIsCounted
+from tripstar.plans.counts import BatchIsCounted, not_yet_counted
 from tripstar.plans.load import STAR_STAGES, BatchesRejected, LoadStopped, load_batch, load_batches
 from tripstar.plans.quarantine import quarantine_bad_records
 from tripstar.plans.reporting import run_report
@@ -151,6 +151,18 @@ def test_copies_are_dropped_within_a_batch_and_across_loads(spark, lake):
         maintenance.retract(lake, ["b2"])
 
 
+def test_dropping_copies_opens_only_the_days_that_a_batch_brings(spark, lake):
+    earlier = [trip("b1", time=f"2024-01-0{day} 08:05") for day in (1, 2, 3)]
+    new = [trip("b3", time="2024-01-02 08:05"), trip("b3", time="2024-01-02 09:00")]
+    lake.raw.store(trips_frame(spark, [*earlier, ("b2", *new[1][1:]), *new]))
+    load_batches(lake, ["b2"], STAR_STAGES)
+    load_batches(lake, ["b1"], STAR_STAGES, drop_copies=True)
+    maintenance.retract(lake, ["b2"])
+    unseen = not_yet_counted(lake, lake.raw.open(["b3"]).trips)
+    assert {path.split("/")[-2] for path in unseen.inputFiles()} == {"batch_id=b3", "day=20240102"}
+    assert bag(unseen) == bag([new[1][1:]])
+
+
 def test_a_file_sent_twice_counts_twice_until_it_is_retracted_once(lake):
     load_batches(lake, land(lake, b1=FIRST_UPLOAD, b2=SECOND_UPLOAD, b3=FIRST_UPLOAD))
     assert sum(cells(lake).values()) == 19
@@ -169,7 +181,7 @@ def test_the_raw_rows_of_a_counted_batch_are_not_changed(lake):
         maintenance.drop_repeated_rows(lake, "b1")
     with pytest.raises(BatchIsCounted, match="b1"):
         quarantine_bad_records(lake, lake.landing.read_lines(["b1"]))
-    assert {row.uncounted_trips for row in run_report(lake, "reconcile_counts").collect()} == {0}
+    assert run_report(lake, "reconcile_counts").collect() == []
 
 
 def test_publishing_can_be_left_for_later(lake):

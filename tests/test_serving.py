@@ -1,5 +1,6 @@
 """Publication to a database inside the test's own JVM, and to the session catalog."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,12 +11,13 @@ from tests.building import FIRST_UPLOAD, at, land
 from tests.comparing import bag
 from tests.plans import planned
 from tripstar.plans.load import load_batches
+from tripstar.plans.maintenance import publish_months
 from tripstar.queries.inputs import STAR, table, tables
 from tripstar.runtime import small_frame
-from tripstar.schemas import REGIONS, STATUS
+from tripstar.schemas import FACT, REGIONS, STATUS
 from tripstar.sources import catalog
+from tripstar.sources.database import Database
 from tripstar.sources.lake import Lake
-from tripstar.sources.serving import Database
 
 
 @pytest.fixture
@@ -32,9 +34,8 @@ def user_tables(database):
     return [row.tablename for row in names.collect()]
 
 
-@pytest.mark.parametrize("truncate", ["true", "false"])
-def test_declared_types_stay_and_a_failed_publication_leaves_the_old_rows(spark, database, truncate):
-    database = Database(spark, database.url, {"truncate": truncate})
+def test_declared_types_stay_and_a_failed_publication_leaves_the_old_rows(spark, database):
+    database = Database(spark, database.url, table_names={"dimregions": "dimregions"})
     database.execute("CREATE TABLE dimregions (region VARCHAR(5), cdregion VARCHAR(64))")
     database.replace("dimregions", regions(spark, ("k0", "Ash")))
     database.replace("dimregions", regions(spark, ("k1", "Alder"), (None, None)))
@@ -86,14 +87,58 @@ def test_reading_by_time_ranges_returns_each_row_once(spark, database, times):
 
 def test_a_load_publishes_to_the_database_of_the_session(spark, database, set_conf, tmp_path):
     assert Database.from_settings(spark) is None
-    set_conf({"spark.tripstar.jdbc.url": database.url, "spark.tripstar.jdbc.table.facttrips": "trips.facttrips"})
+    set_conf({"spark.tripstar.jdbc.url": database.url, "spark.tripstar.jdbc.table.facttrips": "reports.counts"})
     lake = Lake(spark, str(tmp_path), Database.from_settings(spark))
     load_batches(lake, land(lake, b1=FIRST_UPLOAD))
-    assert bag(database.read("trips.facttrips")) == bag(lake.fact.read())
-    assert bag(database.read("dimregions")) == bag(lake.dimensions[REGIONS].read())
+    assert bag(database.read("reports.counts")) == bag(lake.fact.read())
+    assert bag(database.read("trips.dimregions")) == bag(lake.dimensions[REGIONS].read())
     assert bag(database.read("trips_load")) == bag(lake.log.read())
 
 
+@pytest.fixture
+def transactions(monkeypatch):
+    """The statements of each transaction that is run from here on."""
+    seen, execute = [], Database.execute
+
+    def record(database, *statements):
+        seen.append(statements)
+        execute(database, *statements)
+
+    monkeypatch.setattr(Database, "execute", record)
+    return seen
+
+
+def test_a_fact_with_a_stray_year_is_written_and_read_in_even_ranges(spark, database, transactions):
+    times = [None, at("1970-01-01"), *(at("2024-03-09") + timedelta(hours=hour) for hour in range(158))]
+    database.replace("facttrips", small_frame(spark, [("old", "s", at("2030-01-01"), 1), ("old", "s", None, 1)], FACT))
+    transactions.clear()
+    rows = [("r", "s", time, 1) for time in times]
+    database.replace("facttrips", small_frame(spark, rows, FACT))
+    assert sum(statements[-1].startswith("INSERT") for statements in transactions) == 8
+    stored = database.read("facttrips")
+    assert bag(stored) == bag(rows)
+    assert set(bag(stored.select(F.spark_partition_id())).values()) == {20}
+
+
+def test_a_status_message_creates_no_table(spark, database, tmp_path, transactions):
+    database.declare()
+    transactions.clear()
+    lake = Lake(spark, str(tmp_path), database)
+    lake.log_status([("run", "It's\na message")])
+    assert transactions == [] and bag(database.read("control.trips_load")) == bag(lake.log.read())
+
+
+def test_only_the_months_of_a_batch_are_published(spark, lake, database):
+    stale = [("r", "s", time and at(time), 9) for time in ("2024-01-31 23:00", "2024-02-29 23:00", "2024-03-01", None)]
+    database.replace("facttrips", small_frame(spark, stale, FACT))
+    header = "region,datasource,datetime\n"
+    load_batches(lake, land(lake, b1=header + ",,2024-01-31 08:00:00", b2=header + ",,2024-02-01 00:00:00\n,,never"))
+    for _ in range(2):
+        assert sorted(publish_months(lake, database, ["b2"])) == [0, 202402]
+    new = [(None, None, at("2024-02-01"), 1), (None, None, None, 1)]
+    assert bag(database.read("facttrips")) == bag([stale[0], stale[2], *new])
+
+
 def test_the_star_can_be_queried_by_name(spark, data_dirs):
     fact, *dimensions = tables(spark, data_dirs["odd"], *STAR)
     catalog.register_views(fact, *dimensions)

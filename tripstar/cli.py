@@ -4,6 +4,7 @@ import argparse
 import json
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,9 +18,9 @@ from tripstar.queries.inputs import STAR, table
 from tripstar.runtime import session_builder
 from tripstar.schemas import STATUS, STATUS_TABLE, TRIP, text_schema
 from tripstar.sources import catalog
+from tripstar.sources.database import JDBC_SETTINGS, VARCHAR_LENGTH, Database
 from tripstar.sources.lake import Lake
 from tripstar.sources.landing import BatchAlreadyLanded
-from tripstar.sources.serving import Database
 from tripstar.sources.tables import ChangeInProgress
 from tripstar.streaming import status, trips
 from tripstar.streaming.arrivals import read_arrivals
@@ -46,6 +47,10 @@ def _lake(spark: SparkSession, args: Arguments) -> Lake:
     return Lake(spark, args.root, Database.from_settings(spark))
 
 
+def _database(spark: SparkSession) -> Database:
+    return Database.from_settings(spark) or sys.exit(f"tripstar: this command needs the setting {JDBC_SETTINGS}url")
+
+
 def _deliver(rows: DataFrame, args: Arguments) -> None:
     if args.output:
         rows.write.parquet(args.output)
@@ -87,6 +92,16 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
     maintenance.publish_star(_lake(spark, args))
 
 
+def _publish_months(spark: SparkSession, args: Arguments) -> None:
+    """Replace in the database only the months of the fact that some batches touch."""
+    print(json.dumps({"months": maintenance.publish_months(_lake(spark, args), _database(spark), args.batch_id)}))
+
+
+def _declare(spark: SparkSession, args: Arguments) -> None:
+    """Create the database's schemas and tables, unless they exist."""
+    _database(spark).declare(args.varchar_length)
+
+
 def _catalog(spark: SparkSession, args: Arguments) -> None:
     """Copy the star and the status log to declared tables of the catalog, and the fact to a bucketed one as well."""
     lake = _lake(spark, args)
@@ -109,6 +124,20 @@ def _repair(spark: SparkSession, args: Arguments) -> None:
     _publish(spark, args)
 
 
+def _correct(spark: SparkSession, args: Arguments) -> None:
+    """Find which of the raw batches behind an adopted fact it lost or doubled, put that right and publish the star."""
+    lake = _lake(spark, args)
+    maintenance.correct_miscounts(lake, args.batch_id)
+    _publish(spark, args)
+    _deliver(lake.corrections.read(), args)
+
+
+def _merge_labels(spark: SparkSession, args: Arguments) -> None:
+    """Give one key to labels that differ only in outer spaces or Unicode composition, and publish the star."""
+    maintenance.merge_label_variants(_lake(spark, args))
+    _publish(spark, args)
+
+
 def _retract(spark: SparkSession, args: Arguments) -> None:
     """Take batches out of the fact, by default those that repeat an earlier one, and publish the star."""
     lake = _lake(spark, args)
@@ -122,6 +151,11 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
     weekly_report.refresh_report(_lake(spark, args), args.batch_id)
 
 
+def _weekly(spark: SparkSession, args: Arguments) -> None:
+    """Report the weekly average trips of one region over a period."""
+    _deliver(weekly_report.region_report(_lake(spark, args), args.region, args.first_day, args.last_day), args)
+
+
 def _report(spark: SparkSession, args: Arguments) -> None:
     """Run a report on the lake's current tables."""
     _deliver(run_report(_lake(spark, args), args.name, **args.options), args)
@@ -190,12 +224,21 @@ def _parser() -> argparse.ArgumentParser:
     command("quarantine", _quarantine, lake, batches, result)
     command("adopt", _adopt, lake).add_argument("data_dir")
     command("publish", _publish, lake)
+    command("publish-months", _publish_months, lake, batches)
+    command("declare", _declare).add_argument("--varchar-length", type=int, default=VARCHAR_LENGTH)
     command("catalog", _catalog, lake).add_argument("--buckets", type=int, default=catalog.BUCKETS)
     command("rebuild", _rebuild, lake)
     command("repair", _repair, lake)
     command("retract", _retract, lake).add_argument("--batch-id", nargs="+")
+    command("correct", _correct, lake, batches, result)
+    command("merge-labels", _merge_labels, lake)
     command("refresh", _refresh, lake, batches)
 
+    weekly = command("weekly", _weekly, lake, result)
+    weekly.add_argument("region")
+    weekly.add_argument("first_day", type=date.fromisoformat)
+    weekly.add_argument("last_day", type=date.fromisoformat)
+
     reporting = command("report", _report, lake, result)
     reporting.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
     reporting.add_argument("--options", type=json.loads, default={}, help='as JSON, such as \'{"name": "kiosk"}\'')

@@ -4,6 +4,7 @@
 in a daylight-saving gap. These functions use only dates and intervals, which don't.
 """
 
+from calendar import monthrange
 from datetime import date
 
 from pyspark.sql import Column
@@ -46,6 +47,12 @@ def month_number(time: ColumnOrName) -> Column:
     return F.coalesce(F.year(time) * 100 + F.month(time), F.lit(0))
 
 
+def month_days(number: int) -> tuple[date, date]:
+    """The first and last day of the month yyyyMM."""
+    year, month = divmod(number, 100)
+    return date(year, month, 1), date(year, month, monthrange(year, month)[1])
+
+
 def day_number(time: ColumnOrName) -> Column:
     """The day as the number yyyyMMdd, or 0 for null."""
     return F.coalesce(month_number(time) * 100 + F.day(time), F.lit(0))

@@ -50,15 +50,11 @@ def subtract_counts(fact: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_counts(trips: DataFrame, fact: DataFrame) -> DataFrame:
-    """Each cell of the stored fact or of the raw trips, with its stored count and its ``uncounted_trips``.
-
-    Those are dropped copies and trips of pending or retracted batches. They are negative for counts that no raw trip
-    explains, such as inherited ones.
-    """
-    delivered = hourly_counts(trips).withColumnRenamed("count_trips", "delivered")
-    cells = side_by_side(CELL, fact, delivered).fillna(0, ["count_trips", "delivered"])
-    return cells.select(*CELL, "count_trips", (F.col("delivered") - F.col("count_trips")).alias("uncounted_trips"))
+def stored_and_raw(trips: DataFrame, fact: DataFrame) -> DataFrame:
+    """Each cell of the fact or of the raw trips, with its ``stored_trips`` and ``raw_trips``; 0 where it has none."""
+    sides = {"stored_trips": fact, "raw_trips": hourly_counts(trips)}
+    counts = union_all(rows.select(*CELL, F.col("count_trips").alias(name)) for name, rows in sides.items())
+    return counts.groupBy(*CELL).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in sides))
 
 
 def weekly_cell_totals(cells: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ size is set by the dimensions and the calendar, however many rows one region has
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstar.functions.labels import label_equals
+from tripstar.functions.labels import fold, label_equals
 from tripstar.functions.times import HOUR, month_start, week_bucket, week_start, whole_units_between
 from tripstar.operators.dimensions import one_row_per_key, with_label, with_labels
 from tripstar.operators.relational import union_all
@@ -43,6 +43,17 @@ def weekly_avg_trips(fact: DataFrame, regions: DataFrame) -> DataFrame:
     return weekly_mean(fact, regions).orderBy(F.asc_nulls_last("region"), F.asc_nulls_last("week_start_date"))
 
 
+def region_weeks(fact: DataFrame, regions: DataFrame, name: str) -> DataFrame:
+    """For the region with this name in any case, each week's fact rows, trips and trips per row, in order."""
+    return (
+        fact.join(regions.where(label_equals("region", name)), "cdregion", "left_semi")
+        .groupBy(fold(F.lit(name)).alias("region"), week_start("datetime").alias("week_start_date"))
+        .agg(*reversed(_volume()))
+        .withColumn("weekly_avg_trips", F.col("trips") / F.col("row_count"))
+        .orderBy(F.asc_nulls_last("week_start_date"))
+    )
+
+
 def region_activity(fact: DataFrame, regions: DataFrame) -> DataFrame:
     """Fact rows and trips per region. Null and unknown keys form one row with a null key."""
     members = one_row_per_key(regions, REGIONS)

@@ -8,11 +8,10 @@ from collections.abc import Sequence
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tripstar.functions.times import day_of
 from tripstar.operators.duplicates import unseen_trips
 from tripstar.operators.facts import add_counts, hourly_counts, subtract_counts
-from tripstar.operators.relational import join_null_safe
 from tripstar.sources.lake import Lake
 
 
@@ -49,12 +48,22 @@ def require_uncounted(lake: Lake, batch_ids: Sequence[str]) -> None:
         raise BatchIsCounted(f"the fact already counts: {', '.join(counted)}")
 
 
+def index_counted_trips(lake: Lake) -> None:
+    """Add the different trips of each counted batch to ``lake.counted_trips``, unless its notes already name the batch.
+
+    Rows that a stop leaves there twice do no harm, as the table is only asked whether it has a trip.
+    """
+    with lake.counted_trips.writing() as index:
+        indexed = index.notes()
+        if missing := [batch_id for batch_id in counted_batches(lake) if batch_id not in indexed]:
+            index.append(lake.raw.open(missing).trips.distinct(), indexed | dict.fromkeys(missing, True))
+
+
 def not_yet_counted(lake: Lake, trips: DataFrame) -> DataFrame:
-    """Each different trip once, unless a counted batch has it. Only earlier trips of the same days are shuffled."""
-    earlier = lake.raw.open(counted_batches(lake)).trips
-    days = trips.select(day_of("datetime").alias("day")).distinct()
-    same_days = join_null_safe(earlier.withColumn("day", day_of("datetime")), days, ["day"], "left_semi")
-    return unseen_trips(trips, same_days)
+    """Each different trip once, unless a counted batch has it. Only earlier trips of the same days are read."""
+    index_counted_trips(lake)
+    same_days = lake.counted_trips.read(lake.counted_trips.partitions_of(trips))
+    return unseen_trips(trips, same_days.where(~F.col("batch_id").isin(batches_standing(lake, Standing.RETRACTED))))
 
 
 def add_batches(

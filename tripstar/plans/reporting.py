@@ -5,10 +5,10 @@ import inspect
 from pyspark.sql import DataFrame
 
 from tripstar.operators import (
+    corrections,
     dimensions,
     duplicates,
     estimates,
-    facts,
     file_checks,
     flow_rank,
     forecast,
@@ -48,7 +48,8 @@ REPORTS = {
         dimensions.preview_new_members,
         duplicates.resubmitted_batches,
         duplicates.batch_overlaps,
-        facts.reconcile_counts,
+        corrections.reconcile_counts,
+        corrections.miscounted_batches,
         quality.batch_profile,
         quality.label_spellings,
         quality.star_integrity_audit,

@@ -1,6 +1,7 @@
-"""A stored weekly average report, kept current by recomputing only the rows that a load touched."""
+"""The weekly average report: for one region on request, or stored and refreshed where a load touched it."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,8 @@ from tripstar.functions.labels import fold, surrogate_key
 from tripstar.functions.times import week_start
 from tripstar.operators.facts import merge_cells, weekly_cell_totals
 from tripstar.operators.relational import join_null_safe
-from tripstar.schemas import COUNT, DATE, NUMBER, TEXT, schema_of
+from tripstar.operators.reports import region_weeks
+from tripstar.schemas import COUNT, DATE, NUMBER, REGIONS, TEXT, schema_of
 from tripstar.sources.lake import Lake
 from tripstar.sources.tables import Table, by_month
 
@@ -17,6 +19,11 @@ REPORT_KEY = ("cdregion", "week_start_date")
 REPORT = schema_of(cdregion=TEXT, week_start_date=DATE, trips=COUNT, cells=COUNT, weekly_avg_trips=NUMBER)
 
 
+def region_report(lake: Lake, region: str, first_day: date, last_day: date) -> DataFrame:
+    """The weekly report for one region and a period of whole days, straight from those weeks of the fact."""
+    return region_weeks(lake.fact_between(first_day, last_day), lake.dimensions[REGIONS].read(), region)
+
+
 def report_table(lake: Lake) -> Table:
     return Table(lake.reports, "weekly_avg_trips", REPORT, by_month("week_start_date"))
 

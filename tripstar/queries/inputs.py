@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tripstar.runtime import scratch_folder
-from tripstar.schemas import BATCHED_TRIP, FACT, LANDING_LINE, REGIONS, SOURCES, STATUS, UPLOAD
+from tripstar.schemas import BATCHED_TRIP, FACT, LANDING_LINE, REGIONS, REQUIRED_COLUMNS, SOURCES, STATUS, UPLOAD
 from tripstar.sources.lake import Lake
 from tripstar.sources.raw import TripTable
 
 EXPORTED_TABLES: dict[str, StructType] = {
     "trips": BATCHED_TRIP,
+    "raw_history": StructType([BATCHED_TRIP[name] for name in ("batch_id", *REQUIRED_COLUMNS)]),
     "landing_lines": LANDING_LINE,
     "dimregions": REGIONS.schema,
     "dimdatasources": SOURCES.schema,
@@ -33,8 +34,8 @@ def empty_lake(spark: SparkSession) -> Lake:
     return Lake(spark, scratch_folder(spark, "lake"))
 
 
-def lake_over_export(spark: SparkSession, data_dir: str, *inherited: str) -> Lake:
+def lake_over_export(spark: SparkSession, data_dir: str, *inherited: str, trips: str = "trips") -> Lake:
     """A new lake whose raw layer is the exported ``trips``, and whose star starts with the ``inherited`` tables."""
-    raw = TripTable(table(spark, data_dir, "trips"))
+    raw = TripTable(table(spark, data_dir, trips))
     stored = {name: table(spark, data_dir, name) for name in inherited}
     return Lake(spark, scratch_folder(spark, "lake"), raw=raw, inherited=stored)

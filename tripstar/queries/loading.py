@@ -1,5 +1,6 @@
 """Loads of the exported batches and uploads into a scratch lake. Each returns what it stored."""
 
+import uuid
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,14 +9,23 @@ from pyspark.sql import functions as F
 from tripstar.functions.labels import fold
 from tripstar.functions.messages import FAILURE_PREFIX, REGIONS_STAGE, SOURCES_STAGE, Stage, is_failure
 from tripstar.operators.dimensions import with_labels
-from tripstar.operators.facts import reconcile_counts
+from tripstar.operators.facts import stored_and_raw
 from tripstar.operators.monitoring import stage_history
+from tripstar.operators.relational import side_by_side
 from tripstar.operators.reports import standard_reports
-from tripstar.plans.load import DIMENSION_STAGES, STAR_STAGES, BatchesRejected, LoadStopped, load_batches, stop_before
+from tripstar.plans.load import (
+    DIMENSION_STAGES,
+    STAR_STAGES,
+    BatchesRejected,
+    LoadStopped,
+    load_batch,
+    load_batches,
+    stop_before,
+)
 from tripstar.queries.inputs import STAR, empty_lake, lake_over_export, table
 from tripstar.queries.sql_parts import CSV_RECORDS, KEYED_TRIPS, STAGE_EVENTS, TRIP_COLUMNS, members
-from tripstar.runtime import in_parallel
-from tripstar.schemas import DIMENSIONS, FACT_TABLE
+from tripstar.runtime import in_parallel, materialized
+from tripstar.schemas import CELL, DIMENSIONS, FACT_TABLE
 from tripstar.sources.lake import Lake
 
 
@@ -70,6 +80,32 @@ SELECT cdregion, cddatasource, datetime, sum(count_trips)::BIGINT AS count_trips
 FROM (SELECT * FROM facttrips UNION ALL SELECT * FROM trip_cells) GROUP BY ALL"""
 
 
+def load_next_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The everyday load: merge the newest batch alone, under a run id, into a stored star that has all the others.
+
+    Return the published fact with its labels and with what each cell counted before.
+    """
+    lake = lake_over_export(spark, data_dir, *STAR)
+    batch_ids = lake.raw.batch_ids()
+    load_batches(lake, batch_ids[:-1], STAR_STAGES, publish=not batch_ids)
+    before = materialized(lake.fact.read().withColumnRenamed("count_trips", "count_before"))
+    if batch_ids:
+        load_batch(lake, batch_ids[-1], uuid.uuid4().hex, STAR_STAGES)
+    fact, regions, sources = map(lake.serving.read, STAR)
+    return with_labels(side_by_side(CELL, before, fact), regions, sources)
+
+
+LOAD_NEXT_BATCH_SQL = f"""WITH {KEYED_TRIPS},
+regions AS (SELECT cdregion, min(region) AS region FROM ({LOAD_DIM_REGIONS_SQL}) GROUP BY 1),
+sources AS (SELECT cddatasource, min(datasource) AS datasource FROM ({LOAD_DIM_DATASOURCES_SQL}) GROUP BY 1),
+entries AS (
+    SELECT *, true AS earlier FROM facttrips
+    UNION ALL SELECT cdregion, cddatasource, trip_hour, 1, batch_id < max(batch_id) OVER () FROM keyed)
+SELECT cdregion, region, cddatasource, datasource, datetime,
+       (sum(count_trips) FILTER (earlier))::BIGINT AS count_before, sum(count_trips)::BIGINT AS count_trips
+FROM entries LEFT JOIN regions USING (cdregion) LEFT JOIN sources USING (cddatasource) GROUP BY ALL"""
+
+
 def load_csv_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole load on the uploaded files, into an empty star. Return the fact with its labels."""
     return with_labels(*_load_uploads(spark, data_dir).star()).drop("cdregion", "cddatasource")
@@ -134,12 +170,13 @@ FROM trips GROUP BY 1, 2, 3"""
 
 
 def load_without_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the batches so that each different trip counts once. Return the fact with each cell's dropped copies."""
+    """Count each different trip once, over two loads. Return the fact with each cell's dropped copies."""
     lake = lake_over_export(spark, data_dir)
     batch_ids = lake.raw.batch_ids()
-    load_batches(lake, batch_ids, STAR_STAGES, drop_copies=True)
-    cells = reconcile_counts(lake.raw.open(batch_ids).trips, lake.fact.read())
-    return cells.withColumnRenamed("uncounted_trips", "dropped_trips")
+    for some in (batch_ids[:-1], batch_ids[-1:]):
+        load_batches(lake, some, STAR_STAGES, drop_copies=True)
+    cells, stored = stored_and_raw(lake.raw.open(batch_ids).trips, lake.fact.read()), F.col("stored_trips")
+    return cells.select(*CELL, stored.alias("count_trips"), (F.col("raw_trips") - stored).alias("dropped_trips"))
 
 
 LOAD_WITHOUT_DUPLICATES_SQL = f"""WITH {KEYED_TRIPS}

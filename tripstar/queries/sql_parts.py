@@ -24,6 +24,16 @@ keyed AS (
     FROM trips),
 trip_cells AS (SELECT cdregion, cddatasource, trip_hour AS datetime, count(*) AS count_trips FROM keyed GROUP BY ALL)"""
 
+HISTORY_CELLS = """
+history AS (
+    SELECT batch_id, sha256(lower(region)) AS cdregion, sha256(lower(datasource)) AS cddatasource,
+           date_trunc('hour', datetime) AS datetime, count(*) AS own
+    FROM raw_history GROUP BY 1, 2, 3, 4),
+compared AS (
+    SELECT cdregion, cddatasource, datetime, coalesce(sum(count_trips), 0)::BIGINT AS stored_trips,
+           coalesce(sum(own), 0)::BIGINT AS raw_trips
+    FROM (SELECT * FROM facttrips UNION ALL BY NAME SELECT * FROM history) GROUP BY 1, 2, 3)"""
+
 BATCH_CONTENTS = f"""
 contents AS (SELECT batch_id, list_sort(list(row({TRIP_COLUMNS}))) AS content FROM trips GROUP BY 1),
 repeats AS (SELECT batch_id, nullif(min(batch_id) OVER (PARTITION BY content), batch_id) AS same_as FROM contents)"""
@@ -62,6 +72,17 @@ def members(label: str) -> str:
     FROM trips WHERE {label} IS NOT NULL GROUP BY 1)"""
 
 
+def surviving_keys(label: str) -> str:
+    """``<label>_survivors``: each labelled key of a dimension, with the key that its family of labels keeps."""
+    return f"""
+{label}_survivors AS (
+    SELECT cd{label}, first_value(cd{label}) OVER (
+        PARTITION BY nfc_normalize(trim(lower(label), ' ')) ORDER BY coalesce(trips, 0) DESC, cd{label}) AS new_{label}
+    FROM (SELECT cd{label}, min({label}) AS label FROM dim{label}s GROUP BY 1)
+    LEFT JOIN (SELECT cd{label}, sum(count_trips) AS trips FROM facttrips GROUP BY 1) USING (cd{label})
+    WHERE cd{label} IS NOT NULL AND label IS NOT NULL)"""
+
+
 def usable(end: str) -> str:
     return f"{end}_lat BETWEEN -90 AND 90 AND {end}_lon BETWEEN -180 AND 180 AND NOT ({end}_lat = 0 AND {end}_lon = 0)"
 

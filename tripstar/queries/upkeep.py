@@ -1,17 +1,27 @@
 """Rebuilds, repairs and corrections, run on a scratch lake that starts from the exported tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripstar.operators import corrections
 from tripstar.operators.dimensions import with_labels
 from tripstar.operators.facts import hourly_counts
 from tripstar.operators.relational import join_null_safe, side_by_side
 from tripstar.plans import maintenance, weekly_report
 from tripstar.plans.counts import add_batches
-from tripstar.queries.inputs import STAR, lake_over_export
-from tripstar.queries.sql_parts import BATCH_CONTENTS, KEYED_TRIPS, LABELLED_FACT, members
+from tripstar.queries.inputs import STAR, lake_over_export, tables
+from tripstar.queries.sql_parts import (
+    BATCH_CONTENTS,
+    HISTORY_CELLS,
+    KEYED_TRIPS,
+    LABELLED_FACT,
+    members,
+    surviving_keys,
+)
 from tripstar.runtime import materialized
-from tripstar.schemas import CELL, FACT_TABLE
+from tripstar.schemas import CELL, FACT_TABLE, REGIONS
 from tripstar.sources.lake import Lake
 
 
@@ -98,3 +108,73 @@ SELECT cdregion, date_trunc('week', datetime)::DATE AS week_start_date,
            AS avg_before,
        sum(count_trips) / count(DISTINCT row(cddatasource, datetime)) AS avg_after
 FROM entries GROUP BY 1, 2 HAVING bool_or(is_new)"""
+
+
+def region_weekly_report(
+    spark: SparkSession,
+    data_dir: str,
+    region: str = "ЖАРВЕНУКС",
+    first_day: date = date(2024, 6, 1),
+    last_day: date = date(2024, 11, 30),
+) -> DataFrame:
+    """Store the exported fact by week, row for row, and report on one region from just the weeks of a period."""
+    lake = lake_over_export(spark, data_dir, FACT_TABLE, REGIONS.table)
+    lake.fact.create_if_absent(lake.fact.read())
+    return weekly_report.region_report(lake, region, first_day, last_day)
+
+
+REGION_WEEKLY_REPORT_SQL = """
+SELECT 'жарвенукс' AS region, date_trunc('week', datetime)::DATE AS week_start_date, count(*) AS row_count,
+       sum(count_trips)::BIGINT AS trips, avg(count_trips) AS weekly_avg_trips
+FROM facttrips
+WHERE datetime::DATE BETWEEN '2024-06-01' AND '2024-11-30'
+  AND cdregion IN (SELECT cdregion FROM dimregions WHERE lower(dimregions.region) = 'жарвенукс')
+GROUP BY 2 ORDER BY 2"""
+
+
+def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells in which the stored fact differs from the raw trips behind it."""
+    return corrections.reconcile_counts(*tables(spark, data_dir, "raw_history", FACT_TABLE))
+
+
+RECONCILE_COUNTS_SQL = f"""WITH {HISTORY_CELLS}
+SELECT *, stored_trips - raw_trips AS difference,
+       CASE WHEN raw_trips = 0 THEN 'no_raw' WHEN stored_trips = 0 THEN 'lost' WHEN difference < 0 THEN 'short'
+            WHEN difference = raw_trips THEN 'doubled' ELSE 'excess' END AS finding
+FROM compared WHERE difference <> 0"""
+
+
+def correct_miscounted_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the earlier batches that the stored fact lost, and subtract those that it doubled. Return their cells."""
+    lake = lake_over_export(spark, data_dir, FACT_TABLE, trips="raw_history")
+    return maintenance.correct_miscounts(lake, lake.raw.batch_ids())
+
+
+CORRECT_MISCOUNTED_BATCHES_SQL = f"""WITH {HISTORY_CELLS},
+judged AS (
+    SELECT h.*, stored_trips, avg((stored_trips - raw_trips = own)::INT) OVER (PARTITION BY batch_id) > 0.5 AS doubled,
+           avg((raw_trips - stored_trips = own)::INT) OVER (PARTITION BY batch_id) > 0.5 AS lost
+    FROM history h JOIN compared c ON h.cdregion IS NOT DISTINCT FROM c.cdregion
+         AND h.cddatasource IS NOT DISTINCT FROM c.cddatasource AND h.datetime IS NOT DISTINCT FROM c.datetime)
+SELECT cdregion, cddatasource, datetime, stored_trips AS count_before, sum(own * lost::INT)::BIGINT AS added_trips,
+       sum(own * doubled::INT)::BIGINT AS removed_trips,
+       greatest(stored_trips + added_trips - removed_trips, 0) AS count_after
+FROM judged WHERE lost OR doubled GROUP BY 1, 2, 3, 4"""
+
+
+def merge_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the members that outer spaces or Unicode composition split. Return the rewritten fact with its labels."""
+    lake = lake_over_export(spark, data_dir, *STAR)
+    cells = maintenance.merge_label_variants(lake)
+    _, regions, sources = lake.star()
+    return with_labels(cells, regions, sources)
+
+
+MERGE_LABEL_VARIANTS_SQL = f"""WITH {LABELLED_FACT}, {surviving_keys("region")}, {surviving_keys("datasource")},
+moved AS (
+    SELECT coalesce(new_region, f.cdregion) AS cdregion, coalesce(new_datasource, f.cddatasource) AS cddatasource,
+           datetime, count_trips, new_region <> f.cdregion OR new_datasource <> f.cddatasource AS changed
+    FROM facttrips f LEFT JOIN region_survivors USING (cdregion) LEFT JOIN datasource_survivors USING (cddatasource))
+SELECT cdregion, region, cddatasource, datasource, datetime, sum(count_trips)::BIGINT AS count_trips,
+       coalesce(sum(count_trips) FILTER (changed), 0)::BIGINT AS moved_trips
+FROM moved LEFT JOIN region_labels USING (cdregion) LEFT JOIN source_labels USING (cddatasource) GROUP BY ALL"""

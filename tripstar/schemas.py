@@ -63,3 +63,13 @@ STATUS_TABLE = "trips_load"
 STATUS = schema_of(hashid=TEXT, datetime=TIME, comments=TEXT)
 UPLOAD = schema_of(hashid=TEXT, batch_id=TEXT, size_bytes=COUNT)
 LANDING_LINE = schema_of(batch_id=TEXT, line_no=COUNT, line_text=TEXT)
+CORRECTION = schema_of(batch_id=TEXT, verdict=TEXT)
+REPLACED_KEY = schema_of(dimension=TEXT, old_key=TEXT, new_key=TEXT)
+
+# The tables that are offered to SQL users, by their names in a catalog or a database.
+DECLARED_TABLES = {
+    "trips.dimregions": REGIONS.schema,
+    "trips.dimdatasources": SOURCES.schema,
+    "trips.facttrips": FACT,
+    "control.trips_load": STATUS,
+}

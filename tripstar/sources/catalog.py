@@ -8,14 +8,8 @@ from pyspark.sql import functions as F
 from tripstar.operators.dimensions import with_labels
 from tripstar.operators.relational import union_all
 from tripstar.runtime import in_parallel
-from tripstar.schemas import FACT, FACT_TABLE, REGIONS, SOURCES, STATUS
-
-DECLARED_TABLES = {
-    "trips.dimregions": REGIONS.schema,
-    "trips.dimdatasources": SOURCES.schema,
-    "trips.facttrips": FACT,
-    "control.trips_load": STATUS,
-}
+from tripstar.schemas import DECLARED_TABLES, FACT_TABLE, REGIONS, SOURCES
+
 LABELLED_VIEW = "facttrips_labelled"
 BUCKETS = 16
 

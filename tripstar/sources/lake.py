@@ -1,17 +1,30 @@
 """All layers of one warehouse, under one root."""
 
 from collections.abc import Iterable, Mapping
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripstar.files import Folder
-from tripstar.runtime import small_frame
-from tripstar.schemas import DIMENSIONS, FACT, FACT_TABLE, REGIONS, SOURCES, STATUS, STATUS_TABLE, UPLOAD
+from tripstar.functions.times import day_of, week_numbers
+from tripstar.schemas import (
+    BATCHED_TRIP,
+    CORRECTION,
+    DIMENSIONS,
+    FACT,
+    FACT_TABLE,
+    REGIONS,
+    REPLACED_KEY,
+    SOURCES,
+    STATUS,
+    STATUS_TABLE,
+    UPLOAD,
+)
+from tripstar.sources.database import Database
 from tripstar.sources.landing import Landing
 from tripstar.sources.raw import ParquetBatches, RawLayer
-from tripstar.sources.serving import Database, ParquetCopies, Serving
-from tripstar.sources.tables import Journal, Table, by_week
+from tripstar.sources.serving import ParquetCopies, Serving
+from tripstar.sources.tables import Journal, Table, by_day, by_week
 
 
 def now() -> datetime:
@@ -48,6 +61,9 @@ class Lake:
         }
         self.fact = Table(business, FACT_TABLE, FACT, by_week("datetime"), inherited.get(FACT_TABLE))
         self.star_tables = {table.name: table for table in (*self.dimensions.values(), self.fact)}
+        self.counted_trips = Table(self.root / "control", "counted_trips", BATCHED_TRIP, by_day("datetime"))
+        self.corrections = Journal(self.root / "control/corrections", CORRECTION)
+        self.replaced_keys = Table(self.root / "control", "replaced_keys", REPLACED_KEY)
         self.reports = self.root / "reports"
         self.serving: Serving = database or ParquetCopies(self.root / "serving")
         self.log = Journal(self.root / f"control/{STATUS_TABLE}", STATUS)
@@ -58,6 +74,10 @@ class Lake:
         """The current fact, regions and data sources."""
         return self.fact.read(), self.dimensions[REGIONS].read(), self.dimensions[SOURCES].read()
 
+    def fact_between(self, first_day: date, last_day: date) -> DataFrame:
+        """The fact's rows of these days, both included. Only the weeks that overlap them are opened."""
+        return self.fact.read(week_numbers(first_day, last_day)).where(day_of("datetime").between(first_day, last_day))
+
     def publish(self, table: Table) -> None:
         """Replace a table's serving copy. Do so as its writer, so that an older copy can't overtake a newer one."""
         self.serving.replace(table.name, table.read())
@@ -68,4 +88,4 @@ class Lake:
         rows = [(run_id, time, text) for run_id, text in messages]
         self.log.record(rows)
         if self._database:
-            self._database.append(STATUS_TABLE, small_frame(self.spark, rows, STATUS).coalesce(1))
+            self._database.insert(STATUS_TABLE, rows)

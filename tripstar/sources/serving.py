@@ -1,22 +1,12 @@
-"""Copies of the warehouse's tables for those who query them: in an SQL database or in Parquet folders."""
+"""Copies of the warehouse's tables for those who query them. A ``Database`` can take the place of the Parquet ones."""
 
-import uuid
-from collections.abc import Mapping
-from contextlib import closing, suppress
-from dataclasses import dataclass, field
-from itertools import pairwise
+from dataclasses import dataclass
 from typing import Protocol
-from urllib.parse import unquote, urlparse
 
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstar.files import Folder
-from tripstar.runtime import computed_once, in_parallel, scratch_folder
-
-JDBC_SETTINGS = "spark.tripstar.jdbc."
-STAGING_ATTEMPTS = 3
 
 
 class Serving(Protocol):
@@ -49,157 +39,3 @@ class ParquetCopies:
 
     def _copy_of(self, table: str) -> Folder:
         return self.folder / f"table={table}"
-
-
-@dataclass(frozen=True)
-class Database:
-    """An SQL database reached over JDBC, with at most ``connections`` tasks at a time.
-
-    ``properties`` are Spark's JDBC options, such as the user and password. ``table_names`` maps the name of a
-    warehouse table to the one it has in the database, where that differs.
-
-    Spark's tasks commit one by one, so a failed job leaves part of its rows and a repeated task leaves its rows twice.
-    So each connection fills a staging table of its own, which is counted and if need be filled again, and all rows then
-    reach their table in one transaction.
-
-    That table is created if absent but never dropped, so its declared types, keys and grants stay. With the property
-    ``truncate`` it is emptied by ``TRUNCATE``, which is faster than ``DELETE`` but which some databases commit at once.
-    """
-
-    spark: SparkSession
-    url: str = field(repr=False)
-    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    table_names: Mapping[str, str] = field(default_factory=dict)
-    connections: int = 8
-
-    @classmethod
-    def from_settings(cls, spark: SparkSession) -> "Database | None":
-        """The database that ``spark.tripstar.jdbc.url`` names, if it is set.
-
-        ``spark.tripstar.jdbc.table.<name>`` fills ``table_names``, and other settings with that prefix ``properties``.
-        """
-        settings = _with_prefix(spark.conf.getAll, JDBC_SETTINGS)
-        if "url" not in settings:
-            return None
-        url, connections = settings.pop("url"), int(settings.pop("connections", cls.connections))
-        properties = {name: value for name, value in settings.items() if not name.startswith("table.")}
-        return cls(spark, url, properties, _with_prefix(settings, "table."), connections)
-
-    @classmethod
-    def embedded(cls, spark: SparkSession) -> "Database":
-        """A new Derby database inside this JVM, for trying publication out. Executors elsewhere can't reach it."""
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {JDBC_SETTINGS}url to a database that all executors can reach")
-        home = Folder(spark, scratch_folder(spark, "derby"))
-        home.touch("derby.log")
-        path = urlparse(home.path).path
-        spark._jvm.System.setProperty("derby.stream.error.file", f"{path}/derby.log")
-        return cls(spark, f"jdbc:derby:{path}/warehouse;create=true", {"truncate": "true"})
-
-    def replace(self, table: str, rows: DataFrame) -> None:
-        """Replace all rows of a table."""
-        name = self._name(table)
-        clear = "TRUNCATE TABLE" if self.properties.get("truncate") == "true" else "DELETE FROM"
-        self._deliver(name, rows, f"{clear} {name}")
-
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows to a table, all of them or none."""
-        self._deliver(self._name(table), rows)
-
-    def read(self, table: str) -> DataFrame:
-        """A table's rows. One with a ``datetime`` column is fetched by several tasks, a range of times each."""
-        name = self._name(table)
-        rows = self._reader().jdbc(self.url, name)
-        time = next((column for column in rows.columns if column.lower() == "datetime"), None)
-        if time and (ranges := self._time_ranges(name, time)):
-            rows = self._reader().jdbc(self.url, name, predicates=ranges)
-        return rows.toDF(*(column.lower() for column in rows.columns))
-
-    def execute(self, *statements: str) -> None:
-        """Run statements in one transaction."""
-        with closing(self._connect()) as connection:
-            connection.setAutoCommit(False)
-            try:
-                for statement in statements:
-                    connection.createStatement().execute(statement)
-                connection.commit()
-            except BaseException:
-                connection.rollback()
-                raise
-
-    def _deliver(self, table: str, rows: DataFrame, *before: str) -> None:
-        """Insert ``rows`` in one transaction with the statements ``before``."""
-        self._write(rows.limit(0), table, "ignore")
-        declared = {name.lower(): name for name in self._reader().jdbc(self.url, table).columns}
-        targets = self._quoted(*(declared[name.lower()] for name in rows.columns))
-        insert = f"INSERT INTO {table} ({targets}) SELECT {self._quoted(*rows.columns)}"
-
-        with computed_once(rows) as computed:
-            shares = {f"{table}_{uuid.uuid4().hex[:12]}": share for share in self._shares(computed)}
-            try:
-                in_parallel(self.spark, lambda staging: self._stage(shares[staging], staging), shares, self.connections)
-                self.execute(*before, *(f"{insert} FROM {staging}" for staging in shares))
-            finally:
-                for staging in shares:
-                    with suppress(Py4JJavaError):
-                        self.execute(f"DROP TABLE {staging}")
-
-    def _shares(self, stored: DataFrame) -> list[DataFrame]:
-        """The files of a Parquet table, dealt out to the connections."""
-        files = [unquote(uri) for uri in stored.inputFiles()]
-        hands = (files[first :: self.connections] for first in range(self.connections))
-        return [self.spark.read.schema(stored.schema).parquet(*hand) for hand in hands if hand]
-
-    def _stage(self, rows: DataFrame, staging: str) -> None:
-        expected = rows.count()
-        for _ in range(STAGING_ATTEMPTS):
-            self._write(rows, staging, "overwrite")
-            found = self._ask(f"SELECT COUNT(*) AS staged FROM {staging}").first()[0]
-            if found == expected:
-                return
-        raise RuntimeError(f"{staging} holds {found} rows instead of {expected}")
-
-    def _time_ranges(self, table: str, column: str) -> list[str]:
-        """Conditions of which every row meets exactly one. Spark's own splitting takes no times without a zone."""
-        time = self._quoted(column)
-        bounds = self._ask(f"SELECT MIN({time}) AS low, MAX({time}) AS high FROM {table}")
-        low, high = bounds.select(F.col("low"), F.col("high")).first()
-        if low is None or self.connections < 2:
-            return []
-        steps = (low + (high - low) * step / self.connections for step in range(1, self.connections))
-        cuts = [f"{{ts '{step.isoformat(' ', 'seconds')}'}}" for step in steps]
-        between = [f"{time} >= {start} AND {time} < {end}" for start, end in pairwise(cuts)]
-        return [f"{time} < {cuts[0]} OR {time} IS NULL", *between, f"{time} >= {cuts[-1]}"]
-
-    def _name(self, table: str) -> str:
-        return self.table_names.get(table, table)
-
-    def _reader(self) -> DataFrameReader:
-        # Spark stores text in Derby as CLOB, which Derby can't compare.
-        pushdown = not self.url.startswith("jdbc:derby:")
-        defaults = {"preferTimestampNTZ": True, "fetchsize": 10_000, "pushDownPredicate": pushdown}
-        return self.spark.read.options(**{**defaults, **self.properties})
-
-    def _ask(self, query: str) -> DataFrame:
-        return self._reader().format("jdbc").load(url=self.url, query=query)
-
-    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
-        """Write over one connection."""
-        defaults = {"numPartitions": 1, "batchsize": 10_000}
-        rows.write.options(**{**defaults, **self.properties}).jdbc(self.url, table, mode)
-
-    def _quoted(self, *names: str) -> str:
-        with closing(self._connect()) as connection:
-            quote = connection.getMetaData().getIdentifierQuoteString()
-        return ", ".join(f"{quote}{name}{quote}" for name in names)
-
-    def _connect(self):
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        for name, value in self.properties.items():
-            properties.setProperty(name, value)
-        return java.sql.DriverManager.getConnection(self.url, properties)
-
-
-def _with_prefix(settings: Mapping[str, str], prefix: str) -> dict[str, str]:
-    return {name.removeprefix(prefix): value for name, value in settings.items() if name.startswith(prefix)}
