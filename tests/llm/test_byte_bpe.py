@@ -11,7 +11,7 @@ from tests.comparing import bag
 from tests.llm.corpora import ODD_DOCUMENTS, documents, with_extra
 from tests.plans import planned
 from tripstar.llm import queries
-from tripstar.llm.byte_bpe import ByteBpe, decode, encode
+from tripstar.llm.byte_bpe import ByteBpe, decode, encode, round_trip
 from tripstar.llm.word_cache import SPLIT_PATTERN, WordCache, tokenizer_file
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -44,7 +44,7 @@ def test_the_corpus_matches_tiktoken_and_decodes_exactly(spark, corpus_dir, corp
         return doc_id, len(ids), *(hashlib.sha256(part.encode()).hexdigest() for part in (joined, text))
 
     result = queries.bpe_round_trip(spark, corpus_dir)
-    assert planned(result).count("encode_texts") == 1 and "Exchange" not in planned(result)
+    assert planned(result).count("encode_and_decode") == 1 and "Exchange" not in planned(result)
     assert bag(result) == bag(digests(*row) for row in corpus)
 
 
@@ -90,6 +90,7 @@ def test_the_cache_stays_right_when_it_is_full_or_hashes_collide(capacity):
 def test_odd_rows_and_clashing_columns(spark, vocabulary, expected_ids):
     rows = with_extra(documents(spark, ODD_DOCUMENTS), "TOKEN_IDS decoded col")
     result = decode(encode(rows, vocabulary), vocabulary).collect()
+    assert round_trip(rows, vocabulary).collect() == result
     assert bag((row.doc_id, tuple(row.token_ids), bytes(row.decoded), row.col) for row in result) == bag(
         (doc_id, tuple(expected_ids(text or "")), (text or "").encode(), "extra") for doc_id, text in ODD_DOCUMENTS
     )

@@ -16,11 +16,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstar.llm.arrays import SLICE_BYTES, bounded_ranges, cut_bytes, flat_bytes, in_slices
-from tripstar.llm.jobs import evaluated_once, ship_package, text_or_empty
+from tripstar.llm.jobs import ship_package, spare_name, text_or_empty
 from tripstar.llm.word_cache import SPLIT_PATTERN, WordCache
 
 # Printable ASCII stands for itself, and every other byte for a letter from U+0100 on.
@@ -147,19 +148,24 @@ class ByteBpe:
         return pa.ListArray.from_arrays(starts, self._ranks[pieces.values.to_numpy()])
 
 
+def _shared(spark: SparkSession, vocabulary: ByteBpe) -> Broadcast:
+    """The vocabulary for all tasks. A worker loads it once and keeps its cache of words from task to task."""
+    ship_package(spark)
+    return spark.sparkContext.broadcast(vocabulary)
+
+
 def encode(documents: DataFrame, vocabulary: ByteBpe, text_col: str = "text") -> DataFrame:
     """Add ``token_ids``, the ids of the whole text however long; an empty array for a null or empty text.
 
     Rows are encoded one by one without a shuffle, so repeated rows stay and an empty table gives no rows.
     """
-    ship_package(documents.sparkSession)
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = _shared(documents.sparkSession, vocabulary)
 
     @F.arrow_udf("array<int>")
     def encode_texts(texts: pa.Array) -> pa.Array:
         return shared.value.encode(texts)
 
-    return documents.withColumn("token_ids", evaluated_once(encode_texts(text_or_empty(text_col))))
+    return documents.withColumn("token_ids", encode_texts(text_or_empty(text_col)))
 
 
 def decode(encoded: DataFrame, vocabulary: ByteBpe, ids_col: str = "token_ids") -> DataFrame:
@@ -167,11 +173,24 @@ def decode(encoded: DataFrame, vocabulary: ByteBpe, ids_col: str = "token_ids")
 
     A null array or a null id gives no bytes. An id that is not in the vocabulary is an error.
     """
-    ship_package(encoded.sparkSession)
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = _shared(encoded.sparkSession, vocabulary)
 
     @F.arrow_udf("binary")
     def decode_ids(ids: pa.Array) -> pa.Array:
         return shared.value.decode(ids)
 
     return encoded.withColumn("decoded", decode_ids(ids_col))
+
+
+def round_trip(documents: DataFrame, vocabulary: ByteBpe, text_col: str = "text") -> DataFrame:
+    """``decode`` of ``encode`` in one worker, which spares sending the ids to a second one."""
+    shared = _shared(documents.sparkSession, vocabulary)
+
+    @F.arrow_udf("token_ids array<int>, decoded binary")
+    def encode_and_decode(texts: pa.Array) -> pa.Array:
+        ids = shared.value.encode(texts)
+        return pa.StructArray.from_arrays([ids, shared.value.decode(ids)], ["token_ids", "decoded"])
+
+    both = spare_name(documents, "both")
+    coded = documents.withColumn(both, encode_and_decode(text_or_empty(text_col)))
+    return coded.withColumns({name: F.col(both)[name] for name in ("token_ids", "decoded")}).drop(both)
