@@ -2,19 +2,21 @@ import hashlib
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.comparing import bag
-from tests.llm.corpora import ODD_DOCUMENTS, documents, edited, prose, with_extra
+from tests.llm.corpora import ODD_DOCUMENTS, documents, edited, prose, table, with_extra
 from tripstar.llm import queries
 from tripstar.llm.anchors import Windows, find_anchors
 from tripstar.llm.arrays import flat_bytes
 from tripstar.llm.deep_shallow import sort_suffixes
-from tripstar.llm.suffix_dedup import find_repeats, remove_repeats
+from tripstar.llm.suffix_dedup import find_repeats, remove_repeats, without_spans
 
 
 def brute_force_spans(rows, length):
@@ -94,5 +96,21 @@ def test_removal_keeps_whole_characters_nulls_and_other_columns(spark):
     assert bag(cut) == bag((*row, *["extra"] * 4) for row in [(1, "xy"), (2, "zw"), (3, None), (5, "")])
 
 
+def test_spans_may_cut_through_characters(spark):
+    text = "a🙂é語b"
+    data, bounds = text.encode(), list(combinations(range(12), 4))
+    rows = [(text, [{"start": a, "end": b}, {"start": c, "end": d}]) for a, b, c, d in bounds]
+    cuts = [without_spans(F.col("text"), F.col("spans"), whole_characters) for whole_characters in (False, True)]
+    found = table(spark, rows, "text string, spans array<struct<start: int, end: int>>").select(cuts).collect()
+    parts = [(data[:a], data[b:c], data[d:]) for a, b, c, d in bounds]
+    assert found == [(b"".join(some), "".join(one.decode(errors="ignore") for one in some).encode()) for some in parts]
+
+
+def test_a_repeat_across_the_sections_of_a_very_long_text(spark):
+    passage = random.Random(1).randbytes(750_000).hex()
+    (found,) = find_repeats(documents(spark, [(1, f"X{passage}Y{passage}Z")])).select("repeated_spans").collect()
+    assert found.repeated_spans == [(1, 1_500_001), (1_500_002, 3_000_002)]
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []

@@ -3,6 +3,7 @@
 import io
 import uuid
 import zipfile
+from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,7 +45,7 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     path = path or scratch_folder(spark, "table")
     with settings(spark, _STEP_SETTINGS):
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -77,6 +78,11 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once. Spark would compute or copy it anew for each element of a loop."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def text_or_empty(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 

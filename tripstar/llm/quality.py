@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstar.llm.jobs import evaluated_once, spare_name, text_or_empty
+from tripstar.llm.jobs import evaluated_once, let, spare_name, text_or_empty
 
 WINDOW_WORDS = 8
 
@@ -73,11 +73,6 @@ class QualityRules:
     max_lost_share: float = 0.3
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once. Spark would compute it anew for each element of a loop."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def _count(text: Column, pattern: str) -> Column:
     return F.regexp_count(text, F.lit(pattern))
 
@@ -96,7 +91,7 @@ def failed_rule(line: Column, rules: QualityRules) -> Column:
 
     def judge(n_words: Column) -> Column:
         short = F.length(line) <= rules.max_notice_chars
-        menu = _let(
+        menu = let(
             _count(line, _MENU_SEPARATOR),
             lambda gaps: (gaps >= 2) & (n_words - gaps <= rules.max_menu_item_words * (gaps + 1)),
         )
@@ -110,7 +105,7 @@ def failed_rule(line: Column, rules: QualityRules) -> Column:
             .when(_count(line, _ECHOED_WORD) > rules.max_echo_share * n_words, "stutter")
         )
 
-    return _let(_count(line, _WORD), judge)
+    return let(_count(line, _WORD), judge)
 
 
 def _with_repeated_key(starts: Column, key: Callable[[Column], Column]) -> Column:
@@ -124,9 +119,9 @@ def _with_repeated_key(starts: Column, key: Callable[[Column], Column]) -> Colum
     def repeated(keys: Column) -> Column:
         pairs = F.zip_with(keys, starts, lambda value, start: F.struct(value.alias("key"), start.alias("start")))
         all_differ = F.size(F.array_distinct(keys)) == F.size(keys)
-        return F.when(all_differ, F.array().cast("array<int>")).otherwise(_let(F.sort_array(pairs), next_to_an_equal))
+        return F.when(all_differ, F.array().cast("array<int>")).otherwise(let(F.sort_array(pairs), next_to_an_equal))
 
-    return _let(F.transform(starts, lambda start: key(start)), repeated)
+    return let(F.transform(starts, lambda start: key(start)), repeated)
 
 
 def repeat_words(words: Column) -> Column:
@@ -140,9 +135,9 @@ def repeat_words(words: Column) -> Column:
         return _total(F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, whole)))
 
     every = F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1)
-    suspects = _let(every, lambda starts: _with_repeated_key(starts, lambda at: F.xxhash64(window(at))))
-    repeated = _let(suspects, lambda starts: _with_repeated_key(starts, lambda at: F.concat_ws(" ", window(at))))
-    return F.when(F.size(words) > WINDOW_WORDS, _let(F.sort_array(repeated), covered)).otherwise(0)
+    suspects = let(every, lambda starts: _with_repeated_key(starts, lambda at: F.xxhash64(window(at))))
+    repeated = let(suspects, lambda starts: _with_repeated_key(starts, lambda at: F.concat_ws(" ", window(at))))
+    return F.when(F.size(words) > WINDOW_WORDS, let(F.sort_array(repeated), covered)).otherwise(0)
 
 
 def _measures(text: Column, rules: QualityRules) -> Column:
@@ -152,7 +147,7 @@ def _measures(text: Column, rules: QualityRules) -> Column:
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": _count(text, _SYMBOL),
-            "n_dup_lines": _let(worded, lambda some: F.size(some) - F.size(F.array_distinct(some))),
+            "n_dup_lines": let(worded, lambda some: F.size(some) - F.size(F.array_distinct(some))),
             "n_repeat_words": repeat_words(words),
         }
         failed = F.filter(lines, lambda line: line.rule.isNotNull())
@@ -168,7 +163,7 @@ def _measures(text: Column, rules: QualityRules) -> Column:
         F.split(text, "\n"), lambda line: F.struct(line.alias("line"), failed_rule(line, rules).alias("rule"))
     )
     all_words = F.regexp_extract_all(text, F.lit(_WORD), 0)
-    return evaluated_once(_let(all_words, lambda words: _let(judged, lambda lines: measure(words, lines))))
+    return evaluated_once(let(all_words, lambda words: let(judged, lambda lines: measure(words, lines))))
 
 
 def _verdicts(measures: Column, rules: QualityRules) -> dict[str, Column]:

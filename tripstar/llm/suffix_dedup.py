@@ -13,7 +13,7 @@ split by more of the bytes that its windows share.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 
@@ -23,14 +23,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstar.llm.anchors import Windows, find_anchors
-from tripstar.llm.arrays import SLICE_BYTES, flat_bytes, text_ranges, whole_groups
+from tripstar.llm.arrays import flat_bytes, text_ranges, whole_groups
 from tripstar.llm.deep_shallow import common_prefix, sort_suffixes
-from tripstar.llm.jobs import Steps, document_key, evaluated_once, ship_package, spare_name, stored, text_or_empty
+from tripstar.llm.jobs import Steps, document_key, evaluated_once, let, ship_package, spare_name, stored, text_or_empty
 from tripstar.operators.relational import lookup_table
 
 MIN_LENGTH = 200
 MAX_BUCKET = 2048
 
+# The contexts of a very long text are cut a section at a time.
+_SECTION_BYTES = 1 << 20
+# In UTF-8, the range of the bytes that continue a character.
+_INNER_BYTES = b"\x80", b"\xbf"
 _SPANS = "array<struct<start: int, end: int>>"
 
 
@@ -48,39 +52,32 @@ def _copies() -> Column:
 
 
 def _shared_anchors(texts: DataFrame, windows: Windows, steps: Steps) -> DataFrame:
-    """Per document, the ``anchors`` that aren't alone in their buckets."""
+    """Per section of a document, the ``anchors`` that aren't alone in their buckets."""
     flat = texts.select("key.*", "text")
     columns = f"id {dict(flat.dtypes)['id']}, text_hash long, position int, stretch int, bucket long"
     with Steps(texts.sparkSession) as own_steps:
         anchors = own_steps.store(flat.mapInArrow(partial(_anchor_rows, windows=windows), columns))
         shared = lookup_table(anchors, ["bucket"], F.sum(_copies()).alias("copies")).where("copies > 1")
+        section = F.floor(F.col("position") / _SECTION_BYTES).alias("section")
         return steps.store(
             anchors.join(shared, "bucket", "left_semi")
-            .groupBy(F.struct("id", "text_hash").alias("key"))
+            .groupBy(F.struct("id", "text_hash").alias("key"), section)
             .agg(F.sort_array(F.collect_set(F.struct("position", "stretch"))).alias("anchors"))
         )
 
 
-def _context_rows(batches: Iterator[pa.RecordBatch], windows: Windows) -> Iterator[pa.RecordBatch]:
+def _contexts(anchored: DataFrame, windows: Windows) -> DataFrame:
     """Each anchor's ``context``, which starts at ``offset`` in its text and has ``lead`` bytes before the anchor."""
-    at_once = SLICE_BYTES // windows.length
-    for batch in batches:
-        data, offsets = flat_bytes(batch["text"])
-        owners, anchors = batch["anchors"].value_parent_indices().to_numpy(), batch["anchors"].flatten()
-        for first in range(0, len(anchors), at_once):
-            rows, some = owners[first : first + at_once], anchors[first : first + at_once]
-            positions = some.field("position").to_numpy()
-            leads, places = np.minimum(positions, windows.choices - 1), offsets[rows] + positions
-            bounds = zip((places - leads).tolist(), np.minimum(places + windows.length, offsets[rows + 1]).tolist())
-            yield pa.record_batch(
-                {
-                    "owner": batch["key"].take(rows),
-                    "offset": positions - leads,
-                    "stretch": some.field("stretch"),
-                    "lead": leads,
-                    "context": pa.array([data[start:end].tobytes() for start, end in bounds], pa.binary()),
-                }
-            )
+
+    def cut(data: Column, anchor: Column) -> Column:
+        lead = F.least(anchor["position"], F.lit(windows.choices - 1))
+        offset = anchor["position"] - lead
+        context = F.substring(data, offset + 1, lead + windows.length)
+        fields = {"offset": offset, "stretch": anchor["stretch"], "lead": lead, "context": context}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    contexts = let(F.col("text").cast("binary"), lambda data: F.transform("anchors", lambda anchor: cut(data, anchor)))
+    return anchored.select(F.col("key").alias("owner"), F.inline(contexts)).withColumn("copies", _copies())
 
 
 def _in_buckets(contexts: DataFrame, windows: Windows, *within: str) -> DataFrame:
@@ -111,7 +108,7 @@ def _split(contexts: DataFrame, windows: Windows) -> DataFrame:
     return _in_buckets(narrow.where(F.length("context") >= windows.length), windows, "bucket", "shift")
 
 
-def _suffix_array(suffixes: Sequence[bytes], buckets: Iterable[list[int]], known: int) -> tuple[np.ndarray, np.ndarray]:
+def _suffix_array(suffixes: Sequence[bytes], buckets: list[list[int]], known: int) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes' order, bucket by bucket, and what each has in common with the one before: -1 across buckets."""
     order, common = [], []
     for bucket in buckets:
@@ -128,11 +125,12 @@ def _sort_buckets(batches: Iterator[pa.RecordBatch], windows: Windows) -> Iterat
         contexts, leads = batch["context"].to_numpy(zero_copy_only=False), batch["lead"].to_numpy()
         onward = [context[lead:] for context, lead in zip(contexts, leads.tolist())]
         backward = [context[:lead][::-1] for context, lead in zip(contexts, leads.tolist())]
-        buckets = defaultdict(list)
+        by_core = defaultdict(list)
         for row, bucket in enumerate(batch["bucket"].to_numpy().tolist()):
-            buckets[bucket, onward[row][: windows.core]].append(row)
-        rows, common_after = _suffix_array(onward, buckets.values(), windows.core)
-        backward_rows, common_before = _suffix_array(backward, buckets.values(), 0)
+            by_core[bucket, onward[row][: windows.core]].append(row)
+        buckets = list(by_core.values())
+        rows, common_after = _suffix_array(onward, buckets, windows.core)
+        backward_rows, common_before = _suffix_array(backward, buckets, 0)
         backward_ranks = np.argsort(backward_rows)[rows]
 
         sizes, copied = np.fromiter(map(len, contexts), np.int32), batch["copies"].to_numpy() > 1
@@ -198,11 +196,8 @@ def find_repeats(
     texts = documents.select(document_key(id_col, text_col).alias("key"), text_or_empty(text_col).alias("text"))
     key = spare_name(documents, "key")
     with Steps(documents.sparkSession) as steps:
-        contexts = texts.join(_shared_anchors(texts, windows, steps), "key").mapInArrow(
-            partial(_context_rows, windows=windows),
-            f"owner {dict(texts.dtypes)['key']}, offset int, stretch int, lead int, context binary",
-        )
-        covered = _covered(_in_buckets(contexts.withColumn("copies", _copies()), windows), windows, max_bucket, steps)
+        contexts = _contexts(texts.join(_shared_anchors(texts, windows, steps), "key"), windows)
+        covered = _covered(_in_buckets(contexts, windows), windows, max_bucket, steps)
         span = F.struct("start", (F.col("end") + F.col("stretch")).alias("end"))
         spans = stored(
             covered.groupBy("owner")
@@ -220,17 +215,20 @@ def without_spans(text: Column, spans: Column, whole_characters: bool = False) -
     A span can begin or end inside a character. With ``whole_characters`` the rest of such a character goes too.
     """
 
-    def remainder(data: bytes, removed: list[dict]) -> bytes:
-        edges = [0, *(span[side] for span in removed for side in ("start", "end")), len(data)]
-        parts = (data[start:end] for start, end in zip(edges[::2], edges[1::2]))
-        return b"".join(part.decode(errors="ignore").encode() if whole_characters else part for part in parts)
+    def remainder(data: Column) -> Column:
+        def edge(at: Column, outwards: int) -> Column:
+            if not whole_characters:
+                return at
+            near = (at + outwards * step for step in range(4))
+            return F.coalesce(*(F.when(~F.substring(data, one + 1, 1).between(*_INNER_BYTES), one) for one in near))
 
-    @F.arrow_udf("binary")
-    def cut_spans(texts: pa.Array, all_spans: pa.Array) -> pa.Array:
-        rows = zip(texts.to_numpy(zero_copy_only=False), all_spans.to_pylist())
-        return pa.array([remainder(data, removed) if removed else data for data, removed in rows], pa.binary())
+        starts = F.array_prepend(F.transform(spans, lambda span: edge(span["end"], 1)), 0)
+        ends = F.array_append(F.transform(spans, lambda span: edge(span["start"], -1)), F.length(data))
+        # Spark joins only strings, but neither this nor the casts look at their bytes.
+        parts = F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
+        return F.when(data.isNotNull(), F.array_join(parts, "").cast("binary"))
 
-    return cut_spans(text.cast("binary"), spans)
+    return let(text.cast("binary"), remainder)
 
 
 def remove_repeats(
