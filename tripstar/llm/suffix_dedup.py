@@ -29,7 +29,7 @@ from tripstar.llm.jobs import Steps, document_key, evaluated_once, let, ship_pac
 from tripstar.operators.relational import lookup_table
 
 MIN_LENGTH = 200
-MAX_BUCKET = 2048
+MAX_BUCKET = 1024
 
 # The contexts of a very long text are cut a section at a time.
 _SECTION_BYTES = 1 << 20
@@ -163,7 +163,8 @@ def _covered(contexts: DataFrame, windows: Windows, max_bucket: int, steps: Step
     else:
         narrow = windows.narrowed()
         parts = _covered(_split(distinct.join(crowded, "bucket", "left_semi"), narrow), narrow, max_bucket, steps)
-        spans = sort(distinct.join(crowded, "bucket", "left_anti")).union(parts.select("owner", "start", "end"))
+        rejoined = parts.groupBy("owner").agg(F.min("start"), F.max("end"))
+        spans = sort(distinct.join(crowded, "bucket", "left_anti")).union(rejoined)
     located = contexts.drop("context").join(spans, "digest")
     return located.withColumns({side: F.col("offset") + F.col(side) for side in ("start", "end")})
 
