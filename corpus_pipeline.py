@@ -8,6 +8,8 @@ Nulls, repeated rows and further columns are handled as the operators document:
 the first stage, and all but one of repeated rows go in the second. An empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from tripstar.llm import byte_bpe, decontamination, quality, simhash, suffix_ded
 from tripstar.llm.jobs import stored
 from tripstar.llm.queries import RANK_FILE, read_table
 from tripstar.llm.word_cache import tokenizer_file
+from tripstar.runtime import session_builder
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -63,3 +66,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a table of documents into token ids for training.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the result")
+    args = parser.parse_args()
+    run(session_builder("corpus pipeline").getOrCreate(), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
