@@ -65,7 +65,8 @@ def test_no_link_is_missed_or_invented(spark, set_conf, max_distance, n_segments
     rows = table(spark, [(value,) for value in values], "fingerprint long")
     groups = brute_force_groups(values, max_distance)
     expected = [(value, min(group)) for value, group in groups.items() if value != min(group)]
-    assert bag(link_fingerprints(rows, max_distance, n_segments, tile_size)) == bag(expected)
+    with Steps(spark) as steps:
+        assert bag(link_fingerprints(rows, steps, max_distance, n_segments, tile_size)) == bag(expected)
 
 
 def test_a_long_chain_and_a_star_are_two_components(spark):

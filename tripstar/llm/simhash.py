@@ -144,7 +144,11 @@ def _verify_tiles(batches: Iterator[pa.RecordBatch], max_distance: int) -> Itera
 
 
 def link_fingerprints(
-    fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, n_segments: int | None = None, tile_size: int = TILE_SIZE
+    fingerprints: DataFrame,
+    steps: Steps,
+    max_distance: int = MAX_DISTANCE,
+    n_segments: int | None = None,
+    tile_size: int = TILE_SIZE,
 ) -> DataFrame:
     """Each ``fingerprint`` from which a chain of links leads to a lower one, with the lowest as ``root``.
 
@@ -152,20 +156,19 @@ def link_fingerprints(
     with more than ``tile_size`` entries or probes is cut into tiles, which different tasks compare.
     """
     ship_package(fingerprints.sparkSession)
-    with Steps(fingerprints.sparkSession) as steps:
-        distinct = steps.store(fingerprints.select("fingerprint").dropna().distinct())
-        index = _MultiIndex(n_segments or (3 if distinct.count() < _TWO_SEGMENTS_FROM else 2), max_distance)
-        entries = index.entries(distinct)
-        crowded = steps.store(_crowded_buckets(entries, index, tile_size))
-        tiles = _in_tiles(entries, crowded, "entry", "probe").unionByName(
-            _in_tiles(index.probes(entries), crowded, "probe", "entry")
-        )
-        links = (
-            tiles.repartition(*_TILE)
-            .sortWithinPartitions("value", "segment", "entry_part", "probe_part", "is_probe")
-            .mapInArrow(partial(_verify_tiles, max_distance=max_distance), "high long, low long")
-        )
-        return stored(component_roots(steps.store(links), steps).withColumnRenamed("node", "fingerprint"))
+    distinct = steps.store(fingerprints.select("fingerprint").dropna().distinct())
+    index = _MultiIndex(n_segments or (3 if distinct.count() < _TWO_SEGMENTS_FROM else 2), max_distance)
+    entries = index.entries(distinct)
+    crowded = steps.store(_crowded_buckets(entries, index, tile_size))
+    tiles = _in_tiles(entries, crowded, "entry", "probe").unionByName(
+        _in_tiles(index.probes(entries), crowded, "probe", "entry")
+    )
+    links = (
+        tiles.repartition(*_TILE)
+        .sortWithinPartitions("value", "segment", "entry_part", "probe_part", "is_probe")
+        .mapInArrow(partial(_verify_tiles, max_distance=max_distance), "high long, low long")
+    )
+    return component_roots(steps.store(links), steps).withColumnRenamed("node", "fingerprint")
 
 
 def _grouped(documents: DataFrame, shingle_words: int, max_distance: int, id_col: str, text_col: str) -> DataFrame:
@@ -173,14 +176,11 @@ def _grouped(documents: DataFrame, shingle_words: int, max_distance: int, id_col
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
     ship_package(documents.sparkSession)
-    prints = stored(
-        documents.select(
-            document_key(id_col, text_col).alias("key"),
-            _fingerprints(text_or_empty(text_col), shingle_words).alias("fingerprint"),
-        )
-    )
-    linked = prints.join(link_fingerprints(prints, max_distance), "fingerprint", "left")
-    return stored(linked.withColumn("root", F.coalesce("root", "fingerprint")))
+    fingerprints = _fingerprints(text_or_empty(text_col), shingle_words).alias("fingerprint")
+    with Steps(documents.sparkSession) as steps:
+        prints = steps.store(documents.select(document_key(id_col, text_col).alias("key"), fingerprints))
+        linked = prints.join(link_fingerprints(prints, steps, max_distance), "fingerprint", "left")
+        return stored(linked.withColumn("root", F.coalesce("root", "fingerprint")))
 
 
 def near_duplicate_groups(
@@ -199,7 +199,7 @@ def near_duplicate_groups(
     """
     grouped = _grouped(documents, shingle_words, max_distance, id_col, text_col)
     smallest = lookup_table(grouped, ["root"], F.min("key.id").alias("component_id"))
-    return stored(grouped.join(smallest, "root").select(F.col("key.id").alias(id_col), "fingerprint", "component_id"))
+    return grouped.join(smallest, "root").select(F.col("key.id").alias(id_col), "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
