@@ -1,6 +1,6 @@
 """Helpers for the Arrow batches that tasks work on."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -25,8 +25,12 @@ def text_ranges(texts: pa.Array) -> Iterator[tuple[int, int]]:
     return bounded_ranges(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES, SLICE_BYTES)
 
 
-def in_slices(function: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
-    return pa.concat_arrays([function(texts[first:last]) for first, last in text_ranges(texts)])
+def text_slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    """The texts in ``text_ranges``. A function that yields a result for each never holds that of a whole batch."""
+    for texts in batches:
+        yield from (texts[first:last] for first, last in text_ranges(texts))
+        # A worker outlives its task, and Arrow would keep all that it has ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -6,7 +6,7 @@ each token becomes the piece that spells it, and a piece's score is its negative
 
 import base64
 import struct
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstar.llm.arrays import SLICE_BYTES, bounded_ranges, cut_bytes, flat_bytes, in_slices
+from tripstar.llm.arrays import SLICE_BYTES, bounded_ranges, cut_bytes, flat_bytes, text_slices
 from tripstar.llm.jobs import ship_package, spare_name, text_or_empty
 from tripstar.llm.word_cache import SPLIT_PATTERN, WordCache
 
@@ -100,7 +100,7 @@ class ByteBpe:
         return {"_model": self._model, "_ranks": self._ranks}
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        return in_slices(self._cache.encode, texts)
+        return self._cache.encode(texts)
 
     def decode(self, ids: pa.Array) -> pa.Array:
         counts = pc.list_value_length(ids).fill_null(0).to_numpy()
@@ -162,8 +162,8 @@ def encode(documents: DataFrame, vocabulary: ByteBpe, text_col: str = "text") ->
     shared = _shared(documents.sparkSession, vocabulary)
 
     @F.arrow_udf("array<int>")
-    def encode_texts(texts: pa.Array) -> pa.Array:
-        return shared.value.encode(texts)
+    def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(shared.value.encode, text_slices(batches))
 
     return documents.withColumn("token_ids", encode_texts(text_or_empty(text_col)))
 
@@ -187,9 +187,9 @@ def round_trip(documents: DataFrame, vocabulary: ByteBpe, text_col: str = "text"
     shared = _shared(documents.sparkSession, vocabulary)
 
     @F.arrow_udf("token_ids array<int>, decoded binary")
-    def encode_and_decode(texts: pa.Array) -> pa.Array:
-        ids = shared.value.encode(texts)
-        return pa.StructArray.from_arrays([ids, shared.value.decode(ids)], ["token_ids", "decoded"])
+    def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in map(shared.value.encode, text_slices(batches)):
+            yield pa.StructArray.from_arrays([ids, shared.value.decode(ids)], ["token_ids", "decoded"])
 
     both = spare_name(documents, "both")
     coded = documents.withColumn(both, encode_and_decode(text_or_empty(text_col)))

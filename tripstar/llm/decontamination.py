@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstar.llm.arrays import flat_bytes, mixed, spread_ranges, starts_run, text_ranges, word_hashes
+from tripstar.llm.arrays import flat_bytes, mixed, spread_ranges, starts_run, text_ranges, text_slices, word_hashes
 from tripstar.llm.jobs import ship_package, spare_name, stored, text_or_empty
 from tripstar.operators.relational import union_all, with_running_total
 
@@ -202,9 +202,8 @@ def find_contamination(
         arrow_type = pa.list_(pa.struct({"item_id": block["item_id"].type, "containment": pa.float64()}))
 
         @F.arrow_udf(result_type)
-        def contained_items(texts: pa.Array) -> pa.Array:
-            found = (index.value.search(texts[first:last]) for first, last in text_ranges(texts))
-            return pa.array([matches for some in found for matches in some], arrow_type)
+        def contained_items(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return (pa.array(index.value.search(texts), arrow_type) for texts in text_slices(batches))
 
         return contained_items(text)
 

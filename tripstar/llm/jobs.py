@@ -88,5 +88,9 @@ def text_or_empty(name: str) -> Column:
 
 
 def document_key(id_col: str, text_col: str) -> Column:
-    """Tells documents apart even where ids are null or repeated. Two such structs are equal if both ids are null."""
-    return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_or_empty(text_col)).alias("text_hash"))
+    """Tells documents apart even where ids are null or repeated. Within a struct, null equals null.
+
+    Both fields are nullable, as in a stored table. Otherwise a join with one would cast the key and shuffle again.
+    """
+    text = F.col(text_col).cast("string")
+    return F.struct(F.col(id_col).alias("id"), F.when(text.isNotNull(), F.xxhash64(text)).alias("text_hash"))
