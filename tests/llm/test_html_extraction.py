@@ -23,6 +23,7 @@ BLOCKS = {
     "<title>t</title><script>x='</p><p>y'</script><style>p{}</style><!-- <p>z -->a<svg><text>s</text></svg>b": ["ab"],
     "<div>a<p>b<p>c</div>d</i></p>e<hr>f": ["a", "b", "c", "d", "e", "f"],
     "<ul><li>a<li>b<ul><li>c</ul></ul><table><tr><td>d<td>e<tr><td>f</table>": list("abcdef"),
+    "<a name=top><b><div>a</b>b <a>c</a></div>d": ["ab c", "d"],
     "<![odd]>a<?pi?><p>b<a href='cut": ["a", "b"],
 }
 

@@ -4,7 +4,7 @@ A leaf block is the text between two tags that break the flow of text, such as `
 """
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -19,6 +19,8 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _UNSHOWN = frozenset("iframe noembed noframes noscript script style svg template title".split())
 _CONTROLS = frozenset("button input select textarea".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Their end tags don't close the blocks that were opened after them.
+_FORMATTING = frozenset("a b big code em font i s small span strong u".split())
 # The open elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {
     "dd": {"dd", "dt"},
@@ -94,7 +96,7 @@ class _Segmenter(HTMLParser):
         self.elements = [Element("", None)]
         self.blocks: list[Block] = []
         self._current = self.elements[0].box = self.elements[0]
-        self._open: Counter[str] = Counter()
+        self._open: dict[str, list[Element]] = defaultdict(list)
         self._unshown = 0
         self._parts: list[str] = []
         self._link_chars = 0
@@ -124,7 +126,7 @@ class _Segmenter(HTMLParser):
             self.end_block()
         self.elements.append(element)
         self._current = element
-        self._open[tag] += 1
+        self._open[tag].append(element)
         self._unshown += tag in _UNSHOWN
 
     def handle_endtag(self, tag: str) -> None:
@@ -132,14 +134,19 @@ class _Segmenter(HTMLParser):
             tag = self._current.box.tag
         if tag == "p" and not self._unshown:
             self.end_block()
-        remaining = self._open[tag] - 1
-        while self._open[tag] > remaining >= 0:
+        same = self._open[tag]
+        if same and tag in _FORMATTING and same[-1].box is not self._current.box and not same[-1].breaks:
+            same.pop()
+            return
+        remaining = len(same) - 1
+        while len(same) > remaining >= 0:
             closed = self._current
             if closed.breaks and not self._unshown:
                 self.end_block()
             self._current = closed.parent
-            self._open[closed.tag] -= 1
             self._unshown -= closed.tag in _UNSHOWN
+            if self._open[closed.tag][-1:] == [closed]:
+                self._open[closed.tag].pop()
 
     def handle_data(self, data: str) -> None:
         if not self._unshown:
