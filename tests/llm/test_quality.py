@@ -66,6 +66,11 @@ def test_odd_rows_and_clashing_columns(spark):
     assert bag(judged.where("text IS NULL").select("clean_text", "lost_share", "kept")) == {("", 0.0, False): 2}
 
 
+def test_a_text_of_half_a_million_words(spark):
+    text = " ".join([prose(1, 500_000), prose(1, 18)])
+    assert judge_quality(documents(spark, [(1, text)])).select("n_words", "n_repeat_words").first() == (500_018, 36)
+
+
 def test_each_rule(spark):
     judged = judge_quality(documents(spark, enumerate(LINES))).collect()
     assert {row.text: next(iter(row.failed_rules), None) for row in judged} == LINES

@@ -127,16 +127,17 @@ def _with_repeated_key(starts: Column, key: Callable[[Column], Column]) -> Colum
 def repeat_words(words: Column) -> Column:
     """How many words lie in a window that occurs twice or more. Hashes find suspects, and their words decide."""
 
-    def window(start: Column) -> Column:
-        return F.slice(words, start, WINDOW_WORDS)
+    def window(start: Column) -> list[Column]:
+        # Within a loop, ``slice`` would copy all the words each time.
+        return [words[start + shift] for shift in range(WINDOW_WORDS)]
 
     def covered(starts: Column) -> Column:
         whole = F.lit(WINDOW_WORDS)
         return _total(F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, whole)))
 
-    every = F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1)
-    suspects = let(every, lambda starts: _with_repeated_key(starts, lambda at: F.xxhash64(window(at))))
-    repeated = let(suspects, lambda starts: _with_repeated_key(starts, lambda at: F.concat_ws(" ", window(at))))
+    every = F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS)
+    suspects = let(every, lambda starts: _with_repeated_key(starts, lambda at: F.xxhash64(*window(at))))
+    repeated = let(suspects, lambda starts: _with_repeated_key(starts, lambda at: F.concat_ws(" ", *window(at))))
     return F.when(F.size(words) > WINDOW_WORDS, let(F.sort_array(repeated), covered)).otherwise(0)
 
 
