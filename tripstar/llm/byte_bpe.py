@@ -8,7 +8,6 @@ import base64
 import struct
 from collections.abc import Iterator, Mapping
 from functools import cached_property
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
