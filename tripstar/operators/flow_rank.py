@@ -13,6 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripstar.files import Folder
 from tripstar.functions.geo import has_route, square_columns, square_id, tile_id
 from tripstar.operators.relational import union_all
 from tripstar.runtime import cached, materialized, scratch_folder
@@ -30,15 +31,17 @@ def location_rank(
     In each iteration a square divides its score among the trips that start there, or among all squares if none does.
     """
     spark = trips.sparkSession
+    scratch = Folder(spark, scratch_folder(spark, "rank"))
     routes = materialized(
         trips.where(has_route())
         .groupBy(square_id("origin").cast("int").alias("square"), square_id("destination").cast("int").alias("target"))
-        .agg(F.count("*").alias("trips"))
+        .agg(F.count("*").alias("trips")),
+        (scratch / "routes").path,
     )
     tasks = _task_count(routes, routes_per_shard)
-    squares = materialized(_squares(routes, tasks, routes_per_shard))
+    squares = materialized(_squares(routes, tasks, routes_per_shard), (scratch / "squares").path)
 
-    folder = scratch_folder(spark, "hops")
+    folder = (scratch / "hops").path
     start = squares.select("square", "shards", F.lit(1.0).alias("flow"))
     start.write.parquet(f"{folder}/hop=0")
     reader = spark.read.schema(start.schema)
@@ -50,7 +53,9 @@ def location_rank(
     flows = reader.parquet(folder)
     weights = _hop_weights(dict(flows.groupBy("hop").agg(F.sum("flow")).collect()), iterations, damping)
     scores = flows.groupBy("square").agg(F.sum(F.lit(weights)[F.col("hop")] * F.col("flow")).alias("score"))
-    return scores.select(*square_columns(F.col("square"), "square"), "score")
+    result = materialized(scores.select(*square_columns(F.col("square"), "square"), "score"))
+    scratch.remove()
+    return result
 
 
 def _task_count(routes: DataFrame, routes_per_shard: int) -> int:
