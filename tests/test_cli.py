@@ -11,6 +11,7 @@ from tripstar.cli import main
 from tripstar.plans.load import load_batch, upload
 from tripstar.plans.reporting import REPORTS, run_report
 from tripstar.plans.weekly_report import report_table
+from tripstar.sources.database import Database
 from tripstar.sources.lake import Lake
 
 
@@ -49,6 +50,24 @@ def test_upload_load_by_stage_retract_and_report(spark, lake, run, tmp_path):
     assert report_table(lake).read().count() == 5
 
 
+def test_corrections_and_the_database_commands(spark, lake, run, set_conf):
+    land(lake, b1=FIRST_UPLOAD, b2=SECOND_UPLOAD.replace("Alder", "Alder "))
+    run("load", "--batch-id", "b1")
+    run("load", "--batch-id", "b2", "--stage", "raw", "dimregions", "dimdatasources")
+    assert "lost" in run("correct", "--batch-id", "b2")
+    run("merge-labels")
+    assert cells(lake) == CELLS_OF_BOTH_UPLOADS
+    assert "1.6666" in run("weekly", "ALDER", "2024-01-01", "2024-01-07")
+
+    with pytest.raises(SystemExit, match="jdbc.url"):
+        main(["declare"])
+    database = Database.embedded(spark)
+    set_conf({"spark.tripstar.jdbc.url": database.url})
+    assert main(["declare"]) == 0
+    assert json.loads(run("publish-months", "--batch-id", "b2")) == {"months": [202401]}
+    assert bag(database.read("trips.facttrips")) == bag(lake.fact.read())
+
+
 def test_a_load_without_ids_takes_what_is_pending_and_sql_users_see_the_result(spark, lake, run):
     land(lake, b1=FIRST_UPLOAD, undated="region,datasource\nAlder,kiosk")
     assert "no column datetime" in run("load", exit_code=1)

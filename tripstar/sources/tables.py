@@ -92,7 +92,7 @@ class Table:
     def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
         """The current rows, of all partitions or of some. The files of other partitions aren't even listed."""
         if self._staging.exists(_PENDING):
-            raise ChangeInProgress(f"{self.name} is being changed; if that job has stopped, the next writer finishes it")
+            raise ChangeInProgress(f"{self.name} is being changed; if that has stopped, the next writer finishes it")
         if self.folder.exists():
             names = [""] if partitions is None else filter(self.folder.exists, map(self._partition_folder, partitions))
             paths = [(self.folder / name).path for name in names]
