@@ -93,7 +93,8 @@ def test_each_raw_batch_has_its_own_types_and_keeps_unreadable_times_as_text(spa
     load_batches(lake, land(lake, **files), [RAW_STAGE])
 
     stored = {batch_id: spark.read.parquet(lake.raw.batch_folder(batch_id).path) for batch_id in files}
-    assert [kind for _, kind in stored["typed"].dtypes][7:] == ["bigint", "double", "boolean", "date", "string"]
+    assert [kind for _, kind in stored["typed"].dtypes][7:] == ["bigint", "string", "boolean", "date", "string"]
+    assert {row.fare for row in stored["typed"].collect()} == {"1", "1234567890123456789"}
     assert bag(stored["clean"]) == bag([("007", "7", at("2024-01-01 08:05"))])
     assert bag(stored["junk"]) == bag([("007", "7", "2024-01-01 08:05:00"), ("08", "7", "soon")])
     assert (stored["empty"].columns, stored["empty"].count()) == (["region", "datasource", "datetime"], 0)
