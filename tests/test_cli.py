@@ -125,4 +125,5 @@ def loaded_lake(spark, tmp_path_factory):
 def test_every_report_runs_on_a_live_lake(loaded_lake, name):
     nothing_to_find = {"regions_for_source", "feed_gaps", "unusual_region_days", "preview_new_members"}
     nothing_to_find |= {"failure_summary", "double_count_suspects", "batch_overlaps"}
+    nothing_to_find |= {"reconcile_counts", "miscounted_batches"}
     assert (run_report(loaded_lake, name).collect() == []) == (name in nothing_to_find)
