@@ -49,13 +49,29 @@ def test_the_corpus_matches_tiktoken_and_decodes_exactly(spark, corpus_dir, corp
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.lists(TRICKY_TEXTS | st.text(st.characters(max_codepoint=0x7FF)), max_size=6))
+@given(st.lists(TRICKY_TEXTS | st.text(st.characters(max_codepoint=0x7FF)) | st.text(), max_size=6))
 def test_any_texts_match_tiktoken(vocabulary, expected_ids, texts):
     ids = vocabulary.encode(pa.array(texts, pa.string()))
     assert ids.to_pylist() == [expected_ids(text) for text in texts]
     assert vocabulary.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_characters_of_all_ages_are_classed_as_tiktoken_does(vocabulary, expected_ids):
+    """An apostrophe joins a symbol before it, but starts a contraction after a letter or digit."""
+    codes = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, 0x110000, 97)]
+    texts = [f"{chr(code)}'s" for code in codes]
+    ids = vocabulary.encode(pa.array(texts)).to_pylist()
+    assert [text for text, found in zip(texts, ids) if found != expected_ids(text)] == []
+
+
+def test_verifying_refuses_ids_that_spell_another_text(monkeypatch):
+    vocabulary, texts = ByteBpe(SINGLE_BYTES), pa.array(["ab", None, ""])
+    assert vocabulary.encode_verified(texts).to_pylist() == [[97, 98], [], []]
+    monkeypatch.setattr(vocabulary, "encode", lambda _: pa.array([[97], [98], []]))
+    with pytest.raises(ValueError, match="don't decode"):
+        vocabulary.encode_verified(texts)
+
+
 def test_another_vocabulary():
     texts, name = [text or "" for _, text in ODD_DOCUMENTS], "byte_bpe_multi_50k.tiktoken"
     ids = ByteBpe.from_file(tokenizer_file(name)).encode(pa.array(texts))
@@ -91,6 +107,7 @@ def test_odd_rows_and_clashing_columns(spark, vocabulary, expected_ids):
     rows = with_extra(documents(spark, ODD_DOCUMENTS), "TOKEN_IDS decoded col")
     result = decode(encode(rows, vocabulary), vocabulary).collect()
     assert round_trip(rows, vocabulary).collect() == result
+    assert decode(encode(rows, vocabulary, verify=True), vocabulary).collect() == result
     assert bag((row.doc_id, tuple(row.token_ids), bytes(row.decoded), row.col) for row in result) == bag(
         (doc_id, tuple(expected_ids(text or "")), (text or "").encode(), "extra") for doc_id, text in ODD_DOCUMENTS
     )

@@ -8,16 +8,17 @@ import base64
 import struct
 from collections.abc import Iterator, Mapping
 from functools import cached_property
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import sentencepiece
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, pre_tokenizers
 
 from tripstar.llm.arrays import SLICE_BYTES, bounded_ranges, cut_bytes, flat_bytes, text_slices
 from tripstar.llm.jobs import ship_package, spare_name, text_or_empty
@@ -38,7 +39,8 @@ _TRAINER_MODEL_TYPE = 3
 _NORMALIZER_NAME, _ADD_DUMMY_PREFIX, _REMOVE_EXTRA_WHITESPACES, _ESCAPE_WHITESPACES = 1, 3, 4, 5
 _TYPE_UNKNOWN, _TYPE_BPE = 2, 2
 
-_PRE_TOKENS = regex.compile(SPLIT_PATTERN)
+# Pattern engines disagree on which recently assigned characters are letters and digits. This one agrees with tiktoken.
+_SPLITTER = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated")
 
 
 def _varint(number: int) -> bytes:
@@ -54,6 +56,10 @@ def _field(number: int, value: int | float | bytes) -> bytes:
     return _varint(number << 3) + _varint(value)
 
 
+def _pre_tokens(text: str) -> list[bytes]:
+    return [match.encode() for match, _ in _SPLITTER.pre_tokenize_str(text)]
+
+
 def _piece(token: bytes) -> str:
     return token.decode("latin-1").translate(_CHARACTER_OF_BYTE)
 
@@ -101,6 +107,12 @@ class ByteBpe:
     def encode(self, texts: pa.Array) -> pa.Array:
         return self._cache.encode(texts)
 
+    def encode_verified(self, texts: pa.Array) -> pa.Array:
+        ids = self.encode(texts)
+        if not self.decode(ids).equals(texts.cast(pa.binary()).fill_null(b"")):
+            raise ValueError("the ids of a text don't decode to that text")
+        return ids
+
     def decode(self, ids: pa.Array) -> pa.Array:
         counts = pc.list_value_length(ids).fill_null(0).to_numpy()
         decoded = []
@@ -138,8 +150,8 @@ class ByteBpe:
         return tokens
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        by_word = [_PRE_TOKENS.findall(word) for word in words.to_numpy(zero_copy_only=False)]
-        pre_tokens = [pre_token.encode() for some in by_word for pre_token in some]
+        by_word = list(map(_pre_tokens, words.to_numpy(zero_copy_only=False)))
+        pre_tokens = list(chain.from_iterable(by_word))
         merged = self._processor.encode(list(map(_piece, pre_tokens)), num_threads=1)
         # A pre-token that is in the vocabulary is one token, even if no chain of merges leads to it.
         pieces = pa.array(list(map(self._whole_pieces.get, pre_tokens, merged)), pa.list_(pa.int32()))
@@ -153,16 +165,17 @@ def _shared(spark: SparkSession, vocabulary: ByteBpe) -> Broadcast:
     return spark.sparkContext.broadcast(vocabulary)
 
 
-def encode(documents: DataFrame, vocabulary: ByteBpe, text_col: str = "text") -> DataFrame:
+def encode(documents: DataFrame, vocabulary: ByteBpe, text_col: str = "text", verify: bool = False) -> DataFrame:
     """Add ``token_ids``, the ids of the whole text however long; an empty array for a null or empty text.
 
-    Rows are encoded one by one without a shuffle, so repeated rows stay and an empty table gives no rows.
+    Rows are encoded one by one without a shuffle, so repeated rows stay and an empty table gives no rows. With
+    ``verify`` the ids are decoded again, and it is an error if that doesn't give the text.
     """
     shared = _shared(documents.sparkSession, vocabulary)
 
     @F.arrow_udf("array<int>")
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(shared.value.encode, text_slices(batches))
+        return map(shared.value.encode_verified if verify else shared.value.encode, text_slices(batches))
 
     return documents.withColumn("token_ids", encode_texts(text_or_empty(text_col)))
 
