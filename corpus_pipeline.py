@@ -46,8 +46,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids``, from which it can be decoded exactly, and count them."""
-    encoded = byte_bpe.encode(docs, byte_bpe.ByteBpe.from_file(tokenizer_file(RANK_FILE)))
+    """Replace each text by its ``token_ids``, once these have been seen to decode to it, and count them."""
+    encoded = byte_bpe.encode(docs, byte_bpe.ByteBpe.from_file(tokenizer_file(RANK_FILE)), verify=True)
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
 
