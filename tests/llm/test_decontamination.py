@@ -1,12 +1,13 @@
 import re
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import bag
 from tests.llm.corpora import ODD_DOCUMENTS, documents, edited, prose, table, with_extra
 from tests.plans import planned
-from tripstar.llm import queries
+from tripstar.llm import decontamination, queries
 from tripstar.llm.decontamination import BLOCK_BYTES, Containment, drop_contaminated, find_contamination
 
 
@@ -54,6 +55,24 @@ def test_items_of_any_size_are_found_in_documents_of_any_size(spark, threshold,
     assert found_matches(result) == bag(brute_force(rows, items, threshold))
 
 
+@pytest.mark.parametrize("threshold", [0.7, 0.8, 1.0])
+def test_items_of_one_template_match_brute_force(spark, threshold):
+    template = prose(1, 32)
+    items = [(at, f"{template} {prose(100 + at, at % 20)}") for at in range(120)]
+    rows = [(at, f"{prose(1000 + at, (0, 40, 3000)[at % 3])} {edited(text, at, at % 2)}") for at, text in items]
+    result = find_contamination(documents(spark, rows), benchmark(spark, items), Containment(threshold=threshold))
+    assert found_matches(result) == bag(brute_force(rows, items, threshold))
+
+
+def test_a_stock_phrase_alone_makes_no_candidate():
+    phrase, rule = prose(1, 15), Containment()
+    items = [f"{phrase} {prose(100 + at, 20)}" for at in range(2000)]
+    index = decontamination._ItemIndex(pa.table({"item_id": range(len(items)), "text": items}), rule)
+    texts = decontamination._normalised(pa.array([f"{prose(2, 200)} {phrase}", f"{prose(3, 200)} {items[7]}"]))
+    candidates = index._candidates(decontamination._Sketches(texts, rule.shingle_words))
+    assert list(candidates) == [1] and 7 in candidates[1] and len(candidates[1]) < 20
+
+
 def test_case_punctuation_and_scattering_hide_nothing(spark):
     item = "Straße " + prose(1, 49)
     words = item.split()

@@ -6,6 +6,9 @@ items are therefore partitioned by their number of shingles, and each pair of pa
 its size bounds call for. Signatures come from one permutation cut into bins, each of which keeps its minimum, so a long
 signature costs no more than a short one. A document and an item that agree in a bin are a candidate, and their real
 shingles decide.
+
+Items often share a stock phrase, which would make each of them a candidate for every document that has it. So an item
+is indexed without its common shingles, and a longer signature makes up for the chances to agree that it loses.
 """
 
 import math
@@ -30,6 +33,8 @@ BLOCK_BYTES = 16 << 20
 _HASH_BITS = 48
 _ITEM_OVERHEAD_BYTES = 32
 _ITEM_BUCKETS = 256
+# A shingle is common if more items of a block have it. This bears on the work, not on the miss rate.
+_MAX_SHARERS = 16
 # The blocks of Unicode beyond ASCII that hold spaces and punctuation.
 _WIDE_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
@@ -53,13 +58,12 @@ class Containment:
 
 
 @cache
-def _bin_width(rule: Containment, document_partition: int, item_partition: int) -> int:
-    """The widest bin with which the partitions' largest document and smallest item meet as surely as asked.
+def _bin_width(rule: Containment, document_partition: int, item_partition: int, shared: int) -> int:
+    """The widest bin with which the partitions' largest texts meet as surely as asked, given ``shared`` shingles.
 
     A shared shingle is the minimum of its bin with a chance of at least 1 / (1 + load), where the load is the number
     of shingles of both texts per bin.
     """
-    shared = math.ceil(rule.threshold * 2 ** (item_partition - 1))
     chance_lost = rule.miss_rate ** (1 / shared)
     bins = (2**document_partition + 2**item_partition) * (1 - chance_lost) / chance_lost
     return 1 << _HASH_BITS - min(_HASH_BITS, max(0, math.ceil(math.log2(bins))))
@@ -111,8 +115,33 @@ class _Sketches:
         self.leads[1:] = keys[1:] ^ keys[:-1]
 
 
+def _indexed_shingles(hashes: np.ndarray, rows: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Whether to index each shingle, and how many indexed ones of its item a containing document has at least.
+
+    An item leaves out its commonest shingles first, and always fewer than such a document has. The counts are lowered
+    to a few values per size partition, because each value needs a table. ``rows`` must be in order.
+    """
+    _, inverse, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+    sharers, sizes = counts[inverse], np.bincount(rows)
+    ranks = np.empty(len(rows), np.int64)
+    ranks[np.lexsort((-sharers, rows))] = np.arange(len(rows)) - (np.cumsum(sizes) - sizes)[rows]
+
+    def fewest_shared(n_shingles: np.ndarray) -> np.ndarray:
+        near = np.rint(threshold * n_shingles)
+        return near + (near / np.maximum(n_shingles, 1) < threshold)
+
+    def power_of_two_below(numbers: np.ndarray) -> np.ndarray:
+        return np.ldexp(0.5, np.frexp(numbers)[1])
+
+    needed = fewest_shared(sizes)
+    indexed = (sharers <= _MAX_SHARERS) | (ranks >= needed[rows] - 1)
+    left = needed - np.bincount(rows[~indexed], minlength=len(sizes))
+    of_partition = fewest_shared(power_of_two_below(sizes))
+    return indexed, np.where(left >= of_partition, of_partition, power_of_two_below(left)).astype(np.int32)[rows]
+
+
 class _ItemIndex:
-    """A block of benchmark items, with a sorted table of hashes for each size partition."""
+    """A block of benchmark items, with a sorted table of hashes per size partition and number of shingles shared."""
 
     def __init__(self, items: pa.Table, rule: Containment):
         self._rule = rule
@@ -123,11 +152,14 @@ class _ItemIndex:
             some = _Sketches(self._texts[first:last], rule.shingle_words)
             slices.append((some.hashes, some.leads, (some.rows + first).astype(np.int32), some.partitions[some.rows]))
         hashes, leads, rows, partitions = map(np.concatenate, zip(*slices))
-        by_hash = np.argsort(hashes)
+        indexed, shared = _indexed_shingles(hashes, rows, rule.threshold)
+        by_hash = np.flatnonzero(indexed)[np.argsort(hashes[indexed])]
         self._tables = {}
         for partition in np.unique(partitions).tolist():
-            own = by_hash[partitions[by_hash] == partition]
-            self._tables[partition] = hashes[own], leads[own], rows[own]
+            alike = by_hash[partitions[by_hash] == partition]
+            for count in np.unique(shared[alike]).tolist():
+                own = alike[shared[alike] == count]
+                self._tables[partition, count] = hashes[own], leads[own], rows[own]
 
     def search(self, texts: pa.Array) -> list[list[dict]]:
         """For each text of a slice, the items that it contains."""
@@ -144,8 +176,8 @@ class _ItemIndex:
     def _candidates(self, documents: _Sketches) -> dict[int, set[int]]:
         candidates: dict[int, set[int]] = {}
         sizes = range(documents.partitions.max(initial=0) + 1)
-        for partition, (hashes, leads, items) in self._tables.items():
-            by_size = np.array([_bin_width(self._rule, size, partition) for size in sizes], np.uint64)
+        for (partition, shared), (hashes, leads, items) in self._tables.items():
+            by_size = np.array([_bin_width(self._rule, size, partition, shared) for size in sizes], np.uint64)
             widths = by_size[documents.partitions][documents.rows]
             signature = np.flatnonzero(documents.leads >= widths)
             firsts = np.searchsorted(hashes, documents.hashes[signature])
