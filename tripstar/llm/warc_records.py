@@ -1,12 +1,14 @@
-"""The bytes of a single WARC 1.1 record."""
+"""The bytes of WARC 1.1 records: writing one, reading one, and finding where each lies in a file."""
 
 import gzip
 import re
 import zlib
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from urllib.parse import quote
 
-from tripstar.llm.zip_directory import ArchiveError
+import pyarrow as pa
+
+from tripstar.llm.zip_directory import ArchiveError, read_range
 
 RESPONSE, REVISIT = "response", "revisit"
 # The target of a page without a URL; the format requires one.
@@ -15,6 +17,8 @@ GZIP_MAGIC = b"\x1f\x8b"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BLANK_LINE = b"\r\n\r\n"
+# A record's own header must end within so many bytes.
+_HEAD_BYTES = 1 << 16
 _CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]+)(?:;[^\r\n]*)?\r\n")
 _NOT_IN_URI = re.compile(r"[\x00-\x20\x7f<>]")
 
@@ -57,6 +61,14 @@ def _split_head(message: bytes) -> tuple[dict[str, str], bytes]:
     return {name.lower(): value.strip(" \t") for name, _, value in pairs}, rest
 
 
+def _uri(fields: Mapping[str, str], name: str) -> str | None:
+    return fields[name].strip("<>") if fields.get(name, NO_URL) != NO_URL else None
+
+
+def _holds_http(fields: Mapping[str, str]) -> bool:
+    return fields.get("content-type", "").startswith("application/http")
+
+
 def _without_chunking(body: bytes) -> bytes:
     """An HTTP body that was sent in chunks. Some crawlers have joined them already and left the header."""
     chunks, at = [], 0
@@ -79,20 +91,50 @@ def parse_record(data: bytes) -> dict:
     if not record.startswith(b"WARC/") or not length.isdecimal() or int(length) > len(rest):
         raise ArchiveError("these bytes are no complete WARC record")
     payload = rest[: int(length)]
-    if fields.get("content-type", "").startswith("application/http"):
+    if _holds_http(fields):
         http, payload = _split_head(payload)
         if http.get("transfer-encoding", "").lower() == "chunked":
             payload = _without_chunking(payload)
-
-    def uri(name: str) -> str | None:
-        return fields[name].strip("<>") if fields.get(name, NO_URL) != NO_URL else None
-
     return {
-        "record_id": uri("warc-record-id"),
+        "record_id": _uri(fields, "warc-record-id"),
         "record_type": fields.get("warc-type"),
         "page_id": int(fields["page-id"]) if "page-id" in fields else None,
-        "url": uri("warc-target-uri"),
+        "url": _uri(fields, "warc-target-uri"),
         "date": fields.get("warc-date"),
-        "refers_to_record": uri("warc-refers-to"),
+        "refers_to_record": _uri(fields, "warc-refers-to"),
         "payload": payload,
     }
+
+
+def _gzip_stream(file: pa.NativeFile, start: int, end: int) -> tuple[bytes, int, int]:
+    """Of the gzip stream at ``start``: the beginning of its content, the size of all its content, and its length."""
+    stream, head, size, at = zlib.decompressobj(16 + zlib.MAX_WBITS), b"", 0, start
+    while not stream.eof:
+        if at == end:
+            raise ArchiveError(f"the record at byte {start} is cut short")
+        piece = read_range(file, at, min(_HEAD_BYTES // 8, end - at))
+        content = stream.decompress(piece)
+        head, size, at = head + content[: _HEAD_BYTES - len(head)], size + len(content), at + len(piece)
+    return head, size, at - start - len(stream.unused_data)
+
+
+def scan_records(file: pa.NativeFile, start: int, end: int) -> Iterator[dict]:
+    """The ``url``, ``mime``, ``offset`` and ``length`` of every record from ``start`` to ``end``. No payload is held."""
+    while start < end:
+        head, size, length = read_range(file, start, min(_HEAD_BYTES, end - start)), end - start, None
+        if head.startswith(GZIP_MAGIC):
+            head, size, length = _gzip_stream(file, start, end)
+        fields, block = _split_head(head)
+        block_size = fields.get("content-length", "")
+        if not head.startswith(b"WARC/") or _BLANK_LINE not in head or not block_size.isdecimal():
+            raise ArchiveError(f"no WARC record starts at byte {start}")
+        record_size = len(head) - len(block) + int(block_size) + len(_BLANK_LINE)
+        if record_size > size:
+            raise ArchiveError(f"the record at byte {start} is cut short")
+        if length and record_size < size:
+            raise ArchiveError(f"the records from byte {start} on are gzipped together, so none can be read alone")
+        typed = _split_head(block[: int(block_size)])[0] if _holds_http(fields) else fields
+        mime = "warc/revisit" if fields.get("warc-type") == REVISIT else typed.get("content-type", "").split(";")[0]
+        length = length or record_size
+        yield {"url": _uri(fields, "warc-target-uri"), "mime": mime.strip() or None, "offset": start, "length": length}
+        start += length

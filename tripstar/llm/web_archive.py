@@ -27,8 +27,16 @@ from tripstar.files import Folder
 from tripstar.llm import task_files
 from tripstar.llm.arrays import SLICE_BYTES, bounded_ranges, text_ranges
 from tripstar.llm.jobs import Steps, ship_package, stored, text_or_empty
-from tripstar.llm.warc_records import RESPONSE, REVISIT, format_record, parse_record, target_uri
-from tripstar.llm.zip_directory import STORED, ArchiveError, data_offset, list_members, read_range, stream_member
+from tripstar.llm.warc_records import RESPONSE, REVISIT, format_record, parse_record, scan_records, target_uri
+from tripstar.llm.zip_directory import (
+    STORED,
+    ArchiveError,
+    Member,
+    data_offset,
+    list_members,
+    read_range,
+    stream_member,
+)
 from tripstar.runtime import shuffle_partitions
 
 MIN_REVISIT_BYTES = 100
@@ -171,12 +179,25 @@ def _lines(pieces: Iterable[bytes]) -> Iterator[bytes]:
     yield rest
 
 
+def _scanned_entries(file: pa.NativeFile, members: Iterable[Member]) -> Iterator[dict]:
+    """What an index would say, found by going through the WARC files where they lie."""
+    warc_files = [member for member in members if member.name.endswith((".warc", ".warc.gz"))]
+    if not warc_files:
+        raise ArchiveError("it has neither a CDXJ index nor a WARC file")
+    for member in warc_files:
+        if member.method != STORED:
+            raise ArchiveError(f"{member.name} is compressed as a whole, so no record can be read alone")
+        start = data_offset(file, member)
+        yield from scan_records(file, start, start + member.size)
+
+
 def _index_entries(package: str) -> Iterator[dict]:
     with _opened(package) as file:
         members = list_members(file)
         indexes = [member for name, member in members.items() if _INDEX_NAME.fullmatch(name)]
         if not indexes:
-            raise ArchiveError("it has no CDXJ index")
+            yield from (entry | {"package": package} for entry in _scanned_entries(file, members.values()))
+            return
         starts = {
             name.removeprefix("archive/"): data_offset(file, member)
             for name, member in members.items()
@@ -205,7 +226,8 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
     """One row per indexed record in a folder: ``package``, ``url``, ``mime``, and ``offset`` and ``length`` in it.
 
     The packages are those of the folder's manifest, or without one, all its ``.wacz`` and ``.zip`` files. Only their
-    directories and indexes are read. A damaged package, or one without an index, is an error that names it.
+    directories and indexes are read, unless a package has no index: then one task goes through its WARC files and lists
+    the records of every type. A damaged package, or one whose records can't be read alone, is an error that names it.
     """
     ship_package(spark)
     folder = Folder(spark, path)
