@@ -1,5 +1,7 @@
 """What small results can't show: that plans read, shuffle and broadcast in ways that hold at any size."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -52,26 +54,25 @@ def skewed(spark, data_root, tmp_path_factory):
 
 
 @pytest.fixture
-def steps_of(spark, monkeypatch):
-    """Runs a query, and gives the intermediate tables that it wrote followed by its result."""
+def plans_of(spark, monkeypatch):
+    """Runs a query, and gives the executed plans of the intermediate tables that it wrote and of its result."""
     written, write = [], DataFrameWriter.parquet
 
     def write_and_note(writer, *arguments):
-        written.append(writer._df)
+        written.append(executed(writer._df))
         write(writer, *arguments)
 
     def run(name, data_dir):
         result = QUERIES[name](spark, data_dir)
-        return [*written, result]
+        return [*written, executed(result)]
 
     monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note)
     return run
 
 
 @pytest.mark.parametrize("name", READ_ONLY)
-def test_hot_keys_overload_no_task_and_no_rows_are_paired_or_passed_to_python_singly(skewed, steps_of, name):
-    for step in steps_of(name, skewed):
-        plan = executed(step)
+def test_hot_keys_overload_no_task_and_no_rows_are_paired_or_passed_to_python_singly(skewed, plans_of, name):
+    for plan in plans_of(name, skewed):
         for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
             assert operator not in plan.toString()
         assert all(map(is_even, shuffles(plan))), plan.toString()
@@ -149,3 +150,12 @@ def test_intermediate_tables_lie_in_the_shared_checkpoint_folder(spark):
         assert bag(briefly) == bag(rows)
     with pytest.raises(Exception, match="not exist"):
         briefly.count()
+
+
+@pytest.mark.parametrize("name", ["location_rank", "origin_zones"])
+def test_an_iterative_job_leaves_only_its_result_behind(spark, data_dirs, name):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/*"))
+    result = QUERIES[name](spark, data_dirs["odd"])
+    (left,) = set(shared.glob("*/*")) - before
+    assert all(left.name in path for path in result.inputFiles()) and result.count() > 0

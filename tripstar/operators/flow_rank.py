@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tripstar.functions.geo import has_route, square_columns, square_id, tile_id
 from tripstar.operators.relational import union_all
-from tripstar.runtime import cached, materialized, scratch_folder
+from tripstar.runtime import cached, materialized, temporary_folder
 
 TILE_SIDE = 32
 ROUTES_PER_SHARD = 50_000
@@ -29,28 +29,31 @@ def location_rank(
 
     In each iteration a square divides its score among the trips that start there, or among all squares if none does.
     """
-    spark = trips.sparkSession
-    routes = materialized(
+    routes = (
         trips.where(has_route())
         .groupBy(square_id("origin").cast("int").alias("square"), square_id("destination").cast("int").alias("target"))
         .agg(F.count("*").alias("trips"))
     )
-    tasks = _task_count(routes, routes_per_shard)
-    squares = materialized(_squares(routes, tasks, routes_per_shard))
-
-    folder = scratch_folder(spark, "hops")
+    with temporary_folder(trips.sparkSession, "rank") as folder:
+        routes = materialized(routes, f"{folder}/routes")
+        tasks = _task_count(routes, routes_per_shard)
+        squares = materialized(_squares(routes, tasks, routes_per_shard), f"{folder}/squares")
+        flows = _flows(routes, squares, tasks, iterations, f"{folder}/flows")
+        weights = _hop_weights(dict(flows.groupBy("hop").agg(F.sum("flow")).collect()), iterations, damping)
+        scores = flows.groupBy("square").agg(F.sum(F.lit(weights)[F.col("hop")] * F.col("flow")).alias("score"))
+        return materialized(scores).select(*square_columns(F.col("square"), "square"), "score")
+
+
+def _flows(routes: DataFrame, squares: DataFrame, tasks: int, iterations: int, folder: str) -> DataFrame:
+    """The ``flow`` in each square after each ``hop``, as a table in ``folder``."""
     start = squares.select("square", "shards", F.lit(1.0).alias("flow"))
     start.write.parquet(f"{folder}/hop=0")
-    reader = spark.read.schema(start.schema)
+    reader = routes.sparkSession.read.schema(start.schema)
     with cached(_links(routes, squares, tasks)) as links:
         links.count()  # Spark relies on a cache's partitioning only once it is filled.
         for hop in range(iterations):
             _hop(reader.parquet(f"{folder}/hop={hop}"), links, tasks).write.parquet(f"{folder}/hop={hop + 1}")
-
-    flows = reader.parquet(folder)
-    weights = _hop_weights(dict(flows.groupBy("hop").agg(F.sum("flow")).collect()), iterations, damping)
-    scores = flows.groupBy("square").agg(F.sum(F.lit(weights)[F.col("hop")] * F.col("flow")).alias("score"))
-    return scores.select(*square_columns(F.col("square"), "square"), "score")
+    return reader.parquet(folder)
 
 
 def _task_count(routes: DataFrame, routes_per_shard: int) -> int:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tripstar.functions.geo import is_usable
 from tripstar.functions.labels import fold
 from tripstar.operators.relational import union_all
-from tripstar.runtime import materialized, shuffle_partitions
+from tripstar.runtime import materialized, shuffle_partitions, temporary_folder
 
 _BINS_PER_DEVIATION = 16
 
@@ -30,26 +30,31 @@ def origin_zones(trips: DataFrame, zones: int = 4, tolerance: float = 0.009, max
     origins = trips.where(F.col("region").isNotNull() & is_usable("origin")).select(
         fold("region").alias("region"), F.col("origin_lat").alias("lat"), F.col("origin_lon").alias("lon")
     )
-    centres, settled = materialized(_starting_centres(_histogram(origins), zones)), []
-    for _ in range(max_steps):
-        step = materialized(_lloyd_step(origins, centres, zones, tolerance))
+    with temporary_folder(trips.sparkSession, "zones") as folder:
+        return materialized(
+            _settled_zones(origins, zones, tolerance, max_steps, folder)
+            .select("region", F.posexplode("zones").alias("position", "zone"))
+            .select("region", (F.col("position") + 1).alias("zone_no"), "zone.*")
+        )
+
+
+def _settled_zones(origins: DataFrame, zones: int, tolerance: float, max_steps: int, folder: str) -> DataFrame:
+    """Each region's row of the step at which it settled. The steps are tables in ``folder``."""
+    histogram = _histogram(origins, f"{folder}/spread")
+    centres, settled = materialized(_starting_centres(histogram, zones), f"{folder}/start"), []
+    for number in range(max_steps):
+        step = materialized(_lloyd_step(origins, centres, zones, tolerance), f"{folder}/step-{number}")
         settled.append(step.where("settled"))
         centres = step.where(~F.col("settled")).select("region", "centres")
         scanned, unsettled = step.agg(F.sum("trips"), F.sum(F.when(~F.col("settled"), F.col("trips")))).first()
         if not unsettled:
-            break
+            return union_all(settled)
         if unsettled < _WORTH_SETTING_ASIDE * scanned:
-            origins = materialized(origins.join(centres, "region", "left_semi"))
-    else:
-        raise RuntimeError(f"the zones of some regions had not settled after {max_steps} steps")
-    return (
-        union_all(settled)
-        .select("region", F.posexplode("zones").alias("position", "zone"))
-        .select("region", (F.col("position") + 1).alias("zone_no"), "zone.*")
-    )
+            origins = materialized(origins.join(centres, "region", "left_semi"), f"{folder}/origins-{number}")
+    raise RuntimeError(f"the zones of some regions had not settled after {max_steps} steps")
 
 
-def _histogram(origins: DataFrame) -> DataFrame:
+def _histogram(origins: DataFrame, spread_path: str) -> DataFrame:
     """The mean and number of a region's origins in each bin of a grid that is scaled to their spread.
 
     Bins grow in proportion to their distance from the mean, so some hundreds per axis reach the farthest origin.
@@ -65,7 +70,7 @@ def _histogram(origins: DataFrame) -> DataFrame:
         return F.rint(F.asinh(deviations) * _BINS_PER_DEVIATION).cast("int").alias(f"{axis}_bin")
 
     return (
-        origins.join(materialized(spread), "region")
+        origins.join(materialized(spread, spread_path), "region")
         .groupBy("region", bin_of("lat"), bin_of("lon"))
         .agg(F.avg("lat").alias("lat"), F.avg("lon").alias("lon"), F.count("*").alias("trips"))
     )

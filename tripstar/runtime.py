@@ -112,15 +112,22 @@ def materialized(rows: DataFrame, path: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
-    """``materialized`` rows that last only as long as the block, so that a long-running job leaves nothing behind."""
-    scratch = Folder(rows.sparkSession, scratch_folder(rows.sparkSession, "block"))
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A ``scratch_folder`` that lasts only as long as the block, so that a long-running job leaves nothing behind."""
+    scratch = Folder(spark, scratch_folder(spark, purpose))
     try:
-        yield materialized(rows, scratch.path)
+        yield scratch.path
     finally:
         scratch.remove()
 
 
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialized`` rows that last only as long as the block."""
+    with temporary_folder(rows.sparkSession, "block") as path:
+        yield materialized(rows, path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of the block. Their lineage stays, so lost partitions are computed again."""
