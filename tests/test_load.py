@@ -69,6 +69,15 @@ def test_batches_singly_together_and_rebuilt_give_the_same_star(spark, data_dirs
     assert snapshot(together) == expected
 
 
+def test_stages_that_share_a_scan_give_the_star_of_stages_run_alone(spark, data_dirs, tmp_path):
+    raw = TripTable(table(spark, data_dirs["odd"], "trips"))
+    alone, sharing = (Lake(spark, str(tmp_path / name), raw=raw) for name in ("alone", "sharing"))
+    for stage in STAR_STAGES:
+        load_batches(alone, raw.batch_ids(), [stage])
+    load_batches(sharing, raw.batch_ids(), STAR_STAGES)
+    assert snapshot(sharing) == snapshot(alone)
+
+
 def test_a_load_stopped_before_each_step_in_turn_ends_like_an_undisturbed_one(spark, lake):
     land(lake, b1=FIRST_UPLOAD, b2=SECOND_UPLOAD)
     load_batch(lake, "b1", "first")

@@ -9,8 +9,14 @@ from tripstar.operators.relational import union_all
 from tripstar.schemas import CELL, DIMENSIONS
 
 
-def hourly_counts(trips: DataFrame, *also_by: str) -> DataFrame:
-    """``count_trips`` per cell, and per ``also_by`` if given.
+def tally(trips: DataFrame) -> DataFrame:
+    """The number of ``trips`` per batch, spellings and hour, which is all that the dimensions and the fact need."""
+    labels, hour = [dimension.label for dimension in DIMENSIONS], hour_bucket("datetime").alias("datetime")
+    return trips.groupBy("batch_id", *labels, hour).agg(F.count("*").alias("trips"))
+
+
+def hourly_counts(trips: DataFrame, *also_by: str, weight: str | None = None) -> DataFrame:
+    """``count_trips`` per cell, and per ``also_by`` if given. A row counts once, or as often as its ``weight`` says.
 
     Grouping is by the short folded labels; their 64-digit keys are derived afterwards, once per cell.
     """
@@ -18,7 +24,7 @@ def hourly_counts(trips: DataFrame, *also_by: str) -> DataFrame:
     keys = [surrogate_key(dimension.label).alias(dimension.key) for dimension in DIMENSIONS]
     return (
         trips.groupBy(*also_by, *folded, hour_bucket("datetime").alias("datetime"))
-        .agg(F.count("*").alias("count_trips"))
+        .agg((F.sum(weight) if weight else F.count("*")).alias("count_trips"))
         .select(*also_by, *keys, "datetime", "count_trips")
     )
 
