@@ -119,7 +119,7 @@ def _gzip_stream(file: pa.NativeFile, start: int, end: int) -> tuple[bytes, int,
 
 
 def scan_records(file: pa.NativeFile, start: int, end: int) -> Iterator[dict]:
-    """The ``url``, ``mime``, ``offset`` and ``length`` of every record from ``start`` to ``end``. No payload is held."""
+    """The ``url``, ``mime``, ``offset`` and ``length`` of each record from ``start`` to ``end``, by streaming."""
     while start < end:
         head, size, length = read_range(file, start, min(_HEAD_BYTES, end - start)), end - start, None
         if head.startswith(GZIP_MAGIC):
