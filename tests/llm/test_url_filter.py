@@ -92,5 +92,13 @@ def test_scores_solve_the_pagerank_equations(spark):
         assert [found[host][name] if host in found else 0 for host in range(size)] == pytest.approx(exact, abs=5e-4)
 
 
+def test_seeds_without_links_change_no_other_score(spark):
+    links = table(spark, [("near.org", "bad.net"), ("far.org", "near.org")], "source string, target string")
+    seeds = [("bad.net", "block"), *((f"idle{number}.com", "allow") for number in range(1000))]
+    scores = host_scores(links, table(spark, seeds, "host string, verdict string"), Propagation(damping=0.5))
+    distrusted = dict(scores.where("distrust > 0").select("host", "distrust").collect())
+    assert distrusted == {"bad.net": 0.5, "near.org": 0.25, "far.org": 0.125}
+
+
 def test_an_empty_table_without_rules(spark):
     assert judge_urls(pages(spark, []), []).collect() == []

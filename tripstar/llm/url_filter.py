@@ -45,7 +45,8 @@ class Propagation:
     """How scores spread and what they mean. Each seed gives out a score of 1, so scores don't shrink with the crawl.
 
     A host is blocked if its distrust is at least ``min_distrust`` and more than ``trust_weight`` times its trust.
-    Propagation ends when the score still under way is below ``tolerance`` per seed.
+    Scores travel until damping has left at most ``tolerance`` of each seed's, so the number of steps doesn't depend on
+    the crawl, and hosts elsewhere in it don't change a verdict.
     """
 
     damping: float = 0.85
@@ -115,11 +116,11 @@ def host_scores(links: DataFrame, seeds: DataFrame, propagation: Propagation = P
         shares = lookup_table(edges, keys, (propagation.damping / F.count("*")).alias("share"))
         edges = steps.store(edges.join(shares, keys))
         arrivals = [steps.store(seeds.select(keys).dropna().distinct().withColumn("score", F.lit(1.0)))]
-        n_seeds = under_way = arrivals[0].count()
-        while under_way * propagation.damping > propagation.tolerance * n_seeds:
+        under_way = propagation.damping
+        while under_way > propagation.tolerance and not arrivals[-1].isEmpty():
             passed = edges.join(arrivals[-1], keys).groupBy(F.col("next").alias("host"), "verdict")
             arrivals.append(steps.store(passed.agg(F.sum(F.col("score") * F.col("share")).alias("score"))))
-            under_way = arrivals[-1].agg(F.sum("score")).first()[0] or 0.0
+            under_way *= propagation.damping
 
         def kept(verdict: str) -> Column:
             return (1 - propagation.damping) * F.sum(F.when(F.col("verdict") == verdict, F.col("score")).otherwise(0.0))
