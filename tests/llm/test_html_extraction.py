@@ -62,6 +62,11 @@ def test_any_markup_is_read(parts):
     assert len(page.features()) == len(page.blocks)
 
 
+def test_a_character_reference_may_have_any_number_of_digits():
+    page = Page(f"<p title='&#{'7' * 5000};'>&#{'0' * 5000}65; &#{'9' * 5000}; &#{'0' * 5000}; &#x{'0' * 5000}42;")
+    assert [block.text for block in page.blocks] == ["A \N{REPLACEMENT CHARACTER} \N{REPLACEMENT CHARACTER} B"]
+
+
 def test_a_repeated_text_is_labelled_by_its_place():
     page = Page("<li>Title</li><li>Home</li><h1>Title</h1><p>Body</p>")
     assert block_labels(page, "Title\nBody") == [False, False, True, True]

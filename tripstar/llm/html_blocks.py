@@ -48,6 +48,8 @@ _PURPOSE_WORDS = {
 }
 _PURPOSE_OF = {word: purpose for purpose, words in _PURPOSE_WORDS.items() for word in words.split()}
 _MARKUP_START = re.compile(r"<[A-Za-z/!?]")
+# Python refuses to read thousands of digits as a number. Eight after any zeros already lie beyond Unicode.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _SENTENCE_ENDS = tuple(".!?…。\"”")
@@ -176,7 +178,7 @@ class Page:
 
     def __init__(self, html: str):
         segmenter = _Segmenter()
-        segmenter.feed(html)
+        segmenter.feed(_LONG_REFERENCE.sub(r"&#\1", html))
         segmenter.close()
         self.blocks, self._elements = segmenter.blocks, segmenter.elements
         self._add_up()
