@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, pre_tokenizers
 
 from tripstar.llm.arrays import SLICE_BYTES, bounded_ranges, cut_bytes, flat_bytes, text_slices
-from tripstar.llm.jobs import ship_package, spare_name, text_or_empty
+from tripstar.llm.jobs import ship_package, spare_name, valid_text
 from tripstar.llm.word_cache import SPLIT_PATTERN, WordCache
 
 # Printable ASCII stands for itself, and every other byte for a letter from U+0100 on.
@@ -168,8 +168,9 @@ def _shared(spark: SparkSession, vocabulary: ByteBpe) -> Broadcast:
 def encode(documents: DataFrame, vocabulary: ByteBpe, text_col: str = "text", verify: bool = False) -> DataFrame:
     """Add ``token_ids``, the ids of the whole text however long; an empty array for a null or empty text.
 
-    Rows are encoded one by one without a shuffle, so repeated rows stay and an empty table gives no rows. With
-    ``verify`` the ids are decoded again, and it is an error if that doesn't give the text.
+    Rows are encoded one by one without a shuffle, so repeated rows stay and an empty table gives no rows. Bytes that
+    aren't UTF-8 are read as U+FFFD. With ``verify`` the ids are decoded again, and it is an error if that doesn't give
+    the text.
     """
     shared = _shared(documents.sparkSession, vocabulary)
 
@@ -177,7 +178,7 @@ def encode(documents: DataFrame, vocabulary: ByteBpe, text_col: str = "text", ve
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(shared.value.encode_verified if verify else shared.value.encode, text_slices(batches))
 
-    return documents.withColumn("token_ids", encode_texts(text_or_empty(text_col)))
+    return documents.withColumn("token_ids", encode_texts(valid_text(text_col)))
 
 
 def decode(encoded: DataFrame, vocabulary: ByteBpe, ids_col: str = "token_ids") -> DataFrame:
@@ -204,5 +205,5 @@ def round_trip(documents: DataFrame, vocabulary: ByteBpe, text_col: str = "text"
             yield pa.StructArray.from_arrays([ids, shared.value.decode(ids)], ["token_ids", "decoded"])
 
     both = spare_name(documents, "both")
-    coded = documents.withColumn(both, encode_and_decode(text_or_empty(text_col)))
+    coded = documents.withColumn(both, encode_and_decode(valid_text(text_col)))
     return coded.withColumns({name: F.col(both)[name] for name in ("token_ids", "decoded")}).drop(both)

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstar.llm.arrays import flat_bytes, mixed, spread_ranges, starts_run, text_ranges, text_slices, word_hashes
-from tripstar.llm.jobs import ship_package, spare_name, stored, text_or_empty
+from tripstar.llm.jobs import ship_package, spare_name, stored, valid_text
 from tripstar.operators.relational import union_all, with_running_total
 
 BLOCK_BYTES = 16 << 20
@@ -218,16 +218,17 @@ def find_contamination(
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits, compared without case, so changed
     punctuation or line breaks hide nothing. A text with fewer words than a shingle is one shingle: such an item matches
     only a document of just those words. A null or wordless text matches nothing. Ids may be null. Repeated documents
-    stay, a repeated item is listed once, and an empty table gives no rows or no matches.
+    stay, a repeated item is listed once, and an empty table gives no rows or no matches. Bytes that aren't UTF-8 are
+    read as U+FFFD.
 
     The benchmark is measured and broadcast in blocks of ``block_bytes``. With one block no document is shuffled. Each
     further block costs another scan, whose few matches are joined back.
     """
     spark = documents.sparkSession
     ship_package(spark)
-    items = benchmark.select("item_id", text_or_empty("text").alias("text"))
+    items = benchmark.select("item_id", valid_text("text").alias("text"))
     result_type = f"array<struct<item_id: {dict(items.dtypes)['item_id']}, containment: double>>"
-    text = text_or_empty(text_col)
+    text = valid_text(text_col)
 
     def searcher(block: pa.Table) -> Column:
         index = spark.sparkContext.broadcast(_ItemIndex(block, rule))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tripstar.llm import crf
 from tripstar.llm.html_blocks import Page
-from tripstar.llm.jobs import ship_package, text_or_empty
+from tripstar.llm.jobs import ship_package, valid_text
 
 MAX_CHAINS = 2000
 CHAIN_BLOCKS = 128
@@ -27,7 +27,7 @@ def _per_page(function: Callable[[Page], str | None], html_col: str) -> Column:
     def page_text(pages: pa.Array) -> pa.Array:
         return pa.array([function(Page(html.as_py())) for html in pages], pa.string())
 
-    return page_text(text_or_empty(html_col))
+    return page_text(valid_text(html_col))
 
 
 def label_by_markup(pages: DataFrame, html_col: str = "html") -> DataFrame:
@@ -82,8 +82,8 @@ def extract_main_text(pages: DataFrame, model: crf.ChainModel, html_col: str = "
     """Add ``text``: the blocks of the whole page that the model takes for its article, joined by single spaces.
 
     It is empty for null or empty html, and for a page without such a block. Markup that is broken, cut off or nested
-    however deeply is read as far as it goes. Rows are handled one by one without a shuffle, so repeated rows stay and
-    an empty table gives no rows.
+    however deeply is read as far as it goes, and bytes that aren't UTF-8 are read as U+FFFD. Rows are handled one by
+    one without a shuffle, so repeated rows stay and an empty table gives no rows.
     """
 
     def main_text(page: Page) -> str:

@@ -87,6 +87,11 @@ def text_or_empty(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def valid_text(name: str) -> Column:
+    """``text_or_empty`` with U+FFFD for bytes that aren't UTF-8. Spark's strings may hold those; Python's can't."""
+    return F.make_valid_utf8(text_or_empty(name))
+
+
 def document_key(id_col: str, text_col: str) -> Column:
     """Tells documents apart even where ids are null or repeated. Within a struct, null equals null.
 

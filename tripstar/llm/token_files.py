@@ -26,7 +26,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from tripstar.files import Folder
 from tripstar.llm import task_files
 from tripstar.llm.arrays import SLICE_BYTES, bounded_ranges, cut_bytes, flat_bytes, text_ranges
-from tripstar.llm.jobs import ship_package, text_or_empty
+from tripstar.llm.jobs import ship_package, valid_text
 from tripstar.llm.word_cache import WordCache
 from tripstar.runtime import shuffle_partitions
 
@@ -131,8 +131,8 @@ def write_token_files(
 
     ``end_id`` follows each document, so a null or empty text is that id alone. No special tokens are added, and their
     spellings in a text are ordinary text. Null ids come first. Rows with equal ids are all written, in the order of
-    their texts' hashes. Other columns are ignored. An empty table gives a manifest without parts. There is a part per
-    shuffle partition, and the folder is complete once its manifest exists.
+    their texts' hashes. Bytes that aren't UTF-8 are read as U+FFFD. Other columns are ignored. An empty table gives a
+    manifest without parts. There is a part per shuffle partition, and the folder is complete once its manifest exists.
     """
     spark = documents.sparkSession
     if not 0 <= end_id < 1 << 31:
@@ -144,7 +144,7 @@ def write_token_files(
     shared = spark.sparkContext.broadcast(encoder)
 
     order = (F.col("doc_id"), F.xxhash64("text"))
-    rows = documents.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text"))
+    rows = documents.select(F.col(id_col).alias("doc_id"), valid_text(text_col).alias("text"))
     parts = (
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
