@@ -54,6 +54,7 @@ def test_arriving_csv_files_are_loaded_once_each(spark, lake, folder, run_twice)
     assert cells(lake) == CELLS_OF_BOTH_UPLOADS
     assert lake.raw.open(lake.raw.batch_ids()).trips.count() == 11
     assert messages(lake, lake.raw.batch_ids()[-1])[-1] == SUCCESS
+    assert lake.fact.notes() == {"stream-0000000000": ["counted", 2]}
 
 
 def test_a_cell_counts_once_however_many_arrivals_feed_it(folder, deliver):

@@ -1,11 +1,10 @@
 """Adds batches to the stored fact and takes them out again, each at most once.
 
-The fact's notes are its ledger: they map each batch id to how that batch stands. They change together with the counts,
-so a batch is in both or in neither, wherever a job stops. Call these functions within ``lake.fact.writing()``.
+The fact's notes are its ledger, which tells how each batch stands. They change together with the counts, so a batch is
+in both or in neither, wherever a job stops. Call these functions within ``lake.fact.writing()``.
 """
 
 from collections.abc import Sequence
-from enum import StrEnum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,28 +12,21 @@ from pyspark.sql import functions as F
 from tripstar.operators.duplicates import unseen_trips
 from tripstar.operators.facts import add_counts, hourly_counts, subtract_counts
 from tripstar.sources.lake import Lake
+from tripstar.sources.ledger import Standing
 
 
 class BatchIsCounted(ValueError):
     """The way a batch stands in the ledger forbids what was asked."""
 
 
-class Standing(StrEnum):
-    """How a batch stands in the ledger. One that isn't in it is pending."""
-
-    COUNTED = "counted"
-    COUNTED_WITHOUT_COPIES = "counted without copies"
-    RETRACTED = "retracted"
-
-
 def pending_batches(lake: Lake, batch_ids: Sequence[str]) -> list[str]:
     """Those of the batches that the ledger doesn't know."""
-    ledger = lake.fact.notes()
+    ledger = lake.ledger()
     return [batch_id for batch_id in batch_ids if batch_id not in ledger]
 
 
 def batches_standing(lake: Lake, *standings: Standing) -> list[str]:
-    return sorted(batch_id for batch_id, standing in lake.fact.notes().items() if standing in standings)
+    return sorted(batch_id for batch_id, standing in lake.ledger().items() if standing in standings)
 
 
 def counted_batches(lake: Lake) -> list[str]:
@@ -71,12 +63,12 @@ def add_batches(
 ) -> None:
     """Add the counts made from the trips of pending batches to the fact, creating it if it is absent."""
     if batch_ids or not lake.fact.exists():
-        lake.fact.merge(counts, add_counts, lake.fact.notes() | dict.fromkeys(batch_ids, standing), trips)
+        lake.fact.merge(counts, add_counts, lake.ledger().notes_with(batch_ids, standing), trips)
 
 
 def retract_batches(lake: Lake, batch_ids: Sequence[str]) -> list[str]:
     """Subtract those of the batches that are counted, and return them. Later loads skip a retracted batch."""
-    ledger = lake.fact.notes()
+    ledger = lake.ledger()
     if partly := [batch_id for batch_id in batch_ids if ledger.get(batch_id) == Standing.COUNTED_WITHOUT_COPIES]:
         raise BatchIsCounted(f"loaded without copies, so their share of the counts is unknown: {', '.join(partly)}")
     counted = [batch_id for batch_id in batch_ids if ledger.get(batch_id) == Standing.COUNTED]
@@ -84,6 +76,6 @@ def retract_batches(lake: Lake, batch_ids: Sequence[str]) -> list[str]:
         batches = lake.raw.open(counted)
         if missing := sorted(set(counted) - batches.columns.keys()):
             raise FileNotFoundError(f"not in the raw layer: {', '.join(missing)}")
-        retracted = dict.fromkeys(counted, Standing.RETRACTED)
-        lake.fact.merge(hourly_counts(batches.trips), subtract_counts, ledger | retracted, batches.trips)
+        notes = ledger.notes_with(counted, Standing.RETRACTED)
+        lake.fact.merge(hourly_counts(batches.trips), subtract_counts, notes, batches.trips)
     return counted

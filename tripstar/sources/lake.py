@@ -22,6 +22,7 @@ from tripstar.schemas import (
 )
 from tripstar.sources.database import Database
 from tripstar.sources.landing import Landing
+from tripstar.sources.ledger import Ledger
 from tripstar.sources.raw import ParquetBatches, RawLayer
 from tripstar.sources.serving import ParquetCopies, Serving
 from tripstar.sources.tables import Journal, Table, by_day, by_week
@@ -74,6 +75,10 @@ class Lake:
         """The current fact, regions and data sources."""
         return self.fact.read(), self.dimensions[REGIONS].read(), self.dimensions[SOURCES].read()
 
+    def ledger(self) -> Ledger:
+        """How each batch stands in the fact, as of its last change."""
+        return Ledger(self.fact.notes())
+
     def fact_between(self, first_day: date, last_day: date) -> DataFrame:
         """The fact's rows of these days, both included. Only the weeks that overlap them are opened."""
         return self.fact.read(week_numbers(first_day, last_day)).where(day_of("datetime").between(first_day, last_day))

@@ -14,6 +14,7 @@ from tripstar.plans.load import STAR_STAGES, StageRun, load_batches
 from tripstar.schemas import COUNT, DATE, NUMBER, TEXT, TRIP, schema_of
 from tripstar.sources.batches import BatchGroup
 from tripstar.sources.lake import Lake
+from tripstar.sources.ledger import micro_batch_id
 from tripstar.sources.tables import Journal, Table, by_month
 from tripstar.streaming.arrivals import start
 
@@ -34,7 +35,7 @@ def load_star(
     """
 
     def load(rows: DataFrame, number: int) -> None:
-        batch_id = f"{name}-{number:010d}"
+        batch_id = micro_batch_id(name, number)
         run = StageRun(lake, RAW_STAGE, {batch_id: batch_id})
         with run.logged():
             run.begin("write the raw batch")
