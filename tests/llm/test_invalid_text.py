@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import table
-from tripstar.llm import byte_bpe, crf, decontamination, html_extraction, token_files
+from tripstar.llm import byte_bpe, crf, decontamination, html_extraction, suffix_dedup, token_files
 from tripstar.llm.queries import RANK_FILE, TOKENIZER_FILE
 from tripstar.llm.word_cache import tokenizer_file
 
@@ -32,6 +32,14 @@ def test_benchmark_items_are_found(spark, texts):
     assert [row.item_id for row in found.collect()] == [[1, 7]] * 2
 
 
+def test_a_cut_among_stray_bytes_loses_nothing_else(spark):
+    stray = b"\x80" * 5
+    columns = "text binary, spans array<struct<start: int, end: int>>"
+    rows = table(spark, [(b"head" + stray + b"\x80cut" + stray + b"tail", [(9, 13)])], columns)
+    rest = suffix_dedup.without_spans(F.col("text"), F.col("spans"), whole_characters=True)
+    assert rows.select(rest).first()[0] == b"head" + stray + stray + b"tail"
+
+
 def test_ids_decode_to_the_mended_text(texts):
     vocabulary = byte_bpe.ByteBpe.from_file(tokenizer_file(RANK_FILE))
     in_two_steps = byte_bpe.decode(byte_bpe.encode(texts, vocabulary, verify=True), vocabulary)

@@ -213,7 +213,8 @@ def find_repeats(
 def without_spans(text: Column, spans: Column, whole_characters: bool = False) -> Column:
     """The UTF-8 bytes of a text outside its spans; null for null.
 
-    A span can begin or end inside a character. With ``whole_characters`` the rest of such a character goes too.
+    A span can begin or end inside a character. With ``whole_characters`` the rest of such a character goes too. Where
+    no character begins nearby, because the bytes aren't UTF-8, the span is cut as it is.
     """
 
     def remainder(data: Column) -> Column:
@@ -221,7 +222,8 @@ def without_spans(text: Column, spans: Column, whole_characters: bool = False) -
             if not whole_characters:
                 return at
             near = (at + outwards * step for step in range(4))
-            return F.coalesce(*(F.when(~F.substring(data, one + 1, 1).between(*_INNER_BYTES), one) for one in near))
+            borders = (F.when(~F.substring(data, one + 1, 1).between(*_INNER_BYTES), one) for one in near)
+            return F.coalesce(*borders, at)
 
         starts = F.array_prepend(F.transform(spans, lambda span: edge(span["end"], 1)), 0)
         ends = F.array_append(F.transform(spans, lambda span: edge(span["start"], -1)), F.length(data))
