@@ -2,22 +2,26 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables. All but the last
 return the columns that they were given. A stage's result is written as Parquet before the next one reads it, so a lost
-executor costs no more than part of one stage.
+executor costs no more than part of one stage, and a lost application no more than one.
 
 Nulls, repeated rows and further columns are handled as the operators document: a null, empty or very short text goes in
 the first stage, and all but one of repeated rows go in the second. An empty table passes through every stage.
 """
 
 import argparse
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripstar.files import Folder
 from tripstar.llm import byte_bpe, decontamination, quality, simhash, suffix_dedup
 from tripstar.llm.jobs import stored
 from tripstar.llm.queries import RANK_FILE, read_table
 from tripstar.llm.word_cache import tokenizer_file
-from tripstar.runtime import session_builder
+from tripstar.runtime import scratch_folder, session_builder
+
+_SOURCE_FILE = "_source.txt"
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -60,20 +64,43 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` in ``sf_dir``."""
+def _work_folder(spark: SparkSession, sf_dir: str, work_dir: str | None) -> Folder:
+    """The folder for the stages' results. It remembers its input, so that it is never resumed with another."""
+    work, source = Folder(spark, work_dir or scratch_folder(spark, "pipeline")), sf_dir.rstrip("/")
+    if not work.exists(_SOURCE_FILE):
+        work.publish(_SOURCE_FILE, source.encode())
+    if (earlier := work.first_line(_SOURCE_FILE)) != source:
+        raise FileExistsError(f"{work.path} holds the results for {earlier}")
+    return work
+
+
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents`` in ``sf_dir``, and return the last one's result.
+
+    A stage's result gets the stage's name in ``work_dir``, by default a new scratch folder, once it is complete. A
+    stage whose result is there is skipped, so a run that stopped is resumed by repeating it on the unchanged input.
+    """
+    work = _work_folder(spark, sf_dir, work_dir)
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        if not work.exists(name):
+            draft = work / f"draft-{uuid.uuid4().hex}"
+            stored(stage(spark, docs, sf_dir), draft.path)
+            draft.move_to(work / name)
+        docs = spark.read.parquet((work / name).path)
     return docs
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn a table of documents into token ids for training.")
     parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
-    parser.add_argument("output", help="a new Parquet folder for the result")
+    parser.add_argument("output", help="a folder for the result of each stage; name it again to resume a stopped run")
     args = parser.parse_args()
-    run(session_builder("corpus pipeline").getOrCreate(), args.data_dir).write.parquet(args.output)
+    spark = session_builder("corpus pipeline").getOrCreate()
+    run(spark, args.data_dir, args.output)
+    for name, _ in STAGES:
+        path = f"{args.output}/{name}"
+        print(f"{path}: {spark.read.parquet(path).count():,} documents")
 
 
 if __name__ == "__main__":

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -57,3 +58,26 @@ def test_each_stage_takes_odd_rows_and_clashing_columns(spark, data_dir, name, s
 def test_an_empty_table(spark, data_dir):
     counted(spark, []).write.parquet(f"{data_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, data_dir).collect() == []
+
+
+def test_a_stopped_run_resumes_at_the_stage_that_failed(spark, corpus_dir, tmp_path, monkeypatch):
+    begun = []
+
+    def stage(name, condition):
+        def keep(spark, docs, sf_dir):
+            begun.append(name)
+            return docs.where(condition)
+
+        return name, keep
+
+    long_texts, work = stage("long", "n_chars > 500"), str(tmp_path / "work")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [long_texts, stage("short", "assert_true(n_chars < 0) IS NULL")])
+    with pytest.raises(PySparkException, match="USER_RAISED_EXCEPTION"):
+        corpus_pipeline.run(spark, corpus_dir, work)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [long_texts, stage("short", "n_chars < 900")])
+    expected = spark.read.parquet(f"{corpus_dir}/documents.parquet").where("n_chars BETWEEN 501 AND 899")
+    assert bag(corpus_pipeline.run(spark, corpus_dir, work)) == bag(expected)
+    assert begun == ["long", "short", "short"]
+    with pytest.raises(FileExistsError, match="holds the results for"):
+        corpus_pipeline.run(spark, str(tmp_path), work)
