@@ -74,6 +74,27 @@ def test_trust_runs_along_links_and_distrust_against_them(spark):
     assert blocked == {"bad.net", "feeder.org", "far.org", "listed.org"}
 
 
+def blocked_hosts(spark, sites):
+    rows = pages(spark, [(at, f"http://{host}/", linking(*links)) for at, (host, links) in enumerate(sites.items())])
+    judged = judge_urls(with_extra(rows, "exposure"), [UrlRule("allow", "com"), UrlRule("block", "net")])
+    return {row.host for row in judged.collect() if row.verdict == "block"}
+
+
+def test_a_link_farm_of_any_size_is_blocked(spark):
+    sizes = (2, 13, 1000)
+    farms = {f"{at}.farm{size}.org": [f"bad{size}.net"] for size in sizes for at in range(size)}
+    blocked = blocked_hosts(spark, farms | {f"bad{size}.net": [] for size in sizes})
+    assert tuple(sum(host.endswith(f".farm{size}.org") for host in blocked) for size in sizes) == sizes
+
+
+def test_a_go_between_or_a_little_trust_hides_no_farm_and_a_stray_link_blocks_no_host(spark):
+    farm = {f"farm{at}.org": ["bad.net" if at % 2 else "feeder.org"] for at in range(200)}
+    suspects = farm | {"feeder.org": ["bad.net"], "bad.net": []}
+    others = [f"other{at}.org" for at in range(30)]
+    sites = suspects | {"good.com": ["farm1.org", *others], "directory.org": ["bad.net", *others]}
+    assert blocked_hosts(spark, sites) == set(suspects)
+
+
 def test_scores_solve_the_pagerank_equations(spark):
     generator, size, damping = random.Random(1), 40, 0.5
     links = {(generator.randrange(size), generator.choice([0, generator.randrange(size)])) for _ in range(150)}
@@ -90,6 +111,9 @@ def test_scores_solve_the_pagerank_equations(spark):
         step = edges / np.maximum(edges.sum(axis=1, keepdims=True), 1)
         exact = np.linalg.solve(np.eye(size) - damping * step.T, (1 - damping) * np.isin(range(size), seeds[kind]))
         assert [found[host][name] if host in found else 0 for host in range(size)] == pytest.approx(exact, abs=5e-4)
+    step = matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1)
+    exact = np.linalg.solve(np.eye(size) - damping * step, (1 - damping) * np.isin(range(size), seeds["block"]))
+    assert [found[host].exposure if host in found else 0 for host in range(size)] == pytest.approx(exact, abs=5e-4)
 
 
 def test_seeds_without_links_change_no_other_score(spark):

@@ -2,6 +2,10 @@
 
 Trust is a personalised PageRank from trusted hosts: what good hosts link to is likely good. Distrust starts at blocked
 hosts and runs against the links: what links to bad hosts is likely bad, while being linked from them proves nothing.
+
+A blocked host's distrust is split among all that link to it, so the larger a link farm, the less each member has.
+Verdicts therefore go by exposure: the part of a PageRank from the host itself that ends on blocked hosts. It depends
+only on where the host's links lead, and not on how many others link there too.
 """
 
 import string
@@ -16,6 +20,8 @@ from tripstar.operators.relational import lookup_table, union_all
 
 ALLOW, BLOCK = "allow", "block"
 
+# Marks exposure while it spreads, as the two verdicts mark trust and distrust.
+_EXPOSED = "exposed"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # Comments and scripts are matched only so as to skip them.
 _ANCHOR_TAG = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|a(\s[^<>]*+))"
@@ -42,9 +48,10 @@ class UrlRule:
 
 @dataclass(frozen=True)
 class Propagation:
-    """How scores spread and what they mean. Each seed gives out a score of 1, so scores don't shrink with the crawl.
+    """How scores spread and what they mean. Each seed starts with a score of 1, however many seeds there are.
 
-    A host is blocked if its distrust is at least ``min_distrust`` and more than ``trust_weight`` times its trust.
+    A host is blocked if its exposure is at least ``min_distrust`` and more than ``trust_weight`` times its trust. Its
+    exposure is at least ``damping * (1 - damping)`` times the share of its links that go to blocked seeds.
     Scores travel until damping has left at most ``tolerance`` of each seed's, so the number of steps doesn't depend on
     the crawl, and hosts elsewhere in it don't change a verdict.
     """
@@ -103,10 +110,11 @@ def seeds_from_rules(ruled: DataFrame) -> DataFrame:
 
 
 def host_scores(links: DataFrame, seeds: DataFrame, propagation: Propagation = Propagation()) -> DataFrame:
-    """The ``trust`` and ``distrust`` of each ``host`` that any reaches from ``seeds`` (``host``, ``verdict``).
+    """The ``trust``, ``distrust`` and ``exposure`` of each ``host`` reached from ``seeds`` (``host``, ``verdict``).
 
     In each step a host keeps ``1 - damping`` of the score that has just arrived, and shares the rest equally among its
-    next hosts, if it has any. Both directions take their steps in the same jobs, and only from the hosts last reached.
+    next hosts, if it has any. Exposure isn't shared: each linking host gets all the rest, divided by the number of its
+    own links. All three take their steps in the same jobs, and only from the hosts last reached.
     """
     keys = ["host", "verdict"]
     forward = F.struct(F.lit(ALLOW).alias("verdict"), F.col("source").alias("host"), F.col("target").alias("next"))
@@ -115,7 +123,11 @@ def host_scores(links: DataFrame, seeds: DataFrame, propagation: Propagation = P
         edges = steps.store(links.select(F.inline(F.array(forward, backward))))
         shares = lookup_table(edges, keys, (propagation.damping / F.count("*")).alias("share"))
         edges = steps.store(edges.join(shares, keys))
-        arrivals = [steps.store(seeds.select(keys).dropna().distinct().withColumn("score", F.lit(1.0)))]
+        turned = {"host": F.col("next"), "next": F.col("host"), "verdict": F.lit(_EXPOSED)}
+        edges = union_all([edges, edges.where(F.col("verdict") == ALLOW).withColumns(turned)])
+        kinds = F.when(F.col("verdict") == BLOCK, F.lit([BLOCK, _EXPOSED])).otherwise(F.array("verdict"))
+        starts = seeds.select("host", F.explode(kinds).alias("verdict"))
+        arrivals = [steps.store(starts.dropna().distinct().withColumn("score", F.lit(1.0)))]
         under_way = propagation.damping
         while under_way > propagation.tolerance and not arrivals[-1].isEmpty():
             passed = edges.join(arrivals[-1], keys).groupBy(F.col("next").alias("host"), "verdict")
@@ -125,8 +137,8 @@ def host_scores(links: DataFrame, seeds: DataFrame, propagation: Propagation = P
         def kept(verdict: str) -> Column:
             return (1 - propagation.damping) * F.sum(F.when(F.col("verdict") == verdict, F.col("score")).otherwise(0.0))
 
-        by_host = union_all(arrivals).groupBy("host")
-        return stored(by_host.agg(kept(ALLOW).alias("trust"), kept(BLOCK).alias("distrust")))
+        scores = kept(ALLOW).alias("trust"), kept(BLOCK).alias("distrust"), kept(_EXPOSED).alias("exposure")
+        return stored(union_all(arrivals).groupBy("host").agg(*scores))
 
 
 def judge_urls(
@@ -137,7 +149,7 @@ def judge_urls(
     url_col: str = "url",
     html_col: str = "html",
 ) -> DataFrame:
-    """Add ``host``, ``path``, ``rule``, the host's ``trust`` and ``distrust``, and a ``verdict`` for every page.
+    """Add ``host``, ``path``, ``rule``, the three ``host_scores``, and a ``verdict`` for every page.
 
     A rule's verdict is final. Elsewhere the host's scores decide, and a host that no score reaches is allowed. The
     seeds are the hosts that the rules mostly allow or block, and ``seeds``, which is the place for long host lists.
@@ -147,8 +159,9 @@ def judge_urls(
     ruled = apply_rules(pages, rules, url_col)
     all_seeds = union_all([seeds_from_rules(ruled), *([] if seeds is None else [seeds])])
     scores = host_scores(host_links(pages, url_col, html_col), all_seeds, propagation)
-    trust, distrust = F.coalesce("trust", F.lit(0.0)), F.coalesce("distrust", F.lit(0.0))
-    suspect = (distrust >= propagation.min_distrust) & (distrust > propagation.trust_weight * trust)
+    filled = {name: F.coalesce(name, F.lit(0.0)) for name in ("trust", "distrust", "exposure")}
+    trust, exposure = filled["trust"], filled["exposure"]
+    suspect = (exposure >= propagation.min_distrust) & (exposure > propagation.trust_weight * trust)
     verdict = F.coalesce("verdict", F.when(suspect, BLOCK).otherwise(ALLOW))
-    scored = ruled.drop("trust", "distrust").join(scores, "host", "left")
-    return scored.withColumns({"trust": trust, "distrust": distrust, "verdict": verdict})
+    scored = ruled.drop(*filled).join(scores, "host", "left")
+    return scored.withColumns(filled | {"verdict": verdict})
