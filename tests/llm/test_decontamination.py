@@ -86,6 +86,37 @@ def test_case_punctuation_and_scattering_hide_nothing(spark):
     assert bag(kept) == bag((*row, "extra") for row in rows[2:])
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_documents(spark):
+    items = [(size, " ".join(f"item{size}word{at}" for at in range(size))) for size in (2, 3, 4, 5)]
+    leaks = [(size, f"{prose(1, n)} {text.upper()}, {prose(2, n)}") for size, text in items for n in (0, 1, 40, 8000)]
+    others = [(0, text.replace(" ", " and ", 1)) for _, text in items] + [(0, "item2word0"), (0, "item2word1")]
+    result = find_contamination(documents(spark, leaks + others).coalesce(1), benchmark(spark, items))
+    expected = [(size, frozenset({(size, 1.0)})) for size, _ in leaks] + [(0, frozenset())] * len(others)
+    assert found_matches(result) == bag(expected)
+
+
+@pytest.mark.parametrize(("min_item_words", "inside"), [(1, [1, 2]), (2, [2]), (3, [])])
+def test_an_item_under_the_minimum_matches_only_a_whole_document(min_item_words, inside):
+    items = pa.table({"item_id": [1, 2], "text": ["river", "old town"]})
+    index = decontamination._ItemIndex(items, Containment(min_item_words=min_item_words))
+    found = index.search(pa.array(["A river runs through the old town.", "River!", "Old town"]))
+    assert [sorted(match["item_id"] for match in matches) for matches in found] == [inside, [1], [2]]
+
+
+def test_items_in_unspaced_scripts_are_found_inside_sentences(spark):
+    # The questions and the text around them are made up for this test.
+    cases = [
+        ("老师问我们", "哪条河流经老城？它有多长？", "没有人知道"),
+        ("先生は", "旧市街のタワーはどこですか", "と聞いた"),
+        ("ครูถามว่า", "แม่น้ำสายใดไหลผ่านเมืองเก่า", "ไม่มีใครรู้"),
+        ("他说", "画蛇添足", "不好"),
+    ]
+    items = [(at, item) for at, (_, item, _) in enumerate(cases)]
+    rows = [(at, "".join(case).replace("？", ",")) for at, case in enumerate(cases)]
+    result = find_contamination(documents(spark, [*rows, (9, rows[0][1][::-1])]), benchmark(spark, items))
+    assert found_matches(result) == bag([*((at, frozenset({(at, 1.0)})) for at, _ in items), (9, frozenset())])
+
+
 @pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 700])
 def test_odd_rows_and_clashing_columns(spark, block_bytes):
     items = [(1, None), (2, ""), (3, "..."), (4, "one"), (5, "word"), (None, prose(12, 70)), *[(6, prose(10, 80))] * 2]

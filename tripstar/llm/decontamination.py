@@ -9,6 +9,8 @@ shingles decide.
 
 Items often share a stock phrase, which would make each of them a candidate for every document that has it. So an item
 is indexed without its common shingles, and a longer signature makes up for the chances to agree that it loses.
+
+An item with fewer words than a shingle is one shorter shingle, so documents are also cut into shingles of that length.
 """
 
 import math
@@ -35,8 +37,18 @@ _ITEM_OVERHEAD_BYTES = 32
 _ITEM_BUCKETS = 256
 # A shingle is common if more items of a block have it. This bears on the work, not on the miss rate.
 _MAX_SHARERS = 16
-# The blocks of Unicode beyond ASCII that hold spaces and punctuation.
-_WIDE_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
+# Spaces and punctuation beyond ASCII: the general blocks, the full-width forms, and the marks of unspaced scripts.
+_WIDE_PUNCTUATION = (
+    r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}"
+    r"\x{FE10}-\x{FE1F}\x{FE30}-\x{FE6F}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}"
+    r"\x{E5A}\x{E5B}\x{F04}-\x{F14}\x{104A}\x{104B}\x{17D4}-\x{17D6}\x{30FB}]"
+)
+# A character of a script without spaces between words. Unicode gives kana's length and voicing marks no script.
+_UNSPACED = (
+    r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Bopomofo}\p{Yi}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}"
+    r"\p{Tai_Le}\p{New_Tai_Lue}\p{Tai_Tham}\p{Tai_Viet}\p{Javanese}\p{Balinese}"
+    r"\x{3099}-\x{309C}\x{30FC}\x{FF70}\x{FF9E}\x{FF9F}]"
+)
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 _IN_WORD = np.array([bool(_WORD.match(bytes([byte]))) for byte in range(256)])
 
@@ -46,14 +58,18 @@ class Containment:
     """An item is contained in a document that has at least ``threshold`` of its distinct shingles.
 
     ``miss_rate`` bounds the chance that the search overlooks such a pair. It never reports any other pair.
+
+    An item with fewer words than a shingle is contained in a document that has them all in a row. If it has fewer than
+    ``min_item_words`` too, the document must have no others: by default, one word within a text is no sign of a leak.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     miss_rate: float = 1e-6
+    min_item_words: int = 2
 
     def __post_init__(self) -> None:
-        if self.shingle_words < 1 or not 0 < self.threshold <= 1 or not 0 < self.miss_rate < 1:
+        if min(self.shingle_words, self.min_item_words) < 1 or not 0 < self.threshold <= 1 or not 0 < self.miss_rate < 1:
             raise ValueError(f"{self} is out of range")
 
 
@@ -72,7 +88,8 @@ def _bin_width(rule: Containment, document_partition: int, item_partition: int,
 def _normalised(texts: pa.Array) -> pa.Array:
     """Case-folded UTF-8 in which a word is a run of ``_WORD``."""
     folded = pa.array([text.casefold() for text in texts.to_numpy(zero_copy_only=False)], pa.large_string())
-    return pc.replace_substring_regex(folded, _WIDE_PUNCTUATION, " ").cast(pa.large_binary())
+    unpunctuated = pc.replace_substring_regex(folded, _WIDE_PUNCTUATION, " ")
+    return pc.replace_substring_regex(unpunctuated, _UNSPACED, r" \0 ").cast(pa.large_binary())
 
 
 def _shingles(text: bytes, shingle_words: int) -> Iterator[tuple[bytes, ...]]:
@@ -95,13 +112,18 @@ class _Sketches:
 
     def __init__(self, texts: pa.Array, shingle_words: int):
         words, counts = _hashed_words(texts)
-        # Zeros after each text complete the single shingle of a short one.
+        self.shingle_words, self.n_words = shingle_words, counts
+        # Zeros after each text leave room for the single shingle of a short one.
         firsts = np.cumsum(counts + shingle_words) - counts - shingle_words
         padded = np.zeros(len(words) + shingle_words * (len(counts) + 1), np.uint64)
         padded[spread_ranges(firsts, counts)] = words
         hashes = np.zeros(len(padded) - shingle_words, np.uint64)
         for shift in range(shingle_words):
+            # A text that has ended keeps its hash, which is that of the same words as a shingle of a longer text.
+            ended = firsts[counts <= shift]
+            complete = hashes[ended]
             hashes = mixed(hashes, padded[shift : shift + len(hashes)])
+            hashes[ended] = complete
 
         n_shingles = np.maximum(counts - shingle_words + 1, counts > 0)
         owners = np.repeat(np.arange(len(counts), dtype=np.uint64), n_shingles)
@@ -141,42 +163,49 @@ def _indexed_shingles(hashes: np.ndarray, rows: np.ndarray, threshold: float) ->
 
 
 class _ItemIndex:
-    """A block of benchmark items, with a sorted table of hashes per size partition and number of shingles shared."""
+    """A block of items, with a sorted table of hashes per shingle length, size partition and count shared."""
 
     def __init__(self, items: pa.Table, rule: Containment):
         self._rule = rule
         self._ids = items["item_id"].to_pylist()
         self._texts = _normalised(items["text"].combine_chunks())
-        slices = []
+        slices, counts = [], []
         for first, last in text_ranges(self._texts):
             some = _Sketches(self._texts[first:last], rule.shingle_words)
             slices.append((some.hashes, some.leads, (some.rows + first).astype(np.int32), some.partitions[some.rows]))
+            counts.append(some.n_words)
         hashes, leads, rows, partitions = map(np.concatenate, zip(*slices))
+        n_words = np.minimum(np.concatenate(counts), rule.shingle_words)
+        self._lengths = np.where(n_words >= rule.min_item_words, n_words, rule.shingle_words).astype(np.int32)
         indexed, shared = _indexed_shingles(hashes, rows, rule.threshold)
         by_hash = np.flatnonzero(indexed)[np.argsort(hashes[indexed])]
         self._tables = {}
         for partition in np.unique(partitions).tolist():
             alike = by_hash[partitions[by_hash] == partition]
             for count in np.unique(shared[alike]).tolist():
-                own = alike[shared[alike] == count]
-                self._tables[partition, count] = hashes[own], leads[own], rows[own]
+                entries = alike[shared[alike] == count]
+                lengths = self._lengths[rows[entries]]
+                for length in np.unique(lengths).tolist():
+                    own = entries[lengths == length]
+                    self._tables.setdefault(length, {})[partition, count] = hashes[own], leads[own], rows[own]
 
     def search(self, texts: pa.Array) -> list[list[dict]]:
         """For each text of a slice, the items that it contains."""
-        texts, size = _normalised(texts), self._rule.shingle_words
+        texts = _normalised(texts)
         found: list[list[dict]] = [[] for _ in range(len(texts))]
-        for row, items in self._candidates(_Sketches(texts, size)).items():
-            wanted = {item: set(_shingles(self._texts[item].as_py(), size)) for item in sorted(items)}
-            present = set().union(*wanted.values()).intersection(_shingles(texts[row].as_py(), size))
-            for item, shingles in wanted.items():
-                if (containment := len(shingles & present) / len(shingles)) >= self._rule.threshold:
-                    found[row].append({"item_id": self._ids[item], "containment": containment})
+        for size in self._tables:
+            for row, items in self._candidates(_Sketches(texts, size)).items():
+                wanted = {item: set(_shingles(self._texts[item].as_py(), size)) for item in sorted(items)}
+                present = set().union(*wanted.values()).intersection(_shingles(texts[row].as_py(), size))
+                for item, shingles in wanted.items():
+                    if (containment := len(shingles & present) / len(shingles)) >= self._rule.threshold:
+                        found[row].append({"item_id": self._ids[item], "containment": containment})
         return found
 
     def _candidates(self, documents: _Sketches) -> dict[int, set[int]]:
         candidates: dict[int, set[int]] = {}
         sizes = range(documents.partitions.max(initial=0) + 1)
-        for (partition, shared), (hashes, leads, items) in self._tables.items():
+        for (partition, shared), (hashes, leads, items) in self._tables[documents.shingle_words].items():
             by_size = np.array([_bin_width(self._rule, size, partition, shared) for size in sizes], np.uint64)
             widths = by_size[documents.partitions][documents.rows]
             signature = np.flatnonzero(documents.leads >= widths)
@@ -216,10 +245,10 @@ def find_contamination(
     """Add the (``item_id``, ``containment``) of each row of ``benchmark`` that the whole text contains, by id.
 
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits, compared without case, so changed
-    punctuation or line breaks hide nothing. A text with fewer words than a shingle is one shingle: such an item matches
-    only a document of just those words. A null or wordless text matches nothing. Ids may be null. Repeated documents
-    stay, a repeated item is listed once, and an empty table gives no rows or no matches. Bytes that aren't UTF-8 are
-    read as U+FFFD.
+    punctuation or line breaks hide nothing. In scripts without spaces, such as Chinese, Japanese and Thai, each
+    character is a word. ``Containment`` says how items shorter than a shingle are found. A null or wordless text
+    matches nothing. Ids may be null. Repeated documents stay, a repeated item is listed once, and an empty table gives
+    no rows or no matches. Bytes that aren't UTF-8 are read as U+FFFD.
 
     The benchmark is measured and broadcast in blocks of ``block_bytes``. With one block no document is shuffled. Each
     further block costs another scan, whose few matches are joined back.
