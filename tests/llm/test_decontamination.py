@@ -126,6 +126,35 @@ def test_odd_rows_and_clashing_columns(spark, block_bytes):
     assert bag(result.select("digest", "more", "item_id")) == {("extra",) * 3: len(ODD_DOCUMENTS)}
 
 
+@pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 600])
+def test_tasks_index_the_blocks_and_one_is_broadcast_at_a_time(spark, monkeypatch, block_bytes):
+    broadcast, sent, alive = spark.sparkContext.broadcast, [], []
+
+    def watched(value):
+        sent.append(broadcast(value))
+        alive.append(sum(each._jbroadcast.isValid() for each in sent))
+        return sent[-1]
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", watched)
+    # Workers import the module anew, so this stops only the process that starts the jobs.
+    monkeypatch.setattr(decontamination, "_normalised", lambda texts: pytest.fail("items were indexed outside a task"))
+    items = [(at, prose(at, 400 if at == 3 else 20)) for at in range(8)]
+    rows = [(at, f"{prose(100 + at, 50)} {text}") for at, text in items]
+    result = find_contamination(documents(spark, rows), benchmark(spark, items), block_bytes=block_bytes)
+    assert found_matches(result) == bag(brute_force(rows, items))
+    assert set(alive) == {1}
+    if block_bytes < BLOCK_BYTES:
+        assert len(sent) > 1 and not any(each._jbroadcast.isValid() for each in sent)
+
+
+def test_an_index_that_is_stored_in_several_parts_loses_no_item(spark):
+    items = [(f"item{at}", prose(at, 40)) for at in range(2000)]
+    assert sum(len(text) for _, text in items) > decontamination._PART_BYTES
+    rows = documents(spark, [(at, text) for at, (_, text) in enumerate(items)])
+    result = find_contamination(rows, table(spark, items, "item_id string, text string"))
+    assert found_matches(result) == bag((at, frozenset({(name, 1.0)})) for at, (name, _) in enumerate(items))
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, []), benchmark(spark, [(1, prose(1, 9))])).collect() == []
     assert drop_contaminated(documents(spark, ODD_DOCUMENTS), benchmark(spark, [])).count() == len(ODD_DOCUMENTS)

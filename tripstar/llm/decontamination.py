@@ -14,6 +14,7 @@ An item with fewer words than a shingle is one shorter shingle, so documents are
 """
 
 import math
+import pickle
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,11 +23,13 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from tripstar.llm.arrays import flat_bytes, mixed, spread_ranges, starts_run, text_ranges, text_slices, word_hashes
-from tripstar.llm.jobs import ship_package, spare_name, stored, valid_text
+from tripstar.llm.jobs import Steps, ship_package, spare_name, stored, valid_text
 from tripstar.operators.relational import union_all, with_running_total
 
 BLOCK_BYTES = 16 << 20
@@ -35,6 +38,8 @@ BLOCK_BYTES = 16 << 20
 _HASH_BITS = 48
 _ITEM_OVERHEAD_BYTES = 32
 _ITEM_BUCKETS = 256
+# An index is stored in parts, because Parquet's writers and readers hold many rows at once.
+_PART_BYTES = 64 << 10
 # A shingle is common if more items of a block have it. This bears on the work, not on the miss rate.
 _MAX_SHARERS = 16
 # Spaces and punctuation beyond ASCII: the general blocks, the full-width forms, and the marks of unspaced scripts.
@@ -69,7 +74,8 @@ class Containment:
     min_item_words: int = 2
 
     def __post_init__(self) -> None:
-        if min(self.shingle_words, self.min_item_words) < 1 or not 0 < self.threshold <= 1 or not 0 < self.miss_rate < 1:
+        fewest_words = min(self.shingle_words, self.min_item_words)
+        if fewest_words < 1 or not 0 < self.threshold <= 1 or not 0 < self.miss_rate < 1:
             raise ValueError(f"{self} is out of range")
 
 
@@ -220,18 +226,31 @@ class _ItemIndex:
         return candidates
 
 
-def _item_blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The items in blocks of at most ``block_bytes`` plus one item. There is always a block, if only an empty one."""
+def _in_blocks(items: DataFrame, block_bytes: int) -> DataFrame:
+    """Add the number of each item's ``block``, which holds at most ``block_bytes`` plus one item."""
     sized = items.withColumn("size", F.octet_length("text") + _ITEM_OVERHEAD_BYTES)
-    total = sized.agg(F.sum("size")).first()[0] or 0
-    if total <= block_bytes:
-        yield items.toArrow()
-        return
+    if (sized.agg(F.sum("size")).first()[0] or 0) <= block_bytes:
+        return items.withColumn("block", F.lit(0).cast("long"))
     spread = sized.withColumn("bucket", F.pmod(F.xxhash64("item_id", "text"), F.lit(_ITEM_BUCKETS)))
-    summed = with_running_total(spread, "size", [], "bucket", ["item_id"])
-    numbered = stored(summed.withColumn("block", F.floor((F.col("running_total") - 1) / block_bytes)))
-    for block in range(math.ceil(total / block_bytes)):
-        yield numbered.where(F.col("block") == block).select(items.columns).toArrow()
+    summed = with_running_total(spread, "size", [], "bucket", ["item_id", "text"])
+    return summed.select(*items.columns, F.floor((F.col("running_total") - 1) / block_bytes).alias("block"))
+
+
+def _index_parts(blocks: DataFrame, rule: Containment) -> DataFrame:
+    """The ``_ItemIndex`` of each ``block``, built by a task, as the pickled ``content`` from each ``start`` on."""
+
+    def indexed(items: pa.Table) -> pa.Table:
+        content = pickle.dumps(_ItemIndex(items, rule), pickle.HIGHEST_PROTOCOL)
+        starts = range(0, len(content), _PART_BYTES)
+        parts = [content[start : start + _PART_BYTES] for start in starts]
+        return pa.table({"block": [items["block"][0].as_py()] * len(parts), "start": starts, "content": parts})
+
+    return blocks.groupBy("block").applyInArrow(indexed, "block long, start long, content binary")
+
+
+def _broadcast_index(parts: DataFrame, block: int) -> Broadcast:
+    own = parts.where(F.col("block") == block).toArrow().sort_by("start")
+    return parts.sparkSession.sparkContext.broadcast(pickle.loads(b"".join(own["content"].to_pylist())))
 
 
 def find_contamination(
@@ -250,35 +269,43 @@ def find_contamination(
     matches nothing. Ids may be null. Repeated documents stay, a repeated item is listed once, and an empty table gives
     no rows or no matches. Bytes that aren't UTF-8 are read as U+FFFD.
 
-    The benchmark is measured and broadcast in blocks of ``block_bytes``. With one block no document is shuffled. Each
-    further block costs another scan, whose few matches are joined back.
+    Tasks index the benchmark in blocks of ``block_bytes``. With one block no document is shuffled. Of several, each in
+    turn is broadcast for a scan and destroyed once its few matches are stored, and those are joined back.
     """
     spark = documents.sparkSession
     ship_package(spark)
     items = benchmark.select("item_id", valid_text("text").alias("text"))
     result_type = f"array<struct<item_id: {dict(items.dtypes)['item_id']}, containment: double>>"
+    id_type = to_arrow_type(items.schema["item_id"].dataType)
+    arrow_type = pa.list_(pa.struct({"item_id": id_type, "containment": pa.float64()}))
     text = valid_text(text_col)
 
-    def searcher(block: pa.Table) -> Column:
-        index = spark.sparkContext.broadcast(_ItemIndex(block, rule))
-        arrow_type = pa.list_(pa.struct({"item_id": block["item_id"].type, "containment": pa.float64()}))
-
+    def searcher(index: Broadcast) -> Column:
         @F.arrow_udf(result_type)
         def contained_items(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             return (pa.array(index.value.search(texts), arrow_type) for texts in text_slices(batches))
 
         return contained_items(text)
 
-    matches, *further = map(searcher, _item_blocks(items, block_bytes))
-    if not further:
-        return documents.withColumn(matches_col, F.sort_array(F.array_distinct(matches)))
+    no_matches = F.array().cast(result_type)
     digest, more = spare_name(documents, "digest"), spare_name(documents, "more")
     digested = documents.withColumn(digest, F.sha2(text, 256))
-    hits = [stored(digested.select(digest, F.explode(found).alias(more))) for found in further]
-    by_text = stored(union_all(hits).groupBy(digest).agg(F.collect_set(more).alias(more)))
+    with Steps(spark) as steps:
+        parts = steps.store(_index_parts(_in_blocks(items, block_bytes), rule))
+        blocks = [row.block for row in parts.where("start = 0").select("block").collect()]
+        if len(blocks) <= 1:
+            matches = searcher(_broadcast_index(parts, blocks[0])) if blocks else no_matches
+            return documents.withColumn(matches_col, F.sort_array(F.array_distinct(matches)))
+        hits = []
+        for block in blocks:
+            index = _broadcast_index(parts, block)
+            try:
+                hits.append(steps.store(digested.select(digest, F.explode(searcher(index)).alias(more))))
+            finally:
+                index.destroy()
+        by_text = stored(union_all(hits).groupBy(digest).agg(F.collect_set(more).alias(more)))
     joined = digested.join(by_text, digest, "left")
-    every = F.array_union(matches, F.coalesce(more, F.array().cast(result_type)))
-    return joined.withColumn(matches_col, F.sort_array(every)).drop(digest, more)
+    return joined.withColumn(matches_col, F.sort_array(F.coalesce(more, no_matches))).drop(digest, more)
 
 
 def drop_contaminated(
