@@ -13,8 +13,9 @@ from tripstar.operators import dimensions, file_checks
 from tripstar.queries import all_queries, sql_of
 from tripstar.queries.inputs import EXPORTED_TABLES, table, tables
 from tripstar.runtime import computed_once, materialized
-from tripstar.schemas import REGIONS
+from tripstar.schemas import CELL, FACT, FACT_TABLE, REGIONS
 from tripstar.sources.batches import arranged_by_batch
+from tripstar.sources.tables import Table
 
 QUERIES = all_queries()
 ANALYSES = ("reports", "trends", "legacy", "quality", "monitoring", "locations", "models")
@@ -132,6 +133,22 @@ def test_labels_are_hashed_per_spelling_and_not_per_trip(spark, data_dirs):
     assert "sha2" not in before_the_first_shuffle and "Sort" not in before_the_first_shuffle
 
 
+def test_the_everyday_load_shuffles_whole_keys_only_to_lay_out_the_facts_files(spark, data_dirs, monkeypatch):
+    merges, write = [], Table._write
+
+    def write_and_note(stored, rows, *arguments):
+        if stored.name == FACT_TABLE:
+            merges.append(sorted(map(sum, shuffles(executed(rows)))))
+        write(stored, rows, *arguments)
+
+    monkeypatch.setattr(Table, "_write", write_and_note)
+    result = QUERIES["load_next_batch"](spark, data_dirs["large"])
+    assert len(merges) == 2 and all(next_largest < layout / 2 for *_, next_largest, layout in merges)
+
+    (with_whole_keys,) = map(sum, shuffles(executed(materialized(result.select(*FACT.names)).repartition(*CELL))))
+    assert sum(map(sum, shuffles(executed(result)))) < with_whole_keys
+
+
 def test_lines_are_judged_where_they_lie(spark, data_dirs):
     (lines,) = tables(spark, data_dirs["medium"], "landing_lines")
     assert shuffles(executed(file_checks.judge_records(lines, file_checks.headers(lines)))) == []

load_next_batch: group cells by short codes instead of 64-digit keys

Symptom: The everyday load shuffled 634 MB for 0.11 GB of input, 5.73 times what it read.
Evidence: Each shuffled cell repeated two 64-digit keys, about 72 bytes a row; adding counts to the fact wrote 176 MB and setting the old fact beside the new one 217 MB.
Fix: Both aggregations now carry a small code per key and restore the keys afterwards. A broadcast code table has 65,536 rows at most at any data size; null, unknown and colliding keys travel in full.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 631 -> 656 s, shuffle 5.67 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 973 -> 537 MB; at 6 GB of input CPU 2515 -> 1858 s, shuffle 22.97 -> 14.10 GB, spill 1.25 -> 0.57 GB, read 3.41 -> 3.40 GB, longest task 54 -> 35 s, peak JVM execution memory of a task 973 -> 868 MB; with hot keys, at 1 GB of input CPU 686 -> 645 s, shuffle 5.89 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 1107 -> 671 MB.

@@ -29,14 +29,15 @@ def hourly_counts(trips: DataFrame, *also_by: str, weight: str | None = None) ->
     )
 
 
-def merge_cells(fact: DataFrame) -> DataFrame:
-    """One row per cell, with the sum of its counts and the number of ``merged_rows``."""
-    return fact.groupBy(*CELL).agg(F.sum("count_trips").alias("count_trips"), F.count("*").alias("merged_rows"))
+def merge_cells(fact: DataFrame, *also_by: str) -> DataFrame:
+    """One row per cell, and per ``also_by`` if given, with the sum of its counts and the number of ``merged_rows``."""
+    cells = fact.groupBy(*CELL, *also_by)
+    return cells.agg(F.sum("count_trips").alias("count_trips"), F.count("*").alias("merged_rows"))
 
 
-def add_counts(fact: DataFrame, counts: DataFrame) -> DataFrame:
+def add_counts(fact: DataFrame, counts: DataFrame, *also_by: str) -> DataFrame:
     """The fact after an upsert: counts add to the cells that exist, and the other cells are inserted."""
-    return merge_cells(fact.unionByName(counts)).drop("merged_rows")
+    return merge_cells(fact.unionByName(counts), *also_by).drop("merged_rows")
 
 
 def subtract_counts(fact: DataFrame, counts: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tripstar.operators.duplicates import unseen_trips
 from tripstar.operators.facts import add_counts, hourly_counts, subtract_counts
+from tripstar.operators.key_codes import KeyCodes
+from tripstar.schemas import REGIONS, SOURCES
 from tripstar.sources.lake import Lake
 from tripstar.sources.ledger import Standing
 
@@ -62,8 +64,14 @@ def add_batches(
     lake: Lake, batch_ids: Sequence[str], trips: DataFrame, counts: DataFrame, standing: Standing = Standing.COUNTED
 ) -> None:
     """Add the counts made from the trips of pending batches to the fact, creating it if it is absent."""
+
+    def add_by_code(stored: DataFrame, new: DataFrame) -> DataFrame:
+        codes = KeyCodes(lake.dimensions[REGIONS].read(), lake.dimensions[SOURCES].read())
+        return codes.decode(add_counts(codes.encode(stored), codes.encode(new), *codes.columns))
+
     if batch_ids or not lake.fact.exists():
-        lake.fact.merge(counts, add_counts, lake.ledger().notes_with(batch_ids, standing), trips)
+        add = add_by_code if all(table.exists() for table in lake.dimensions.values()) else add_counts
+        lake.fact.merge(counts, add, lake.ledger().notes_with(batch_ids, standing), trips)
 
 
 def retract_batches(lake: Lake, batch_ids: Sequence[str]) -> list[str]:

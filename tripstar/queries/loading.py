@@ -10,6 +10,7 @@ from tripstar.functions.labels import fold
 from tripstar.functions.messages import FAILURE_PREFIX, REGIONS_STAGE, SOURCES_STAGE, Stage, is_failure
 from tripstar.operators.dimensions import with_labels
 from tripstar.operators.facts import stored_and_raw
+from tripstar.operators.key_codes import KeyCodes
 from tripstar.operators.monitoring import stage_history
 from tripstar.operators.relational import side_by_side
 from tripstar.operators.reports import standard_reports
@@ -92,7 +93,9 @@ def load_next_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     if batch_ids:
         load_batch(lake, batch_ids[-1], uuid.uuid4().hex, STAR_STAGES)
     fact, regions, sources = map(lake.serving.read, STAR)
-    return with_labels(side_by_side(CELL, before, fact), regions, sources)
+    codes = KeyCodes(regions, sources)
+    compared = side_by_side([*CELL, *codes.columns], codes.encode(before), codes.encode(fact))
+    return with_labels(codes.decode(compared), regions, sources)
 
 
 LOAD_NEXT_BATCH_SQL = f"""WITH {KEYED_TRIPS},
