@@ -17,6 +17,8 @@ from tests.building import (
 )
 from tests.comparing import bag
 from tripstar.functions.messages import FACT_STAGE, RAW_STAGE, STAGES
+from tripstar.operators.dimensions import build_dimension
+from tripstar.operators.facts import outline
 from tripstar.operators.quality import star_integrity_audit
 from tripstar.plans import maintenance, weekly_report
 from tripstar.plans.counts import BatchIsCounted, not_yet_counted
@@ -25,6 +27,7 @@ from tripstar.plans.quarantine import quarantine_bad_records
 from tripstar.plans.reporting import run_report
 from tripstar.queries.inputs import STAR, table
 from tripstar.runtime import in_parallel
+from tripstar.schemas import BATCHED_TRIP, DIMENSIONS
 from tripstar.sources.lake import Lake
 from tripstar.sources.raw import TripTable
 from tripstar.sources.tables import ChangeInProgress, Table
@@ -172,6 +175,34 @@ def test_dropping_copies_opens_only_the_days_that_a_batch_brings(spark, lake):
     assert bag(unseen) == bag([new[1][1:]])
 
 
+def test_a_load_that_drops_copies_scans_the_raw_trips_three_times(spark, tmp_path):
+    rows, read = [trip("b1"), trip("b2"), trip("b2", "Birch")], spark.sparkContext.accumulator(0)
+
+    def counting(portions):
+        for portion in portions:
+            read.add(portion.num_rows)
+            yield portion
+
+    raw = TripTable(trips_frame(spark, rows).coalesce(1).mapInArrow(counting, BATCHED_TRIP))
+    lake = Lake(spark, str(tmp_path), raw=raw)
+    for batch_id in raw.batch_ids():
+        read.value = 0
+        load_batches(lake, [batch_id], STAR_STAGES, drop_copies=True)
+        assert read.value == 3 * len(rows)
+    assert cells(lake) == {("Alder", "kiosk", EIGHT): 1, ("Birch", "kiosk", EIGHT): 1}
+
+
+def test_an_outline_has_the_members_days_and_weeks_of_its_trips(spark, lake):
+    timed = [trip("b1", "alder"), trip("b1", "alder"), trip("b2", "ALDER", None, "2024-01-07 23:59:59")]
+    odd = [trip("b2", None, None, None), trip("b3", "", "web", None), trip("b3", None, "", "1970-01-01 00:00")]
+    for rows in (timed, timed + odd, []):
+        trips = trips_frame(spark, rows)
+        for dimension in DIMENSIONS:
+            assert bag(build_dimension(outline(trips), dimension)) == bag(build_dimension(trips, dimension))
+        for stored in (lake.counted_trips, lake.fact):
+            assert set(stored.partitions_of(outline(trips))) == set(stored.partitions_of(trips))
+
+
 def test_a_file_sent_twice_counts_twice_until_it_is_retracted_once(lake):
     load_batches(lake, land(lake, b1=FIRST_UPLOAD, b2=SECOND_UPLOAD, b3=FIRST_UPLOAD))
     assert sum(cells(lake).values()) == 19
